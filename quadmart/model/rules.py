@@ -85,6 +85,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def unique_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.unique]
+
     @property
     def schema(self) -> StructType:
         """The storage schema. Every column is nullable, because any row may break the rules."""

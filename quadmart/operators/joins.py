@@ -33,6 +33,9 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched parents, so it cannot be a {how} join")
     if is_small(rows):
+        if not is_small(parents):
+            # A small batch against a large table: thin the table out instead of shuffling it.
+            parents = parents.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
         return rows.join(parents, key, how)
 
     salts = max(shuffle_tasks(rows.sparkSession), _FEWEST_SALTS)

@@ -25,6 +25,22 @@ def open_market(spark: SparkSession, source: Source) -> Market:
     return nest(market) if PUBLISHED.keys() <= files.keys() else market
 
 
+def open_working_copy(spark: SparkSession, source: Source, target: str | None) -> Store:
+    """The store in which jobs change the marketplace, started from ``source`` on first use.
+
+    The source's files are listed, not copied, so they must stay in place. They are never changed:
+    appends add folders to the target, and updates rewrite a table there.
+    """
+    store = Store(spark, target)
+    if SOURCE.keys().isdisjoint(store.tables):
+        tables = {} if isinstance(source, Market) else locate_tables(spark, source)
+        if SOURCE.keys().isdisjoint(tables):
+            market = open_market(spark, source)
+            tables = {name: market[name] for name in SOURCE if name in market}
+        store.commit(replace=tables)
+    return store
+
+
 def locate_tables(spark: SparkSession, folder: str) -> dict[str, Files]:
     """Where the tables of a job's target, or of a folder of delivered tables, lie."""
     store = Store(spark, folder)
