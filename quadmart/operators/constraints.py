@@ -57,3 +57,20 @@ def reject_duplicates(
         .withColumn("reason", F.coalesce("reason", F.when(F.col("_won").isNull(), reason)))
         .select(*judged.columns)
     )
+
+
+def count_violations(market: Market, table: Table, rows: DataFrame, *, also: Column) -> DataFrame:
+    """One row with the table's name, its ``row_count`` and its ``violation_count``.
+
+    A row is a violation if it breaks a declared rule or meets the condition ``also``. Of sound
+    rows that share a key or a unique text, all but one are violations.
+    """
+    judged = judge_rows(market, table, rows, market[table.name])
+    for column in table.unique_columns:
+        judged = reject_duplicates(judged, table.id, column, "duplicate")
+    sound_key = F.when(F.col("reason").isNull() & ~also, F.struct(*table.key))
+    return judged.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct(sound_key)).alias("violation_count"),
+    )

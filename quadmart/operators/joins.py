@@ -12,6 +12,27 @@ from quadmart.runtime.session import shuffle_tasks
 
 _SAMPLED_ROWS_PER_TASK = 200
 _FEWEST_SALTS = 64
+_SALT = "_salt"
+
+
+class Salting:
+    """Splits the hot values of ``key``, as found in a sample of ``rows``, for a join on ``keys``."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.keys = [key, _SALT]
+        self._salts = max(shuffle_tasks(rows.sparkSession), _FEWEST_SALTS)
+        self._is_hot = F.col(key).isin(hot_keys(rows, key))
+        self._is_null = F.col(key).isNull()
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give rows with a hot or null key one of the salts, by a hash that retries repeat."""
+        salt = F.pmod(F.hash(*rows.columns), F.lit(self._salts))
+        return rows.withColumn(_SALT, F.when(self._is_hot | self._is_null, salt).otherwise(0))
+
+    def copy(self, parents: DataFrame) -> DataFrame:
+        """Repeat the parents of hot keys once per salt."""
+        salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
+        return parents.withColumn(_SALT, F.explode(salts))
 
 
 def lookup(
@@ -24,11 +45,9 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(parents, key, how)``, with hot and null keys spread over all tasks.
 
-    Only the parents of hot keys are copied, once per salt. The salt is a hash of the row, so a
-    retried task sends every row to the same place; ``rows`` should therefore carry their id.
-
-    Hot keys are found in a sample of ``rows``. If those are costly to compute, name a cheaper
-    frame with the same spread of keys in ``sample_from``. The sample never affects the result.
+    Equal rows cannot be told apart, so ``rows`` should carry their id. Hot keys are found in a
+    sample of ``rows``. If those are costly to compute, name a cheaper frame with the same spread
+    of keys in ``sample_from``. The sample never affects the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched parents, so it cannot be a {how} join")
@@ -37,16 +56,8 @@ def lookup(
             # A small batch against a large table: thin the table out instead of shuffling it.
             parents = parents.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
         return rows.join(parents, key, how)
-
-    salts = max(shuffle_tasks(rows.sparkSession), _FEWEST_SALTS)
-    hot = F.col(key).isin(hot_keys(rows if sample_from is None else sample_from, key))
-    own_salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", own_salt.otherwise(0))
-        .join(parents.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    salting = Salting(rows if sample_from is None else sample_from, key)
+    return salting.spread(rows).join(salting.copy(parents), salting.keys, how).drop(_SALT)
 
 
 def flag_known(

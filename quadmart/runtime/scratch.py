@@ -3,7 +3,8 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quadmart.runtime.folders import TemporaryFolder
 
@@ -48,6 +49,17 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """``keep``, and the values of some aggregates, gathered while the rows are written."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.keep(rows.observe(observation, *named)), observation.get
+
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``keep``, and the number of rows."""
+        kept, measured = self.keep_measured(rows, count=F.count("*"))
+        return kept, measured["count"]
+
     def close(self) -> None:
         self._folder.remove()
 
