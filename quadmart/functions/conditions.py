@@ -21,13 +21,14 @@ def first_that_applies(labelled: Iterable[tuple[str, Column]]) -> Column:
 
 def all_that_apply(labelled: Iterable[tuple[str, Column]]) -> Column:
     """The labels of all conditions that are true, as an array."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in labelled]))
+    labels = [F.when(condition, label).otherwise("") for label, condition in labelled]
+    return F.array_remove(F.array(*labels), "")
 
 
 def lacks_value(*fields: Field) -> Column:
     """Whether a required column is null. A role's columns are required of its holders only."""
-    return any_of(
-        F.col(field.name).isNull() & (F.col(role_flag(field.role)) if field.role else F.lit(True))
+    return _any_true(
+        f"{field.name} IS NULL AND {role_flag(field.role) if field.role else 'true'}"
         for field in fields
         if field.required
     )
@@ -35,13 +36,12 @@ def lacks_value(*fields: Field) -> Column:
 
 def is_too_long(*fields: Field) -> Column:
     """Whether a text has more characters than its column allows."""
-    too_long = any_of(F.char_length(field.name) > field.length for field in fields if field.length)
-    return too_long.eqNullSafe(True)
+    return _any_true(f"length({field.name}) > {field.length}" for field in fields if field.length)
 
 
 def fails_check(*fields: Field) -> Column:
     """Whether a declared check is false. A check on a null value passes."""
-    return any_of(F.expr(field.check).eqNullSafe(False) for field in fields if field.check)
+    return _any_true(f"NOT ({field.check})" for field in fields if field.check)
 
 
 def own_faults(*fields: Field) -> list[tuple[str, Column]]:
@@ -51,3 +51,7 @@ def own_faults(*fields: Field) -> list[tuple[str, Column]]:
         ("too_long", is_too_long(*fields)),
         ("failed_check", fails_check(*fields)),
     ]
+
+
+def _any_true(conditions: Iterable[str]) -> Column:
+    return F.expr(f"({' OR '.join(conditions) or 'false'}) IS TRUE")

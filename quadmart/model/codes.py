@@ -7,7 +7,9 @@ ITEM_TYPES = (PRODUCT, SERVICE)
 LISTING_ACTIVE = "Activa"
 LISTING_STATUSES = (LISTING_ACTIVE, "Pausada", "Bloqueada", "Finalizada")
 
-ITEM_CONDITIONS = ("NUEVO", "USADO")
+USED = "USADO"
+ITEM_CONDITIONS = ("NUEVO", USED)
+
 MODALITIES = ("Presencial", "Virtual")
 PERMISSION_LEVELS = ("SuperAdmin", "Moderador", "Soporte")
 

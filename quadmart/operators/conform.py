@@ -41,14 +41,11 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         is_text = rows.schema[field.name].dataType == TEXT
         return parse_as(given, field.type) if is_text else given.try_cast(field.type)
 
-    def is_unfit(field: Field) -> Column:
-        unreadable = F.col("_filled")[field.name] & F.col(field.name).isNull()
-        return unreadable | is_too_long(field) | lacks_value(field)
-
     filled = F.struct(*[F.col(field.name).isNotNull().alias(field.name) for field in fields])
+    unfit = [(field.name, _is_unfit(field, F.col("_filled")[field.name])) for field in fields]
     return (
         rows.withColumns({"_filled": filled, **{field.name: converted(field) for field in fields}})
-        .withColumn("unfit", all_that_apply((field.name, is_unfit(field)) for field in fields))
+        .withColumn("unfit", all_that_apply(unfit))
         .drop("_filled")
     )
 
@@ -56,31 +53,41 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def read_payloads(requests: DataFrame, fields: Sequence[Field], *, new_row: bool = True) -> DataFrame:
     """Replace each request's JSON ``payload`` by one typed column per field.
 
-    Also adds ``absent``, the fields that were not sent, ``unfit``, those that do not fit (or just
-    "payload" if it is no JSON object), and ``conforms``. In a new row an absent field takes its
-    default, with ``received_at`` as now. In a change to a row it is simply null.
+    Also adds ``sent``, the names of the fields that the payload holds, ``unfit``, those that do
+    not fit (or just "payload" if it is no JSON object), and ``conforms``. In a new row an absent
+    field takes its default, with ``received_at`` as now. In a change to a row it is simply null.
     """
-    sent = F.col("_sent")
-    absent = {field.name: ~F.map_contains_key(sent, field.name) for field in fields}
-
-    def text(field: Field) -> Column:
-        return F.try_element_at(sent, F.lit(field.name))
-
-    defaults = {
-        field.name: F.when(absent[field.name], default_value(field, F.col("received_at")))
-        .otherwise(F.col(field.name))
-        for field in fields
-        if new_row and field.default is not None
-    }
-    may_be_absent = F.lit(list(defaults if new_row else absent)).cast("array<string>")
-    unfit = F.array_except("unfit", F.array_intersect("absent", may_be_absent))
-    texts = requests.withColumn("_sent", json_fields(F.col("payload"))).withColumns(
-        {"absent": all_that_apply(absent.items()), **{field.name: text(field) for field in fields}}
+    payload = F.col("payload")
+    texts = {field.name: payload[field.name] for field in fields}
+
+    def value(field: Field) -> Column:
+        parsed = parse_as(texts[field.name], field.type)
+        if not new_row or field.default is None:
+            return parsed
+        default = default_value(field, F.col("received_at"))
+        return F.when(was_sent(field.name), parsed).otherwise(default)
+
+    def is_unfit(field: Field) -> Column:
+        unfit = _is_unfit(field, was_filled=texts[field.name].isNotNull())
+        return unfit if new_row else unfit & was_sent(field.name)
+
+    unfit = F.when(payload.isNull(), F.array(F.lit(WHOLE_PAYLOAD))).otherwise(
+        all_that_apply((field.name, is_unfit(field)) for field in fields)
     )
     return (
-        conform_schema(texts, fields)
-        .withColumns(defaults)
-        .withColumn("unfit", F.when(sent.isNull(), F.lit([WHOLE_PAYLOAD])).otherwise(unfit))
+        requests.withColumn("payload", json_fields(payload))
+        .withColumn("sent", F.map_keys(payload))
+        .withColumns({field.name: value(field) for field in fields})
+        .withColumn("unfit", unfit)
         .withColumn("conforms", F.size("unfit") == 0)
-        .drop("_sent", "payload")
+        .drop("payload")
     )
+
+
+def was_sent(name: str) -> Column:
+    """Whether a payload that has been read holds the field ``name``, be it null."""
+    return F.array_contains("sent", name)
+
+
+def _is_unfit(field: Field, was_filled: Column) -> Column:
+    return (was_filled & F.col(field.name).isNull()) | is_too_long(field) | lacks_value(field)

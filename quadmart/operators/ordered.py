@@ -8,19 +8,26 @@ Rows that tie with a cut get a slice of their own. They all have the same answer
 can be spread over many tasks: even a value shared by most rows is no bottleneck.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from quadmart.operators.frames import sample_about
 from quadmart.runtime.session import shuffle_tasks
 
-_CUTS_PER_TASK = 4
+_SLICES_PER_TASK = 4
+_MOST_SLICES = 16_384
 _SAMPLED_ROWS_PER_CUT = 16
 
+# The parts of a slice, in order: the group that comes from the slice before, the groups that lie
+# wholly inside, the group that goes on into the next slice, and the rows that tie with the cut.
+_PARTS = 4
+_CONTINUED, _UNCUT, _CONTINUING, _TIED = range(_PARTS)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -83,41 +90,38 @@ def cumulate(
     or of ``sample_from``, a cheaper frame with the same spread of keys. They decide how evenly
     the work is shared and never affect the result.
     """
-    key = F.struct(_numbered(by or [F.lit(0)]).alias("group"), _numbered(order).alias("order"))
-    tasks = shuffle_tasks(rows.sparkSession)
-    sliced = _slice(rows, key, rows if sample_from is None else sample_from, tasks)
-
-    earlier = (
-        Window.partitionBy("_slice.group")
-        .orderBy("_slice.number", "_slice.tied")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    spans_slices = F.col("_slice.group").isNotNull()
+    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MOST_SLICES)
+    sliced = _slice(rows, by, order, rows if sample_from is None else sample_from, slices)
+    is_tied = F.col("_part") % _PARTS == _TIED
+    is_cut = F.col("_part") % _PARTS != _UNCUT
+
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        sliced.groupBy("_slice")
+        sliced.groupBy("_part", *[F.when(is_cut, F.col(column)).alias(column) for column in by])
         .agg(*[value.summary.alias(f"_whole_{name}") for name, value in values.items()])
+        .withColumn("_group", F.struct(is_cut, *by))
         .withColumns(
             {
-                f"_before_{name}": F.when(spans_slices, value.carry(f"_whole_{name}").over(earlier))
+                f"_before_{name}": F.when(is_cut, value.carry(f"_whole_{name}").over(earlier))
                 for name, value in values.items()
             }
         )
+        .drop(*by)
     )
 
-    tied = F.col("_slice.tied")
-    salt = F.when(tied, F.pmod(F.hash(*rows.columns), F.lit(tasks * _CUTS_PER_TASK)))
-    inside = Window.partitionBy(*by, "_slice.number", salt).orderBy(*order)
+    salt = F.when(is_tied, F.pmod(F.hash(*rows.columns), F.lit(slices)))
+    inside = Window.partitionBy(*by, "_part", salt).orderBy(*order)
 
     def finish(name: str, value: Running) -> Column:
         own = F.col(f"_within_{name}")
         if value.includes_ties:
-            own = F.when(tied, F.col(f"_whole_{name}")).otherwise(own)
+            own = F.when(is_tied, F.col(f"_whole_{name}")).otherwise(own)
         return value.combine(own, F.col(f"_before_{name}")).alias(name)
 
-    # There are at most four summaries per cut, whatever the size of the data.
+    # There are at most four summaries per slice, whatever the size of the data.
     return (
         sliced.withColumns({f"_within_{n}": value.within.over(inside) for n, value in values.items()})
-        .join(F.broadcast(summaries), "_slice")
+        .join(F.broadcast(summaries), "_part", "left")
         .select(*rows.columns, *[finish(name, value) for name, value in values.items()])
     )
 
@@ -138,44 +142,57 @@ def _add(own: Column, before: Column) -> Column:
     return F.coalesce(own + before, own, before)
 
 
-def _numbered(columns: Sequence[Column | str]) -> Column:
-    named = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*[column.alias(f"c{place}") for place, column in enumerate(named)])
-
-
-def _slice(rows: DataFrame, key: Column, sample_from: DataFrame, tasks: int) -> DataFrame:
-    """Add ``_key`` and ``_slice``: how many cuts lie below the key, and whether it ties with one.
+def _slice(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sample_from: DataFrame,
+    slices: int,
+) -> DataFrame:
+    """Add ``_key``, and ``_part``: which slice a row falls in, and which of that slice's parts.
 
-    The slice names the row's group only if a cut falls in that group. Any other group lies
-    within one slice and needs no summary of its own.
+    The cuts form a binary search tree with one constant array per level. Walking down takes one
+    projection per level, so that it is compiled with the rest of the stage.
     """
-    cuts, cut_count = _sample_cuts(sample_from, key, tasks * _CUTS_PER_TASK)
-    own = F.col("_key")
-    halves = F.lit([1 << power for power in range(cut_count.bit_length(), -1, -1)])
-    below = F.aggregate(
-        halves,
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) < own, low + step).otherwise(low),
-    )
-    number = F.col("_cuts_below")
-    lower, upper = F.get(cuts, number - 1), F.get(cuts, number)
-    is_cut = (lower["group"] == own["group"]) | (upper["group"] == own["group"])
-    place = F.struct(
-        F.when(is_cut, own["group"]).alias("group"),
-        number.alias("number"),
-        upper.eqNullSafe(own).alias("tied"),
+    keys = [(F.col(k) if isinstance(k, str) else k).alias(f"k{n}") for n, k in enumerate([*by, *order])]
+    depth = (slices - 1).bit_length()
+    sampled = sample_from.select(*keys)
+    cuts = _sample_cuts(sampled, (1 << depth) - 1)
+    key_type = sampled.schema.toNullable()
+    key, number = F.col("_key"), F.col("_slice")
+
+    rows = rows.withColumns({"_key": F.struct(*keys).cast(key_type), "_slice": F.lit(0)})
+    for level in range(depth):
+        stride = 1 << (depth - level)
+        cut = F.get(_constant(cuts[stride // 2 - 1 :: stride], key_type), number)
+        rows = rows.withColumn("_slice", number * 2 + (cut < key).cast("int"))
+
+    def shares_group(cut: str) -> str:
+        same = [f"{cut}.k{n} <=> _key.k{n}" for n in range(len(by))]
+        return " AND ".join(same) or "true"
+
+    part = F.expr(
+        f"_slice * {_PARTS} + CASE WHEN _upper = _key THEN {_TIED}"
+        f" WHEN _slice > 0 AND {shares_group('_lower')} THEN {_CONTINUED}"
+        f" WHEN _upper IS NOT NULL AND {shares_group('_upper')} THEN {_CONTINUING}"
+        f" ELSE {_UNCUT} END"
     )
-    return rows.withColumn("_key", key).withColumn("_cuts_below", below).withColumn("_slice", place)
-
-
-def _sample_cuts(rows: DataFrame, key: Column, wanted: int) -> tuple[Column, int]:
-    """About ``wanted`` evenly spaced keys as a sorted constant array, and their number."""
-    sample = sample_about(rows.select(key.alias("key")), wanted * _SAMPLED_ROWS_PER_CUT)
-    stride = F.greatest(F.floor(F.size("keys") / wanted), F.lit(1))
-    spaced = F.array_distinct(F.filter("keys", lambda _, place: (place + 1) % stride == 0))
-    text, count = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.to_json(spaced), F.size(spaced))
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))), count
+    in_order = _constant(cuts, key_type)
+    bounds = {"_lower": F.get(in_order, number - 1), "_upper": F.get(in_order, number)}
+    # The one-element explode keeps the optimizer from tracing this join key back through the
+    # search, whose steps it would inline into an expression of exponential size.
+    return rows.withColumns(bounds).withColumn("_part", F.explode(F.array(part)))
+
+
+def _sample_cuts(keys: DataFrame, count: int) -> list[dict]:
+    """``count`` evenly spaced keys in order. Their values are text, which loses no precision."""
+    size = count * _SAMPLED_ROWS_PER_CUT
+    ordered = sample_about(keys, size).orderBy(*keys.columns).limit(2 * size)
+    texts = ordered.select(*[F.col(name).cast("string") for name in keys.columns]).collect()
+    sample = [row.asDict() for row in texts] or [{}]
+    return [sample[len(sample) * n // (count + 1)] for n in range(1, count + 1)]
+
+
+def _constant(cuts: list[dict], key_type: StructType) -> Column:
+    as_text = StructType([StructField(name, StringType()) for name in key_type.names])
+    return F.from_json(F.lit(json.dumps(cuts)), ArrayType(as_text)).cast(ArrayType(key_type))

@@ -9,13 +9,11 @@ from quadmart.functions.times import instant
 from quadmart.market import Market
 from quadmart.model.period import PERIOD_CLOSE
 from quadmart.model.tables import AUDIT_LOG, TABLES
-from quadmart.operators.audit import WORDINGS, all_audit_events, job_actor, source_id
+from quadmart.operators.audit import UNDESCRIBED, WORDINGS, all_audit_events, job_actor, source_id
 from quadmart.operators.keys import assign_keys, last_key
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.tables import Source, open_market, open_working_copy
 
-UNDESCRIBED = "undescribed_trade"
-
 
 def backfill_audit(
     spark: SparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadmart.functions.conditions import fails_check, first_that_applies
 from quadmart.market import Market
 from quadmart.model.tables import ACCOUNTS, LOANS
-from quadmart.operators.conform import read_payloads
+from quadmart.operators.conform import read_payloads, was_sent
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.keys import update_by_key
@@ -60,11 +60,6 @@ def update_loans_by_key(spark: SparkSession, source: Source, target: str | None
     )
 
 
-def was_sent(name: str) -> Column:
-    """Whether a payload that has been read holds the field ``name``, be it null."""
-    return ~F.array_contains("absent", name)
-
-
 def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
     addressed = requests.select("request_id", F.col("user_id").alias("seller_id"))
     sellers = (

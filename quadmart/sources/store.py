@@ -14,7 +14,7 @@ Nothing is overwritten or deleted, and a target has one writing job at a time.
 import json
 import threading
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,14 @@ class Files:
 Contents = Mapping[str, DataFrame | Files]
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Rows to add to some tables, and new contents for others."""
+
+    append: Contents = field(default_factory=dict)
+    replace: Contents = field(default_factory=dict)
+
+
 class Store:
     """The tables in ``target`` as of its latest commit. Without a target, a new empty store."""
 
