@@ -19,7 +19,7 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
 
 def mean_or_zero(total: Column, count: Column) -> Column:
     """The mean of ``count`` ratings that add up to ``total``, to one place; 0.0 without any."""
-    return F.coalesce(rounded_quotient(total, count, 1), F.lit(0)).cast("decimal(3,1)")
+    return F.coalesce(rounded_quotient(total, count, 1), F.lit(0)).try_cast("decimal(3,1)")
 
 
 def bayesian_average(rating: Column, votes: Column, prior: Column, prior_votes: int) -> Column:

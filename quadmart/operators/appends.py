@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadmart.functions.times import instant
 from quadmart.market import Market
 from quadmart.model.rules import Table
-from quadmart.model.tables import AUDIT_LOG, PURCHASES, SOURCE
+from quadmart.model.tables import PURCHASES, SOURCE
 from quadmart.operators.audit import WORDINGS, audit_events, job_actor
 from quadmart.operators.conform import apply_defaults, conform_schema
 from quadmart.operators.constraints import judge_rows, reject_duplicates
@@ -62,9 +62,8 @@ def append_validated(
     accepted = materialize(assign_keys(sound, table.id, [order], after=last_id))
     added = {name: accepted.select(*table.columns)}
     if name in WORDINGS and not historical:
-        shift = last_key(market[AUDIT_LOG.name], AUDIT_LOG.id) - last_id
-        events = audit_events(name, accepted, now, job_actor(actor))
-        added[AUDIT_LOG.name] = events.withColumn(AUDIT_LOG.id, F.col(table.id) + shift)
+        audit_id = F.col(table.id) - last_id + last_key(market["audit_log"], "audit_id")
+        added["audit_log"] = audit_events(name, accepted, now, job_actor(actor), audit_id=audit_id)
     extended = {changed: market[changed].unionByName(new) for changed, new in added.items()}
     return Appended(market.replace(extended), accepted, rejected)
 

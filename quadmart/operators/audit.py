@@ -50,14 +50,21 @@ def describe(name: str, sentence: str | None = None) -> Column:
 
 
 def audit_events(
-    name: str, rows: DataFrame, logged_at: Column, actor: Column, sentence: str | None = None
+    name: str,
+    rows: DataFrame,
+    logged_at: Column,
+    actor: Column,
+    *,
+    audit_id: Column | None = None,
+    sentence: str | None = None,
 ) -> DataFrame:
-    """One event, still without an ``audit_id``, for each row of table ``name``.
+    """One event for each row of table ``name``, numbered only if ``audit_id`` is given.
 
     ``detail`` is null for a row that cannot be described.
     """
     own = TABLES[name].id
     return rows.select(
+        *([] if audit_id is None else [audit_id.alias(AUDIT_LOG.id)]),
         *[
             (F.col(own) if field.name == own else F.lit(None).cast(ID)).alias(field.name)
             for field in AUDIT_LOG.foreign_keys

@@ -1,6 +1,6 @@
 """The test that a purchase must pass: a real buyer, a real listing, and something to deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.functions.conditions import first_that_applies
@@ -11,31 +11,35 @@ from quadmart.operators.joins import flag_known, lookup
 
 
 def gate_purchases(market: Market, purchases: DataFrame, sample_from: DataFrame) -> DataFrame:
-    """Add ``refusal``: why a purchase cannot be made, or null if it can.
+    """Add ``refusal``: unknown_buyer, unknown_listing, a ``shortfall``, or null if all is well.
 
-    The reasons, in order, are unknown_buyer, unknown_listing, ambiguous_detail (several products
-    or services behind one listing), out_of_stock and no_availability. The listing's status is not
-    tested, and stock is never lowered.
+    The listing's status is not tested, and stock is never lowered.
     """
-    is_product = F.col("_is_product")
-    is_service = F.col("_is_service")
-    details = F.when(is_product, F.col("_products")).when(is_service, F.col("_services"))
+    is_product, is_service = F.col("_is_product"), F.col("_is_service")
     refusal = first_that_applies(
         [
             ("unknown_buyer", ~F.col("_is_buyer")),
             ("unknown_listing", is_product.isNull()),
-            ("ambiguous_detail", details > 1),
-            ("out_of_stock", is_product & ~F.col("_in_stock")),
-            ("no_availability", is_service & ~F.col("_has_hours")),
+            *shortfalls(is_product, is_service),
         ]
     )
     buyers = market.holders("buyer")
     found = flag_known(purchases, "buyer_id", buyers, "_is_buyer", sample_from=sample_from)
-    found = lookup(found, _supply(market), "listing_id", "left", sample_from=sample_from)
+    found = lookup(found, listing_supply(market), "listing_id", "left", sample_from=sample_from)
     return found.select(*purchases.columns, refusal.alias("refusal"))
 
 
-def _supply(market: Market) -> DataFrame:
+def shortfalls(is_product: Column, is_service: Column) -> list[tuple[str, Column]]:
+    """Why a listing that has been joined to ``listing_supply`` may have nothing to deliver."""
+    details = F.when(is_product, F.col("_products")).when(is_service, F.col("_services"))
+    return [
+        ("ambiguous_detail", details > 1),
+        ("out_of_stock", is_product & ~F.col("_in_stock").eqNullSafe(True)),
+        ("no_availability", is_service & ~F.col("_has_hours").eqNullSafe(True)),
+    ]
+
+
+def listing_supply(market: Market) -> DataFrame:
     """One row per listing id on what stands behind it, gathered in a single shuffle."""
     item_type = F.col("item_type")
     listings = market["listings"].select(
@@ -47,15 +51,13 @@ def _supply(market: Market) -> DataFrame:
     has_hours = (F.trim("availability") != "").eqNullSafe(True)
     products = market["products"].select("listing_id", in_stock.alias("_in_stock"))
     services = market["services"].select("listing_id", has_hours.alias("_has_hours"))
+    flags = ("_is_product", "_is_service", "_in_stock", "_has_hours")
     return (
         union_all([listings, products, services])
         .groupBy("listing_id")
         .agg(
-            F.max("_is_product").alias("_is_product"),
-            F.max("_is_service").alias("_is_service"),
             F.count("_in_stock").alias("_products"),
             F.count("_has_hours").alias("_services"),
-            F.max("_in_stock").eqNullSafe(True).alias("_in_stock"),
-            F.max("_has_hours").eqNullSafe(True).alias("_has_hours"),
+            *[F.max(flag).alias(flag) for flag in flags],
         )
     )

@@ -39,22 +39,29 @@ def product_scores(market: Market, prior_sales: int = PRIOR_SALES) -> DataFrame:
     return products.select("product_id", score.cast("decimal(12,6)").alias("score"))
 
 
-def listing_ratings(market: Market) -> DataFrame:
-    """Per listing with rated products: its seller, ``rated_products`` and their ``rating_sum``."""
-    rated = market["products"].where(F.col("rating").isNotNull())
+def rating_totals(market: Market) -> DataFrame:
+    """Per listing id with rated products: their number, ``rated_products``, and ``rating_sum``."""
     return (
-        rated.groupBy("listing_id")
+        market["products"]
+        .where(F.col("rating").isNotNull())
+        .groupBy("listing_id")
         .agg(F.count("*").alias("rated_products"), F.sum("rating").alias("rating_sum"))
+    )
+
+
+def seller_rating_totals(market: Market) -> DataFrame:
+    """``rating_totals`` per seller, over listings of any status."""
+    return (
+        rating_totals(market)
         .join(market.rows("listings", "seller_id"), "listing_id")
+        .groupBy("seller_id")
+        .agg(*[F.sum(name).alias(name) for name in ("rated_products", "rating_sum")])
     )
 
 
 def with_product_rating(market: Market, sellers: DataFrame) -> DataFrame:
     """Add each seller's number of ``rated_products`` and their mean, ``new_rating``."""
-    totals = listing_ratings(market).groupBy("seller_id").agg(
-        F.sum("rated_products").alias("rated_products"), F.sum("rating_sum").alias("rating_sum")
-    )
-    return sellers.join(totals, "seller_id", "left").select(
+    return sellers.join(seller_rating_totals(market), "seller_id", "left").select(
         *sellers.columns,
         F.coalesce("rated_products", F.lit(0)).alias("rated_products"),
         mean_or_zero(F.col("rating_sum"), F.col("rated_products")).alias("new_rating"),

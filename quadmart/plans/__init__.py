@@ -4,10 +4,11 @@ A ``.sql`` file beside a job states the same result in plain DuckDB SQL, with no
 rewriting that scale calls for. The tests compare the two.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
-from types import ModuleType
 
 
-def plain_sql(module: ModuleType, name: str) -> str:
-    """The SQL that states the result of job ``name`` of ``module``."""
-    return files(module.__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def plain_sql(job: Callable, name: str | None = None) -> str | None:
+    """The SQL beside ``job`` that is named after it, or is called ``name``; None if there is none."""
+    file = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

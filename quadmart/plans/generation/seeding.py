@@ -21,7 +21,7 @@ from quadmart.runtime.parallel import for_each
 from quadmart.sources.store import Store
 from quadmart.sources.tables import Source, open_market
 
-_SEEDING_ACTOR = "load_test"
+_ACTOR = "load_test"
 
 
 def seed_volume_dataset(
@@ -76,9 +76,8 @@ def _write_tables(volume: Volume, store: Store) -> None:
     events, last_id = [], 0
     logged_at = instant(datetime.combine(volume.today, time()))
     for table in (SOURCE[name] for name in WORDINGS):
-        trade = staged[table.noun].read(spark)
-        logged = audit_events(table.name, trade, logged_at, F.lit(_SEEDING_ACTOR))
-        events.append(logged.withColumn("audit_id", F.col(table.id) + last_id))
+        trade, audit_id = staged[table.noun].read(spark), F.col(table.id) + last_id
+        events.append(audit_events(table.name, trade, logged_at, F.lit(_ACTOR), audit_id=audit_id))
         last_id += volume.size(table.noun)
     events.append(volume.admin_events().withColumn("audit_id", F.col("event_id") + last_id))
     store.commit(replace={**staged, "audit": union_all(events).select(*PUBLISHED["audit"].columns)})

@@ -159,8 +159,9 @@ def _insert(
         }
         if table.name in WORDINGS:
             audit_id = F.col(table.id) - last_id + last_key(market["audit_log"], "audit_id")
-            events = audit_events(table.name, accepted, F.col("received_at"), F.col("actor"))
-            append["audit_log"] = events.select(audit_id.alias("audit_id"), "*")
+            append["audit_log"] = audit_events(
+                table.name, accepted, F.col("received_at"), F.col("actor"), audit_id=audit_id
+            )
         return Decision(decided, append)
 
     return apply_requests(spark, source, target, [insert.kind], decide).read(outcomes)

@@ -1,6 +1,5 @@
 """Building small marketplaces and comparing results."""
 
-import inspect
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -142,9 +141,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_same_bag(map(repr, actual.collect()), map(repr, expected.collect()))
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, job: Callable, folder: str, name: str | None = None) -> None:
     """Compare names, types and rows with the plain SQL that lies beside ``job``."""
-    expected = query(folder, plain_sql(inspect.getmodule(job), job.__name__))
+    expected = query(folder, plain_sql(job, name))
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     _assert_same_bag(tuples(actual), tuples(expected))
