@@ -27,9 +27,11 @@ class BatchRefused(ValueError):
 
 
 class Appended(NamedTuple):
+    """The market after an insert, the rows ``added`` to each table, and the batch's ``outcomes``."""
+
     market: Market
-    accepted: DataFrame
-    rejected: DataFrame
+    added: dict[str, DataFrame]
+    outcomes: DataFrame
 
 
 def append_validated(
@@ -53,19 +55,19 @@ def append_validated(
     now = instant(as_of)
     rows = materialize(conform_schema(apply_defaults(batch, table, now), table.fields[1:]))
     judged = materialize(_judge(market, table, rows, order, gated=not historical))
-    rejected = judged.where(F.col("reason").isNotNull())
-    if strict and not rejected.isEmpty():
-        raise BatchRefused(name, rejected)
+    is_sound = F.col("reason").isNull()
+    if strict and not judged.where(~is_sound).isEmpty():
+        raise BatchRefused(name, judged.where(~is_sound))
 
     last_id = last_key(market[name], table.id)
-    sound = judged.where(F.col("reason").isNull()).drop("reason", "unfit")
-    accepted = materialize(assign_keys(sound, table.id, [order], after=last_id))
+    decided = materialize(assign_keys(judged, "new_id", [order], after=last_id, only=is_sound))
+    accepted = decided.where(is_sound).withColumn(table.id, F.col("new_id"))
     added = {name: accepted.select(*table.columns)}
     if name in WORDINGS and not historical:
         audit_id = F.col(table.id) - last_id + last_key(market["audit_log"], "audit_id")
         added["audit_log"] = audit_events(name, accepted, now, job_actor(actor), audit_id=audit_id)
     extended = {changed: market[changed].unionByName(new) for changed, new in added.items()}
-    return Appended(market.replace(extended), accepted, rejected)
+    return Appended(market.replace(extended), added, decided.select(order, "reason", "new_id"))
 
 
 def _judge(market: Market, table: Table, rows: DataFrame, order: str, gated: bool) -> DataFrame:
