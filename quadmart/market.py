@@ -14,15 +14,18 @@ class Market:
 
     A table is a DataFrame, or a function that opens it on first use. Feeds named in
     ``without_copies`` are known to hold each row once, which saves jobs a shuffle.
+    ``issued_ids`` has the highest id that a table has ever held, where rows have been deleted.
     """
 
     def __init__(
         self,
         tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
         without_copies: Iterable[str] = (),
+        issued_ids: Mapping[str, int | None] | None = None,
     ):
         self._tables = dict(tables)
         self._without_copies = frozenset(without_copies)
+        self._issued_ids = dict(issued_ids or {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -37,7 +40,7 @@ class Market:
     def replace(self, tables: Mapping[str, DataFrame], *, without_copies: bool = False) -> "Market":
         """This state with some tables exchanged."""
         known = self._without_copies.difference(tables).union(tables if without_copies else ())
-        return Market({**self._tables, **tables}, known)
+        return Market({**self._tables, **tables}, known, self._issued_ids)
 
     def rows(self, name: str, *columns: str) -> DataFrame:
         """Each row of a table once: its key and ``columns``, or all columns if none is named.
@@ -49,6 +52,11 @@ class Market:
         rows = self[name].select(*dict.fromkeys([*table.key, *(columns or table.columns)]))
         return rows.distinct() if table.feed and name not in self._without_copies else rows
 
+    def last_id(self, name: str) -> int:
+        """The id after which a table's new rows are numbered. A deleted row's id is not reused."""
+        stored = self[name].agg(F.max(TABLES[name].id)).first()[0]
+        return max((n for n in (stored, self._issued_ids.get(name)) if n is not None), default=0)
+
     def holders(self, role: str, *columns: str) -> DataFrame:
         """The accounts that hold ``role``: their id as ``<role>_id``, and ``columns``."""
         accounts = self["accounts"].where(F.col(role_flag(role)))

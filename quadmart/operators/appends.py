@@ -14,7 +14,7 @@ from quadmart.operators.audit import WORDINGS, audit_events, job_actor
 from quadmart.operators.conform import apply_defaults, conform_schema
 from quadmart.operators.constraints import judge_rows, reject_duplicates
 from quadmart.operators.gate import gate_purchases
-from quadmart.operators.keys import assign_keys, last_key
+from quadmart.operators.keys import assign_keys
 from quadmart.runtime.scratch import materialize
 
 
@@ -59,12 +59,12 @@ def append_validated(
     if strict and not judged.where(~is_sound).isEmpty():
         raise BatchRefused(name, judged.where(~is_sound))
 
-    last_id = last_key(market[name], table.id)
+    last_id = market.last_id(name)
     decided = materialize(assign_keys(judged, "new_id", [order], after=last_id, only=is_sound))
     accepted = decided.where(is_sound).withColumn(table.id, F.col("new_id"))
     added = {name: accepted.select(*table.columns)}
     if name in WORDINGS and not historical:
-        audit_id = F.col(table.id) - last_id + last_key(market["audit_log"], "audit_id")
+        audit_id = F.col(table.id) - last_id + market.last_id("audit_log")
         added["audit_log"] = audit_events(name, accepted, now, job_actor(actor), audit_id=audit_id)
     extended = {changed: market[changed].unionByName(new) for changed, new in added.items()}
     return Appended(market.replace(extended), added, decided.select(order, "reason", "new_id"))

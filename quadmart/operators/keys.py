@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from quadmart.operators.ordered import cumulate, total
 
 
-def last_key(stored: DataFrame, key: str) -> int:
-    """The largest id in use, or 0 for an empty table."""
-    return stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-
-
 def assign_keys(
     rows: DataFrame,
     key: str,

@@ -11,6 +11,7 @@ can be spread over many tasks: even a value shared by most rows is no bottleneck
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quadmart.runtime.session import shuffle_tasks
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 16_384
 _SAMPLED_ROWS_PER_CUT = 16
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 # The parts of a slice, in order: the group that comes from the slice before, the groups that lie
 # wholly inside, the group that goes on into the next slice, and the rows that tie with the cut.
@@ -36,6 +38,7 @@ class Running:
     ``within`` is the window function inside a slice and ``summary`` the aggregate of a whole
     slice. ``carry`` aggregates the summaries of earlier slices, and ``combine`` joins that to
     the value within the slice. With ``includes_ties``, tied rows count towards each other.
+    With ``earlier_only``, a row does not count towards itself; the ordering then has no ties.
     """
 
     within: Column
@@ -43,6 +46,7 @@ class Running:
     carry: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     includes_ties: bool = False
+    earlier_only: bool = False
 
 
 def rank() -> Running:
@@ -65,14 +69,16 @@ def smallest(value: Column | str) -> Running:
     return Running(F.min(value), F.min(value), F.min, F.least, includes_ties=True)
 
 
-def largest(value: Column | str) -> Running:
-    """The greatest non-null ``value`` over earlier and tied rows, the row itself included."""
-    return Running(F.max(value), F.max(value), F.max, F.greatest, includes_ties=True)
+def total_before(value: Column | str) -> Running:
+    """The sum of ``value`` over earlier rows, along an ordering without ties."""
+    return Running(F.sum(value), F.sum(value), F.sum, _add, earlier_only=True)
 
 
 def previous(value: Column | str) -> Running:
-    """The preceding row's ``value``, which is never null. The ordering must have no ties."""
-    return Running(F.lag(value), F.max_by(value, "_key"), F.last, F.coalesce)
+    """The last non-null ``value`` of any earlier row, along an ordering without ties."""
+    last = partial(F.last, ignorenulls=True)
+    summary = F.max_by(value, F.when(F.isnotnull(value), F.col("_key")))
+    return Running(last(value), summary, last, F.coalesce, earlier_only=True)
 
 
 def cumulate(
@@ -93,24 +99,21 @@ def cumulate(
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), _MOST_SLICES)
     sliced = _slice(rows, by, order, rows if sample_from is None else sample_from, slices)
     is_tied = F.col("_part") % _PARTS == _TIED
-    is_cut = F.col("_part") % _PARTS != _UNCUT
 
-    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(*_EARLIER_ROWS)
+    before = {f"_before_{n}": v.carry(f"_whole_{n}").over(earlier) for n, v in values.items()}
     summaries = (
-        sliced.groupBy("_part", *[F.when(is_cut, F.col(column)).alias(column) for column in by])
+        sliced.where(F.col("_part") % _PARTS != _UNCUT)
+        .groupBy("_part", *by)
         .agg(*[value.summary.alias(f"_whole_{name}") for name, value in values.items()])
-        .withColumn("_group", F.struct(is_cut, *by))
-        .withColumns(
-            {
-                f"_before_{name}": F.when(is_cut, value.carry(f"_whole_{name}").over(earlier))
-                for name, value in values.items()
-            }
-        )
+        .withColumns(before)
         .drop(*by)
     )
 
     salt = F.when(is_tied, F.pmod(F.hash(*rows.columns), F.lit(slices)))
-    inside = Window.partitionBy(*by, "_part", salt).orderBy(*order)
+    inside = Window.partitionBy(*by, "_part", "_salt").orderBy(*order)
+    frames = {False: inside, True: inside.rowsBetween(*_EARLIER_ROWS)}
+    within = {f"_within_{n}": v.within.over(frames[v.earlier_only]) for n, v in values.items()}
 
     def finish(name: str, value: Running) -> Column:
         own = F.col(f"_within_{name}")
@@ -120,7 +123,8 @@ def cumulate(
 
     # There are at most four summaries per slice, whatever the size of the data.
     return (
-        sliced.withColumns({f"_within_{n}": value.within.over(inside) for n, value in values.items()})
+        sliced.withColumn("_salt", salt)
+        .withColumns(within)
         .join(F.broadcast(summaries), "_part", "left")
         .select(*rows.columns, *[finish(name, value) for name, value in values.items()])
     )

@@ -1,51 +1,27 @@
 """Cells: what is known about a row, an email or a counter, at the start and at any later turn."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.functions.text import fold
 from quadmart.market import Market
-from quadmart.model.rules import Table
-from quadmart.model.tables import ACCOUNTS, LISTINGS, LOANS
 from quadmart.operators.deletes import find_blockers
 from quadmart.operators.frames import union_all
-from quadmart.operators.ordered import cumulate, largest, total
+from quadmart.operators.ordered import cumulate, previous, total_before
 from quadmart.operators.scoring import rating_totals, seller_rating_totals
+from quadmart.plans.writes.deletes import DELETES
 from quadmart.runtime.scratch import Scratch
 
+# Facts that requests add to. ``present`` counts the rows that have the id or the email, or the
+# ids that a counter has issued; ``holds`` counts the children that forbid deleting a row.
+RATINGS = ("rated_products", "rating_sum")
+SUMS = ("present", "holds", *RATINGS)
 
-def _struct_type(kinds: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in kinds.items())}>"
-
-
-# What never changes about a row. The owner is a listing's seller or a loan's borrower.
-_ORIGIN = {
-    "owner_id": "bigint",
-    "listing_id": "bigint",
-    "email": "string",
-    "item_type": "string",
-    "requested_at": "timestamp_ntz",
-    "started_at": "timestamp_ntz",
-}
-
-# Facts that changes add to. ``present`` counts the rows that have the id or the email, or the ids
-# that a counter has issued; ``holds`` counts the children that forbid deleting a row.
-_SUMS = {
-    "present": "bigint",
-    "holds": "bigint",
-    "rated_products": "bigint",
-    "rating_sum": "decimal(18,1)",
-}
-
-# Facts that changes overwrite.
-_LATEST = {
-    "origin": _struct_type(_ORIGIN),
-    "status": "string",
-    "due_at": "timestamp_ntz",
-    "returned_at": "timestamp_ntz",
-}
+# Facts that requests overwrite: columns of the row. The owner is the seller or the borrower.
+LOAN_FACTS = ("listing_id", "requested_at", "started_at", "due_at", "returned_at", "status")
+VALUES = ("owner_id", "email", "item_type", *LOAN_FACTS)
 
 
 def cell(space: str, name: Column | str) -> Column:
@@ -53,108 +29,77 @@ def cell(space: str, name: Column | str) -> Column:
     return F.concat(F.lit(f"{space}:"), name)
 
 
-def origin(**known: Column | str) -> Column:
-    """A value for the fact ``origin``."""
-    values = {name: F.col(value) if isinstance(value, str) else value for name, value in known.items()}
-    return set_to(F.struct(*[F.lit(values.get(n)).cast(kind).alias(n) for n, kind in _ORIGIN.items()]))
-
-
-def set_to(value: Column | str) -> Column:
-    """A new value for a fact that is overwritten. It is boxed, since it may be null."""
-    return F.array(value)
+def listing_facts(row: Column) -> dict[str, Column]:
+    """The facts with which a stored or new listing starts."""
+    return {"present": F.lit(1), "owner_id": row["seller_id"], "item_type": row["item_type"]}
 
 
-def entry(address: Column, view: str | None = None, **facts: Column | int) -> Column:
-    """A read of a cell into the column ``view``, or without one a change to the cell's ``facts``."""
-    kinds = _SUMS | {name: f"array<{kind}>" for name, kind in _LATEST.items()}
-    values = F.struct(address, F.lit(view), *[F.lit(facts.get(name)) for name in kinds])
-    return values.cast(_struct_type({"cell": "string", "view": "string"} | kinds))
+def loan_facts(row: Column) -> dict[str, Column]:
+    """The facts with which a stored or new loan starts.
 
+    A null fact changes nothing, so ``returned_at``, which may be set to null, is held in an array.
+    """
+    facts = {"present": F.lit(1), "owner_id": row["buyer_id"]}
+    return facts | {name: row[name] for name in LOAN_FACTS} | {"returned_at": F.array(row.returned_at)}
 
-def blank_view() -> Column:
-    """The view of a cell about which nothing is known."""
-    return F.lit(None).cast(_struct_type(_SUMS | _LATEST))
 
+def observe(opening: DataFrame, turns: DataFrame, views: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per ``turn``, a column ``<view>_<fact>`` for each fact of ``views``, as earlier turns left it.
 
-def observe(opening: DataFrame, turns: DataFrame, views: list[str]) -> DataFrame:
-    """Per ``turn``, one column per view with the cell's facts after all earlier turns' changes."""
-    is_read = F.col("view").isNotNull()
-    timeline = (
-        turns.select("turn", F.inline("entries"))
-        .where(F.col("cell").isNotNull())
-        .unionByName(opening.withColumn("turn", F.lit(0)))
-    )
-    stamped = {name: F.when(F.col(name).isNotNull(), F.struct("turn", name)) for name in _LATEST}
+    Each of a turn's ``entries`` names a ``view``, its ``cell``, and the turn's change to each fact.
+    """
+    entries = turns.select("turn", F.inline("entries"))
     seen = cumulate(
-        timeline,
-        ["turn", ~is_read],
+        union_all([entries, opening.withColumn("turn", F.lit(0))]),
+        ["turn"],
         by=["cell"],
-        **{f"seen_{name}": total(name) for name in _SUMS},
-        **{f"seen_{name}": largest(value) for name, value in stamped.items()},
-    )
-    facts = F.struct(
-        *[F.col(f"seen_{name}").alias(name) for name in _SUMS],
-        *[F.get(f"seen_{name}.{name}", 0).alias(name) for name in _LATEST],
+        **{f"seen_{name}": total_before(name) for name in SUMS},
+        **{f"seen_{name}": previous(name) for name in VALUES},
     )
-    reads = seen.where(is_read).select("turn", "view", facts.alias("facts"))
-    return reads.groupBy("turn").pivot("view", views).agg(F.first("facts"))
+
+    def fact(view: str, name: str) -> Column:
+        value = F.col(f"seen_{name}").cast(opening.schema[name].dataType)
+        return F.first(F.when(F.col("view") == view, value), ignorenulls=True)
+
+    facts = [fact(view, name).alias(f"{view}_{name}") for view in views for name in views[view]]
+    return seen.where(F.col("view").isNotNull()).groupBy("turn").agg(*facts)
 
 
 def opening_facts(
     market: Market, requests: DataFrame, last_listing_id: int, scratch: Scratch
 ) -> DataFrame:
-    """What the stored tables say about the cells that ``requests`` can come to read."""
+    """What the stored tables say about each cell that ``requests`` can come to read."""
 
     def named(*columns: str) -> DataFrame:
         return requests.select(F.explode(F.array(*columns)).alias(columns[0])).dropna().distinct()
 
-    def facts(rows: DataFrame, space: str, name: str, **known: Column | int) -> DataFrame:
-        return rows.select(entry(cell(space, name), **known).alias("entry"))
+    def facts(rows: DataFrame, space: str, name: str, *columns: str, **values: Column) -> DataFrame:
+        derived = [value.alias(fact) for fact, value in values.items()]
+        return rows.select(cell(space, name).alias("cell"), *columns, *derived)
 
-    def holds(table: Table) -> DataFrame:
-        targets = requests.where(F.col("kind") == f"delete_{table.noun}").select(table.id)
-        blockers = find_blockers(market, table.name, scratch.keep(targets.dropna().distinct()))
-        return facts(blockers, table.name, "target_id", holds=F.col("row_count"))
-
-    loans = scratch.keep(market.rows("loans").join(named("loan_id"), "loan_id", "left_semi"))
-    users = named("user_id").union(loans.select("buyer_id")).distinct()
-    accounts = market["accounts"].withColumn("email", fold("email"))
+    loans = scratch.keep(market["loans"].join(named("loan_id"), "loan_id", "semi").distinct())
+    user_ids = named("user_id").union(loans.select("buyer_id")).distinct()
     listing_ids = named("listing_id", "offered_listing_id")
-    listings = market["listings"].join(listing_ids, "listing_id", "left_semi")
-    emails = accounts.groupBy("email").count().join(named("email"), "email", "left_semi")
+    accounts = market["accounts"].select("user_id", fold("email").alias("email"))
+    listings = market["listings"].join(listing_ids, "listing_id", "semi")
+    emails = accounts.groupBy("email").count().join(named("email"), "email", "semi")
+    sellers = seller_rating_totals(market).join(user_ids.toDF("seller_id"), "seller_id", "semi")
 
     # A new listing takes over any stored products that already carry its id.
-    rated = rating_totals(market)
-    unborn = F.col("listing_id") > last_listing_id
+    rated, unborn = rating_totals(market), F.col("listing_id") > last_listing_id
     rated = rated.where(~unborn).join(listing_ids, "listing_id", "semi").union(rated.where(unborn))
-    sellers = seller_rating_totals(market).join(users.toDF("seller_id"), "seller_id", "left_semi")
-    ratings = {name: F.col(name) for name in ("rated_products", "rating_sum")}
 
     parts = [
-        facts(
-            accounts.join(users, "user_id", "left_semi"),
-            ACCOUNTS.name,
-            "user_id",
-            present=1,
-            origin=origin(email="email"),
-        ),
-        facts(listings, LISTINGS.name, "listing_id", **listing_facts(F.struct("*"))),
-        facts(loans, LOANS.name, "loan_id", **loan_facts(F.struct("*"))),
+        facts(accounts.join(user_ids, "user_id"), "accounts", "user_id", "email", present=F.lit(1)),
+        facts(listings, "listings", "listing_id", **listing_facts(F.struct("*"))),
+        facts(loans, "loans", "loan_id", **loan_facts(F.struct("*"))),
         facts(emails, "emails", "email", present=F.col("count")),
-        facts(rated, LISTINGS.name, "listing_id", **ratings),
-        facts(sellers, ACCOUNTS.name, "seller_id", **ratings),
-        *map(holds, (ACCOUNTS, LISTINGS, LOANS)),
+        facts(rated, "listings", "listing_id", *RATINGS),
+        facts(sellers, "accounts", "seller_id", *RATINGS),
     ]
-    return scratch.keep(union_all(parts).select("entry.*").hint("rebalance"))
-
-
-def listing_facts(row: Column) -> dict[str, Column | int]:
-    """The facts with which a stored or new listing starts."""
-    return {"present": 1, "origin": origin(owner_id=row["seller_id"], item_type=row["item_type"])}
-
-
-def loan_facts(row: Column) -> dict[str, Column | int]:
-    """The facts with which a stored or new loan starts."""
-    fixed = {name: row[name] for name in ("listing_id", "requested_at", "started_at")}
-    changeable = {name: set_to(row[name]) for name in ("status", "due_at", "returned_at")}
-    return {"present": 1, "origin": origin(owner_id=row["buyer_id"], **fixed), **changeable}
+    for kind, table in DELETES.items():
+        targets = requests.where(F.col("kind") == kind).select(table.id).distinct()
+        blockers = find_blockers(market, table.name, targets)
+        parts.append(facts(blockers, table.name, "target_id", holds=F.col("row_count")))
+    merged = [F.sum(name).alias(name) for name in SUMS] + [F.max(name).alias(name) for name in VALUES]
+    return scratch.keep(union_all(parts).groupBy("cell").agg(*merged))

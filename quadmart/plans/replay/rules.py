@@ -14,33 +14,33 @@ from quadmart.functions.numbers import mean_or_zero
 from quadmart.functions.text import fold
 from quadmart.market import Market
 from quadmart.model import codes
-from quadmart.model.rules import role_flag
-from quadmart.model.tables import ACCOUNTS, AUDIT_LOG, LISTINGS, LOANS, PURCHASES, ROLES, SANCTIONS
-from quadmart.operators.audit import WORDINGS
+from quadmart.model.rules import Table, role_flag
+from quadmart.model.tables import ACCOUNTS, LISTINGS, LOANS, PURCHASES, ROLES
 from quadmart.operators.conform import read_payloads, was_sent
 from quadmart.operators.frames import union_all
 from quadmart.operators.gate import listing_supply, shortfalls
 from quadmart.operators.joins import flag_known, lookup
-from quadmart.plans.replay.cells import cell, entry, listing_facts, loan_facts, origin, set_to
+from quadmart.plans.replay import cells
+from quadmart.plans.replay.cells import LOAN_FACTS, RATINGS, cell
 from quadmart.plans.writes.deletes import DELETES
-from quadmart.plans.writes.inserts import (
-    INSERTS,
-    Insert,
-    refuse_whole_statements,
-    requested_rows,
-    unknown_parent,
-)
+from quadmart.plans.writes.inserts import INSERTS, Insert, requested_rows, unknown_parent
 from quadmart.plans.writes.sanctions import APPLY_SANCTION, SANCTION_FIELDS, sanction_refusal
 from quadmart.plans.writes.updates import LOAN_CHANGE_FIELDS, RATE_SELLER, UPDATE_LOAN
 from quadmart.runtime.scratch import Scratch
 
-VIEWS = ["user", "listing", "offered", "loan", "borrower", "namesakes", "ids", "audit_ids"]
+# The cells that a request may have to do with, and the facts that it needs to see of each.
+VIEWS = {
+    "user": ("present", "holds", "email", *RATINGS),
+    "listing": ("present", "holds", "owner_id", "item_type", *RATINGS),
+    "offered_listing": ("present",),
+    "loan": ("present", "holds", "owner_id", *LOAN_FACTS),
+    "owner": ("present",),
+    "namesakes": ("present",),
+    "counter": ("present",),
+}
 
-# The table in which an accepted request of each kind takes a new id.
-NUMBERED = {insert.kind: insert.table for insert in INSERTS} | {APPLY_SANCTION: SANCTIONS}
-
-_AUDITED = [insert.kind for insert in INSERTS if insert.table.name in WORDINGS]
-_VIEW_OF_ID = {"user_id": "user", "listing_id": "listing", "offered_listing_id": "offered"}
+# Later requests can name the rows of these tables, so their ids are issued turn by turn.
+_NAMEABLE = (ACCOUNTS, LISTINGS, LOANS)
 
 
 def prepare(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -50,9 +50,8 @@ def prepare(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
     """
 
     def of(kind: str, *columns: str) -> DataFrame:
-        return requests.where(F.col("kind") == kind).select(
-            "request_id", "kind", "received_at", *columns
-        )
+        chosen = requests.where(F.col("kind") == kind)
+        return chosen.select("request_id", "kind", "received_at", *columns)
 
     def read(insert: Insert) -> DataFrame:
         return requested_rows(insert, requests.where(F.col("kind") == insert.kind)).select(
@@ -60,7 +59,7 @@ def prepare(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
             F.lit(insert.kind).alias("kind"),
             "received_at",
             "actor",
-            F.when(F.lit(insert.strict), F.col("batch_id")).alias("batch_id"),
+            *(["batch_id"] if insert.strict else []),
             *[F.col(column).alias(sent) for column, sent in insert.ids.items()],
             "conforms",
             fails_check(*insert.table.fields).alias("fails_check"),
@@ -83,157 +82,143 @@ def prepare(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(found.withColumn("email", fold("new_account.email")))
 
 
-class Rules:
-    """Judges prepared requests that have their views, given the last id in use in each table."""
-
-    def __init__(self, last_ids: Mapping[str, int]):
-        def next_id(view: str, last_id: Column | int) -> Column:
-            return F.coalesce(f"{view}.present", F.lit(0)) + last_id + 1
-
-        last_id = _by_kind({kind: F.lit(last_ids[t.name]) for kind, t in NUMBERED.items()})
-        self._values = {
-            "new_id": next_id("ids", last_id),
-            "audit_id": next_id("audit_ids", last_ids[AUDIT_LOG.name]),
-            "rating": mean_or_zero(F.col("user.rating_sum"), F.col("user.rated_products")),
-            **_loan_after_request(),
-        }
-        self._reason = _by_kind(_refusals())
-        self._entries = F.concat(
-            F.array(*[entry(address, view) for view, address in _cells().items()]),
-            F.when(F.col("reason").isNull(), _by_kind(_changes())).otherwise(F.array()),
-        )
-
-    def judge(self, viewed: DataFrame) -> DataFrame:
-        """Add the ``reason``, the values that the request would write, and its ``entries``."""
-        judged = viewed.withColumns(self._values).withColumn("reason", self._reason)
-        entries = F.filter(self._entries, lambda each: each["cell"].isNotNull())
-        return refuse_whole_statements(judged).withColumn("entries", entries)
-
-
-def _by_kind(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("kind") == kind, value) for kind, value in values.items()])
-
-
-def _exists(view: str, role: str | None = None) -> Column:
-    exists = F.col(f"{view}.present") > 0
-    return (exists & F.col(role_flag(role)) if role else exists).eqNullSafe(True)
+def without_bulk(prepared: DataFrame) -> DataFrame:
+    """The prepared requests without those parts of their new rows on which no verdict depends."""
+    listing = F.col("new_listing").dropFields("title", "description")
+    unused = ["new_account", "new_offer", "new_purchase", "new_barter", "motive", "actor"]
+    return prepared.drop(*unused).withColumn("new_listing", listing)
 
 
-def _loan_after_request() -> dict[str, Column]:
-    row = {name: F.col(f"loan.origin.{name}") for name in ("requested_at", "started_at")}
+def written_values(last_ids: Mapping[str, int]) -> dict[str, Column]:
+    """What a request that has its views would write: a new id, a rating, or a loan's columns."""
+    last_id = _by_kind({f"new_{table.noun}": F.lit(last_ids[table.name]) for table in _NAMEABLE})
+    loan = {name: F.col(f"loan_{name}") for name in LOAN_FACTS if name != "listing_id"}
+    loan["returned_at"] = F.get(loan["returned_at"], 0)
     for name in (field.name for field in LOAN_CHANGE_FIELDS):
         is_updated = (F.col("kind") == UPDATE_LOAN) & was_sent(name)
-        row[name] = F.when(is_updated, F.col(name)).otherwise(F.col(f"loan.{name}"))
-    delayed = F.when(F.col("kind") == APPLY_SANCTION, codes.LOAN_DELAYED)
-    return row | {"status": delayed.otherwise(row["status"])}
-
-
-def _cells() -> dict[str, Column]:
-    """The cell behind each view. A request that creates a row addresses it by its new id."""
-
-    def row_cell(table) -> Column:
-        creates = F.col("kind") == f"new_{table.noun}"
-        return cell(table.name, F.when(creates, F.col("new_id")).otherwise(F.col(table.id)))
-
-    kind = F.col("kind")
+        loan[name] = F.when(is_updated, F.col(name)).otherwise(loan[name])
     return {
-        "user": row_cell(ACCOUNTS),
-        "listing": row_cell(LISTINGS),
-        "offered": cell(LISTINGS.name, "offered_listing_id"),
-        "loan": row_cell(LOANS),
-        "borrower": cell(ACCOUNTS.name, F.when(kind == APPLY_SANCTION, F.col("loan.origin.owner_id"))),
-        "namesakes": cell("emails", "email"),
-        "ids": cell("ids", F.when(kind.isin(*NUMBERED), kind)),
-        "audit_ids": cell("ids", F.when(kind.isin(*_AUDITED), AUDIT_LOG.name)),
+        "new_id": F.coalesce("counter_present", F.lit(0).cast("long")) + last_id + 1,
+        "rating": mean_or_zero(F.col("user_rating_sum"), F.col("user_rated_products")),
+        **loan,
     }
 
 
-def _refusals() -> dict[str, Column]:
-    def of_insert(insert: Insert) -> Column:
+def refusal() -> Column:
+    """Why a request with its views and written values is refused on its own account; else null."""
+
+    def of_insert(insert: Insert) -> list[tuple[str, Column]]:
         faults = [("bad_payload", ~F.col("conforms"))]
         for column, sent in insert.ids.items():
-            key = insert.table[column]
-            view = _VIEW_OF_ID.get(sent)
-            known = _exists(view, key.parent.role) if view else F.col("is_university")
+            key, view = insert.table[column], sent.removesuffix("_id")
+            known = _exists(view, key.parent.role) if view in VIEWS else F.col(f"is_{view}")
             faults.append((unknown_parent(key), ~known))
         if insert.table is PURCHASES:
-            item_type = F.col("listing.origin.item_type")
+            item_type = F.col("listing_item_type")
             faults += shortfalls(item_type == codes.PRODUCT, item_type == codes.SERVICE)
-        faults += [("failed_check", F.col("fails_check")), ("duplicate_email", _exists("namesakes"))]
-        return first_that_applies(faults)
+        faults.append(("failed_check", F.col("fails_check")))
+        return faults + [(f"duplicate_{n}", _exists("namesakes")) for n in insert.table.unique_columns]
 
-    def of_delete(view: str) -> Column:
-        return first_that_applies([("unknown", ~_exists(view)), ("blocked", F.col(f"{view}.holds") > 0)])
+    def of_delete(view: str) -> list[tuple[str, Column]]:
+        return [("unknown", ~_exists(view)), ("blocked", F.col(f"{view}_holds") > 0)]
 
-    return {
+    faults = {
         **{insert.kind: of_insert(insert) for insert in INSERTS},
-        APPLY_SANCTION: sanction_refusal(_exists("user", "admin"), _exists("loan"), _exists("borrower")),
-        UPDATE_LOAN: first_that_applies(
-            [
-                ("bad_payload", ~F.col("conforms")),
-                ("unknown_loan", ~_exists("loan")),
-                ("failed_check", fails_check(*LOANS.fields)),
-            ]
-        ),
-        RATE_SELLER: first_that_applies(
-            [
-                ("unknown_seller", ~_exists("user", "seller")),
-                ("failed_check", fails_check(ACCOUNTS["rating"])),
-            ]
-        ),
-        "delete_account": of_delete("user"),
-        "delete_listing": of_delete("listing"),
-        "delete_loan": of_delete("loan"),
+        **{kind: of_delete(table.id.removesuffix("_id")) for kind, table in DELETES.items()},
+        UPDATE_LOAN: [
+            ("bad_payload", ~F.col("conforms")),
+            ("unknown_loan", ~_exists("loan")),
+            ("failed_check", fails_check(*LOANS.fields)),
+        ],
+        RATE_SELLER: [
+            ("unknown_seller", ~_exists("user", "seller")),
+            ("failed_check", fails_check(ACCOUNTS["rating"])),
+        ],
     }
+    sanction = sanction_refusal(_exists("user", "admin"), _exists("loan"), _exists("owner"))
+    reasons = {kind: first_that_applies(labelled) for kind, labelled in faults.items()}
+    return _by_kind({**reasons, APPLY_SANCTION: sanction})
 
 
-def _changes() -> dict[str, Column]:
-    at = _cells()
-    takes_id = entry(at["ids"], present=1)
-    trade = [takes_id, entry(at["user"], holds=1), entry(at["listing"], holds=1)]
-    audited_trade = [*trade, entry(at["audit_ids"], present=1)]
-    loan_values = {field.name: set_to(field.name) for field in LOAN_CHANGE_FIELDS}
+def entries() -> Column:
+    """The cells of a request's views, each with the request's changes if its ``reason`` is null."""
+    changes = _changes()
 
-    def listing_ratings(sign: int) -> dict[str, Column]:
-        return {name: F.col(f"listing.{name}") * sign for name in ("rated_products", "rating_sum")}
+    def change(view: str, fact: str) -> Column:
+        made = {kind: on[view][fact] for kind, on in changes.items() if fact in on.get(view, ())}
+        return (F.when(F.col("reason").isNull(), _by_kind(made)) if made else F.lit(None)).alias(fact)
 
-    changes = {
-        "new_account": [
-            takes_id,
-            entry(at["user"], present=1, origin=origin(email="email")),
-            entry(at["namesakes"], present=1),
-        ],
-        "new_listing": [
-            takes_id,
-            entry(at["listing"], **listing_facts(F.col("new_listing"))),
-            entry(at["user"], holds=1, **listing_ratings(+1)),
-        ],
+    def entry(view: str, address: Column) -> Column:
+        facts = [change(view, fact) for fact in (*cells.SUMS, *cells.VALUES)]
+        filled = F.array(F.struct(address.alias("cell"), F.lit(view).alias("view"), *facts))
+        return F.when(address.isNotNull(), filled).otherwise(F.array())
+
+    return F.concat(*[entry(view, address) for view, address in _addresses().items()])
+
+
+def _addresses() -> dict[str, Column]:
+    """The cell behind each view. A request that makes a row addresses it by its new id."""
+
+    def row(table: Table, **other_ids: Column) -> Column:
+        special = _by_kind({f"new_{table.noun}": F.col("new_id"), **other_ids})
+        return cell(table.name, F.coalesce(special, table.id))
+
+    seller, borrower = F.col("listing_owner_id"), F.col("loan_owner_id")
+    owner = {"delete_listing": seller, "delete_loan": borrower, APPLY_SANCTION: borrower}
+    email = {"new_account": F.col("email"), "delete_account": F.col("user_email")}
+    counter = {f"new_{table.noun}": F.lit(table.name) for table in _NAMEABLE}
+    return {
+        "user": row(ACCOUNTS),
+        "listing": row(LISTINGS, delete_loan=F.col("loan_listing_id")),
+        "offered_listing": cell(LISTINGS.name, "offered_listing_id"),
+        "loan": row(LOANS),
+        "owner": cell(ACCOUNTS.name, _by_kind(owner)),
+        "namesakes": cell("emails", _by_kind(email)),
+        "counter": cell("counters", _by_kind(counter)),
+    }
+
+
+def _changes() -> dict[str, dict[str, dict[str, Column]]]:
+    """By kind and view, what an accepted request adds to or writes over a cell's facts."""
+    comes, goes = {"present": F.lit(1)}, {"present": F.lit(-1)}
+    held, released = {"holds": F.lit(1)}, {"holds": F.lit(-1)}
+    ratings = {name: F.col(f"listing_{name}") for name in RATINGS}
+    trade = {"user": held, "listing": held}
+    return {
+        "new_account": {"user": comes | {"email": F.col("email")}, "namesakes": comes, "counter": comes},
+        "new_listing": {
+            "listing": cells.listing_facts(F.col("new_listing")),
+            "user": held | ratings,
+            "counter": comes,
+        },
+        "new_loan": {**trade, "loan": cells.loan_facts(F.col("new_loan")), "counter": comes},
         "new_offer": trade,
-        "new_purchase": audited_trade,
-        "new_barter": [*audited_trade, entry(at["offered"], holds=1)],
-        "new_loan": [*audited_trade, entry(at["loan"], **loan_facts(F.col("new_loan")))],
-        APPLY_SANCTION: [
-            takes_id,
-            entry(at["user"], holds=1),
-            entry(at["borrower"], holds=1),
-            entry(at["loan"], holds=1, status=loan_values["status"]),
-        ],
-        UPDATE_LOAN: [
-            entry(at["loan"], **{n: F.when(was_sent(n), value) for n, value in loan_values.items()})
-        ],
-        RATE_SELLER: [],
-        "delete_account": [
-            entry(at["user"], present=-1),
-            entry(cell("emails", "user.origin.email"), present=-1),
-        ],
-        "delete_listing": [
-            entry(at["listing"], present=-1),
-            entry(cell(ACCOUNTS.name, "listing.origin.owner_id"), holds=-1, **listing_ratings(-1)),
-        ],
-        "delete_loan": [
-            entry(at["loan"], present=-1),
-            entry(cell(ACCOUNTS.name, "loan.origin.owner_id"), holds=-1),
-            entry(cell(LISTINGS.name, "loan.origin.listing_id"), holds=-1),
-        ],
+        "new_purchase": trade,
+        "new_barter": {**trade, "offered_listing": held},
+        APPLY_SANCTION: {
+            "user": held,
+            "owner": held,
+            "loan": held | {"status": F.lit(codes.LOAN_DELAYED)},
+        },
+        UPDATE_LOAN: {
+            "loan": {
+                "status": F.when(was_sent("status"), F.col("status")),
+                "due_at": F.when(was_sent("due_at"), F.col("due_at")),
+                "returned_at": F.when(was_sent("returned_at"), F.array("returned_at")),
+            }
+        },
+        "delete_account": {"user": goes, "namesakes": goes},
+        "delete_listing": {
+            "listing": goes,
+            "owner": released | {name: -value for name, value in ratings.items()},
+        },
+        "delete_loan": {"loan": goes, "owner": released, "listing": released},
     }
-    return {kind: F.array(*entries) for kind, entries in changes.items()}
+
+
+def _by_kind(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("kind") == kind, value) for kind, value in values.items()])
+
+
+def _exists(view: str, role: str | None = None) -> Column:
+    return F.expr(f"({view}_present > 0 AND {role_flag(role) if role else 'true'}) IS TRUE")

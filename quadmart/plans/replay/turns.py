@@ -1,4 +1,4 @@
-"""Deciding a set of mixed requests in order, and working out the tables that result."""
+"""Deciding a set of mixed requests in order."""
 
 import logging
 
@@ -6,56 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.market import Market
-from quadmart.model.tables import AUDIT_LOG, SANCTIONS, SOURCE
-from quadmart.operators.audit import WORDINGS, audit_events
-from quadmart.operators.conform import apply_defaults
-from quadmart.operators.deletes import delete_rows
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
-from quadmart.operators.keys import last_key, update_by_key
 from quadmart.operators.ordered import cumulate, rank
-from quadmart.plans.replay.cells import blank_view, observe, opening_facts
-from quadmart.plans.replay.rules import NUMBERED, VIEWS, Rules, prepare
-from quadmart.plans.writes.deletes import DELETES
-from quadmart.plans.writes.inserts import INSERTS
-from quadmart.plans.writes.links import LINK_FIELDS, judge_links, with_links
-from quadmart.plans.writes.requests import Decision
-from quadmart.plans.writes.sanctions import APPLY_SANCTION
-from quadmart.plans.writes.updates import LOAN_CHANGE_FIELDS, RATE_SELLER, UPDATE_LOAN
+from quadmart.plans.replay import rules
+from quadmart.plans.replay.cells import observe, opening_facts
+from quadmart.plans.replay.results import NUMBERED, resulting_tables, with_new_ids
+from quadmart.plans.writes.inserts import refuse_whole_statements
+from quadmart.plans.writes.links import LINK_FIELDS, judge_links
+from quadmart.plans.writes.requests import records
 from quadmart.runtime.parallel import for_each
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Changes
+from quadmart.sources.tables import issued_id_note
 
 OUTCOMES = "replay_outcomes"
 
 _log = logging.getLogger(__name__)
 
 
-def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     """What ``requests`` do if each sees the tables as all earlier ones have left them.
 
     Statements take their turns in the order received, and a statement's rows in order of id.
     """
+    last_ids = for_each(requests.sparkSession, NUMBERED, market.last_id)
     ordered = _take_turns(requests, scratch)
-    judged = _settle(market, prepare(market, ordered, scratch), scratch)
+    prepared = rules.prepare(market, ordered, scratch)
+    opening = opening_facts(market, prepared, last_ids["listings"], scratch)
+    verdicts = _settle(rules.without_bulk(prepared), opening, last_ids, scratch)
+    judged = scratch.keep(prepared.join(with_new_ids(verdicts, last_ids).drop("kind"), "turn"))
     accepted = judged.where(F.col("reason").isNull())
     links = judge_links(market, _link_requests(market, ordered, accepted), scratch)
 
-    verdicts = union_all(
-        [
-            judged.select(F.col("turn").alias("request_id"), "reason", "new_id"),
-            links.select("request_id", "reason"),
-        ]
-    ).withColumn("is_judged", F.lit(True))
-    reason = F.when(F.col("is_judged"), F.col("reason")).otherwise("unknown_kind")
-    outcomes = ordered.join(verdicts, "request_id", "left").select(
-        F.col("sent_id").alias("request_id"),
-        "kind",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.col("new_id")).alias("new_id"),
+    effective = accepted.select("kind").union(links.where("outcome = 'added'").select("kind"))
+    counts = dict(effective.groupBy("kind").count().collect())
+    added, rewritten = resulting_tables(market, accepted, links, set(counts))
+    outcomes = _outcomes(ordered, judged.withColumnRenamed("turn", "request_id"), links)
+    return Changes(
+        append={**added, OUTCOMES: outcomes, **records(requests, outcomes)},
+        replace=rewritten,
+        notes={
+            issued_id_note(name): last_ids[name] + sum(counts.get(kind, 0) for kind in kinds)
+            for name, kinds in NUMBERED.items()
+        },
     )
-    changes = _changes(market, accepted, links)
-    return Decision(outcomes, {**changes.append, OUTCOMES: outcomes}, changes.replace)
 
 
 def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -66,26 +61,39 @@ def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(cumulate(scratch.keep(timed), order, request_id=rank()))
 
 
-def _settle(market: Market, prepared: DataFrame, scratch: Scratch) -> DataFrame:
-    """Judge all requests again and again, until none reads or changes anything else than before."""
-    last_ids = for_each(
-        prepared.sparkSession,
-        [table.name for table in (*NUMBERED.values(), AUDIT_LOG)],
-        lambda name: last_key(market[name], SOURCE[name].id),
+def _settle(
+    prepared: DataFrame, opening: DataFrame, last_ids: dict[str, int], scratch: Scratch
+) -> DataFrame:
+    """Judge all requests again and again, until none reads or changes anything else than before.
+
+    The first guess is that every request with a sound payload is accepted.
+    """
+    values, reason, entries = rules.written_values(last_ids), rules.refusal(), rules.entries()
+    verdict = ["turn", "kind", "reason", "rating", "loan_owner_id"]
+    nothing_seen = {
+        f"{view}_{name}": F.lit(None).cast(opening.schema[name].dataType)
+        for view, names in rules.VIEWS.items()
+        for name in names
+    }
+    guess = F.when(~F.col("conforms") | F.col("fails_check"), "unsound")
+    judged = scratch.keep(
+        prepared.withColumns({**nothing_seen, "reason": guess})
+        .withColumns({**values, "new_id": F.lit(None).cast("long")})
+        .select(*verdict, entries.alias("entries"))
     )
-    opening = opening_facts(market, prepared, last_ids["listings"], scratch)
-    rules = Rules(last_ids)
-    judged = scratch.keep(rules.judge(prepared.withColumns(dict.fromkeys(VIEWS, blank_view()))))
     while True:
-        before = judged.select(*prepared.columns, F.col("entries").alias("earlier_entries"))
-        viewed = before.join(observe(opening, judged, VIEWS), "turn", "left")
-        judged, seen = scratch.keep_measured(
-            rules.judge(scratch.keep(viewed)),
-            unsettled=F.count_if(F.col("entries") != F.col("earlier_entries")),
+        viewed = prepared.join(observe(opening, judged, rules.VIEWS), "turn", "left")
+        alone = scratch.keep(viewed.withColumns(values).withColumn("reason", reason))
+        again = (
+            refuse_whole_statements(alone)
+            .select(*verdict, entries.alias("entries"))
+            .join(judged.select("turn", F.col("entries").alias("before")), "turn")
+            .select(*verdict, "entries", (F.col("entries") != F.col("before")).alias("changed"))
         )
-        _log.info("%d requests changed their effect in this pass", seen["unsettled"])
-        if not seen["unsettled"]:
-            return judged
+        judged, seen = scratch.keep_measured(again, changed=F.count_if("changed"))
+        _log.info("%d requests changed their effect in this pass", seen["changed"])
+        if not seen["changed"]:
+            return judged.select(*verdict)
 
 
 def _link_requests(market: Market, ordered: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -93,71 +101,20 @@ def _link_requests(market: Market, ordered: DataFrame, accepted: DataFrame) -> D
 
     Nothing depends on a link, so these are judged once, after everything else.
     """
-    deleted = _of(accepted, "delete_listing").select("listing_id", F.col("turn").alias("gone_at"))
+    deleted = accepted.where(F.col("kind") == "delete_listing").select("listing_id", "turn")
     gone = lookup(market.rows("products", "listing_id"), deleted, "listing_id").drop("listing_id")
-    links = lookup(_of(ordered, *LINK_FIELDS), gone, "product_id", "left")
-    is_gone = (F.col("gone_at") < F.col("request_id")).eqNullSafe(True)
+    links = lookup(ordered.where(F.col("kind").isin(*LINK_FIELDS)), gone, "product_id", "left")
+    is_gone = (F.col("turn") < F.col("request_id")).eqNullSafe(True)
     return links.withColumn("product_id", F.when(~is_gone, F.col("product_id")))
 
 
-def _changes(market: Market, accepted: DataFrame, links: DataFrame) -> Changes:
-    """All inserts, then the last update of each row, then all deletes.
-
-    A table is rewritten only if an accepted request updates it or deletes from it.
-    """
-    effective = accepted.select("kind").union(links.where("outcome = 'added'").select("kind"))
-    kinds = {row.kind for row in effective.distinct().collect()}
-    added = _new_rows(accepted, kinds)
-    grown = market.replace({name: market[name].unionByName(rows) for name, rows in added.items()})
-
-    rewritten = {}
-    updates = [
-        ("accounts", [RATE_SELLER], ["rating"]),
-        ("loans", [APPLY_SANCTION, UPDATE_LOAN], [field.name for field in LOAN_CHANGE_FIELDS]),
-    ]
-    for name, updating, columns in updates:
-        if kinds.intersection(updating):
-            key = SOURCE[name].id
-            last = [F.max_by(column, "turn").alias(column) for column in columns]
-            changes = _of(accepted, *updating).groupBy(key).agg(*last)
-            rewritten[name] = update_by_key(grown.rows(name), changes, key)
-    if kinds.intersection(LINK_FIELDS):
-        rewritten["products"] = with_links(grown["products"], links)
-
-    doomed = {t.name: _of(accepted, kind).select(t.id) for kind, t in DELETES.items() if kind in kinds}
-    rewritten |= delete_rows(grown.replace(rewritten, without_copies=True), doomed)
-    return Changes({name: rows for name, rows in added.items() if name not in rewritten}, rewritten)
-
-
-def _new_rows(accepted: DataFrame, kinds: set[str]) -> dict[str, DataFrame]:
-    added, events = {}, []
-    for insert in (insert for insert in INSERTS if insert.kind in kinds):
-        table = insert.table
-        rows = (
-            _of(accepted, insert.kind)
-            .select(f"{insert.kind}.*", "new_id", "audit_id", "received_at", "actor")
-            .withColumn(table.id, F.col("new_id"))
-        )
-        added[table.name] = rows.select(*table.columns)
-        if table.name in WORDINGS:
-            logged = F.col("received_at"), F.col("actor")
-            events.append(audit_events(table.name, rows, *logged, audit_id=F.col("audit_id")))
-    if events:
-        added[AUDIT_LOG.name] = union_all(events)
-    if APPLY_SANCTION in kinds:
-        rows = _of(accepted, APPLY_SANCTION).select(
-            F.col("new_id").alias("sanction_id"),
-            F.col("loan.origin.owner_id").alias("user_id"),
-            F.col("user_id").alias("admin_id"),
-            "loan_id",
-            "motive",
-            "fine",
-            "received_at",
-        )
-        complete = apply_defaults(rows, SANCTIONS, F.col("received_at"))
-        added[SANCTIONS.name] = complete.select(*SANCTIONS.columns)
-    return added
-
-
-def _of(requests: DataFrame, *kinds: str) -> DataFrame:
-    return requests.where(F.col("kind").isin(*kinds))
+def _outcomes(ordered: DataFrame, judged: DataFrame, links: DataFrame) -> DataFrame:
+    verdicts = union_all(
+        [judged.select("request_id", "reason", "new_id"), links.select("request_id", "reason")]
+    )
+    return ordered.join(verdicts.withColumn("is_judged", F.lit(True)), "request_id", "left").select(
+        F.col("sent_id").alias("request_id"),
+        "kind",
+        F.when(F.col("is_judged"), F.col("reason")).otherwise("unknown_kind").alias("reason"),
+        "new_id",
+    )

@@ -10,7 +10,7 @@ from quadmart.market import Market
 from quadmart.model.period import PERIOD_CLOSE
 from quadmart.model.tables import AUDIT_LOG, TABLES
 from quadmart.operators.audit import UNDESCRIBED, WORDINGS, all_audit_events, job_actor, source_id
-from quadmart.operators.keys import assign_keys, last_key
+from quadmart.operators.keys import assign_keys
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.tables import Source, open_market, open_working_copy
 
@@ -39,7 +39,7 @@ def backfill_audit(
             events.where(described),
             AUDIT_LOG.id,
             [F.array_position(event_types, F.col("event_type")), source_id()],
-            after=last_key(market[AUDIT_LOG.name], AUDIT_LOG.id),
+            after=market.last_id(AUDIT_LOG.name),
         )
         added = store.stage(AUDIT_LOG.name, numbered.select(*AUDIT_LOG.columns))
         store.commit(

@@ -15,9 +15,10 @@ from quadmart.model.tables import ACCOUNTS, LISTINGS, LOANS, ROLES
 from quadmart.operators.deletes import cleared_keys, delete_rows, find_blockers
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
-from quadmart.plans.writes.requests import Decision, apply_requests
+from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch, materialize
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.store import Changes
+from quadmart.sources.tables import Source, issued_id_note, open_market
 
 DELETES = {f"delete_{table.noun}": table for table in (ACCOUNTS, LISTINGS, LOANS)}
 
@@ -58,7 +59,7 @@ def target_id() -> Column:
     return F.coalesce(*named).alias("target_id")
 
 
-def _decide(kinds: Iterable[str], market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+def _decide(kinds: Iterable[str], market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     addressed = _addressed(requests)
     targets = addressed.select(*_TARGET).dropna().distinct()
     existing = scratch.keep(_existing(market, targets))
@@ -85,10 +86,14 @@ def _decide(kinds: Iterable[str], market: Market, requests: DataFrame, scratch:
     verdicts = union_all(
         lookup(_of(addressed, kind), _of(outcomes, kind), "target_id", "left") for kind in kinds
     )
-    return Decision(
-        verdicts.select("request_id", reason),
-        append={_OUTCOMES: outcomes, _CLEARED: cleared_keys(market, affected)},
+    return Changes(
+        append={
+            _OUTCOMES: outcomes,
+            _CLEARED: cleared_keys(market, affected),
+            **records(requests, verdicts.select("request_id", reason)),
+        },
         replace=delete_rows(market, affected),
+        notes={issued_id_note(name): market.last_id(name) for name in affected},
     )
 
 

@@ -15,9 +15,10 @@ from quadmart.operators.conform import apply_defaults, read_payloads
 from quadmart.operators.constraints import has_parent, reject_duplicates, with_parents
 from quadmart.operators.gate import gate_purchases
 from quadmart.operators.joins import flag_known
-from quadmart.operators.keys import assign_keys, last_key
-from quadmart.plans.writes.requests import Decision, apply_requests
+from quadmart.operators.keys import assign_keys
+from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.store import Changes
 from quadmart.sources.tables import Source
 
 
@@ -145,9 +146,9 @@ def _insert(
         value = describe(table.name) if name == "audit_detail" else F.col(name)
         return F.when(is_accepted, value).alias(name)
 
-    def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+    def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
         judged = _judge(market, insert, requests, scratch)
-        last_id = last_key(market[table.name], table.id)
+        last_id = market.last_id(table.name)
         decided = scratch.keep(
             assign_keys(judged, table.id, ["request_id"], after=last_id, only=is_accepted)
         )
@@ -158,11 +159,11 @@ def _insert(
             outcomes: decided.select(*request, "reason", table.id, *map(show, shown)),
         }
         if table.name in WORDINGS:
-            audit_id = F.col(table.id) - last_id + last_key(market["audit_log"], "audit_id")
+            audit_id = F.col(table.id) - last_id + market.last_id("audit_log")
             append["audit_log"] = audit_events(
                 table.name, accepted, F.col("received_at"), F.col("actor"), audit_id=audit_id
             )
-        return Decision(decided, append)
+        return Changes(append | records(requests, decided))
 
     return apply_requests(spark, source, target, [insert.kind], decide).read(outcomes)
 

@@ -11,8 +11,9 @@ from quadmart.operators.conform import read_payloads
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import flag_known, lookup
 from quadmart.operators.keys import flag_first
-from quadmart.plans.writes.requests import Decision, apply_requests
+from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.store import Changes
 from quadmart.sources.tables import Source
 
 LINK_FIELDS = {"link_subject": SUBJECT_ENTRY["subject_id"], "link_category": CATEGORY_NAME}
@@ -87,10 +88,9 @@ def with_links(products: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     judged = judge_links(market, requests, scratch)
-    return Decision(
-        judged,
-        append={_OUTCOMES: judged.select("request_id", "kind", "product_id", "outcome")},
+    return Changes(
+        append={_OUTCOMES: judged.select("request_id", "kind", "product_id", "outcome"), **records(requests, judged)},
         replace={"products": with_links(market["products"], judged)},
     )

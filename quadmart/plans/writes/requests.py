@@ -1,7 +1,6 @@
 """Applying write requests exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +8,13 @@ from pyspark.sql import functions as F
 from quadmart.market import Market
 from quadmart.model.tables import WRITE_REQUESTS
 from quadmart.runtime.scratch import Scratch
-from quadmart.sources.store import Store
+from quadmart.sources.store import Changes, Store
 from quadmart.sources.tables import Source, open_market, open_working_copy
 
 REQUEST_LOG = "request_log"
 QUARANTINE = "request_quarantine"
 
-
-@dataclass(frozen=True)
-class Decision:
-    """What a set of requests does to the marketplace.
-
-    ``verdicts`` has each request's ``request_id`` and ``reason``, which is null if it is accepted.
-    ``append`` and ``replace`` hold the rows to add to tables and the tables to exchange.
-    """
-
-    verdicts: DataFrame
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-
-    def additions(self, requests: DataFrame) -> dict[str, DataFrame]:
-        """``append``, plus the log of all verdicts and the rejected ``requests`` as sent."""
-        verdicts = self.verdicts.select("request_id", "reason")
-        rejected = requests.join(verdicts.dropna(), "request_id")
-        return {**self.append, REQUEST_LOG: verdicts, QUARANTINE: rejected}
-
-
-Decider = Callable[[Market, DataFrame, Scratch], Decision]
+Decider = Callable[[Market, DataFrame, Scratch], Changes]
 
 
 def apply_requests(
@@ -43,8 +22,8 @@ def apply_requests(
 ) -> Store:
     """Decide the open requests of the given kinds, and commit the outcome to ``target``.
 
-    The log of verdicts is part of the same commit as the tables, which is what makes a rerun or
-    a restart safe.
+    ``decide`` appends ``records`` of its verdicts in the same commit as it changes the tables,
+    which is what makes a rerun or a restart safe.
     """
     kinds = sorted(kinds)
     job = f"decided {' '.join(kinds)}"
@@ -53,15 +32,21 @@ def apply_requests(
     with Scratch(spark) as scratch:
         requests = scratch.keep(undecided(store, sent))
         if job not in store.notes or not requests.isEmpty():
-            decision = decide(open_market(spark, store.uri), requests, scratch)
-            store.commit(
-                append=decision.additions(requests),
-                replace=decision.replace,
-                notes={job: store.version + 1},
-            )
+            changes = decide(open_market(spark, store.uri), requests, scratch)
+            notes = {**changes.notes, job: store.version + 1}
+            store.commit(append=changes.append, replace=changes.replace, notes=notes)
     return store
 
 
+def records(requests: DataFrame, judged: DataFrame) -> dict[str, DataFrame]:
+    """The log of all verdicts, and the rejected ``requests`` as they were sent.
+
+    ``judged`` has each ``request_id`` with its ``reason``, which is null if it is accepted.
+    """
+    verdicts = judged.select("request_id", "reason")
+    return {REQUEST_LOG: verdicts, QUARANTINE: requests.join(verdicts.dropna(), "request_id")}
+
+
 def undecided(store: Store, requests: DataFrame) -> DataFrame:
     """The requests on which ``store`` holds no verdict."""
     if REQUEST_LOG not in store:

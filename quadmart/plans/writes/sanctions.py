@@ -15,10 +15,11 @@ from quadmart.model.tables import FEE, SANCTIONS
 from quadmart.operators.conform import apply_defaults, read_payloads
 from quadmart.operators.constraints import has_parent, with_parents
 from quadmart.operators.joins import lookup
-from quadmart.operators.keys import assign_keys, last_key, update_by_key
+from quadmart.operators.keys import assign_keys, update_by_key
 from quadmart.plans.reports.trade import loans_past_due
-from quadmart.plans.writes.requests import Decision, apply_requests
+from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.store import Changes
 from quadmart.sources.tables import Source, open_market, open_working_copy
 
 APPLY_SANCTION = "apply_sanction"
@@ -60,7 +61,7 @@ def sanction_overdue_loans(
     overdue = loans_past_due(market, as_of).where(admin_id.isNotNull())
     with Scratch(spark) as scratch:
         loans = scratch.keep(overdue.select("loan_id", F.col("buyer_id").alias("user_id")))
-        last_id = last_key(market["sanctions"], "sanction_id")
+        last_id = market.last_id("sanctions")
         numbered = assign_keys(loans, "sanction_id", ["loan_id"], after=last_id).withColumns(
             {"admin_id": admin_id, "motive": F.lit(motive), "fine": F.lit(fine).cast(FEE)}
         )
@@ -90,7 +91,7 @@ def sanction_refusal(has_admin: Column, has_loan: Column, has_borrower: Column)
     )
 
 
-def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     admin, borrower = SANCTIONS["admin_id"], SANCTIONS["user_id"]
     addressed = requests.select(
         "request_id", "received_at", "payload", "loan_id", F.col("user_id").alias("admin_id")
@@ -106,7 +107,7 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
     )
 
     is_accepted = F.col("reason").isNull()
-    last_id = last_key(market["sanctions"], "sanction_id")
+    last_id = market.last_id("sanctions")
     numbered = assign_keys(judged, "sanction_id", ["request_id"], after=last_id, only=is_accepted)
     decided = apply_defaults(scratch.keep(numbered), SANCTIONS, F.col("received_at"))
     accepted = decided.where(is_accepted)
@@ -119,9 +120,12 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
             for name in ("sanction_id", "borrower_id", "motive", "fine", "started_at", "status")
         ],
     )
-    return Decision(
-        decided,
-        append={"sanctions": accepted.select(*SANCTIONS.columns), _OUTCOMES: outcomes},
+    return Changes(
+        append={
+            "sanctions": accepted.select(*SANCTIONS.columns),
+            _OUTCOMES: outcomes,
+            **records(requests, decided),
+        },
         replace={"loans": _delay(market, accepted)},
     )
 

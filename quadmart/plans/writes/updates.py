@@ -11,9 +11,9 @@ from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.keys import update_by_key
 from quadmart.operators.scoring import with_product_rating
-from quadmart.plans.writes.requests import Decision, apply_requests
+from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
-from quadmart.sources.store import Store
+from quadmart.sources.store import Changes, Store
 from quadmart.sources.tables import Source, open_market
 
 RATE_SELLER = "rate_seller"
@@ -46,7 +46,7 @@ def update_loans_by_key(spark: SparkSession, source: Source, target: str | None
     before = Store(spark, target)
     earlier = [before.read(_LOAN_CHANGES)] if _LOAN_CHANGES in before else []
 
-    def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+    def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
         return _decide_loans(market, requests, earlier, scratch)
 
     store = apply_requests(spark, source, before.uri, [UPDATE_LOAN], decide)
@@ -60,7 +60,7 @@ def update_loans_by_key(spark: SparkSession, source: Source, target: str | None
     )
 
 
-def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> Decision:
+def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     addressed = requests.select("request_id", F.col("user_id").alias("seller_id"))
     sellers = (
         market.holders("seller", "rating")
@@ -77,16 +77,15 @@ def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> De
         .select("request_id", "seller_id", "reason", "old_rating", "rated_products", "new_rating")
     )
     changes = rerated.where(~fails).select(F.col("seller_id").alias("user_id"), "rating")
-    return Decision(
-        outcomes,
-        append={_RATING_OUTCOMES: outcomes},
+    return Changes(
+        append={_RATING_OUTCOMES: outcomes, **records(requests, outcomes)},
         replace={"accounts": update_by_key(market["accounts"], changes, "user_id")},
     )
 
 
 def _decide_loans(
     market: Market, requests: DataFrame, earlier: list[DataFrame], scratch: Scratch
-) -> Decision:
+) -> Changes:
     addressed = requests.select("request_id", "received_at", "loan_id", "payload")
     changes = scratch.keep(read_payloads(addressed, LOAN_CHANGE_FIELDS, new_row=False))
     competing = [changes.where("conforms").withColumn("is_new", F.lit(True))]
@@ -103,9 +102,11 @@ def _decide_loans(
     )
     decided = lookup(changes, merged.select("loan_id", "applied"), "loan_id", "left")
     updates = merged.where(applied).select("loan_id", *_CHANGEABLE)
-    return Decision(
-        decided.withColumn("reason", reason),
-        append={_LOAN_CHANGES: decided.where(F.col("conforms") & applied.isNotNull())},
+    return Changes(
+        append={
+            _LOAN_CHANGES: decided.where(F.col("conforms") & applied.isNotNull()),
+            **records(requests, decided.withColumn("reason", reason)),
+        },
         replace={"loans": update_by_key(market.rows("loans"), updates, "loan_id")},
     )
 

@@ -41,10 +41,11 @@ Contents = Mapping[str, DataFrame | Files]
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to add to some tables, and new contents for others."""
+    """The arguments of a commit: rows to add to some tables, new contents for others, and notes."""
 
     append: Contents = field(default_factory=dict)
     replace: Contents = field(default_factory=dict)
+    notes: Mapping[str, str | int] = field(default_factory=dict)
 
 
 class Store:

@@ -11,6 +11,9 @@ from quadmart.sources.store import Files, Store
 
 Source = str | Market
 
+# Notes with this prefix tie a store to the stream checkpoints in its own folder.
+STREAM_NOTE = "last batch of "
+
 
 def open_market(spark: SparkSession, source: Source) -> Market:
     """The marketplace in ``source``.
@@ -20,8 +23,12 @@ def open_market(spark: SparkSession, source: Source) -> Market:
     """
     if isinstance(source, Market):
         return source
-    files = locate_tables(spark, source)
-    market = Market({name: partial(table.read, spark) for name, table in files.items()})
+    store = Store(spark, source)
+    files = _locate_tables(store)
+    market = Market(
+        {name: partial(table.read, spark) for name, table in files.items()},
+        issued_ids={name: store.notes.get(issued_id_note(name)) for name in files},
+    )
     return nest(market) if PUBLISHED.keys() <= files.keys() else market
 
 
@@ -29,27 +36,24 @@ def open_working_copy(spark: SparkSession, source: Source, target: str | None) -
     """The store in which jobs change the marketplace, started from ``source`` on first use.
 
     The source's files are listed, not copied, so they must stay in place. They are never changed:
-    appends add folders to the target, and updates rewrite a table there.
+    appends add folders to the target, and updates rewrite a table there. If the source is itself
+    a working copy, its record of decided requests comes along.
     """
     store = Store(spark, target)
     if SOURCE.keys().isdisjoint(store.tables):
-        tables = {} if isinstance(source, Market) else locate_tables(spark, source)
-        if SOURCE.keys().isdisjoint(tables):
+        origin = None if isinstance(source, Market) else Store(spark, source)
+        if origin and not SOURCE.keys().isdisjoint(_locate_tables(origin)):
+            notes = {name: n for name, n in origin.notes.items() if not name.startswith(STREAM_NOTE)}
+            store.commit(replace=_locate_tables(origin), notes=notes)
+        else:
             market = open_market(spark, source)
-            tables = {name: market[name] for name in SOURCE if name in market}
-        store.commit(replace=tables)
+            store.commit(replace={name: market[name] for name in SOURCE if name in market})
     return store
 
 
-def locate_tables(spark: SparkSession, folder: str) -> dict[str, Files]:
-    """Where the tables of a job's target, or of a folder of delivered tables, lie."""
-    store = Store(spark, folder)
-    if store.version:
-        return {name: files for name, files in store.tables.items() if name in TABLES}
-    return {
-        table.name: Files((f"{store.uri}/{table.name}.parquet",), table.schema)
-        for table in (*SOURCE.values(), WRITE_REQUESTS)
-    }
+def issued_id_note(name: str) -> str:
+    """The note in which a job that deletes from table ``name`` leaves the table's last id."""
+    return f"last id of {name}"
 
 
 def stream_table(
@@ -61,3 +65,13 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only through a glob pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _locate_tables(store: Store) -> dict[str, Files]:
+    """The tables of a job's target or, if nothing was ever committed there, the delivered ones."""
+    if store.version:
+        return store.tables
+    return {
+        table.name: Files((f"{store.uri}/{table.name}.parquet",), table.schema)
+        for table in (*SOURCE.values(), WRITE_REQUESTS)
+    }

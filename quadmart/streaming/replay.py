@@ -26,8 +26,7 @@ def replay_write_requests(
         requests, count = scratch.keep_counted(undecided(store, arrived.distinct()))
         if not count and OUTCOMES in store:
             return Changes()
-        decision = decide_in_order(open_market(spark, store.uri), requests, scratch)
-        return Changes(decision.additions(requests), decision.replace)
+        return decide_in_order(open_market(spark, store.uri), requests, scratch)
 
     arriving = stream_table(spark, source, WRITE_REQUESTS.name, pace.files_per_batch)
     run_stream(arriving, store, "replay", apply, pace)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
 from quadmart.sources.store import Changes, Store
+from quadmart.sources.tables import STREAM_NOTE
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +43,7 @@ def run_stream(
     Spark repeats the last micro-batch if a job stops before its checkpoint is complete. The
     batch's number is committed together with its changes, so a repeat is noticed and skipped.
     """
-    progress = f"{name} batch"
+    progress = f"{STREAM_NOTE}{name}"
 
     def commit_once(batch: DataFrame, number: int) -> None:
         with Scratch(store.spark) as scratch:
@@ -50,7 +51,8 @@ def run_stream(
             arrived = scratch.keep(batch)
             if progress not in store.notes or number > store.notes[progress]:
                 changes = absorb(arrived, scratch)
-                store.commit(append=changes.append, replace=changes.replace, notes={progress: number})
+                notes = {**changes.notes, progress: number}
+                store.commit(append=changes.append, replace=changes.replace, notes=notes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with session_settings(store.spark, _STATE_ON_DISK):

@@ -1,5 +1,6 @@
 """Building small marketplaces and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -100,6 +101,12 @@ def row(row_id: int, **values) -> dict:
     return {"id": row_id, **values}
 
 
+def request(request_id: int, kind: str, fields: dict | None = None, **values) -> dict:
+    """A write request that is a statement of its own, with ``fields`` as its payload."""
+    payload = None if fields is None else json.dumps(fields)
+    return row(request_id, **{"kind": kind, "batch_id": request_id, "payload": payload, **values})
+
+
 def complete_row(name: str, given: dict) -> dict:
     """``given`` with usual values for the other columns, all in their declared types."""
     table = TABLES[name]
