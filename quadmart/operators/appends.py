@@ -1,5 +1,6 @@
 """Inserting a DataFrame into a table under all of the table's rules."""
 
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -71,7 +72,8 @@ def append_validated(
 
 
 def _judge(market: Market, table: Table, rows: DataFrame, order: str, gated: bool) -> DataFrame:
-    judged = judge_rows(market, table, rows, rows)
+    without_id = replace(table, fields=table.fields[1:])
+    judged = judge_rows(market, without_id, rows, rows)
     reasons = [F.when(F.size("unfit") > 0, "bad_value"), F.col("reason")]
     if gated and table is PURCHASES:
         judged = gate_purchases(market, judged, rows)

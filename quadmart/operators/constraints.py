@@ -48,12 +48,12 @@ def reject_duplicates(
     A text is taken by a ``stored`` row, or by a sound row with a lower ``row_id``. A rejected row
     takes nothing.
     """
-    sound = F.col("reason").isNull()
-    claims = judged.where(sound).groupBy(fold(column).alias("_text")).agg(F.min(row_id).alias(row_id))
+    folded = judged.withColumn("_text", fold(column))
+    claims = folded.where(F.col("reason").isNull()).groupBy("_text").agg(F.min(row_id).alias(row_id))
     if stored is not None:
         claims = claims.join(stored.select(fold(column).alias("_text")).distinct(), "_text", "anti")
     return (
-        judged.join(claims.select(row_id, F.lit(True).alias("_won")), row_id, "left")
+        folded.join(claims.withColumn("_won", F.lit(True)), [row_id, "_text"], "left")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("_won").isNull(), reason)))
         .select(*judged.columns)
     )

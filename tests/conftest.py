@@ -72,16 +72,18 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Within its block, a job stops after writing the data of a given commit and must raise."""
+    """Stops the job in its block just before a given commit, or just after it is ``completed``."""
 
     @contextmanager
-    def stopping(number: int):
+    def stopping(number: int, completed: bool = False):
         create = Folder.create_text
 
         def create_or_stop(folder, name, text):
-            if int(Path(name).stem) >= number:
+            is_reached = int(Path(name).stem) >= number
+            if completed or not is_reached:
+                create(folder, name, text)
+            if is_reached:
                 raise RuntimeError("stopped by the test")
-            create(folder, name, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(Folder, "create_text", create_or_stop)

@@ -10,12 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, TimestampNTZType
+from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
 
 from quadmart.model.tables import SOURCE, TABLES, WRITE_REQUESTS
 from quadmart.plans import plain_sql
+from quadmart.runtime.session import session_settings
 
 DELIVERED = [*SOURCE, WRITE_REQUESTS.name]
 
@@ -137,6 +139,21 @@ def write_market(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, whose size Spark knows."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, given)) for given in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def largest_task_share(spark: SparkSession, build: Callable[[], DataFrame]) -> float:
+    """The share of a result's rows that the busiest of 32 tasks produces."""
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        tasks = build().withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows in order of all their columns: bare values for one column, tuples for several."""
     picked = rows.orderBy(*rows.columns).select(*(columns or rows.columns)).collect()
