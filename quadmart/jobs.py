@@ -25,6 +25,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def source_only_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that can be run with nothing but a session and a source."""
+
+    def required(job: Callable) -> list[str]:
+        parameters = inspect.signature(job).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+    return {name: job for name, job in all_jobs().items() if required(job) == ["spark", "source"]}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame

@@ -28,7 +28,7 @@ class BatchRefused(ValueError):
 
 
 class Appended(NamedTuple):
-    """The market after an insert, the rows ``added`` to each table, and the batch's ``outcomes``."""
+    """The market after an insert, the rows ``added`` per table, and each row's outcome."""
 
     market: Market
     added: dict[str, DataFrame]

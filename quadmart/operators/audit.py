@@ -76,7 +76,9 @@ def audit_events(
     )
 
 
-def all_audit_events(trades: Mapping[str, DataFrame], logged_at: Column, actor: Column) -> DataFrame:
+def all_audit_events(
+    trades: Mapping[str, DataFrame], logged_at: Column, actor: Column
+) -> DataFrame:
     """The events of several tables, in one frame. The tables may be streams."""
     return union_all(audit_events(name, rows, logged_at, actor) for name, rows in trades.items())
 

@@ -50,7 +50,9 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def read_payloads(requests: DataFrame, fields: Sequence[Field], *, new_row: bool = True) -> DataFrame:
+def read_payloads(
+    requests: DataFrame, fields: Sequence[Field], *, new_row: bool = True
+) -> DataFrame:
     """Replace each request's JSON ``payload`` by one typed column per field.
 
     Also adds ``sent``, the names of the fields that the payload holds, ``unfit``, those that do

@@ -49,7 +49,8 @@ def reject_duplicates(
     takes nothing.
     """
     folded = judged.withColumn("_text", fold(column))
-    claims = folded.where(F.col("reason").isNull()).groupBy("_text").agg(F.min(row_id).alias(row_id))
+    sound = folded.where(F.col("reason").isNull())
+    claims = sound.groupBy("_text").agg(F.min(row_id).alias(row_id))
     if stored is not None:
         claims = claims.join(stored.select(fold(column).alias("_text")).distinct(), "_text", "anti")
     return (

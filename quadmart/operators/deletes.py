@@ -83,7 +83,7 @@ def cleared_keys(market: Market, doomed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _with_owned_rows(market: Market, name: str, ids: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The targets, then what they own, by table: ``owned_id`` and the ``target_id`` it goes with."""
+    """By table, the targets and all that they own: each ``owned_id`` with its ``target_id``."""
     waiting = [(name, ids.toDF("target_id").withColumn("owned_id", F.col("target_id")))]
     while waiting:
         table, owned = waiting.pop()
@@ -91,7 +91,8 @@ def _with_owned_rows(market: Market, name: str, ids: DataFrame) -> Iterator[tupl
         for child, field in children(table, OnDelete.CASCADE):
             if child.key_width == 1:
                 rows = _children_of(market, child.name, field.name, owned)
-                waiting.append((child.name, rows.select("target_id", rows[child.id].alias("owned_id"))))
+                owned_id = F.col(child.id).alias("owned_id")
+                waiting.append((child.name, rows.select("target_id", owned_id)))
 
 
 def _children_of(market: Market, name: str, key: str, owned: DataFrame) -> DataFrame:

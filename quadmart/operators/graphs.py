@@ -81,7 +81,9 @@ def short_cycles(edges: DataFrame) -> DataFrame:
     )
     triangles = leaving.join(entering, "pivot").join(edges, ["src", "dst"], "left_semi")
     from_lowest = F.least(
-        F.array("pivot", "src", "dst"), F.array("src", "dst", "pivot"), F.array("dst", "pivot", "src")
+        F.array("pivot", "src", "dst"), F.array("src", "dst", "pivot"), F.array(
+            "dst", "pivot", "src"
+        )
     )
     return pairs.select(F.array("src", "dst").alias("cycle")).union(triangles.select(from_lowest))
 
@@ -132,7 +134,9 @@ def page_rank(
             onward.unpersist()
 
         ranked = nodes.join(state, F.col("node") == F.col("dst"), "left")
-        return materialize(ranked.select("node", (F.coalesce(inflow, F.lit(0)) + base).alias("rank")))
+        return materialize(
+            ranked.select("node", (F.coalesce(inflow, F.lit(0)) + base).alias("rank"))
+        )
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -186,7 +190,10 @@ def _least_reachable(edges: DataFrame, scratch: Scratch, seed: int) -> DataFrame
             F.col(asker).alias("asker"), F.col(asked).alias("node"), F.lit(side).alias("side")
         )
 
-    along = [questions(edges, "dst", "src", "ancestor"), questions(edges, "src", "dst", "descendant")]
+    along = [
+        questions(edges, "dst", "src", "ancestor"),
+        questions(edges, "src", "dst", "descendant"),
+    ]
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     state = nodes.withColumns({side: F.col("node") for side in sides})
     while True:

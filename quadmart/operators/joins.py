@@ -16,7 +16,7 @@ _SALT = "_salt"
 
 
 class Salting:
-    """Splits the hot values of ``key``, as found in a sample of ``rows``, for a join on ``keys``."""
+    """Splits the hot values of ``key``, found in a sample of ``rows``, for a join on ``keys``."""
 
     def __init__(self, rows: DataFrame, key: str):
         self.keys = [key, _SALT]
@@ -76,4 +76,5 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     size = _SAMPLED_ROWS_PER_TASK * shuffle_tasks(rows.sparkSession)
     counts = sample_about(rows.select(key), size).dropna().groupBy(key).count()
-    return [row[key] for row in counts.where(F.col("count") * 2 >= _SAMPLED_ROWS_PER_TASK).collect()]
+    hot = counts.where(F.col("count") * 2 >= _SAMPLED_ROWS_PER_TASK)
+    return [row[key] for row in hot.collect()]

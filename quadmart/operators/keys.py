@@ -40,7 +40,9 @@ def update_by_key(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def append_ignoring_duplicates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def append_ignoring_duplicates(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """``stored`` and the rows of ``batch`` with a new key.
 
     Stored rows win. Of several new rows with one key the smallest is kept, so a rerun keeps the
@@ -53,7 +55,7 @@ def append_ignoring_duplicates(stored: DataFrame, batch: DataFrame, key: Sequenc
 def flag_first(
     rows: DataFrame, row_id: str, same: Sequence[Column | str], flag: str, *, among: Column
 ) -> DataFrame:
-    """Add ``flag``: whether a row has the lowest ``row_id`` of the ``among`` rows equal in ``same``.
+    """Add ``flag``: whether a row is the first by id of the ``among`` rows equal in ``same``.
 
     The winners are found by an aggregate and joined back by row id, so that a value shared by
     most rows gathers in no task.

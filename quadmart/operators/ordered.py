@@ -158,7 +158,8 @@ def _slice(
     The cuts form a binary search tree with one constant array per level. Walking down takes one
     projection per level, so that it is compiled with the rest of the stage.
     """
-    keys = [(F.col(k) if isinstance(k, str) else k).alias(f"k{n}") for n, k in enumerate([*by, *order])]
+    columns = [F.col(column) if isinstance(column, str) else column for column in (*by, *order)]
+    keys = [column.alias(f"k{n}") for n, column in enumerate(columns)]
     depth = (slices - 1).bit_length()
     sampled = sample_from.select(*keys)
     cuts = _sample_cuts(sampled, (1 << depth) - 1)

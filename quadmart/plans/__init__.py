@@ -9,6 +9,6 @@ from importlib.resources import files
 
 
 def plain_sql(job: Callable, name: str | None = None) -> str | None:
-    """The SQL beside ``job`` that is named after it, or is called ``name``; None if there is none."""
+    """The SQL beside ``job`` that bears its name, or else ``name``; None if there is none."""
     file = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -22,7 +22,9 @@ _STARTED_WITHIN = timedelta(days=20)
 _SANCTION_LENGTH = timedelta(days=30)
 
 
-def gen_sampled_roles(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def gen_sampled_roles(
+    spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Make exactly half of the users sellers and, independently, five in six buyers.
 
     Each sample is the head of the users in an order of their own random hashes. Two in three
@@ -40,7 +42,9 @@ def gen_sampled_roles(spark: SparkSession, source: Source, *, seed: int = DEFAUL
     rating = draw.choice("kind_of_rating", [*extremes, draw.decimal("rating", 3.5, 5, RATING)])
     sales = draw.integer("completed_sales", 0, 50).cast("int")
     sells = F.col("is_seller")
-    return roles.withColumns({"rating": F.when(sells, rating), "completed_sales": F.when(sells, sales)})
+    return roles.withColumns(
+        {"rating": F.when(sells, rating), "completed_sales": F.when(sells, sales)}
+    )
 
 
 def gen_delay_sanctions(

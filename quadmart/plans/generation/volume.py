@@ -159,7 +159,9 @@ class Volume:
     def product_links(self) -> DataFrame:
         """Per product, one or two different categories, and a course three times in five."""
         draw = self._draws("product")
-        first, second = (draw.integer(name, 1, self.size("category")) for name in ("first", "second"))
+        first, second = (
+            draw.integer(name, 1, self.size("category")) for name in ("first", "second")
+        )
         return self._rows(
             "product",
             "product_id",
@@ -172,8 +174,9 @@ class Volume:
         """``product_links`` as two tables of distinct pairs."""
         links = self.product_links()
         category_id = F.explode(F.array("first_category_id", "second_category_id"))
+        categories = links.select(category_id.alias("category_id"), "product_id")
         return {
-            "category_product": links.select(category_id.alias("category_id"), "product_id").dropna(),
+            "category_product": categories.dropna(),
             "subject_product": links.select("subject_id", "product_id").dropna(),
         }
 

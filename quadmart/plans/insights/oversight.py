@@ -1,4 +1,4 @@
-"""Finding what the write rules let through: unlogged, oversold, sanctioned and double-lent trade."""
+"""What the write rules let through: unlogged, oversold, sanctioned and double-lent trade."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +107,9 @@ def purchases_under_sanction(spark: SparkSession, source: Source) -> DataFrame:
 
     timeline = union_all(
         [
-            events(sanctions, "ended_at", 1, F.struct("started_at", "sanction_id").alias("sanction")),
+            events(
+                sanctions, "ended_at", 1, F.struct("started_at", "sanction_id").alias("sanction")
+            ),
             events(purchases, "purchased_at", 0, "purchase_id"),
             events(sanctions, "started_at", -1),
         ]

@@ -31,7 +31,9 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         market.rows(feed, column).select(F.col(column).alias("listing_id"), F.lit(1).alias(name))
         for name, (feed, column) in _OTHER_TRADE.items()
     )
-    per_listing = other_trade.groupBy("listing_id").agg(*[F.count(n).alias(n) for n in _OTHER_TRADE])
+    per_listing = other_trade.groupBy("listing_id").agg(
+        *[F.count(n).alias(n) for n in _OTHER_TRADE]
+    )
     catalogue = (
         listings.join(per_listing, "listing_id", "left")
         .groupBy("seller_id")

@@ -34,6 +34,8 @@ def audit_barters(
     return _events(spark, source, "barters", as_of, actor)
 
 
-def _events(spark: SparkSession, source: Source, name: str, as_of: datetime, actor: str) -> DataFrame:
+def _events(
+    spark: SparkSession, source: Source, name: str, as_of: datetime, actor: str
+) -> DataFrame:
     events = audit_events(name, open_market(spark, source).rows(name), instant(as_of), F.lit(actor))
     return events.where(F.col("detail").isNotNull())

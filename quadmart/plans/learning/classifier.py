@@ -82,4 +82,5 @@ def _fit(history: DataFrame, width: int) -> LogisticRegressionModel:
         F.col("id").cast("double"), F.array_repeat(F.lit(0.0), width)
     )
     examples = history.union(smoothing).withColumn("features", array_to_vector("features"))
-    return LogisticRegression(labelCol="outcome", regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
+    regression = LogisticRegression(labelCol="outcome", regParam=0.001, maxIter=50, tol=1e-4)
+    return regression.fit(examples)

@@ -19,6 +19,8 @@ from quadmart.sources.tables import Source, open_market
 _DAY = timedelta(days=1).total_seconds()
 _LOOKBACK_DAYS = (30, 90, 365)
 
+# A new advert's pace of trade is smoothed as if it had also had this many quiet days.
+_PRIOR_DAYS = 14
 # A borrower's record is smoothed as if they also had this many loans at the usual rate of delay.
 _PRIOR_LOANS = 3
 
@@ -58,7 +60,8 @@ def product_sale_model(
 
     age = _days_between("listed_at", "cutoff")
     demand = [f"{feed}_{back}" for feed in ("purchases", "offers") for back in _LOOKBACK_DAYS]
-    yearly_pace = (F.col("purchases_365") + F.col("offers_365")) * 365 / (F.least(age, F.lit(365)) + 14)
+    days_on_show = F.least(age, F.lit(365)) + _PRIOR_DAYS
+    yearly_pace = (F.col("purchases_365") + F.col("offers_365")) * 365 / days_on_show
     features = [
         *map(log_size, [*demand, yearly_pace, age, "price", "completed_sales"]),
         F.exp(-age / days),
@@ -67,7 +70,9 @@ def product_sale_model(
         *[F.least(F.col(rating), F.lit(10)) for rating in ("rating", "seller_rating")],
         F.col("rating").isNull(),
     ]
-    scores = fit_and_score(Store(spark, target), "product_sale_model", examples, "product_id", features)
+    scores = fit_and_score(
+        Store(spark, target), "product_sale_model", examples, "product_id", features
+    )
     return scores.toDF("product_id", "sold", "sale_probability")
 
 
@@ -145,7 +150,9 @@ def offer_acceptance_model(
         .where((F.col("amount") > 0) & F.col("offered_at").isNotNull())
         .where(status.isin(*codes.OFFER_STATUSES))
         .withColumn("is_history", F.col("offered_at") < instant(cutoff))
-        .withColumn("outcome", F.when(status != codes.OFFER_PENDING, status == codes.OFFER_ACCEPTED))
+        .withColumn(
+            "outcome", F.when(status != codes.OFFER_PENDING, status == codes.OFFER_ACCEPTED)
+        )
         .where(~F.col("is_history") | F.col("outcome").isNotNull())
     )
     examples = lookup(offers, asking, "listing_id", "left", sample_from=market["offers"])
@@ -168,7 +175,8 @@ def _demand(market: Market, cutoffs: Column, horizon: timedelta) -> DataFrame:
 
     def happened(feed: str, start: timedelta, end: timedelta) -> Column:
         since_cutoff = F.col("at") - F.col("cutoff")
-        return (F.col("feed") == feed) & (since_cutoff >= F.lit(start)) & (since_cutoff < F.lit(end))
+        in_period = (since_cutoff >= F.lit(start)) & (since_cutoff < F.lit(end))
+        return (F.col("feed") == feed) & in_period
 
     counts = [
         F.count_if(happened(feed, -timedelta(days=back), timedelta())).alias(f"{feed}_{back}")

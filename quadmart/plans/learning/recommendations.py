@@ -69,7 +69,9 @@ def listing_recommendations(
 def _listings(market: Market, cutoff: datetime) -> DataFrame:
     """Each listing's seller, whether it may be recommended, and its topic: its main category."""
     first_category = F.get(F.array_compact("category_names"), 0)
-    categories = market["products"].groupBy("listing_id").agg(F.min(first_category).alias("category"))
+    categories = market["products"].groupBy("listing_id").agg(
+        F.min(first_category).alias("category")
+    )
     on_offer = (F.col("status") == codes.LISTING_ACTIVE) & (F.col("listed_at") < instant(cutoff))
     return market["listings"].join(categories, "listing_id", "left").select(
         "listing_id",
@@ -100,8 +102,9 @@ def _shelves(listings: DataFrame, history: DataFrame, scratch: Scratch) -> DataF
     )
     totals = stocked.groupBy("shelf").agg(F.sum("demand").alias("shelf_demand"))
     ordered = cumulate(stocked, [-F.col("demand"), "listing_id"], by=["shelf"], slot=rank())
+    share = (F.col("demand") / F.col("shelf_demand")).alias("share")
     return lookup(ordered, totals, "shelf", sample_from=stocked).select(
-        "shelf", "slot", "listing_id", "seller_id", (F.col("demand") / F.col("shelf_demand")).alias("share")
+        "shelf", "slot", "listing_id", "seller_id", share
     )
 
 
@@ -131,7 +134,7 @@ def _interests(market: Market, history: DataFrame) -> DataFrame:
 def _fronts(
     interests: DataFrame, shelves: DataFrame, history: DataFrame, places: int, scratch: Scratch
 ) -> DataFrame:
-    """The scored front of each buyer's shelves, deep enough to hold ``places`` eligible listings."""
+    """The scored front of each buyer's shelves, deep enough for ``places`` eligible listings."""
     barred = scratch.keep(
         lookup(history, shelves, "listing_id")
         .select("buyer_id", "shelf", "slot")

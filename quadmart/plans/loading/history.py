@@ -18,7 +18,9 @@ from quadmart.sources.tables import Source, open_market
 _log = logging.getLogger(__name__)
 
 
-def load_market_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def load_market_history(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Load the eleven tables into ``target``, parents first, and return every rejected row's id.
 
     A child is judged against the loaded parents, so rejecting a row rejects its descendants.
@@ -47,11 +49,14 @@ def load_market_history(spark: SparkSession, source: Source, target: str | None
 
 def load_counts(store: Store) -> dict[str, tuple[int, int]]:
     """How many rows of each table a finished load has loaded and rejected."""
-    return {name: (store.notes[f"{name} loaded"], store.notes[f"{name} rejected"]) for name in SOURCE}
+    return {
+        name: (store.notes[f"{name} loaded"], store.notes[f"{name} rejected"]) for name in SOURCE
+    }
 
 
 def _load_table(market: Market, table: Table, store: Store) -> None:
-    parents = Market({key.parent.table: store.read(key.parent.table) for key in table.foreign_keys}, SOURCE)
+    names = {key.parent.table for key in table.foreign_keys}
+    parents = Market({name: store.read(name) for name in names}, without_copies=names)
     rows = market.rows(table.name)
     judged = judge_rows(parents, table, rows, market[table.name])
     for column in table.unique_columns:

@@ -31,7 +31,9 @@ _FUNCTIONS = (
 )
 
 
-def register_database(spark: SparkSession, source: Source, *, as_of: datetime = PERIOD_CLOSE) -> None:
+def register_database(
+    spark: SparkSession, source: Source, *, as_of: datetime = PERIOD_CLOSE
+) -> None:
     """Make the eighteen tables, five views and three functions of a database known to the session.
 
     The functions are ``mean_or_zero(total, items)``, ``seller_reliability(id)`` and

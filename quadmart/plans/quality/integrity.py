@@ -68,7 +68,9 @@ def validate_purchases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _broken_checks(table: Table, rows: DataFrame) -> DataFrame:
-    broken = all_that_apply((field.name, fails_check(field)) for field in table.fields if field.check)
+    broken = all_that_apply(
+        (field.name, fails_check(field)) for field in table.fields if field.check
+    )
     return rows.where(fails_check(*table.fields)).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.id).alias("row_id"),

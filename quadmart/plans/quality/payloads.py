@@ -26,10 +26,10 @@ def unfit_payload_fields(spark: SparkSession, source: Source) -> DataFrame:
     The field is "payload" where the request holds no JSON object at all.
     """
     market = open_market(spark, source)
-    return union_all(
-        _read(market, kind).select("request_id", "kind", "actor", F.explode("unfit").alias("field"))
-        for kind in _FIELDS
-    ).distinct()
+    # For a plain explode Spark would add a filter that parses each payload once more per field.
+    field = F.explode_outer("unfit").alias("field")
+    found = [_read(market, kind).select("request_id", "kind", "actor", field) for kind in _FIELDS]
+    return union_all(found).dropna(subset="field").distinct()
 
 
 def defaulted_payload_fields(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +38,9 @@ def defaulted_payload_fields(spark: SparkSession, source: Source) -> DataFrame:
 
     def defaulted(kind: str) -> DataFrame:
         names = [field.name for field in _FIELDS[kind] if field.default is not None]
-        taken = {n: F.when(F.col("conforms") & ~was_sent(n), F.col(n).cast("string")) for n in names}
+        taken = {
+            n: F.when(F.col("conforms") & ~was_sent(n), F.col(n).cast("string")) for n in names
+        }
         rows = _read(market, kind).withColumns(taken)
         return rows.unpivot(["request_id", "kind"], names, "field", "value")
 

@@ -39,12 +39,12 @@ def loan_facts(row: Column) -> dict[str, Column]:
 
     A null fact changes nothing, so ``returned_at``, which may be set to null, is held in an array.
     """
-    facts = {"present": F.lit(1), "owner_id": row["buyer_id"]}
-    return facts | {name: row[name] for name in LOAN_FACTS} | {"returned_at": F.array(row.returned_at)}
+    facts = {name: row[name] for name in LOAN_FACTS} | {"returned_at": F.array(row["returned_at"])}
+    return {"present": F.lit(1), "owner_id": row["buyer_id"], **facts}
 
 
 def observe(opening: DataFrame, turns: DataFrame, views: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``turn``, a column ``<view>_<fact>`` for each fact of ``views``, as earlier turns left it.
+    """Per ``turn``, a column ``<view>_<fact>`` for each fact in ``views``, as the turn finds it.
 
     Each of a turn's ``entries`` names a ``view``, its ``cell``, and the turn's change to each fact.
     """
@@ -101,5 +101,6 @@ def opening_facts(
         targets = requests.where(F.col("kind") == kind).select(table.id).distinct()
         blockers = find_blockers(market, table.name, targets)
         parts.append(facts(blockers, table.name, "target_id", holds=F.col("row_count")))
-    merged = [F.sum(name).alias(name) for name in SUMS] + [F.max(name).alias(name) for name in VALUES]
+    merged = [F.sum(name).alias(name) for name in SUMS]
+    merged += [F.max(name).alias(name) for name in VALUES]
     return scratch.keep(union_all(parts).groupBy("cell").agg(*merged))

@@ -98,10 +98,7 @@ def _changed_loans(loans: DataFrame, accepted: DataFrame) -> DataFrame:
     names = [field.name for field in LOAN_CHANGE_FIELDS]
     last = [F.max(F.when(was_sent(n), F.struct("turn", n))).alias(f"last_{n}") for n in names]
     changes = _of(accepted, UPDATE_LOAN).union(delays).groupBy("loan_id").agg(*last)
-    merged = {
-        name: F.when(F.col(f"last_{name}").isNull(), F.col(name)).otherwise(F.col(f"last_{name}.{name}"))
-        for name in names
-    }
+    merged = {name: F.nvl2(f"last_{name}", f"last_{name}.{name}", name) for name in names}
     return loans.join(changes, "loan_id", "left").withColumns(merged).select(*loans.columns)
 
 

@@ -117,7 +117,8 @@ def refusal() -> Column:
             item_type = F.col("listing_item_type")
             faults += shortfalls(item_type == codes.PRODUCT, item_type == codes.SERVICE)
         faults.append(("failed_check", F.col("fails_check")))
-        return faults + [(f"duplicate_{n}", _exists("namesakes")) for n in insert.table.unique_columns]
+        unique = insert.table.unique_columns
+        return faults + [(f"duplicate_{column}", _exists("namesakes")) for column in unique]
 
     def of_delete(view: str) -> list[tuple[str, Column]]:
         return [("unknown", ~_exists(view)), ("blocked", F.col(f"{view}_holds") > 0)]
@@ -146,10 +147,10 @@ def entries() -> Column:
 
     def change(view: str, fact: str) -> Column:
         made = {kind: on[view][fact] for kind, on in changes.items() if fact in on.get(view, ())}
-        return (F.when(F.col("reason").isNull(), _by_kind(made)) if made else F.lit(None)).alias(fact)
+        return F.when(F.col("reason").isNull(), _by_kind(made)) if made else F.lit(None)
 
     def entry(view: str, address: Column) -> Column:
-        facts = [change(view, fact) for fact in (*cells.SUMS, *cells.VALUES)]
+        facts = [change(view, fact).alias(fact) for fact in (*cells.SUMS, *cells.VALUES)]
         filled = F.array(F.struct(address.alias("cell"), F.lit(view).alias("view"), *facts))
         return F.when(address.isNotNull(), filled).otherwise(F.array())
 
@@ -185,7 +186,11 @@ def _changes() -> dict[str, dict[str, dict[str, Column]]]:
     ratings = {name: F.col(f"listing_{name}") for name in RATINGS}
     trade = {"user": held, "listing": held}
     return {
-        "new_account": {"user": comes | {"email": F.col("email")}, "namesakes": comes, "counter": comes},
+        "new_account": {
+            "user": comes | {"email": F.col("email")},
+            "namesakes": comes,
+            "counter": comes,
+        },
         "new_listing": {
             "listing": cells.listing_facts(F.col("new_listing")),
             "user": held | ratings,

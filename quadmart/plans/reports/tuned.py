@@ -29,4 +29,6 @@ def tuned_seller_reports(
         "revenue": seller_revenue(spark, stored, above=above),
         "no_active_listing": idle_sellers(stored),
     }
-    return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
+    return union_all(
+        rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()
+    )

@@ -119,7 +119,9 @@ def _existing(market: Market, targets: DataFrame) -> DataFrame:
 
 def _blockers(market: Market, targets: DataFrame) -> DataFrame:
     return union_all(
-        find_blockers(market, table.name, _ids(targets, kind)).select(F.lit(kind).alias("kind"), "*")
+        find_blockers(market, table.name, _ids(targets, kind)).select(
+            F.lit(kind).alias("kind"), "*"
+        )
         for kind, table in DELETES.items()
     )
 

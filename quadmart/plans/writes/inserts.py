@@ -81,7 +81,7 @@ INSERTS = (NEW_ACCOUNT, NEW_LISTING, NEW_OFFER, NEW_LOAN, NEW_PURCHASE, NEW_BART
 
 
 def register_accounts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Register new users, without roles. An email may be used once, whatever its case and accents."""
+    """Register new users, without roles. Emails stay unique, case and accents aside."""
     shown = ["university_id", "full_name", "email", "registered_at"]
     return _insert(spark, source, target, NEW_ACCOUNT, shown)
 

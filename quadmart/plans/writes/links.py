@@ -34,7 +34,7 @@ def append_links_ignoring_duplicates(
 
 
 def judge_links(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each link request with the value that it links, its ``outcome``, and ``reason`` if refused."""
+    """Each link request with the value that it links, its ``outcome``, and any ``reason``."""
     addressed = requests.select("request_id", "kind", "product_id", "payload")
     links = scratch.keep(
         union_all(
@@ -58,7 +58,9 @@ def judge_links(market: Market, requests: DataFrame, scratch: Scratch) -> DataFr
         "category_names", lambda name: fold(name) == F.col("category")
     )
     settled = F.coalesce(reason, F.when(is_stored, "already_stored"))
-    judged = scratch.keep(found.select(*links.columns, reason.alias("reason"), settled.alias("outcome")))
+    judged = scratch.keep(
+        found.select(*links.columns, reason.alias("reason"), settled.alias("outcome"))
+    )
     link = ["product_id", "subject_id", "category"]
     ranked = flag_first(judged, "request_id", link, "_first", among=F.col("outcome").isNull())
     outcome = F.coalesce("outcome", F.when(F.col("_first"), "added").otherwise("repeated"))
@@ -74,7 +76,8 @@ def with_links(products: DataFrame, judged: DataFrame) -> DataFrame:
 
     def extended(name: str) -> Column:
         stored, added = F.col(name), F.col(f"_added_{name}")
-        return F.when(F.size(added) > 0, F.coalesce(F.concat(stored, added), added)).otherwise(stored)
+        both = F.coalesce(F.concat(stored, added), added)
+        return F.when(F.size(added) > 0, both).otherwise(stored)
 
     additions = (
         judged.where(F.col("outcome") == "added")
@@ -91,6 +94,9 @@ def with_links(products: DataFrame, judged: DataFrame) -> DataFrame:
 def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     judged = judge_links(market, requests, scratch)
     return Changes(
-        append={_OUTCOMES: judged.select("request_id", "kind", "product_id", "outcome"), **records(requests, judged)},
+        append={
+            _OUTCOMES: judged.select("request_id", "kind", "product_id", "outcome"),
+            **records(requests, judged),
+        },
         replace={"products": with_links(market["products"], judged)},
     )

@@ -72,9 +72,8 @@ def sanction_overdue_loans(
 
     running = store.read("sanctions").where(F.col("status") == codes.SANCTION_RUNNING)
     fines = running.groupBy("user_id").agg(F.sum("fine").alias("open_fines"))
-    return lookup(added.read(spark), fines, "user_id").select(
-        "loan_id", "sanction_id", "user_id", "admin_id", "fine", "started_at", "status", "open_fines"
-    )
+    shown = ["loan_id", "sanction_id", "user_id", "admin_id", "fine", "started_at", "status"]
+    return lookup(added.read(spark), fines, "user_id").select(*shown, "open_fines")
 
 
 def sanction_refusal(has_admin: Column, has_loan: Column, has_borrower: Column) -> Column:
@@ -101,7 +100,9 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     )
     read = read_payloads(addressed, SANCTION_FIELDS)
     lent = scratch.keep(lookup(read, loans, "loan_id", "left", sample_from=addressed))
-    reason = sanction_refusal(has_parent(admin), F.col("_is_loan").isNotNull(), has_parent(borrower))
+    reason = sanction_refusal(
+        has_parent(admin), F.col("_is_loan").isNotNull(), has_parent(borrower)
+    )
     judged = scratch.keep(
         with_parents(market, lent, [admin, borrower], lent).withColumn("reason", reason)
     )

@@ -36,7 +36,9 @@ def recompute_seller_ratings(
     return store.read(_RATING_OUTCOMES)
 
 
-def update_loans_by_key(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def update_loans_by_key(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Merge partial changes into the loans; for each column the change received last wins.
 
     A loan whose merged row would break a check keeps all its values. Returns every loan with its
@@ -121,7 +123,9 @@ def _merge_latest(loans: DataFrame, changes: DataFrame) -> DataFrame:
     def merged(name: str) -> Column:
         return F.when(F.col(f"_{name}.is_new"), F.col(f"_{name}.value")).otherwise(F.col(name))
 
-    winners = changes.groupBy("loan_id").agg(F.max("is_new").alias("is_new"), *map(latest, _CHANGEABLE))
+    winners = changes.groupBy("loan_id").agg(
+        F.max("is_new").alias("is_new"), *map(latest, _CHANGEABLE)
+    )
     return (
         loans.join(winners.where("is_new"), "loan_id")
         .withColumns({name: merged(name) for name in _CHANGEABLE})

@@ -43,7 +43,9 @@ def open_working_copy(spark: SparkSession, source: Source, target: str | None) -
     if SOURCE.keys().isdisjoint(store.tables):
         origin = None if isinstance(source, Market) else Store(spark, source)
         if origin and not SOURCE.keys().isdisjoint(_locate_tables(origin)):
-            notes = {name: n for name, n in origin.notes.items() if not name.startswith(STREAM_NOTE)}
+            notes = {
+                name: n for name, n in origin.notes.items() if not name.startswith(STREAM_NOTE)
+            }
             store.commit(replace=_locate_tables(origin), notes=notes)
         else:
             market = open_market(spark, source)

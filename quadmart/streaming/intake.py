@@ -91,7 +91,9 @@ def stream_audit_log(
     events = all_audit_events(trade, F.localtimestamp(), job_actor(actor))
     once = events.select("*", source_id()).dropDuplicates(["event_type", "source_id"])
     run_stream(once.drop("source_id"), store, "audit_log", log, pace)
-    return store.read(TRADE_EVENTS).select("event_type", source_id(), "detail", "logged_at", "actor")
+    return store.read(TRADE_EVENTS).select(
+        "event_type", source_id(), "detail", "logged_at", "actor"
+    )
 
 
 def stream_unaudited_purchases(

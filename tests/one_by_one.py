@@ -80,7 +80,10 @@ class Database:
         if name in WORDINGS:
             due = {"due_at": f"{row['due_at']:%Y-%m-%d %H:%M}"} if name == "loans" else {}
             event = {"event_type": WORDINGS[name].event_type, "logged_at": request["received_at"]}
-            event |= {"detail": WORDINGS[name].sentence.format(**row | due), "actor": request["actor"]}
+            event |= {
+                "detail": WORDINGS[name].sentence.format(**row | due),
+                "actor": request["actor"],
+            }
             self._add("audit_log", {insert.table.id: new_id, **event})
         return new_id
 
@@ -111,7 +114,9 @@ class Database:
             for product in self._where("products", "listing_id", listing["listing_id"])
             if product["rating"] is not None
         ]
-        mean = (Decimal(sum(ratings)) / max(len(ratings), 1)).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        mean = (Decimal(sum(ratings)) / max(len(ratings), 1)).quantize(
+            Decimal("0.1"), ROUND_HALF_UP
+        )
         _need(0 <= mean <= 10, "failed_check")
         seller["rating"] = mean
 
@@ -120,7 +125,11 @@ class Database:
         field = SUBJECT_ENTRY["subject_id"] if is_subject else CATEGORY_NAME
         value = _read(request, [field])[field.name]
         product = self._find("products", request["product_id"])
-        listed = [s["subject_id"] for u in self.tables["universities"].values() for s in u["subjects"] or ()]
+        listed = [
+            s["subject_id"]
+            for u in self.tables["universities"].values()
+            for s in u["subjects"] or ()
+        ]
         _need(not is_subject or value in listed, "unknown_subject")
         links = product[f"{field.name}s"] or []
         if fold(str(value)) not in [fold(str(link)) for link in links if link is not None]:
@@ -175,12 +184,15 @@ def _read(request: dict, fields, new_row: bool = True) -> dict:
     try:
         sent = json.loads(request["payload"] or "")
         _need(isinstance(sent, dict), "bad_payload")
-        row = {field.name: _parse(sent[field.name], field) for field in fields if field.name in sent}
+        row = {
+            field.name: _parse(sent[field.name], field) for field in fields if field.name in sent
+        }
     except ValueError:
         raise Refused("bad_payload") from None
     for field in fields:
         if new_row and field.name not in row:
-            row[field.name] = request["received_at"] if field.default is Clock.NOW else field.default
+            takes_now = field.default is Clock.NOW
+            row[field.name] = request["received_at"] if takes_now else field.default
         _need(not field.required or row.get(field.name, "absent") is not None, "bad_payload")
     return row
 

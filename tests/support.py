@@ -165,7 +165,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_same_bag(map(repr, actual.collect()), map(repr, expected.collect()))
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, folder: str, name: str | None = None) -> None:
+def assert_matches_sql(
+    result: DataFrame, job: Callable, folder: str, name: str | None = None
+) -> None:
     """Compare names, types and rows with the plain SQL that lies beside ``job``."""
     expected = query(folder, plain_sql(job, name))
     actual = result.toArrow()

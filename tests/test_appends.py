@@ -36,7 +36,9 @@ def test_one_bad_row_refuses_a_strict_batch(spark, source):
 def test_history_skips_the_gate_and_the_log(spark, source):
     market, batch = open_market(spark, source), frame(spark, BATCH, PURCHASES)
 
-    result = append_validated(market, "purchases", batch, "line", as_of=NOW, strict=False, historical=True)
+    result = append_validated(
+        market, "purchases", batch, "line", as_of=NOW, strict=False, historical=True
+    )
 
     assert values(result.outcomes, "new_id") == [11, None, None, 12, 13]
     assert (result.market["purchases"].count(), result.market["audit_log"].count()) == (4, 0)
@@ -47,11 +49,23 @@ def test_a_folder_is_inserted_and_logged_once(spark, source, target, tmp_path):
     frame(spark, BATCH, PURCHASES).write.parquet(folder)
 
     for _ in range(2):
-        insert_batch(spark, source, target, table="purchases", batch=folder, order="line", as_of=NOW, strict=False)
+        insert_batch(
+            spark,
+            source,
+            target,
+            table="purchases",
+            batch=folder,
+            order="line",
+            as_of=NOW,
+            strict=False,
+        )
 
     market = open_market(spark, target)
     assert values(market["purchases"], "purchase_id", "amount")[1:] == [(11, 2), (12, 9.5)]
-    assert values(market["audit_log"], "audit_id", "purchase_id", "logged_at") == [(1, 11, NOW), (2, 12, NOW)]
+    assert values(market["audit_log"], "audit_id", "purchase_id", "logged_at") == [
+        (1, 11, NOW),
+        (2, 12, NOW),
+    ]
 
 
 def test_accounts_get_their_roles_defaults_and_a_free_email(spark, source):
@@ -64,7 +78,10 @@ def test_accounts_get_their_roles_defaults_and_a_free_email(spark, source):
         " is_seller boolean, rating double",
     )
 
-    result = append_validated(open_market(spark, source), "accounts", batch, "line", as_of=NOW, strict=False)
+    result = append_validated(
+        open_market(spark, source), "accounts", batch, "line", as_of=NOW, strict=False
+    )
 
     assert values(result.outcomes, "reason") == [None, "duplicate", "duplicate"]
-    assert values(result.added["accounts"], "user_id", "completed_sales", "assigned_at") == [(2, 0, None)]
+    added = result.added["accounts"]
+    assert values(added, "user_id", "completed_sales", "assigned_at") == [(2, 0, None)]

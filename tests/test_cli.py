@@ -15,9 +15,23 @@ def test_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_and_its_result_is_stored(spark, market_of, target):
-    source = market_of(purchases=[row(1, purchased_at="2020-01-01"), row(2, purchased_at="2020-03-01")])
-
-    main(["payment_method_volume", "--source", source, "--as-of", "2020-03-15", "--months", "1", "--output", target])
+    source = market_of(
+        purchases=[row(1, purchased_at="2020-01-01"), row(2, purchased_at="2020-03-01")]
+    )
+
+    main(
+        [
+            "payment_method_volume",
+            "--source",
+            source,
+            "--as-of",
+            "2020-03-15",
+            "--months",
+            "1",
+            "--output",
+            target,
+        ]
+    )
 
     assert values(spark.read.parquet(target)) == [("Giro", 10, 1)]
 

@@ -27,7 +27,9 @@ def test_quantiles_are_amounts_of_the_right_rank(spark, data):
     assert {method: count for method, count, *_ in found} == {m: len(a) for m, a in amounts.items()}
     for method, count, *quantiles in found:
         for share, amount in zip((0.5, 0.9, 0.99), quantiles):
-            below, up_to = bisect_left(amounts[method], amount), bisect_right(amounts[method], amount)
+            below, up_to = bisect_left(amounts[method], amount), bisect_right(
+                amounts[method], amount
+            )
             assert below < up_to
             assert below <= (share + 0.001) * count + 1 and up_to >= (share - 0.001) * count - 1
 
@@ -39,7 +41,9 @@ def test_reach_is_close_to_the_distinct_buyers(spark, data):
             FROM purchases JOIN listings USING (listing_id)
             WHERE buyer_id IS NOT NULL AND purchased_at IS NOT NULL
         ),
-        marked AS (SELECT *, month = min(month) OVER (PARTITION BY seller_id, buyer_id) AS new FROM sales)
+        marked AS (
+            SELECT *, month = min(month) OVER (PARTITION BY seller_id, buyer_id) AS new FROM sales
+        )
         SELECT seller_id, month, count(*),
                (sum(count_if(new)) OVER (PARTITION BY seller_id ORDER BY month))::BIGINT
         FROM marked GROUP BY seller_id, month ORDER BY ALL
@@ -59,7 +63,8 @@ def test_cardinalities_are_close_and_counts_exact(spark, data, target):
     found = values(approx_table_statistics(spark, data, target))
 
     exact = " UNION ALL ".join(
-        f"SELECT '{table}', '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) FROM {table}"
+        f"SELECT '{table}', '{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
+        f" FROM {table}"
         for table, name, *_ in found
     )
     assert len(found) == 83

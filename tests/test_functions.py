@@ -46,7 +46,9 @@ def test_quotients_round_half_away_from_zero_from_the_exact_value(spark):
 
     inputs = [(Decimal(units).scaleb(-4), divisor) for units, divisor in cases]
     quotient = rounded_quotient(F.col("a"), F.col("b"), 4)
-    assert evaluate(spark, quotient, inputs, "a decimal(22,4), b long") == [exact(*c) for c in cases]
+    assert evaluate(spark, quotient, inputs, "a decimal(22,4), b long") == [
+        exact(*c) for c in cases
+    ]
 
 
 def test_mean_of_no_ratings_is_zero(spark):
@@ -59,7 +61,11 @@ def test_mean_of_no_ratings_is_zero(spark):
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfit"),
     [
-        (FEE, {"5": 5, "-0.5": Decimal("-0.5")}, ["", " 5", "5\n", "1.234", "1e2", "123456789", "٥"]),
+        (
+            FEE,
+            {"5": 5, "-0.5": Decimal("-0.5")},
+            ["", " 5", "5\n", "1.234", "1e2", "123456789", "٥"],
+        ),
         (ID, {"007": 7, str(2**63 - 1): 2**63 - 1}, ["1.0", "+1", str(2**63)]),
         (
             TIME,
@@ -77,7 +83,9 @@ def test_text_is_read_only_if_it_fits_unchanged(spark, kind, fitting, unfit):
 def test_only_a_whole_json_object_has_fields(spark):
     # Deliberately corrupted for the test.
     broken = [None, "", "[]", '{"a": "b"', '{"a": "b"}}', "{'a': 'b'}", '{"a": "b"}]', '"{}"']
-    found = evaluate(spark, json_fields(F.col("x")), ['{"a": null, "b": "\\u00f1"}', " {} ", *broken])
+    found = evaluate(
+        spark, json_fields(F.col("x")), ['{"a": null, "b": "\\u00f1"}', " {} ", *broken]
+    )
 
     assert found == [{"a": None, "b": "ñ"}, {}, *[None] * len(broken)]
 

@@ -54,10 +54,14 @@ def test_draws_fill_their_ranges(spark, part):
 
 def test_draws_are_uniform_and_independent(spark):
     generated = Volume(spark, USERS)
-    both = generated.purchases().join(
-        generated.offers().selectExpr("offer_id AS purchase_id", "buyer_id AS bidder"), "purchase_id"
-    )
-    halves = [F.col("amount") < 1010, F.col("buyer_id") % 2, F.col("bidder") % 2, F.col("purchase_id") % 2]
+    bids = generated.offers().selectExpr("offer_id AS purchase_id", "buyer_id AS bidder")
+    both = generated.purchases().join(bids, "purchase_id")
+    halves = [
+        F.col("amount") < 1010,
+        F.col("buyer_id") % 2,
+        F.col("bidder") % 2,
+        F.col("purchase_id") % 2,
+    ]
 
     counts = [cell["count"] for cell in both.groupBy("payment_method", *halves).count().collect()]
 
@@ -83,7 +87,11 @@ def test_sizes_round_up(spark, market_of):
     accounts = tables.gen_accounts(spark, source)
     assert sizes(accounts, "user_role") == {"admin": 11, "seller": 81, "buyer": 109}
     assert values(accounts, "password_hash")[6] == hashlib.sha256(b"pass7").hexdigest()
-    assert sizes(tables.gen_dimensions(spark, source)) == {"university": 3, "category": 2, "subject": 11}
+    assert sizes(tables.gen_dimensions(spark, source)) == {
+        "university": 3,
+        "category": 2,
+        "subject": 11,
+    }
     trade = {"offer": 603, "purchase": 503, "loan": 302, "barter": 201}
     assert sizes(tables.gen_transactions(spark, source)) == trade
     assert set(sizes(tables.gen_sanctions_and_admin_events(spark, source)).values()) == {101}
@@ -94,21 +102,28 @@ def test_links_are_distinct_pairs(spark, medium_data, target):
 
     for name, per_product in (("category_product", 1.9), ("subject_product", 0.6)):
         pairs = values(Store(spark, target).read(name))
-        assert len(set(pairs)) == len(pairs) == pytest.approx(per_product * products, abs=3 * sqrt(products))
+        assert len(set(pairs)) == len(pairs) == pytest.approx(
+            per_product * products, abs=3 * sqrt(products)
+        )
 
 
 def test_roles_are_exact_independent_samples(spark):
     users = spark.range(1, 6002).selectExpr("id * 7 AS user_id")
 
     roles = samples.gen_sampled_roles(spark, Market({"accounts": users})).toPandas()
-    reshuffled = samples.gen_sampled_roles(spark, Market({"accounts": users.repartition(3)})).toPandas()
+    reshuffled = samples.gen_sampled_roles(
+        spark, Market({"accounts": users.repartition(3)})
+    ).toPandas()
 
     assert (roles.is_seller.sum(), roles.is_buyer.sum()) == (3000, 5000)
     assert (roles.is_seller & roles.is_buyer).sum() == pytest.approx(2500, abs=sqrt(6001))
     assert roles.is_seller[roles.user_id < 21_000].sum() == pytest.approx(1500, abs=sqrt(6001))
     assert roles.rating.notna().equals(roles.is_seller)
-    assert [(roles.rating == extreme).sum() for extreme in (0, 10)] == pytest.approx([1000] * 2, abs=90)
-    assert roles.set_index("user_id").sort_index().equals(reshuffled.set_index("user_id").sort_index())
+    extremes = [(roles.rating == extreme).sum() for extreme in (0, 10)]
+    assert extremes == pytest.approx([1000] * 2, abs=90)
+    assert roles.set_index("user_id").sort_index().equals(
+        reshuffled.set_index("user_id").sort_index()
+    )
 
 
 @pytest.mark.parametrize("admins", [{3, 2**40}, set()])
@@ -134,10 +149,18 @@ def test_a_seeded_market_is_whole_valid_and_logged(spark, target):
 
     assert report.keys() == PUBLISHED.keys()
     assert {found.violation_count for found in report.values()} == {0}
-    sizes = {name: report[name].row_count for name in ("buyer", "purchase", "audit", "subject_product")}
-    assert sizes == {"buyer": 219, "purchase": 1003, "audit": 1003 + 602 + 401 + 201, "subject_product": None}
+    sizes = {
+        name: report[name].row_count for name in ("buyer", "purchase", "audit", "subject_product")
+    }
+    assert sizes == {
+        "buyer": 219,
+        "purchase": 1003,
+        "audit": 1003 + 602 + 401 + 201,
+        "subject_product": None,
+    }
     assert audit_reconciliation(spark, target).where("logged_once < transaction_count").isEmpty()
-    assert set(values(Store(spark, target).read("table_statistics"), "table_name")) == PUBLISHED.keys()
+    statistics = Store(spark, target).read("table_statistics")
+    assert set(values(statistics, "table_name")) == PUBLISHED.keys()
     market = open_market(spark, target)
     assert all(market[name].schema == table.schema for name, table in PUBLISHED.items())
 
@@ -147,7 +170,10 @@ def test_validation_counts_every_kind_of_violation(spark):
     faults = [(1, 1, "a@x"), (1, 1, "b@x"), (2, 1, "Á@x"), (3, 9, "c@x"), (4, 1, "d"), (5, 1, None)]
     accounts = frame(
         spark,
-        [(key, campus, "Ana", email, "not-a-real-hash", PERIOD_CLOSE) for key, campus, email in faults],
+        [
+            (key, campus, "Ana", email, "not-a-real-hash", PERIOD_CLOSE)
+            for key, campus, email in faults
+        ],
         PUBLISHED["account"].schema.toDDL(),
     )
     market = Market({"account": accounts, "university": frame(spark, [(1,)], "university_id long")})

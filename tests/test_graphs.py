@@ -29,7 +29,9 @@ def mutually_reachable(edges) -> list[tuple[int, int, int]]:
         while front := set().union(*(following[n] for n in front)) - reach[node]:
             reach[node] |= front
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
-    return sorted((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
+    return sorted(
+        (node, min(group), len(group)) for node, group in groups.items() if len(group) > 1
+    )
 
 
 @pytest.fixture
@@ -62,7 +64,9 @@ def test_strong_components_of_a_long_ring_and_a_chain_of_rings(spark, steps):
 
 
 def test_short_cycles_around_a_hub(wary_spark):
-    edges = random_edges(3, range(25), 110) | {(12, n) for n in range(12)} | {(n, 12) for n in range(6, 12)}
+    edges = random_edges(3, range(25), 110) | {(12, n) for n in range(12)} | {
+        (n, 12) for n in range(6, 12)
+    }
     expected = [
         list(nodes)
         for length in (2, 3)
@@ -77,8 +81,15 @@ def test_trust_solves_its_equation(spark, market_of):
     users = 30
     draw = random.Random(4)
     bought = [(draw.randrange(22), draw.choice([0, 0, draw.randrange(28)])) for _ in range(200)]
-    purchases = [row(n, buyer_id=buyer, listing_id=seller) for n, (buyer, seller) in enumerate(bought)]
-    ignored = [row(500, buyer_id=None), row(501, buyer_id=99), row(502, listing_id=99), row(503, listing_id=77)]
+    purchases = [
+        row(n, buyer_id=buyer, listing_id=seller) for n, (buyer, seller) in enumerate(bought)
+    ]
+    ignored = [
+        row(500, buyer_id=None),
+        row(501, buyer_id=99),
+        row(502, listing_id=99),
+        row(503, listing_id=77),
+    ]
     source = market_of(
         accounts=map(row, range(users)),
         listings=[row(n, seller_id=n) for n in [*range(users), 99]],
@@ -88,6 +99,8 @@ def test_trust_solves_its_equation(spark, market_of):
     for buyer, seller in bought:
         weights[seller, buyer] += buyer != seller
     weights[:, weights.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(users) - 0.85 * weights / weights.sum(axis=0), [0.15 / users] * users)
+    exact = np.linalg.solve(
+        np.eye(users) - 0.85 * weights / weights.sum(axis=0), [0.15 / users] * users
+    )
 
     assert values(user_trust_rank(spark, source), "trust") == pytest.approx(exact, rel=0.001)

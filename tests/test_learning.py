@@ -36,7 +36,9 @@ def without_later_decisions(market):
         (outcomes.offer_acceptance_model, 0.72, without_later_decisions, "offers_accepted"),
     ],
 )
-def test_held_out_accuracy(spark, medium_data, target, model, least_area, hide_answers, expected_rows):
+def test_held_out_accuracy(
+    spark, medium_data, target, model, least_area, hide_answers, expected_rows
+):
     market = open_market(spark, medium_data)
 
     scores = model(spark, market, target)
@@ -52,14 +54,23 @@ def test_held_out_accuracy(spark, medium_data, target, model, least_area, hide_a
     assert known[probability].mean() == pytest.approx(known[outcome].mean(), abs=0.05)
 
     store = Store(spark, target)
-    assert store.read(f"{model.__name__}_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    reported = store.read(f"{model.__name__}_quality").first()
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
     assert LogisticRegressionModel.load(store.notes[model.__name__]).numClasses == 2
 
 
 def test_recommendations_beat_the_most_bought(spark, medium_data, target):
-    chosen = set(values(recommendations.listing_recommendations(spark, medium_data, target), "buyer_id", "listing_id"))
+    chosen = set(
+        values(
+            recommendations.listing_recommendations(spark, medium_data, target),
+            "buyer_id",
+            "listing_id",
+        )
+    )
 
-    later = query(medium_data, "SELECT buyer_id, listing_id FROM purchases WHERE purchased_at >= '2026-06-01'")
+    later = query(
+        medium_data, "SELECT buyer_id, listing_id FROM purchases WHERE purchased_at >= '2026-06-01'"
+    )
     hits = dict(values(Store(spark, target).read(recommendations.QUALITY), "method", "hits"))
     assert hits["recommended"] == len({buyer for buyer, _ in chosen.intersection(tuples(later))})
     assert hits["recommended"] > hits["most_bought"]

@@ -12,7 +12,9 @@ def test_a_stopped_load_resumes_and_loses_nothing(spark, small_data, target, sto
     with stop_at_commit(6):
         load_market_history(spark, small_data, target)
 
-    assert_matches_sql(load_market_history(spark, small_data, target), load_market_history, small_data)
+    assert_matches_sql(
+        load_market_history(spark, small_data, target), load_market_history, small_data
+    )
 
     store = Store(spark, target)
     for name, (loaded, rejected) in load_counts(store).items():
@@ -33,7 +35,9 @@ def test_dump_files_hold_whole_statements(spark, small_data, target):
     assert len(texts) > 3
     assert all(text.startswith("INSERT INTO purchase (purchase_id, ") for text in texts)
     assert all(text.endswith(");\n") and "),\n(" in text for text in texts)
-    assert_same_rows(read_dump(spark, target, table).where("readable").select(*table.columns), purchases)
+    assert_same_rows(
+        read_dump(spark, target, table).where("readable").select(*table.columns), purchases
+    )
 
 
 def test_unreadable_tuples_are_reported(spark, tmp_path, target):
@@ -49,6 +53,10 @@ def test_unreadable_tuples_are_reported(spark, tmp_path, target):
 
     loaded = load_dump(spark, str(folder), target, table="category")
 
-    assert values(loaded, "category_id", "category_name") == [(1, None), (4, "NULL"), (5, "a');\n--b")]
+    assert values(loaded, "category_id", "category_name") == [
+        (1, None),
+        (4, "NULL"),
+        (5, "a');\n--b"),
+    ]
     foreign = ["INSERT INTO other (a, b) VALUES", "(7, 'not a category')"]
     assert values(Store(spark, target).read(UNREADABLE)) == sorted(broken + foreign)

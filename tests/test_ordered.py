@@ -47,14 +47,18 @@ def test_values_of_earlier_rows(rows, by):
     earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     plain = {"a": F.sum("amount").over(earlier), "b": F.last("amount", True).over(earlier)}
 
-    sliced = cumulate(rows, order, by=by, a=ordered.total_before("amount"), b=ordered.previous("amount"))
+    sliced = cumulate(
+        rows, order, by=by, a=ordered.total_before("amount"), b=ordered.previous("amount")
+    )
 
     assert_same_rows(sliced, rows.withColumns(plain).to(sliced.schema.toNullable()))
 
 
 @pytest.mark.parametrize("sampled", ["false", "team = '8'", "value IS NULL"])
 def test_a_misleading_sample_changes_nothing(rows, sampled):
-    sliced = cumulate(rows, ["value"], by=["team"], sample_from=rows.where(sampled), n=ordered.rank())
+    sliced = cumulate(
+        rows, ["value"], by=["team"], sample_from=rows.where(sampled), n=ordered.rank()
+    )
 
     plain = F.rank().over(Window.partitionBy("team").orderBy("value")).cast("long")
     assert_same_rows(sliced, rows.withColumn("n", plain))
@@ -62,7 +66,9 @@ def test_a_misleading_sample_changes_nothing(rows, sampled):
 
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_no_task_takes_a_hot_group_or_a_hot_value(spark, rows, by):
-    assert largest_task_share(spark, lambda: cumulate(rows, ["value"], by=by, n=ordered.rank())) < 0.12
+    share = largest_task_share(spark, lambda: cumulate(rows, ["value"], by=by, n=ordered.rank()))
+
+    assert share < 0.12
 
 
 @pytest.mark.parametrize("dense", [False, True])

@@ -54,12 +54,16 @@ def test_views_show_their_reports(session, untidy_database, untidy_data, view):
     assert_matches_sql(session.table(view.__name__), view, untidy_data)
 
 
-@pytest.mark.parametrize("report", [catalog.subject_moderators, catalog.products_in_category_price_band])
+@pytest.mark.parametrize(
+    "report", [catalog.subject_moderators, catalog.products_in_category_price_band]
+)
 def test_reports_read_a_published_database(session, untidy_database, untidy_data, report):
     assert_matches_sql(report(session, untidy_database), report, untidy_data)
 
 
-def test_a_stopped_publication_leaves_the_old_database(spark, tiny_database, empty_data, stop_at_commit):
+def test_a_stopped_publication_leaves_the_old_database(
+    spark, tiny_database, empty_data, stop_at_commit
+):
     before = Store(spark, tiny_database)
 
     with stop_at_commit(before.version + 1):
@@ -77,8 +81,8 @@ def test_categories_take_their_most_used_spelling(spark, tiny_database):
 
 def test_sql_sees_tables_views_and_functions(spark, tiny_database):
     statement = """
-        SELECT seller_reliability(seller_id), seller_reliability(99), product_sale_score(product_id),
-               mean_or_zero(8.5, 2), mean_or_zero(0, 0)
+        SELECT seller_reliability(seller_id), seller_reliability(99),
+               product_sale_score(product_id), mean_or_zero(8.5, 2), mean_or_zero(0, 0)
         FROM product JOIN listing USING (listing_id) JOIN seller_leaderboard USING (seller_id)
     """
 
@@ -96,8 +100,13 @@ def test_deletes_follow_the_keys_through_several_tables(spark, tiny_database):
     market = open_market(spark, tiny_database)
     first, second = (frame(spark, [(n,)], "id long") for n in (1, 2))
 
-    assert values(find_blockers(market, "account", first.union(second))) == [(1, "listing", "seller_id", 1)]
-    assert values(find_blockers(market, "university", first), "child_table") == ["account", "subject"]
+    assert values(find_blockers(market, "account", first.union(second))) == [
+        (1, "listing", "seller_id", 1)
+    ]
+    assert values(find_blockers(market, "university", first), "child_table") == [
+        "account",
+        "subject",
+    ]
     assert find_blockers(market, "category", first).isEmpty()
 
     without_admin = delete_rows(market, {"account": second, "category": second})

@@ -81,7 +81,9 @@ def test_thresholds_are_strict_and_ties_for_the_top_all_show(spark, market_of):
 def test_lateness_counts_calendar_days(spark, market_of):
     dues = ["2026-05-01 23:59:00", "2026-05-02 00:00:00", "2026-05-02 00:01:00"]
     source = market_of(
-        accounts=[row(1)], listings=[row(1)], loans=[row(n, due_at=due) for n, due in enumerate(dues)]
+        accounts=[row(1)], listings=[row(1)], loans=[
+            row(n, due_at=due) for n, due in enumerate(dues)
+        ]
     )
 
     overdue = trade.overdue_loans(spark, source, as_of=at("2026-05-02 00:01:00"))
@@ -91,7 +93,10 @@ def test_lateness_counts_calendar_days(spark, market_of):
 
 def test_covering_one_course_twice_does_not_cover_two(spark, market_of):
     source = market_of(
-        universities=[row(1, subjects=[{"subject_id": 1}]), row(2, subjects=[{"subject_id": 2}, None])],
+        universities=[
+            row(1, subjects=[{"subject_id": 1}]),
+            row(2, subjects=[{"subject_id": 2}, None]),
+        ],
         listings=[row(1), row(2, seller_id=2)],
         products=[
             row(1, subject_ids=[1]),
@@ -106,9 +111,17 @@ def test_covering_one_course_twice_does_not_cover_two(spark, market_of):
 @pytest.mark.parametrize(
     ("report", "pushed", "columns"),
     [
-        (people.sellers_without_active_listing, "EqualTo(status,Activa)", "seller_id:bigint,status:string"),
+        (
+            people.sellers_without_active_listing,
+            "EqualTo(status,Activa)",
+            "seller_id:bigint,status:string",
+        ),
         (trade.seller_revenue, "IsNotNull(listing_id)", "listing_id:bigint,seller_id:bigint"),
-        (trade.payment_method_volume, "GreaterThanOrEqual(purchased_at,", "purchase_id:bigint,amount:"),
+        (
+            trade.payment_method_volume,
+            "GreaterThanOrEqual(purchased_at,",
+            "purchase_id:bigint,amount:",
+        ),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, small_data, capsys, report, pushed, columns):

@@ -49,7 +49,11 @@ def test_a_late_event_closes_its_alert(spark, market_of, target):
     assert intake.stream_unaudited_purchases(spark, source, target).count() == 4
 
     times = ["10:29:59", "10:30:00", "11:30:00", "11:30:01"]
-    deliver(source, "audit_log", [row(n, purchase_id=n, logged_at=f"2026-01-01 {t}") for n, t in enumerate(times)])
+    deliver(
+        source,
+        "audit_log",
+        [row(n, purchase_id=n, logged_at=f"2026-01-01 {t}") for n, t in enumerate(times)],
+    )
 
     assert values(intake.stream_unaudited_purchases(spark, source, target), "purchase_id") == [0, 3]
 

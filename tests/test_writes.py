@@ -24,7 +24,9 @@ def fingerprint(folder: str) -> dict:
     return {file: hashlib.sha256(file.read_bytes()).digest() for file in files}
 
 
-def test_purchases_and_their_events_appear_together_and_once(spark, market_of, target, stop_at_commit):
+def test_purchases_and_their_events_appear_together_and_once(
+    spark, market_of, target, stop_at_commit
+):
     sound = request(1, "new_purchase", PAYMENT, user_id=1, listing_id=1)
     requests = [sound, sound, request(2, "new_purchase", PAYMENT, user_id=9, listing_id=1)]
     stored = {"products": [row(1)], "purchases": [row(40)], "audit_log": [row(7)]}
@@ -42,7 +44,11 @@ def test_purchases_and_their_events_appear_together_and_once(spark, market_of, t
     outcomes = inserts.insert_purchases(spark, source, target)
 
     market = open_market(spark, target)
-    assert values(outcomes, "reason", "purchase_id") == [(None, 41), ("unknown_buyer", None), (None, 42)]
+    assert values(outcomes, "reason", "purchase_id") == [
+        (None, 41),
+        ("unknown_buyer", None),
+        (None, 42),
+    ]
     assert values(market["purchases"], "purchase_id") == [40, 41, 42]
     assert values(market["audit_log"], "audit_id", "purchase_id") == [(7, None), (8, 41), (9, 42)]
     assert values(market["audit_log"], "event_type", "detail", "actor")[1] == (
@@ -85,7 +91,9 @@ def test_sanctions_and_their_loans_change_together(spark, market_of, target):
     market = open_market(spark, target)
     assert swept == [1, 0]
     assert values(market["loans"], "status") == ["Demorado", "Demorado"]
-    assert values(market["sanctions"].dropna(subset="motive"), "sanction_id", "loan_id", "ended_at") == [
+    assert values(
+        market["sanctions"].dropna(subset="motive"), "sanction_id", "loan_id", "ended_at"
+    ) == [
         (1, 1, None),
         (2, 1, None),
         (3, 2, None),
@@ -121,12 +129,17 @@ def test_a_late_change_does_not_overwrite_a_newer_one(spark, market_of, target):
     loans = updates.update_loans_by_key(spark, source, target)
 
     assert values(loans) == [(1, "Devuelto", at("2026-01-10"), None, "updated")]
-    assert values(Store(spark, target).read(QUARANTINE), "reason") == ["unknown_loan", "bad_payload"]
+    assert values(Store(spark, target).read(QUARANTINE), "reason") == [
+        "unknown_loan",
+        "bad_payload",
+    ]
 
 
 def test_links_are_added_behind_the_stored_ones(spark, market_of, target):
     names = ["ANO", "Nueva", "nuéva"]
-    requests = [request(n, "link_category", {"category_name": v}, product_id=1) for n, v in enumerate(names)]
+    requests = [
+        request(n, "link_category", {"category_name": v}, product_id=1) for n, v in enumerate(names)
+    ]
     requests.append(request(5, "link_subject", {"subject_id": "3"}, product_id=1))
     source = market_of(
         universities=[row(1, subjects=[{"subject_id": 3}])],

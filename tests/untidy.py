@@ -68,7 +68,10 @@ class _Maker:
         for name in feeds:
             tables[name] += self.random.choices(tables[name], k=len(tables[name]) // 5)
             self.random.shuffle(tables[name])
-        courses = [{"subject_id": n, "subject_name": f"Course {n % 3}", "credits": n - 1} for n in range(1, 6)]
+        courses = [
+            {"subject_id": n, "subject_name": f"Course {n % 3}", "credits": n - 1}
+            for n in range(1, 6)
+        ]
         tables["universities"] = [
             row(FIRST_ID, subjects=courses[:3], email_domain="@año.test"),
             row(FIRST_ID + 1, subjects=courses[3:], country="Perú"),
@@ -153,7 +156,9 @@ class _Maker:
         }
 
     def event(self, number: int) -> dict:
-        about = self.random.sample(["purchase", "purchase", "loan", "barter", "user"], self.pick([1], 2))
+        about = self.random.sample(
+            ["purchase", "purchase", "loan", "barter", "user"], self.pick([1], 2)
+        )
         keys = {f"{kind.replace('user', 'admin')}_id": self.parent(kind, share=1) for kind in about}
         return {**keys, "logged_at": self.pick(_TIMES[2:8], *_TIMES)}
 
@@ -199,16 +204,26 @@ class _Maker:
         kind = random.Random(statement).choice(list(payloads))
         return {
             "batch_id": statement,
-            "received_at": at("2026-08-30 12:00:00") + timedelta(seconds=self.pick([number // 16], 5)),
+            "received_at": at("2026-08-30 12:00:00") + timedelta(
+                seconds=self.pick([number // 16], 5)
+            ),
             "kind": kind,
-            **{f"{name}_id": named(name) for name in ("user", "university", "listing", "product", "loan")},
+            **{
+                f"{name}_id": named(name)
+                for name in ("user", "university", "listing", "product", "loan")
+            },
             "offered_listing_id": named("listing"),
             "payload": self.as_json(payloads[kind]),
         }
 
     def payloads(self) -> dict[str, dict]:
         def time(usual=_TIMES):
-            odd = ["2026-02-30 10:00:00", "2026-01-01 24:00:00", "2026-01-01", " 2026-01-01 10:00:00"]
+            odd = [
+                "2026-02-30 10:00:00",
+                "2026-01-01 24:00:00",
+                "2026-01-01",
+                " 2026-01-01 10:00:00",
+            ]
             return self.pick(usual, None, "", *odd, chance=0.06)
 
         def code(usual):
@@ -231,7 +246,11 @@ class _Maker:
                 "description": self.pick([*_TEXTS, None]),
                 "status": code(codes.LISTING_STATUSES),
             },
-            "new_offer": {"amount": amount, "offered_at": time(), "status": code(codes.OFFER_STATUSES)},
+            "new_offer": {
+                "amount": amount,
+                "offered_at": time(),
+                "status": code(codes.OFFER_STATUSES),
+            },
             "new_purchase": {"amount": amount, "payment_method": "Giro", "purchased_at": time()},
             "new_barter": {"proposed_at": time(), "status": code(codes.BARTER_STATUSES)},
             "new_loan": {
@@ -245,7 +264,11 @@ class _Maker:
             "apply_sanction": {"motive": self.pick(["late"], None), "fine": amount},
             "update_loan": dict(
                 self.random.sample(
-                    [("status", code(codes.LOAN_STATUSES)), ("due_at", time()), ("returned_at", time())],
+                    [
+                        ("status", code(codes.LOAN_STATUSES)),
+                        ("due_at", time()),
+                        ("returned_at", time()),
+                    ],
                     self.random.randrange(4),
                 )
             ),
