@@ -11,9 +11,6 @@ from quadmart.functions.times import to_the_minute
 from quadmart.model.tables import AUDIT_LOG, ID, TABLES, TIME
 from quadmart.operators.frames import union_all
 
-# The table in which jobs set aside trade that they cannot describe.
-UNDESCRIBED = "undescribed_trade"
-
 
 class Wording(NamedTuple):
     event_type: str

@@ -22,10 +22,9 @@ _STORAGE_ORDER = {
 
 
 def arrange(market: Market, name: str) -> DataFrame:
-    """Purchases or listings in storage order. The sort's shuffle also brings copies together."""
+    """Each purchase or listing once, in storage order."""
     order = _STORAGE_ORDER[name]
-    rows = market[name].repartitionByRange(*order)
-    return (rows.distinct() if SOURCE[name].feed else rows).sortWithinPartitions(*order)
+    return market.rows(name).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def normalise(market: Market, scratch: Scratch) -> dict[str, DataFrame]:

@@ -34,15 +34,16 @@ def approx_amount_quantiles(
 def approx_seller_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many different buyers each seller reached in each month, and up to that month.
 
-    The monthly sketches are merged for the second figure. They ignore repeats by themselves, so
-    the purchases need no deduplication.
+    The monthly sketches are merged for the second figure, so no buyer's history is ever sorted.
     """
     market = open_market(spark, source)
-    purchases = market["purchases"].select("purchase_id", "buyer_id", "listing_id", "purchased_at")
+    month = month_start("purchased_at").alias("month_start")
+    visits = market["purchases"].select("buyer_id", "listing_id", month).dropna()
+    listings = market.rows("listings", "seller_id")
     to_date = Window.partitionBy("seller_id").orderBy("month_start")
     return (
-        lookup(purchases.dropna(), market.rows("listings", "seller_id"), "listing_id")
-        .groupBy("seller_id", month_start("purchased_at").alias("month_start"))
+        lookup(visits.distinct(), listings, "listing_id", sample_from=visits)
+        .groupBy("seller_id", "month_start")
         .agg(F.hll_sketch_agg("buyer_id", SKETCH_BITS).alias("buyers"))
         .select(
             "seller_id",

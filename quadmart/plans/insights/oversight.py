@@ -111,7 +111,7 @@ def purchases_under_sanction(spark: SparkSession, source: Source) -> DataFrame:
                 sanctions, "ended_at", 1, F.struct("started_at", "sanction_id").alias("sanction")
             ),
             events(purchases, "purchased_at", 0, "purchase_id"),
-            events(sanctions, "started_at", -1),
+            events(sanctions, "started_at", -1, "sanction_id"),
         ]
     )
     # A null end sorts first, which is to say later than any purchase.

@@ -77,7 +77,7 @@ def opening_facts(
         derived = [value.alias(fact) for fact, value in values.items()]
         return rows.select(cell(space, name).alias("cell"), *columns, *derived)
 
-    loans = scratch.keep(market["loans"].join(named("loan_id"), "loan_id", "semi").distinct())
+    loans = scratch.keep(market.rows("loans").join(named("loan_id"), "loan_id", "semi"))
     user_ids = named("user_id").union(loans.select("buyer_id")).distinct()
     listing_ids = named("listing_id", "offered_listing_id")
     accounts = market["accounts"].select("user_id", fold("email").alias("email"))

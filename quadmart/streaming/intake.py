@@ -7,27 +7,21 @@ from pyspark.sql import functions as F
 
 from quadmart.functions.conditions import any_of, own_faults
 from quadmart.functions.times import hour_number
-from quadmart.model.tables import PURCHASES
-from quadmart.operators.audit import (
-    UNDESCRIBED,
-    WORDINGS,
-    all_audit_events,
-    audit_events,
-    job_actor,
-    source_id,
-)
+from quadmart.model.tables import PURCHASES, SOURCE
+from quadmart.operators.audit import WORDINGS, all_audit_events, audit_events, job_actor, source_id
 from quadmart.operators.frames import union_all
 from quadmart.operators.gate import gate_purchases
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Changes, Store
 from quadmart.sources.tables import open_market, stream_table
-from quadmart.streaming.runner import Pace, run_stream
+from quadmart.streaming.runner import Pace, first_arrivals, run_stream
 from quadmart.streaming.upserts import KeyedTable
 
 ADMITTED = "admitted_purchases"
 REFUSED = "refused_purchases"
 ADMISSION_EVENTS = "admission_events"
 TRADE_EVENTS = "trade_events"
+SET_ASIDE = "undescribed_arrivals"
 AUDIT_ALERTS = KeyedTable("audit_alerts", ("purchase_id",), live="is_open")
 
 
@@ -48,7 +42,8 @@ def stream_purchase_gate(
     invalid = any_of(condition for _, condition in own_faults(*PURCHASES.fields))
     reason = F.coalesce("refusal", F.when(invalid, "invalid_row")).alias("reason")
 
-    def admit(purchases: DataFrame, scratch: Scratch) -> Changes:
+    def admit(batch: DataFrame, scratch: Scratch) -> Changes:
+        purchases = first_arrivals(batch, [PURCHASES.id], store, [ADMITTED, REFUSED], scratch)
         gated = gate_purchases(open_market(spark, source), purchases, purchases)
         judged = scratch.keep(gated.select(*PURCHASES.columns, reason))
         admitted = judged.where(F.col("reason").isNull()).drop("reason")
@@ -57,7 +52,7 @@ def stream_purchase_gate(
         return Changes(append={ADMITTED: admitted, REFUSED: refused, ADMISSION_EVENTS: events})
 
     arriving = stream_table(spark, source, PURCHASES.name, pace.files_per_batch)
-    run_stream(arriving.dropDuplicates([PURCHASES.id]), store, "purchase_gate", admit, pace)
+    run_stream(arriving, store, "purchase_gate", admit, pace)
 
     logged = store.read(ADMISSION_EVENTS).groupBy(PURCHASES.id).count()
     return (
@@ -81,16 +76,17 @@ def stream_audit_log(
     Trade with a null where its sentence needs a value is set aside.
     """
     store = Store(spark, target)
+    ids = [SOURCE[name].id for name in WORDINGS]
     described = F.col("detail").isNotNull()
 
-    def log(events: DataFrame, _: Scratch) -> Changes:
-        set_aside = events.where(~described).select("event_type", source_id())
-        return Changes(append={TRADE_EVENTS: events.where(described), UNDESCRIBED: set_aside})
+    def log(batch: DataFrame, scratch: Scratch) -> Changes:
+        events = first_arrivals(batch, ids, store, [TRADE_EVENTS, SET_ASIDE], scratch)
+        set_aside = events.where(~described).select("event_type", *ids)
+        return Changes(append={TRADE_EVENTS: events.where(described), SET_ASIDE: set_aside})
 
     trade = {name: stream_table(spark, source, name, pace.files_per_batch) for name in WORDINGS}
     events = all_audit_events(trade, F.localtimestamp(), job_actor(actor))
-    once = events.select("*", source_id()).dropDuplicates(["event_type", "source_id"])
-    run_stream(once.drop("source_id"), store, "audit_log", log, pace)
+    run_stream(events, store, "audit_log", log, pace)
     return store.read(TRADE_EVENTS).select(
         "event_type", source_id(), "detail", "logged_at", "actor"
     )

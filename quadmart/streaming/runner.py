@@ -1,10 +1,13 @@
 """Running a stream into a store, so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quadmart.operators.frames import union_all
+from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
 from quadmart.sources.store import Changes, Store
@@ -42,17 +45,19 @@ def run_stream(
 
     Spark repeats the last micro-batch if a job stops before its checkpoint is complete. The
     batch's number is committed together with its changes, so a repeat is noticed and skipped.
+    ``absorb`` and its changes should read the batch only once.
     """
     progress = f"{STREAM_NOTE}{name}"
 
     def commit_once(batch: DataFrame, number: int) -> None:
+        if progress in store.notes and number <= store.notes[progress]:
+            # The rows are not wanted, but computing them is what restores the stream's state.
+            batch.write.format("noop").mode("append").save()
+            return
         with Scratch(store.spark) as scratch:
-            # A repeated batch is computed too, for that is what restores the stream's state.
-            arrived = scratch.keep(batch)
-            if progress not in store.notes or number > store.notes[progress]:
-                changes = absorb(arrived, scratch)
-                notes = {**changes.notes, progress: number}
-                store.commit(append=changes.append, replace=changes.replace, notes=notes)
+            changes = absorb(batch, scratch)
+            notes = {**changes.notes, progress: number}
+            store.commit(append=changes.append, replace=changes.replace, notes=notes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with session_settings(store.spark, _STATE_ON_DISK):
@@ -69,3 +74,26 @@ def run_stream(
         query.stop()
     if progress not in store.notes:
         commit_once(store.spark.createDataFrame([], rows.schema), -1)
+
+
+def first_arrivals(
+    batch: DataFrame, ids: Sequence[str], store: Store, recorded_in: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Each row of ``batch`` once, unless one of the tables ``recorded_in`` already has its id.
+
+    Every row has exactly one of the columns ``ids`` filled. Only the batch's range of ids is looked
+    up, which lets Parquet skip the old part of a long history. Unlike a streaming
+    ``dropDuplicates``, this also merges copies before they are shuffled.
+    """
+    lowest = {f"lowest_{key}": F.min(key) for key in ids}
+    highest = {f"highest_{key}": F.max(key) for key in ids}
+    rows, ends = scratch.keep_measured(batch.distinct(), **lowest, **highest)
+    records = [store.read(name) for name in recorded_in if name in store]
+    if not records:
+        return rows
+    fresh = rows
+    for key in ids:
+        in_range = F.col(key).between(ends[f"lowest_{key}"], ends[f"highest_{key}"])
+        known = union_all(records).select(key).where(in_range)
+        fresh = lookup(fresh, known, key, "left_anti", sample_from=rows)
+    return scratch.keep(fresh.select(*batch.columns))

@@ -1,13 +1,15 @@
 """Figures that are kept current as purchases and bids arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmart.model.tables import MONEY_TOTAL
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Changes, Store
 from quadmart.sources.tables import open_market, stream_table
-from quadmart.streaming.runner import Pace, run_stream
+from quadmart.streaming.runner import Pace, first_arrivals, run_stream
 from quadmart.streaming.upserts import KeyedTable
 
 SELLER_TOTALS = KeyedTable("seller_totals", ("seller_id",))
@@ -21,33 +23,47 @@ def stream_seller_revenue(
     """Keep every seller's number of sales, revenue and time of last sale current.
 
     Each micro-batch is summed per listing before it meets the listings, so a best seller joins
-    as one row. The sums are then added to the stored totals of the sellers concerned.
+    as one row.
     """
-    store = Store(spark, target)
     figures = [
         F.sum("purchase_count").alias("purchase_count"),
         F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
         F.max("last_purchased_at").alias("last_purchased_at"),
     ]
 
-    def add_up(sales: DataFrame, scratch: Scratch) -> Changes:
-        listings = open_market(spark, source).rows("listings", "seller_id")
-        sold = sales.groupBy("listing_id").agg(*figures).join(listings, "listing_id")
-        totals = sold.groupBy("seller_id").agg(*figures)
-        if SELLER_TOTALS.name in store:
-            gained = scratch.keep(totals)
-            before = SELLER_TOTALS.read(store).join(gained, "seller_id", "left_semi")
-            totals = before.unionByName(gained).groupBy("seller_id").agg(*figures)
-        return SELLER_TOTALS.upsert(store, totals)
-
-    sales = _new_purchases(spark, source, pace, "listing_id", "amount").select(
-        "listing_id",
-        F.lit(1).alias("purchase_count"),
-        F.col("amount").alias("revenue"),
-        F.col("purchased_at").alias("last_purchased_at"),
-    )
-    run_stream(sales, store, SELLER_TOTALS.name, add_up, pace)
-    return SELLER_TOTALS.read(store)
+    def sales(purchases: DataFrame) -> DataFrame:
+        return (
+            purchases.where(F.col("amount").isNotNull())
+            .groupBy("listing_id")
+            .agg(
+                F.count("*").alias("purchase_count"),
+                F.sum("amount").alias("revenue"),
+                F.max("purchased_at").alias("last_purchased_at"),
+            )
+            .join(open_market(spark, source).rows("listings", "seller_id"), "listing_id")
+        )
+
+    return _keep_totals(Store(spark, target), source, pace, SELLER_TOTALS, sales, figures)
+
+
+def stream_daily_payment_volume(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each day's volume per payment method current. A late purchase corrects its own day."""
+    figures = [
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("volume").cast(MONEY_TOTAL).alias("volume"),
+    ]
+
+    def payments(purchases: DataFrame) -> DataFrame:
+        return purchases.where(F.col("purchased_at").isNotNull()).select(
+            F.to_date("purchased_at").alias("purchase_date"),
+            "payment_method",
+            F.lit(1).alias("purchase_count"),
+            F.col("amount").alias("volume"),
+        )
+
+    return _keep_totals(Store(spark, target), source, pace, DAILY_VOLUME, payments, figures)
 
 
 def stream_highest_offer(
@@ -75,18 +91,30 @@ def stream_highest_offer(
     return LEADING_OFFERS.follow(leaders, Store(spark, target), pace)
 
 
-def stream_daily_payment_volume(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+def _keep_totals(
+    store: Store,
+    source: str,
+    pace: Pace,
+    table: KeyedTable,
+    contributions: Callable[[DataFrame], DataFrame],
+    figures: Sequence[Column],
 ) -> DataFrame:
-    """Keep each day's volume per payment method current. A late purchase corrects its own day."""
-    days = (
-        _new_purchases(spark, source, pace, "purchased_at")
-        .groupBy(F.to_date("purchased_at").alias("purchase_date"), "payment_method")
-        .agg(F.count("*").alias("purchase_count"), F.sum("amount").alias("volume"))
-    )
-    return DAILY_VOLUME.follow(days, Store(spark, target), pace)
+    """Merge the ``contributions`` of each batch's new purchases into the totals that they touch.
 
+    ``figures`` aggregate both contributions and stored totals. The ids of the purchases that have
+    been counted are committed with the totals.
+    """
+    counted = f"{table.name}_purchase_ids"
+
+    def add_up(batch: DataFrame, scratch: Scratch) -> Changes:
+        purchases = first_arrivals(batch, ["purchase_id"], store, [counted], scratch)
+        totals = contributions(purchases).groupBy(*table.key).agg(*figures)
+        if table.name in store:
+            gained = scratch.keep(totals)
+            totals = table.matching(store, gained).union(gained).groupBy(*table.key).agg(*figures)
+        upsert = table.upsert(store, totals)
+        return Changes({**upsert.append, counted: purchases.select("purchase_id")}, upsert.replace)
 
-def _new_purchases(spark: SparkSession, source: str, pace: Pace, *required: str) -> DataFrame:
-    purchases = stream_table(spark, source, "purchases", pace.files_per_batch)
-    return purchases.dropna(subset=required).dropDuplicates(["purchase_id"])
+    arriving = stream_table(store.spark, source, "purchases", pace.files_per_batch)
+    run_stream(arriving, store, table.name, add_up, pace)
+    return table.read(store)

@@ -47,6 +47,12 @@ class KeyedTable:
             rows = self._latest(rows)
         return rows.where(self.live).drop(_VERSION)
 
+    def matching(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The table's current rows that have the key of one of ``rows``. Null keys match too."""
+        keys = rows.select(*[F.col(column).alias(f"_{column}") for column in self.key])
+        same = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in self.key]
+        return self.read(store).join(keys, same, "left_semi")
+
     def _versions(self, store: Store) -> int:
         return len(store.tables[self.name].paths)
 

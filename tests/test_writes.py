@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from quadmart import Store, open_market
-from quadmart.operators.audit import UNDESCRIBED
 from quadmart.plans.quality.integrity import orphan_rows
 from quadmart.plans.quality.payloads import defaulted_payload_fields, unfit_payload_fields
 from quadmart.plans.writes import audit, deletes, inserts, links, sanctions, updates
@@ -216,7 +215,7 @@ def test_backfill_logs_once_and_sets_aside_the_rest(spark, market_of, target):
         (7, None, 1, None),
         (8, None, None, 1),
     ]
-    assert values(Store(spark, target).read(UNDESCRIBED)) == [("NUEVA_COMPRA", 3)]
+    assert values(Store(spark, target).read(audit.UNDESCRIBED)) == [("NUEVA_COMPRA", 3)]
 
 
 def test_only_an_absent_field_takes_its_default(spark, market_of):
