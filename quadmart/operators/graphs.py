@@ -7,7 +7,7 @@ executor, and tells Spark the true size of what it joins next.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import is_small, union_all
 from quadmart.operators.joins import Salting, lookup
 from quadmart.runtime.scratch import Scratch, materialize
 
@@ -107,10 +107,12 @@ def page_rank(
         receivers = scratch.keep(shares.groupBy("dst").agg(F.sum("share").alias("share")))
         onward = lookup(shares, receivers.select(F.col("dst").alias("src")), "src", "left_semi")
 
-        # Partitioned once, so that each step shuffles the inflows but not the edges.
         salting = Salting(shares, "src")
-        onward = salting.spread(onward).repartition(*salting.keys)
-        onward = onward.sortWithinPartitions(*salting.keys).persist()
+        onward = salting.spread(onward)
+        if not is_small(onward):
+            # Partitioned once, so that each step shuffles the inflows but not the edges.
+            onward = onward.repartition(*salting.keys).sortWithinPartitions(*salting.keys)
+        onward.persist()
         try:
             base, moved = 1 / count, float("inf")
             state = receivers.select("dst", F.lit(0.0).alias("inflow"))

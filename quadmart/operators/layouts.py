@@ -33,7 +33,7 @@ def normalise(market: Market, scratch: Scratch) -> dict[str, DataFrame]:
     tables |= {SOURCE[name].noun: arrange(market, name) for name in _STORAGE_ORDER}
     tables |= {role: market.holders(role, *PUBLISHED[role].columns[1:]) for role in ROLES}
     tables |= {"subject": market.subjects(), "subject_product": market.subject_links()}
-    tables |= _categories(market["products"], scratch)
+    tables |= category_tables(market["products"], scratch)
     return {name: tables[name].select(*table.columns) for name, table in PUBLISHED.items()}
 
 
@@ -53,8 +53,8 @@ def nest(published: Market) -> Market:
     return Market(tables, without_copies=SOURCE)
 
 
-def _categories(products: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """Categories are numbered alphabetically and named by their most used spelling."""
+def category_tables(products: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """The categories, numbered alphabetically under their most used spelling, and their links."""
     mentions = products.select(
         "product_id", F.explode(F.array_distinct("category_names")).alias("spelling")
     ).dropna()

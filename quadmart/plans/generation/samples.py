@@ -12,14 +12,16 @@ from quadmart.functions.times import instant
 from quadmart.model import codes
 from quadmart.model.period import PERIOD_CLOSE
 from quadmart.model.tables import FEE, RATING
+from quadmart.operators.appends import append_validated
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.plans.generation.volume import DEFAULT_SEED
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source, open_market, open_working_copy
 
 _ROLE_SHARES = {"is_seller": Fraction(1, 2), "is_buyer": Fraction(5, 6)}
 _STARTED_WITHIN = timedelta(days=20)
 _SANCTION_LENGTH = timedelta(days=30)
+_DELAY_MOTIVE = "Préstamo demorado"
 
 
 def gen_sampled_roles(
@@ -75,3 +77,27 @@ def gen_delay_sanctions(
         started_at.alias("started_at"),
         (started_at + F.lit(_SANCTION_LENGTH)).alias("ended_at"),
     )
+
+
+def seed_delay_sanctions(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    as_of: datetime = PERIOD_CLOSE,
+) -> DataFrame:
+    """Insert a generated sanction for each delayed loan that has none, under all declared rules.
+
+    Returns each such loan with the reason for refusing its sanction, or the sanction's new id.
+    """
+    store = open_working_copy(spark, source, target)
+    market = open_market(spark, store.uri)
+    batch = (
+        gen_delay_sanctions(spark, market, seed=seed, as_of=as_of)
+        .join(market["sanctions"].select("loan_id").distinct(), "loan_id", "left_anti")
+        .withColumn("motive", F.lit(_DELAY_MOTIVE))
+    )
+    inserted = append_validated(market, "sanctions", batch, "loan_id", as_of=as_of, strict=False)
+    store.commit(append=inserted.added)
+    return inserted.outcomes

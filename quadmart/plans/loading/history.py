@@ -15,6 +15,8 @@ from quadmart.runtime.parallel import for_each
 from quadmart.sources.store import Files, Store
 from quadmart.sources.tables import Source, open_market
 
+LOAD_REPORT = "load_report"
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,9 +26,9 @@ def load_market_history(
     """Load the eleven tables into ``target``, parents first, and return every rejected row's id.
 
     A child is judged against the loaded parents, so rejecting a row rejects its descendants.
-    Rejected rows are kept whole in ``<table>_quarantine``. Each table is committed with its counts
-    as it finishes, so a restart goes on with the missing tables. Old trade is neither tested for
-    stock nor logged again.
+    Rejected rows are kept whole in ``<table>_quarantine``, and ``load_report`` has each table's
+    counts. Tables are committed one by one, so a restart goes on with the missing ones. Old trade
+    is neither tested for stock nor logged again.
     """
     market = open_market(spark, source)
     store = Store(spark, target)
@@ -47,13 +49,6 @@ def load_market_history(
     )
 
 
-def load_counts(store: Store) -> dict[str, tuple[int, int]]:
-    """How many rows of each table a finished load has loaded and rejected."""
-    return {
-        name: (store.notes[f"{name} loaded"], store.notes[f"{name} rejected"]) for name in SOURCE
-    }
-
-
 def _load_table(market: Market, table: Table, store: Store) -> None:
     names = {key.parent.table for key in table.foreign_keys}
     parents = Market({name: store.read(name) for name in names}, without_copies=names)
@@ -66,10 +61,12 @@ def _load_table(market: Market, table: Table, store: Store) -> None:
     rejected, rejected_count = _stage(store, quarantine, judged.where(F.col("reason").isNotNull()))
     sound = rows.join(rejected.read(store.spark).select(table.id), table.id, "left_anti")
     loaded, loaded_count = _stage(store, table.name, sound)
-    store.commit(
-        replace={table.name: loaded, quarantine: rejected},
-        notes={f"{table.name} loaded": loaded_count, f"{table.name} rejected": rejected_count},
+    counts = store.spark.range(1, numPartitions=1).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(loaded_count).cast("long").alias("loaded"),
+        F.lit(rejected_count).cast("long").alias("rejected"),
     )
+    store.commit(append={LOAD_REPORT: counts}, replace={table.name: loaded, quarantine: rejected})
     _log.info("%s: %d rows loaded, %d rejected", table.name, loaded_count, rejected_count)
 
 

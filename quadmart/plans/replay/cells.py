@@ -68,7 +68,7 @@ def observe(opening: DataFrame, turns: DataFrame, views: Mapping[str, Sequence[s
 def opening_facts(
     market: Market, requests: DataFrame, last_listing_id: int, scratch: Scratch
 ) -> DataFrame:
-    """What the stored tables say about each cell that ``requests`` can come to read."""
+    """Each row's or email's cell that matters to ``requests``, with what the tables say of it."""
 
     def named(*columns: str) -> DataFrame:
         return requests.select(F.explode(F.array(*columns)).alias(columns[0])).dropna().distinct()
@@ -96,6 +96,9 @@ def opening_facts(
         facts(emails, "emails", "email", present=F.col("count")),
         facts(rated, "listings", "listing_id", *RATINGS),
         facts(sellers, "accounts", "seller_id", *RATINGS),
+        facts(user_ids, "accounts", "user_id"),
+        facts(listing_ids, "listings", "listing_id"),
+        facts(named("loan_id"), "loans", "loan_id"),
     ]
     for kind, table in DELETES.items():
         targets = requests.where(F.col("kind") == kind).select(table.id).distinct()
@@ -104,3 +107,9 @@ def opening_facts(
     merged = [F.sum(name).alias(name) for name in SUMS]
     merged += [F.max(name).alias(name) for name in VALUES]
     return scratch.keep(union_all(parts).groupBy("cell").agg(*merged))
+
+
+def highest_ids(opening: DataFrame) -> dict[str, int | None]:
+    """By table, the highest id among the opening cells. No request looks at a new row above it."""
+    space, name = (F.substring_index("cell", ":", part) for part in (1, -1))
+    return dict(opening.groupBy(space).agg(F.max(name.try_cast("long"))).collect())

@@ -141,7 +141,7 @@ def refusal() -> Column:
     return _by_kind({**reasons, APPLY_SANCTION: sanction})
 
 
-def entries() -> Column:
+def entries(highest_ids: Mapping[str, int | None]) -> Column:
     """The cells of a request's views, each with the request's changes if its ``reason`` is null."""
     changes = _changes()
 
@@ -154,14 +154,19 @@ def entries() -> Column:
         filled = F.array(F.struct(address.alias("cell"), F.lit(view).alias("view"), *facts))
         return F.when(address.isNotNull(), filled).otherwise(F.array())
 
-    return F.concat(*[entry(view, address) for view, address in _addresses().items()])
+    return F.concat(*[entry(view, address) for view, address in _addresses(highest_ids).items()])
 
 
-def _addresses() -> dict[str, Column]:
-    """The cell behind each view. A request that makes a row addresses it by its new id."""
+def _addresses(highest_ids: Mapping[str, int | None]) -> dict[str, Column]:
+    """The cell behind each view.
+
+    A request that makes a row addresses it by its new id, but only if another request may name
+    that id. Otherwise every shift in the numbering would cost a further pass.
+    """
 
     def row(table: Table, **other_ids: Column) -> Column:
-        special = _by_kind({f"new_{table.noun}": F.col("new_id"), **other_ids})
+        new_id = F.when(F.col("new_id") <= highest_ids.get(table.name), F.col("new_id"))
+        special = _by_kind({f"new_{table.noun}": new_id, **other_ids})
         return cell(table.name, F.coalesce(special, table.id))
 
     seller, borrower = F.col("listing_owner_id"), F.col("loan_owner_id")

@@ -10,8 +10,9 @@ from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.plans.replay import rules
-from quadmart.plans.replay.cells import observe, opening_facts
+from quadmart.plans.replay.cells import highest_ids, observe, opening_facts
 from quadmart.plans.replay.results import NUMBERED, resulting_tables, with_new_ids
+from quadmart.plans.writes.deletes import DELETES
 from quadmart.plans.writes.inserts import refuse_whole_statements
 from quadmart.plans.writes.links import LINK_FIELDS, judge_links
 from quadmart.plans.writes.requests import records
@@ -66,16 +67,18 @@ def _settle(
 ) -> DataFrame:
     """Judge all requests again and again, until none reads or changes anything else than before.
 
-    The first guess is that every request with a sound payload is accepted.
+    The first guess is that every sound request is accepted, except for the deletes.
     """
-    values, reason, entries = rules.written_values(last_ids), rules.refusal(), rules.entries()
+    values, reason = rules.written_values(last_ids), rules.refusal()
+    entries = rules.entries(highest_ids(opening))
     verdict = ["turn", "kind", "reason", "rating", "loan_owner_id"]
     nothing_seen = {
         f"{view}_{name}": F.lit(None).cast(opening.schema[name].dataType)
         for view, names in rules.VIEWS.items()
         for name in names
     }
-    guess = F.when(~F.col("conforms") | F.col("fails_check"), "unsound")
+    is_unlikely = ~F.col("conforms") | F.col("fails_check") | F.col("kind").isin(*DELETES)
+    guess = F.when(is_unlikely, "unlikely")
     judged = scratch.keep(
         prepared.withColumns({**nothing_seen, "reason": guess})
         .withColumns({**values, "new_id": F.lit(None).cast("long")})

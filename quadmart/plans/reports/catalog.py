@@ -8,7 +8,9 @@ from quadmart.market import Market
 from quadmart.model import codes
 from quadmart.operators.frames import as_view, union_all
 from quadmart.operators.joins import lookup
+from quadmart.operators.layouts import category_tables
 from quadmart.operators.ordered import cumulate, rank
+from quadmart.runtime.scratch import Scratch
 from quadmart.sources.tables import Source, open_market
 
 
@@ -137,6 +139,14 @@ def service_rate_rank(spark: SparkSession, source: Source) -> DataFrame:
     return as_view(ranked, "service_rate_rank")
 
 
+def numbered_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """Each category under the id and name that publishing gives it, with its product count."""
+    tables = category_tables(open_market(spark, source)["products"], Scratch(spark))
+    links = tables["category_product"]
+    sizes = links.groupBy("category_id").agg(F.count("*").alias("product_count"))
+    return tables["category"].join(sizes, "category_id").drop("folded")
+
+
 def _moderated_listings(market: Market, *columns: str) -> DataFrame:
     admins = market.holders("admin", "support_area").withColumnRenamed("admin_id", "moderator_id")
     return lookup(market.rows("listings", "moderator_id", *columns), admins, "moderator_id")

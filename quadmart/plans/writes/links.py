@@ -10,11 +10,11 @@ from quadmart.model.tables import CATEGORY_NAME, PRODUCTS, SUBJECT_ENTRY
 from quadmart.operators.conform import read_payloads
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import flag_known, lookup
-from quadmart.operators.keys import flag_first
+from quadmart.operators.keys import append_ignoring_duplicates, flag_first
 from quadmart.plans.writes.requests import apply_requests, records
-from quadmart.runtime.scratch import Scratch
+from quadmart.runtime.scratch import Scratch, materialize
 from quadmart.sources.store import Changes
-from quadmart.sources.tables import Source
+from quadmart.sources.tables import Source, open_market
 
 LINK_FIELDS = {"link_subject": SUBJECT_ENTRY["subject_id"], "link_category": CATEGORY_NAME}
 
@@ -33,6 +33,24 @@ def append_links_ignoring_duplicates(
     return apply_requests(spark, source, target, LINK_FIELDS, _decide).read(_OUTCOMES)
 
 
+def merged_subject_links(spark: SparkSession, source: Source) -> DataFrame:
+    """The table of course links as it will be once the link requests are applied. Writes nothing.
+
+    ``request_id`` is the first request that adds a link, and null for a link that is stored.
+    """
+    market = open_market(spark, source)
+    requests = market["write_requests"].where(F.col("kind") == "link_subject")
+    asked = materialize(
+        read_payloads(requests, [LINK_FIELDS["link_subject"]])
+        .select("subject_id", "product_id", "request_id")
+        .distinct()
+    )
+    sound = lookup(asked, market.subjects(), "subject_id", "left_semi")
+    sound = lookup(sound, market["products"], "product_id", "left_semi", sample_from=asked)
+    stored = market.subject_links().withColumn("request_id", F.lit(None).cast("long"))
+    return append_ignoring_duplicates(stored, sound, ["product_id", "subject_id"])
+
+
 def judge_links(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
     """Each link request with the value that it links, its ``outcome``, and any ``reason``."""
     addressed = requests.select("request_id", "kind", "product_id", "payload")

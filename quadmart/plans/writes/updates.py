@@ -1,4 +1,4 @@
-"""Changing stored rows on request: seller ratings and loans."""
+"""Changing stored rows: seller ratings, sales counters and loans."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from quadmart.operators.joins import lookup
 from quadmart.operators.keys import update_by_key
 from quadmart.operators.scoring import with_product_rating
 from quadmart.plans.writes.requests import apply_requests, records
-from quadmart.runtime.scratch import Scratch
+from quadmart.runtime.scratch import Scratch, materialize
 from quadmart.sources.store import Changes, Store
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source, open_market, open_working_copy
 
 RATE_SELLER = "rate_seller"
 UPDATE_LOAN = "update_loan"
@@ -23,6 +23,8 @@ LOAN_CHANGE_FIELDS = (LOANS["status"], LOANS["due_at"], LOANS["returned_at"])
 _CHANGEABLE = [field.name for field in LOAN_CHANGE_FIELDS]
 _RATING_OUTCOMES = "rating_outcomes"
 _LOAN_CHANGES = "loan_changes"
+# The counter is a 32-bit column, and stays at its largest value beyond that.
+_LARGEST_COUNTER = 2**31 - 1
 
 
 def recompute_seller_ratings(
@@ -62,6 +64,38 @@ def update_loans_by_key(
     )
 
 
+def sync_sales_counters(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Set each seller's sales counter, which purchases do not update, to their number of sales.
+
+    The counter weighs a seller's rating in the reliability score. Returns the corrected sellers.
+    """
+    store = open_working_copy(spark, source, target)
+    market = open_market(spark, store.uri)
+    sales = (
+        market.rows("purchases", "listing_id")
+        .groupBy("listing_id")
+        .count()
+        .join(market.rows("listings", "seller_id"), "listing_id")
+        .groupBy("seller_id")
+        .agg(F.sum("count").alias("sales"))
+    )
+    counted = F.least(F.coalesce("sales", F.lit(0)), F.lit(_LARGEST_COUNTER)).cast("int")
+    corrections = materialize(
+        market.holders("seller", "completed_sales")
+        .join(sales, "seller_id", "left")
+        .select(
+            "seller_id", F.col("completed_sales").alias("old_sales"), counted.alias("new_sales")
+        )
+        .where(~F.col("old_sales").eqNullSafe(F.col("new_sales")))
+    )
+    if not corrections.isEmpty():
+        changes = corrections.drop("old_sales").toDF("user_id", "completed_sales")
+        store.commit(replace={"accounts": update_by_key(market["accounts"], changes, "user_id")})
+    return corrections
+
+
 def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     addressed = requests.select("request_id", F.col("user_id").alias("seller_id"))
     sellers = (

@@ -11,9 +11,6 @@ from quadmart.sources.store import Files, Store
 
 Source = str | Market
 
-# Notes with this prefix tie a store to the stream checkpoints in its own folder.
-STREAM_NOTE = "last batch of "
-
 
 def open_market(spark: SparkSession, source: Source) -> Market:
     """The marketplace in ``source``.
@@ -43,10 +40,7 @@ def open_working_copy(spark: SparkSession, source: Source, target: str | None) -
     if SOURCE.keys().isdisjoint(store.tables):
         origin = None if isinstance(source, Market) else Store(spark, source)
         if origin and not SOURCE.keys().isdisjoint(_locate_tables(origin)):
-            notes = {
-                name: n for name, n in origin.notes.items() if not name.startswith(STREAM_NOTE)
-            }
-            store.commit(replace=_locate_tables(origin), notes=notes)
+            store.commit(replace=_locate_tables(origin), notes=origin.notes)
         else:
             market = open_market(spark, source)
             store.commit(replace={name: market[name] for name in SOURCE if name in market})

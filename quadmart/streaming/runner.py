@@ -11,7 +11,6 @@ from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
 from quadmart.sources.store import Changes, Store
-from quadmart.sources.tables import STREAM_NOTE
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,19 +43,22 @@ def run_stream(
     """Commit ``absorb(batch, scratch)`` to ``store`` for each micro-batch of ``rows``.
 
     Spark repeats the last micro-batch if a job stops before its checkpoint is complete. The
-    batch's number is committed together with its changes, so a repeat is noticed and skipped.
+    batch's identity is committed together with its changes, so a repeat is noticed and skipped.
+    If the checkpoint is lost, all files arrive again as new batches, like any other redelivery.
     ``absorb`` and its changes should read the batch only once.
     """
-    progress = f"{STREAM_NOTE}{name}"
+    progress = f"last batch of {name}"
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        if progress in store.notes and number <= store.notes[progress]:
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        identity = f"{number} of query {query_id}"
+        if store.notes.get(progress) == identity:
             # The rows are not wanted, but computing them is what restores the stream's state.
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(store.spark) as scratch:
             changes = absorb(batch, scratch)
-            notes = {**changes.notes, progress: number}
+            notes = {**changes.notes, progress: identity}
             store.commit(append=changes.append, replace=changes.replace, notes=notes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

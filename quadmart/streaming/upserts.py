@@ -42,16 +42,17 @@ class KeyedTable:
 
     def read(self, store: Store) -> DataFrame:
         """The table's current rows."""
-        rows = store.read(self.name)
-        if self._versions(store) > 1:
-            rows = self._latest(rows)
-        return rows.where(self.live).drop(_VERSION)
+        return self._current(store, store.read(self.name))
 
     def matching(self, store: Store, rows: DataFrame) -> DataFrame:
         """The table's current rows that have the key of one of ``rows``. Null keys match too."""
         keys = rows.select(*[F.col(column).alias(f"_{column}") for column in self.key])
         same = [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in self.key]
-        return self.read(store).join(keys, same, "left_semi")
+        return self._current(store, store.read(self.name).join(keys, same, "left_semi"))
+
+    def _current(self, store: Store, stored: DataFrame) -> DataFrame:
+        latest = self._latest(stored) if self._versions(store) > 1 else stored
+        return latest.where(self.live).drop(_VERSION)
 
     def _versions(self, store: Store) -> int:
         return len(store.tables[self.name].paths)

@@ -144,6 +144,14 @@ def test_every_delayed_loan_gets_one_sanction(spark, market_of, admins):
         assert sanction.ended_at - sanction.started_at == timedelta(days=30)
 
 
+def test_a_delayed_loan_is_seeded_with_one_sanction_only(spark, market_of, target):
+    source = market_of(accounts=[row(1, is_admin=True)], loans=[row(7, status="Demorado")])
+
+    seeded = [values(samples.seed_delay_sanctions(spark, source, target)) for _ in range(2)]
+
+    assert seeded == [[(7, None, 1)], []]
+
+
 def test_a_seeded_market_is_whole_valid_and_logged(spark, target):
     report = {found.table_name: found for found in seed_market(spark, 401, target).collect()}
 

@@ -3,7 +3,7 @@ from pathlib import Path
 from quadmart import Store, open_market
 from quadmart.model.tables import PUBLISHED, SOURCE
 from quadmart.plans.loading.exchange import UNREADABLE, load_dump
-from quadmart.plans.loading.history import load_counts, load_market_history
+from quadmart.plans.loading.history import LOAD_REPORT, load_market_history
 from quadmart.sources.dump import read_dump, write_dump
 from tests.support import assert_matches_sql, assert_same_rows, query, values
 
@@ -17,7 +17,8 @@ def test_a_stopped_load_resumes_and_loses_nothing(spark, small_data, target, sto
     )
 
     store = Store(spark, target)
-    for name, (loaded, rejected) in load_counts(store).items():
+    assert values(store.read(LOAD_REPORT), "table_name") == sorted(SOURCE)
+    for name, loaded, rejected in values(store.read(LOAD_REPORT)):
         quarantine = store.read(f"{name}_quarantine")
         assert (loaded, rejected) == (store.read(name).count(), quarantine.count())
         assert loaded + rejected == query(small_data, f"SELECT DISTINCT * FROM {name}").num_rows

@@ -132,6 +132,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, capsys, report, p
     assert f"ReadSchema: struct<{columns}" in plan
 
 
+def test_a_popular_course_is_cut_down_before_its_shuffle(spark, small_data, capsys):
+    reliability.subject_top_products(spark, small_data).explain()
+
+    assert "row_number(), 5, Partial" in capsys.readouterr().out
+
+
 def test_suite_resumes_and_stores_what_each_report_gives(spark, small_data, target, stop_at_commit):
     with stop_at_commit(20):
         run_report_suite(spark, small_data, target)

@@ -1,5 +1,7 @@
 """Batch boundaries, redeliveries, stops and restarts change no stream's result."""
 
+import shutil
+
 import pytest
 
 from quadmart import Store
@@ -44,6 +46,30 @@ def test_stopping_on_either_side_of_a_commit(spark, market_of, target, stop_at_c
         assert_matches_sql(result, job, source)
 
 
+def test_a_target_without_its_checkpoint_loses_and_doubles_nothing(spark, market_of, tmp_path):
+    source = market_of(purchases=[row(1, payment_method=None)])
+    first, restored = str(tmp_path / "first"), str(tmp_path / "restored")
+    totals.stream_daily_payment_volume(spark, source, first)
+    shutil.copytree(first, restored, ignore=shutil.ignore_patterns("_streams"))
+    deliver(source, "purchases", [row(2, payment_method=None)])
+
+    days = totals.stream_daily_payment_volume(spark, source, restored)
+
+    assert values(days, "purchase_count", "volume") == [(2, 20)]
+
+
+def test_trade_that_cannot_be_described_is_set_aside_once(spark, market_of, target):
+    source = market_of(purchases=[row(1, amount=None)], loans=[row(1)])
+    deliver(source, "purchases", [row(1, amount=None)])
+
+    intake.stream_audit_log(spark, source, target, actor="feed", pace=Pace(files_per_batch=1))
+
+    store = Store(spark, target)
+    logged = values(store.read(intake.TRADE_EVENTS), "purchase_id", "loan_id", "barter_id", "actor")
+    assert logged == [(None, 1, None, "feed")]
+    assert values(store.read(intake.SET_ASIDE), "purchase_id") == [1]
+
+
 def test_a_late_event_closes_its_alert(spark, market_of, target):
     source = market_of(purchases=[row(n, purchased_at="2026-01-01 10:30:00") for n in range(4)])
     assert intake.stream_unaudited_purchases(spark, source, target).count() == 4

@@ -116,6 +116,15 @@ def test_only_requested_ratings_in_range_are_stored(spark, market_of, target):
     assert values(after.drop("rating")) == values(before.drop("rating"))
 
 
+def test_synced_counters_need_no_second_correction(spark, market_of, target):
+    source = market_of(**BASICS, purchases=[row(1), row(1), row(2)])
+
+    corrected = [values(updates.sync_sales_counters(spark, source, target)) for _ in range(2)]
+
+    assert corrected == [[(1, 0, 2)], []]
+    assert values(open_market(spark, target)["accounts"], "completed_sales") == [2]
+
+
 def test_a_late_change_does_not_overwrite_a_newer_one(spark, market_of, target):
     newer = request(2, "update_loan", {"status": "Devuelto"}, loan_id=1)
     change = {"status": "Demorado", "returned_at": None}
