@@ -4,6 +4,9 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so once the parents are aggregated. Salting the hot keys works for every plan.
 """
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +14,35 @@ from quadmart.operators.frames import is_small, sample_about
 from quadmart.runtime.session import shuffle_tasks
 
 _SAMPLED_ROWS_PER_TASK = 200
-_FEWEST_SALTS = 64
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
 class Salting:
-    """Splits the hot values of ``key``, found in a sample of ``rows``, for a join on ``keys``."""
+    """Splits the hot values of ``key``, found in a sample of ``rows``, for a join on ``keys``.
+
+    A key gets salts in proportion to its rows, rounded up to a power of two. All hot keys together
+    therefore have about eight salts per shuffle task at most.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
+        by_salts = defaultdict(list)
+        for value, tasks in hot_keys(rows, key).items():
+            by_salts[1 << math.ceil(math.log2(tasks * _SALTS_PER_TASK))].append(value)
+        hot = [F.when(F.col(key).isin(values), salts) for salts, values in by_salts.items()]
         self.keys = [key, _SALT]
-        self._salts = max(shuffle_tasks(rows.sparkSession), _FEWEST_SALTS)
-        self._is_hot = F.col(key).isin(hot_keys(rows, key))
-        self._is_null = F.col(key).isNull()
+        self._salts = F.coalesce(*hot, F.lit(1))
+        self._null_salts = F.when(F.isnull(key), shuffle_tasks(rows.sparkSession) * _SALTS_PER_TASK)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give rows with a hot or null key one of the salts, by a hash that retries repeat."""
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self._salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot | self._is_null, salt).otherwise(0))
+        """Give each row one of its key's salts, by a hash that a retried task repeats."""
+        salts = F.coalesce(self._null_salts, self._salts)
+        salt = F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+        return rows.withColumn(_SALT, salt)
 
     def copy(self, parents: DataFrame) -> DataFrame:
-        """Repeat the parents of hot keys once per salt."""
-        salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
-        return parents.withColumn(_SALT, F.explode(salts))
+        """Repeat each parent once per salt of its key."""
+        return parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 def lookup(
@@ -43,7 +53,7 @@ def lookup(
     *,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(parents, key, how)``, with hot and null keys spread over all tasks.
+    """``rows.join(parents, key, how)``, with hot and null keys spread over many tasks.
 
     Equal rows cannot be told apart, so ``rows`` should carry their id. Hot keys are found in a
     sample of ``rows``. If those are costly to compute, name a cheaper frame with the same spread
@@ -51,11 +61,12 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched parents, so it cannot be a {how} join")
+    if is_small(parents):
+        return rows.join(F.broadcast(parents), key, how)
     if is_small(rows):
-        if not is_small(parents):
-            # A small batch against a large table: thin the table out instead of shuffling it.
-            parents = parents.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-        return rows.join(parents, key, how)
+        # A small batch against a large table: thin the table out instead of shuffling it.
+        wanted = parents.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        return rows.join(wanted, key, how)
     salting = Salting(rows if sample_from is None else sample_from, key)
     return salting.spread(rows).join(salting.copy(parents), salting.keys, how).drop(_SALT)
 
@@ -69,12 +80,12 @@ def flag_known(
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that each hold half a task's share of the rows, or more.
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values of ``key`` that would fill half a task or more, and how many tasks each fills.
 
     There cannot be many more than two per shuffle task, whatever the size of the data.
     """
     size = _SAMPLED_ROWS_PER_TASK * shuffle_tasks(rows.sparkSession)
     counts = sample_about(rows.select(key), size).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") * 2 >= _SAMPLED_ROWS_PER_TASK)
-    return [row[key] for row in hot.collect()]
+    tasks = F.col("count") / _SAMPLED_ROWS_PER_TASK
+    return dict(counts.where(tasks >= 0.5).select(key, tasks).collect())

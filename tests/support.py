@@ -122,13 +122,15 @@ def complete_row(name: str, given: dict) -> dict:
 
 
 def deliver(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Add one file of rows to a delivered table."""
+    """Add one file of rows to a delivered table. A running stream never sees it half written."""
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     records = [complete_row(name, given) for given in rows]
     number = len(list(location.iterdir()))
     schema = to_arrow_schema(TABLES[name].schema)
-    pq.write_table(pa.Table.from_pylist(records, schema), location / f"{number:04d}.parquet")
+    draft = location / ".draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(location / f"{number:04d}.parquet")
 
 
 def write_market(folder: Path, **tables: Iterable[dict]) -> str:

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quadmart.operators.joins import hot_keys, lookup
+from quadmart.operators.joins import Salting, hot_keys, lookup
 from quadmart.operators.keys import append_ignoring_duplicates, assign_keys, update_by_key
+from quadmart.runtime.session import session_settings
 from tests.support import assert_same_rows, frame, largest_task_share, values
 
 
@@ -24,11 +25,20 @@ def test_salted_lookup_equals_a_plain_join(wary_spark, how):
 def test_hot_and_null_keys_are_spread(wary_spark):
     children, parents = children_and_parents(wary_spark)
 
-    assert hot_keys(children, "key") == [7]
+    assert hot_keys(children, "key") == {7: pytest.approx(8 / 3, rel=0.2)}
     assert largest_task_share(wary_spark, lambda: children.join(parents, "key", "left")) > 0.33
     assert largest_task_share(wary_spark, lambda: lookup(children, parents, "key", "left")) < 0.12
 
 
+def test_many_hot_keys_share_a_bounded_number_of_copies(spark):
+    children = spark.range(100_000).selectExpr("id", "id % 150 AS key")
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        copies = Salting(children, "key").copy(spark.range(150).toDF("key"))
+
+    assert 150 < copies.count() <= 8 * 200
+
+
 def test_small_batch_thins_out_a_large_table(spark):
     batch = frame(spark, [(1, 5), (2, None), (3, -1)], "id long, key long")
     large = spark.range(3_000_000).selectExpr("id AS key", "id * 2 AS double")

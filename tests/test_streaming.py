@@ -1,10 +1,13 @@
 """Batch boundaries, redeliveries, stops and restarts change no stream's result."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quadmart import Store
+from quadmart.plans.loading.compaction import compact_tables
 from quadmart.streaming import intake, totals
 from quadmart.streaming.runner import Pace
 from quadmart.streaming.upserts import KeyedTable
@@ -58,6 +61,44 @@ def test_a_target_without_its_checkpoint_loses_and_doubles_nothing(spark, market
     assert values(days, "purchase_count", "volume") == [(2, 20)]
 
 
+def test_a_stream_goes_on_after_compaction(spark, market_of, target):
+    source = market_of(purchases=[row(1)])
+    for number in (2, 3):
+        deliver(source, "purchases", [row(number)])
+    totals.stream_daily_payment_volume(spark, source, target, pace=Pace(files_per_batch=1))
+
+    assert values(compact_tables(spark, target, more_than=1), "merged_folders") == [2, 2]
+
+    assert {len(files.paths) for files in Store(spark, target).tables.values()} == {2}
+    deliver(source, "purchases", [row(2), row(4)])
+    days = totals.stream_daily_payment_volume(spark, source, target)
+    assert values(days, "purchase_count") == [4]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, market_of, target):
+    source = market_of(offers=[row(1)])
+
+    def wait_for_commit(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, target).version < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(totals.stream_highest_offer, spark, source, target, pace=pace)
+        try:
+            wait_for_commit(1)
+            deliver(source, "offers", [row(2, amount=11)])
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+    assert values(running.result(), "offer_id") == [2]
+
+
 def test_trade_that_cannot_be_described_is_set_aside_once(spark, market_of, target):
     source = market_of(purchases=[row(1, amount=None)], loans=[row(1)])
     deliver(source, "purchases", [row(1, amount=None)])
