@@ -32,6 +32,8 @@ class Market:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as delivered, copies included."""
+        if name not in self._tables:
+            raise KeyError(f"no table {name} among {sorted(self._tables)}")
         table = self._tables[name]
         if not isinstance(table, DataFrame):
             table = self._tables[name] = table()

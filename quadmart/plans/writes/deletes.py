@@ -3,9 +3,6 @@
 Every target is judged against the tables as they were before any of the deletes.
 """
 
-from collections.abc import Iterable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +38,7 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     A target is unknown, blocked or deleted. An account takes its roles along, and a listing its
     products and services with their links.
     """
-    return apply_requests(spark, source, target, DELETES, partial(_decide, DELETES)).read(_OUTCOMES)
+    return apply_requests(spark, source, target, DELETES, _decide).read(_OUTCOMES)
 
 
 def delete_set_null(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -50,55 +47,51 @@ def delete_set_null(spark: SparkSession, source: Source, target: str | None = No
     Listings outlive their moderator, and audit events their admin or loan.
     """
     kinds = ("delete_account", "delete_loan")
-    return apply_requests(spark, source, target, kinds, partial(_decide, kinds)).read(_CLEARED)
-
-
-def target_id() -> Column:
-    """The id that a delete request names; null for other requests."""
-    named = [F.when(F.col("kind") == kind, F.col(table.id)) for kind, table in DELETES.items()]
-    return F.coalesce(*named).alias("target_id")
+    return apply_requests(spark, source, target, kinds, _decide).read(_CLEARED)
 
 
-def _decide(kinds: Iterable[str], market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
+def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     addressed = _addressed(requests)
     targets = addressed.select(*_TARGET).dropna().distinct()
     existing = scratch.keep(_existing(market, targets))
-    deleted = scratch.keep(existing.join(_blockers(market, existing), _TARGET, "left_anti"))
+    deleted, counts = scratch.keep_measured(
+        existing.join(_blockers(market, existing), _TARGET, "left_anti"),
+        **{table.name: F.count_if(F.col("kind") == kind) for kind, table in DELETES.items()},
+    )
     doomed = {table.name: _ids(deleted, kind) for kind, table in DELETES.items()}
-    affected = {DELETES[kind].name: _ids(deleted, kind) for kind in kinds}
+    shrinking = {name: ids for name, ids in doomed.items() if counts[name]}
+    outcomes = scratch.keep(_outcomes(targets, existing, deleted, _belongings(market, doomed)))
 
-    facts = [
-        targets,
-        existing.withColumn("exists", F.lit(True)),
-        deleted.withColumn("deleted", F.lit(True)),
-        *_belongings(market, doomed),
-    ]
-    outcome = F.when(F.max("deleted"), "deleted").when(F.max("exists"), "blocked")
-    outcomes = scratch.keep(
-        union_all(facts)
-        .groupBy(*_TARGET)
-        .agg(
-            outcome.otherwise("unknown").alias("outcome"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _REMOVED],
-        )
-    )
     reason = F.nullif(F.coalesce("outcome", F.lit("unknown")), F.lit("deleted")).alias("reason")
     verdicts = union_all(
-        lookup(_of(addressed, kind), _of(outcomes, kind), "target_id", "left") for kind in kinds
+        lookup(_of(addressed, kind), _of(outcomes, kind), "target_id", "left") for kind in DELETES
     )
     return Changes(
         append={
             _OUTCOMES: outcomes,
-            _CLEARED: cleared_keys(market, affected),
+            _CLEARED: cleared_keys(market, doomed),
             **records(requests, verdicts.select("request_id", reason)),
         },
-        replace=delete_rows(market, affected),
-        notes={issued_id_note(name): market.last_id(name) for name in affected},
+        replace=delete_rows(market, shrinking),
+        notes={issued_id_note(name): market.last_id(name) for name in shrinking},
     )
 
 
+def _outcomes(
+    targets: DataFrame, existing: DataFrame, deleted: DataFrame, belongings: list[DataFrame]
+) -> DataFrame:
+    marked = [existing.withColumn("found", F.lit(True)), deleted.withColumn("gone", F.lit(True))]
+    outcome = F.when(F.max("gone"), "deleted").when(F.max("found"), "blocked").otherwise("unknown")
+    removed = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _REMOVED]
+    facts = union_all([targets, *marked, *belongings])
+    return facts.groupBy(*_TARGET).agg(outcome.alias("outcome"), *removed)
+
+
 def _addressed(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("kind").isin(*DELETES)).select("request_id", "kind", target_id())
+    """The delete requests, each with the ``target_id`` that its kind names."""
+    named = [F.when(F.col("kind") == kind, F.col(table.id)) for kind, table in DELETES.items()]
+    deletes = requests.where(F.col("kind").isin(*DELETES))
+    return deletes.select("request_id", "kind", F.coalesce(*named).alias("target_id"))
 
 
 def _of(rows: DataFrame, kind: str) -> DataFrame:

@@ -53,14 +53,14 @@ class Store:
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, output_folder(spark, target))
+        self.folder = Folder(spark, output_folder(spark, target))
         self._lock = threading.Lock()
-        self.uri = self._folder.uri
-        self.version = self._folder.count("_commits/*.json")
+        self.uri = self.folder.uri
+        self.version = self.folder.count("_commits/*.json")
         self.tables: dict[str, Files] = {}
         self.notes: dict[str, str | int] = {}
         if self.version:
-            self._load(self._folder.read_text(_commit_name(self.version)))
+            self._load(self.folder.read_text(_commit_name(self.version)))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -92,7 +92,7 @@ class Store:
                 stored = self.tables[name]
                 written[name] = Files(stored.paths + written[name].paths, stored.schema)
             text = self._describe({**self.tables, **written}, {**self.notes, **(notes or {})})
-            self._folder.create_text(_commit_name(self.version + 1), text)
+            self.folder.create_text(_commit_name(self.version + 1), text)
             self.version += 1
             self._load(text)
 

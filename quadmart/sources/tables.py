@@ -64,10 +64,11 @@ def stream_table(
 
 
 def _locate_tables(store: Store) -> dict[str, Files]:
-    """The tables of a job's target or, if nothing was ever committed there, the delivered ones."""
-    if store.version:
-        return store.tables
-    return {
+    """The tables committed to a folder, and beneath them any that were delivered to it."""
+    delivered = {
         table.name: Files((f"{store.uri}/{table.name}.parquet",), table.schema)
         for table in (*SOURCE.values(), WRITE_REQUESTS)
+        if table.name not in store
+        and (not store.version or store.folder.has(f"{table.name}.parquet"))
     }
+    return delivered | store.tables

@@ -1,7 +1,5 @@
 """Replaying mixed requests gives exactly what applying them one by one gives."""
 
-import pytest
-
 from quadmart import Store, open_market
 from quadmart.model.tables import SOURCE
 from quadmart.plans.writes.requests import QUARANTINE
@@ -21,9 +19,8 @@ def assert_same_state(spark, target: str, outcomes, expected: Database) -> None:
     assert values(Store(spark, target).read(QUARANTINE), "request_id", "reason") == rejected
 
 
-@pytest.mark.parametrize("seed", [2])
-def test_colliding_requests_of_all_kinds(spark, market_of, target, seed):
-    tables = untidy_market(seed, requests=1500)
+def test_colliding_requests_of_all_kinds(spark, market_of, target):
+    tables = untidy_market(seed=2, requests=1500)
     expected = Database(tables)
     expected.apply(tables["write_requests"])
     accepted = {kind for _, kind, reason, _ in expected.outcomes.values() if not reason}

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quadmart import Store
+from quadmart import Store, open_market
 from quadmart.runtime.scratch import Scratch, shared_folder
-from tests.support import values
+from tests.support import row, values
 
 
 def test_tables_change_together_or_not_at_all(spark, target):
@@ -53,6 +53,14 @@ def test_a_copy_of_the_folder_reads_its_own_files(spark, tmp_path):
     assert all("second" in file for file in copied.inputFiles())
 
 
+def test_a_source_stays_readable_when_it_is_also_the_target(spark, market_of):
+    source = market_of(loans=[row(1)])
+
+    Store(spark, source).save("statistics", spark.range(1))
+
+    assert values(open_market(spark, source)["loans"], "loan_id") == [1]
+
+
 def test_scratch_lies_on_shared_storage_and_removes_only_itself(spark):
     with Scratch(spark) as outer:
         with Scratch(spark) as inner:
