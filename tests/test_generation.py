@@ -52,6 +52,22 @@ def test_draws_fill_their_ranges(spark, part):
     assert list(map(tuple, ends)) == list(RANGES[part].values())
 
 
+@pytest.mark.parametrize(
+    ("part", "column", "low", "high"),
+    [
+        ("catalog", "price", 10, 1000),
+        ("catalog", "hourly_rate", 15, 165),
+        ("offers", "amount", 5, 505),
+        ("purchases", "amount", 10, 2010),
+        ("sanctions", "fine", 0, 500),
+    ],
+)
+def test_money_comes_close_to_both_ends_of_its_range(spark, part, column, low, high):
+    least, most = getattr(Volume(spark, USERS), part)().agg(F.min(column), F.max(column)).first()
+
+    assert low <= least < low + 1 and high - 1 < most <= high
+
+
 def test_draws_are_uniform_and_independent(spark):
     generated = Volume(spark, USERS)
     bids = generated.offers().selectExpr("offer_id AS purchase_id", "buyer_id AS bidder")

@@ -77,6 +77,34 @@ def test_new_accounts_have_no_roles(spark, market_of, target):
     }
 
 
+def test_jobs_for_different_kinds_share_one_working_copy(spark, market_of, target):
+    parties = {"user_id": 1, "listing_id": 2}
+    source = market_of(
+        **BASICS,
+        write_requests=[
+            request(1, "new_listing", ADVERT, user_id=1),
+            request(2, "new_loan", {"due_at": "2026-09-09 09:05:59"}, **parties),
+            request(3, "new_barter", {}, offered_listing_id=1, **parties),
+            request(4, "new_offer", {"amount": "5"}, **parties),
+            request(5, "new_offer", {"amount": "6"}, batch_id=6, **parties),
+            request(6, "new_offer", {"amount": "0"}, **parties),
+        ],
+    )
+
+    inserts.insert_listings(spark, source, target)
+    for job in (inserts.insert_loans, inserts.insert_barters, inserts.insert_offers_strict):
+        job(spark, source, target)
+
+    market = open_market(spark, target)
+    assert values(market["offers"], "listing_id", "amount") == [(2, 5)]
+    assert values(market["audit_log"], "audit_id", "event_type", "loan_id", "barter_id") == [
+        (1, "NUEVO_PRESTAMO", 1, None),
+        (2, "NUEVO_TRUEQUE", None, 1),
+    ]
+    quarantine = Store(spark, target).read(QUARANTINE)
+    assert values(quarantine, "reason") == ["batch_refused", "failed_check"]
+
+
 def test_sanctions_and_their_loans_change_together(spark, market_of, target):
     asked = [request(n, "apply_sanction", {"motive": "late"}, user_id=1, loan_id=1) for n in (1, 2)]
     loans = [row(1, returned_at="2026-02-01", status="Devuelto"), row(2), row(2)]
