@@ -40,6 +40,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files whose names end in ``old`` the ending ``new``."""
+        for status in self._files.globStatus(self._child(f"*{old}")) or ():
+            name = status.getPath().getName()
+            if not self._files.rename(status.getPath(), self._child(name.removesuffix(old) + new)):
+                raise OSError(f"{self.uri}/{name} could not be renamed")
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
