@@ -1,12 +1,17 @@
 """Small helpers for combining, sizing and sampling DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_SEED = 7
+SAMPLE_SEED = 7
+
+# Few stored rows are larger than this, so a first sample is seldom too small.
+_BYTES_PER_ROW = 256
+_SAMPLE_GROWTH = 32
+_UNKNOWN_SIZE = 1 << 62
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,13 +33,32 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def sample_about(rows: DataFrame, size: int) -> DataFrame:
-    """A uniform sample of about ``size`` rows, for deciding how to split work."""
-    return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=_SAMPLE_SEED)
+def growing_samples(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Ever larger uniform samples and at last all ``rows``, for deciding how to split work.
+
+    The first is sized by the input's bytes and not by a count, and usually has ``size`` rows or more.
+    """
+    stored = _input_bytes(rows)
+    fewest_rows = stored / _BYTES_PER_ROW if stored < _UNKNOWN_SIZE else rows.count()
+    fraction = size / max(fewest_rows, 1)
+    while fraction < 1:
+        yield rows.sample(fraction=fraction, seed=SAMPLE_SEED)
+        fraction *= _SAMPLE_GROWTH
+    yield rows
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together stay under the session's broadcast limit."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_small(rows: DataFrame) -> DataFrame:
+    """Broadcast rows that are ``is_small``. If they were exploded, Spark has to measure them first."""
+    generate = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
+    exploded = rows._jdf.queryExecution().analyzed().containsPattern(generate)
+    return rows if exploded else F.broadcast(rows)
+
+
+def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))

@@ -10,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadmart.operators.frames import is_small, sample_about
+from quadmart.operators.frames import broadcast_small, growing_samples, is_small
 from quadmart.runtime.session import shuffle_tasks
 
 _SAMPLED_ROWS_PER_TASK = 200
@@ -62,10 +62,10 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps no unmatched parents, so it cannot be a {how} join")
     if is_small(parents):
-        return rows.join(F.broadcast(parents), key, how)
+        return rows.join(broadcast_small(parents), key, how)
     if is_small(rows):
         # A small batch against a large table: thin the table out instead of shuffling it.
-        wanted = parents.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        wanted = parents.join(broadcast_small(rows.select(key).distinct()), key, "left_semi")
         return rows.join(wanted, key, how)
     salting = Salting(rows if sample_from is None else sample_from, key)
     return salting.spread(rows).join(salting.copy(parents), salting.keys, how).drop(_SALT)
@@ -83,9 +83,14 @@ def flag_known(
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The values of ``key`` that would fill half a task or more, and how many tasks each fills.
 
-    There cannot be many more than two per shuffle task, whatever the size of the data.
+    There cannot be more than two per shuffle task, whatever the size of the data.
     """
-    size = _SAMPLED_ROWS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    counts = sample_about(rows.select(key), size).dropna().groupBy(key).count()
-    tasks = F.col("count") / _SAMPLED_ROWS_PER_TASK
-    return dict(counts.where(tasks >= 0.5).select(key, tasks).collect())
+    tasks = shuffle_tasks(rows.sparkSession)
+    size = _SAMPLED_ROWS_PER_TASK * tasks
+    for sample in growing_samples(rows.select(key), size):
+        counts = sample.rollup(key).count().orderBy(F.desc("count")).limit(2 * tasks + 1).collect()
+        sampled = counts[0][1] if counts else 0
+        if sampled >= size / 4:
+            break
+    filled = {value: count * tasks / max(sampled, size / 4) for value, count in counts}
+    return {value: share for value, share in filled.items() if value is not None and share >= 0.5}

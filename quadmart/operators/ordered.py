@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from quadmart.operators.frames import sample_about
+from quadmart.operators.frames import SAMPLE_SEED, growing_samples
 from quadmart.runtime.session import shuffle_tasks
 
 _SLICES_PER_TASK = 4
@@ -192,8 +192,12 @@ def _slice(
 def _sample_cuts(keys: DataFrame, count: int) -> list[dict]:
     """``count`` evenly spaced keys in order. Their values are text, which loses no precision."""
     size = count * _SAMPLED_ROWS_PER_CUT
-    ordered = sample_about(keys, size).orderBy(*keys.columns).limit(2 * size)
-    texts = ordered.select(*[F.col(name).cast("string") for name in keys.columns]).collect()
+    for drawn in growing_samples(keys, size):
+        drawn = drawn.withColumn("_lot", F.rand(SAMPLE_SEED + 1)).orderBy("_lot").limit(size)
+        ordered = drawn.orderBy(*keys.columns)
+        texts = ordered.select(*[F.col(name).cast("string") for name in keys.columns]).collect()
+        if len(texts) >= size / 4:
+            break
     sample = [row.asDict() for row in texts] or [{}]
     return [sample[len(sample) * n // (count + 1)] for n in range(1, count + 1)]
 
