@@ -9,14 +9,25 @@ _TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 def json_fields(text: Column) -> Column:
-    """The fields of a JSON object as a map of text; null for anything but one whole object.
+    """The fields of a JSON object as a map of variants; null for anything but one whole object.
 
     A map tells an absent field from an explicit null. ``from_json`` ignores whatever follows the
-    first value, so the text is read as the sole element of an array, where a tail is an error.
+    first value, so the text is read as an array's first element, with a seal as the second. The
+    seal is the text's digest, which the text cannot hold, so it is reached only if nothing is left.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(text.rlike(r"\}\s*\z") & (F.size(values) == 1), F.get(values, 0))
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+
+    def if_sealed(values: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(values, 1), seal), F.get(values, 0))
+
+    parsed = F.from_json(wrapped, "array<map<string,variant>>", _STRICT_JSON)
+    return F.get(F.transform(F.array(parsed), if_sealed), 0)
+
+
+def is_text_or_null(value: Column) -> Column:
+    """Whether a variant is a string, null or absent."""
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
 
 
 def parse_as(text: Column, kind: DataType) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.functions.conditions import all_that_apply, is_too_long, lacks_value
-from quadmart.functions.parsing import json_fields, parse_as
+from quadmart.functions.parsing import is_text_or_null, json_fields, parse_as
 from quadmart.model.rules import Clock, Field, Table, role_flag
 from quadmart.model.tables import TEXT
 
@@ -56,11 +56,12 @@ def read_payloads(
     """Replace each request's JSON ``payload`` by one typed column per field.
 
     Also adds ``sent``, the names of the fields that the payload holds, ``unfit``, those that do
-    not fit (or just "payload" if it is no JSON object), and ``conforms``. In a new row an absent
-    field takes its default, with ``received_at`` as now. In a change to a row it is simply null.
+    not fit (or just "payload" if it is no JSON object), and ``conforms``. Only strings and nulls
+    can fit. In a new row an absent field takes its default, with ``received_at`` as now. In a change
+    to a row it is simply null.
     """
     payload = F.col("payload")
-    texts = {field.name: payload[field.name] for field in fields}
+    texts = {field.name: payload[field.name].cast("string") for field in fields}
 
     def value(field: Field) -> Column:
         parsed = parse_as(texts[field.name], field.type)
@@ -71,6 +72,7 @@ def read_payloads(
 
     def is_unfit(field: Field) -> Column:
         unfit = _is_unfit(field, was_filled=texts[field.name].isNotNull())
+        unfit |= ~is_text_or_null(payload[field.name])
         return unfit if new_row else unfit & was_sent(field.name)
 
     unfit = F.when(payload.isNull(), F.array(F.lit(WHOLE_PAYLOAD))).otherwise(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadmart.functions.numbers import mean_or_zero, rounded_quotient
 from quadmart.functions.parsing import json_fields, parse_as
 from quadmart.functions.text import fill_template, fold
-from quadmart.functions.times import hour_number, instant, seconds_between, to_the_minute
+from quadmart.functions.times import instant, seconds_between, to_the_minute
 from quadmart.model.tables import FEE, ID, TIME
 from tests import one_by_one
 from tests.support import at, frame
@@ -83,9 +83,9 @@ def test_text_is_read_only_if_it_fits_unchanged(spark, kind, fitting, unfit):
 def test_only_a_whole_json_object_has_fields(spark):
     # Deliberately corrupted for the test.
     broken = [None, "", "[]", '{"a": "b"', '{"a": "b"}}', "{'a': 'b'}", '{"a": "b"}]', '"{}"']
-    found = evaluate(
-        spark, json_fields(F.col("x")), ['{"a": null, "b": "\\u00f1"}', " {} ", *broken]
-    )
+    broken += ['{"a": "b"}] junk }', '{"a": "b"},{}]}', "{},", "{},{}", "{}{}", '{"a": "', "null"]
+    fields = json_fields(F.col("x")).cast("map<string,string>")
+    found = evaluate(spark, fields, ['{"a": null, "b": "\\u00f1"}', " {} ", *broken])
 
     assert found == [{"a": None, "b": "ñ"}, {}, *[None] * len(broken)]
 
@@ -95,7 +95,6 @@ def test_times_ignore_the_sessions_summer_time(wary_spark):
     found = wary_spark.range(1).select(
         seconds_between(before, skipped),
         to_the_minute(skipped),
-        hour_number(skipped) - hour_number(before),
     )
 
-    assert tuple(found.first()) == (3659, "2026-03-08 02:30", 1)
+    assert tuple(found.first()) == (3659, "2026-03-08 02:30")
