@@ -25,6 +25,7 @@ from quadmart.model.rules import Field, Table
 
 STATEMENT_BYTES = 1 << 20
 STATEMENTS_PER_FILE = 16
+LARGEST_FILE_BYTES = 256 << 20
 
 # Possessive quantifiers keep matching linear and off the stack, however long a text is.
 _QUOTED = "(?:'[^']*+')++"
@@ -53,13 +54,19 @@ def write_dump(
     statements.write.option("maxRecordsPerFile", STATEMENTS_PER_FILE).text(folder)
 
 
-def read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_dump(
+    spark: SparkSession, folder: str, table: Table, largest_file: int = LARGEST_FILE_BYTES
+) -> DataFrame:
     """One row per tuple in a dump of ``table``: its typed columns, ``tuple_text`` and ``readable``.
 
     Nothing is dropped but statement headers and comment lines. Where no tuple of the table's shape
     begins, the rest of the line becomes an unreadable row and reading resumes after it. A file that
-    also inserts into other tables or columns is unreadable as a whole.
+    also inserts into other tables or columns is unreadable as a whole. A task has to hold a whole
+    file, so a dump with one of more than ``largest_file`` bytes is refused.
     """
+    files = spark.read.format("binaryFile").load(folder).select("path", "length")
+    if oversized := files.where(F.col("length") > largest_file).first():
+        raise ValueError(f"{oversized.path} is over {largest_file} bytes; split it at a statement")
     shape = r"\(" + ", ".join(f"(?:NULL|{_pattern(field)})" for field in table.fields) + r"\)"
     header = _header(table)
     pieces = F.regexp_extract_all("value", F.lit(rf"{shape}(?=[,;])|[^\s,;][^\r\n]*+"), 0)

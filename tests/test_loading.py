@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from quadmart import Store, open_market
 from quadmart.model.tables import PUBLISHED, SOURCE
 from quadmart.plans.loading.exchange import UNREADABLE, load_dump
@@ -61,3 +63,10 @@ def test_unreadable_tuples_are_reported(spark, tmp_path, target):
     ]
     foreign = ["INSERT INTO other (a, b) VALUES", "(7, 'not a category')"]
     assert values(Store(spark, target).read(UNREADABLE)) == sorted(broken + foreign)
+
+
+def test_a_file_too_large_for_one_task_is_refused(spark, tmp_path):
+    (tmp_path / "large.sql").write_text("-- padding\n" * 10)
+
+    with pytest.raises(ValueError, match="large.sql is over 100 bytes"):
+        read_dump(spark, str(tmp_path), PUBLISHED["category"], largest_file=100)
