@@ -1,4 +1,6 @@
-"""Exact decimal arithmetic, so that results do not depend on how rows are partitioned."""
+"""Exact arithmetic, so that results do not depend on how rows are partitioned."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +33,14 @@ def bayesian_average(rating: Column, votes: Column, prior: Column, prior_votes:
     weight = votes + prior_votes
     average = rounded_quotient(votes * rating + prior_votes * prior, weight, SCORE.scale)
     return F.when(weight > 0, average).otherwise(0).cast(SCORE)
+
+
+def count_below(value: Column, ascending: list[int]) -> Column:
+    """How many of some whole numbers are less than ``value``, by binary search."""
+    numbers = F.from_json(F.lit(json.dumps(ascending)), "array<long>")
+    steps = [1 << bit for bit in reversed(range(max(len(ascending), 1).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

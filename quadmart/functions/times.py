@@ -24,11 +24,6 @@ def latest_first(time: Column) -> Column:
     return -(time - instant(_EPOCH)).cast("decimal(18,6)")
 
 
-def hour_number(time: Column) -> Column:
-    """The clock hour that holds ``time``, numbered so that consecutive hours differ by one."""
-    return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
-
-
 def month_start(time: Column | str) -> Column:
     """The first day of the month that holds ``time``."""
     return F.trunc(F.to_date(time), "month")

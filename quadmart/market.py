@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.model.rules import Parent, role_flag
-from quadmart.model.tables import TABLES
+from quadmart.model.tables import ADDED_LINKS, TABLES
+from quadmart.operators.joins import lookup
 
 
 class Market:
@@ -25,7 +26,8 @@ class Market:
     ):
         self._tables = dict(tables)
         self._without_copies = frozenset(without_copies)
-        self._issued_ids = dict(issued_ids or {})
+        self._last_ids: dict[str, int] = {}
+        self.issued_ids = dict(issued_ids or {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -42,7 +44,7 @@ class Market:
     def replace(self, tables: Mapping[str, DataFrame], *, without_copies: bool = False) -> "Market":
         """This state with some tables exchanged."""
         known = self._without_copies.difference(tables).union(tables if without_copies else ())
-        return Market({**self._tables, **tables}, known, self._issued_ids)
+        return Market({**self._tables, **tables}, known, self.issued_ids)
 
     def rows(self, name: str, *columns: str) -> DataFrame:
         """Each row of a table once: its key and ``columns``, or all columns if none is named.
@@ -56,8 +58,10 @@ class Market:
 
     def last_id(self, name: str) -> int:
         """The id after which a table's new rows are numbered. A deleted row's id is not reused."""
-        stored = self[name].agg(F.max(TABLES[name].id)).first()[0]
-        return max((n for n in (stored, self._issued_ids.get(name)) if n is not None), default=0)
+        if name not in self._last_ids:
+            known = self[name].agg(F.max(TABLES[name].id)).first()[0], self.issued_ids.get(name)
+            self._last_ids[name] = max((n for n in known if n is not None), default=0)
+        return self._last_ids[name]
 
     def holders(self, role: str, *columns: str) -> DataFrame:
         """The accounts that hold ``role``: their id as ``<role>_id``, and ``columns``."""
@@ -74,8 +78,30 @@ class Market:
         """One row per course that a university lists."""
         return self["universities"].select(F.inline("subjects"), "university_id")
 
+    def product_links(self, *columns: str) -> DataFrame:
+        """Lists of ``subject_ids`` and ``category_names``, with their product's id and ``columns``.
+
+        A product has a row with its delivered lists, and one more for each link that was added.
+        No link is in two rows.
+        """
+        lists = {f"{value}s": F.array(value) for value in ("subject_id", "category_name")}
+        delivered = self["products"].select("product_id", *lists, *columns)
+        if ADDED_LINKS.name not in self:
+            return delivered
+        added = self[ADDED_LINKS.name]
+        if columns:
+            added = lookup(added, self.rows("products", *columns), "product_id")
+        return delivered.union(added.withColumns(lists).select(*delivered.columns))
+
     def subject_links(self, *columns: str) -> DataFrame:
         """Each distinct pair of a product and a course id, with the product's ``columns``."""
-        subject_id = F.explode(F.array_distinct("subject_ids")).alias("subject_id")
-        links = self["products"].select("product_id", subject_id, *columns)
-        return links.where(F.col("subject_id").isNotNull())
+        return self._entries("subject_ids", "subject_id", columns)
+
+    def category_links(self, *columns: str) -> DataFrame:
+        """Each distinct pair of a product and a category's ``spelling``, with ``columns``."""
+        return self._entries("category_names", "spelling", columns)
+
+    def _entries(self, listed: str, name: str, columns: tuple[str, ...]) -> DataFrame:
+        entry = F.explode(F.array_distinct(listed)).alias(name)
+        links = self.product_links(*columns).select("product_id", entry, *columns)
+        return links.where(F.col(name).isNotNull())

@@ -20,8 +20,9 @@ OFFER_STATUSES = (OFFER_PENDING, OFFER_ACCEPTED, OFFER_REJECTED)
 
 LOAN_REQUESTED = "Solicitado"
 LOAN_ACTIVE = "Activo"
+LOAN_RETURNED = "Devuelto"
 LOAN_DELAYED = "Demorado"
-LOAN_STATUSES = (LOAN_REQUESTED, LOAN_ACTIVE, "Devuelto", LOAN_DELAYED)
+LOAN_STATUSES = (LOAN_REQUESTED, LOAN_ACTIVE, LOAN_RETURNED, LOAN_DELAYED)
 
 BARTER_PENDING = "Pendiente"
 BARTER_STATUSES = (BARTER_PENDING, "Aceptado", "Rechazado")

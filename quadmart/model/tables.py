@@ -250,6 +250,34 @@ WRITE_REQUESTS = Table(
     feed=True,
 )
 
+# Requests that may also name a row by the request that made it.
+FOLLOWUP_REQUESTS = Table(
+    "followup_requests",
+    "followup",
+    (
+        *WRITE_REQUESTS.fields[:5],
+        *[
+            Field(f"{name}_id", ID, required=False)
+            for name in ("user", "listing", "product", "loan", "purchase", "barter")
+        ],
+        *[Field(f"{name}_request_id", ID, required=False) for name in ("user", "listing", "loan")],
+        WRITE_REQUESTS["payload"],
+    ),
+    feed=True,
+)
+
+# Links beyond a product's delivered lists, one to a row, so that no list grows without bound.
+ADDED_LINKS = Table(
+    "added_links",
+    "link",
+    (
+        Field("product_id", ID, parent=Parent("products", on_delete=OnDelete.CASCADE)),
+        Field("subject_id", ID, required=False),
+        Field("category_name", TEXT, required=False),
+    ),
+    key_width=3,
+)
+
 # Parents come before their children.
 SOURCE = {
     table.name: table
@@ -268,6 +296,8 @@ SOURCE = {
     )
 }
 
+DELIVERED = SOURCE | {table.name: table for table in (WRITE_REQUESTS, FOLLOWUP_REQUESTS)}
+
 CATEGORY_NAME = Field("category_name", TEXT, length=50, unique=True)
 
 
@@ -310,7 +340,7 @@ PUBLISHED = {
     )
 }
 
-TABLES = {**SOURCE, **PUBLISHED, WRITE_REQUESTS.name: WRITE_REQUESTS}
+TABLES = {**DELIVERED, **PUBLISHED, ADDED_LINKS.name: ADDED_LINKS}
 
 
 def children(name: str, on_delete: OnDelete) -> list[tuple[Table, Field]]:

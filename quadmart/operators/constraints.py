@@ -9,6 +9,7 @@ from quadmart.functions.conditions import any_of, first_that_applies, own_faults
 from quadmart.functions.text import fold
 from quadmart.market import Market
 from quadmart.model.rules import Field, Table
+from quadmart.model.tables import SOURCE
 from quadmart.operators.joins import flag_known
 
 
@@ -27,6 +28,11 @@ def has_parent(field: Field) -> Column:
     return F.col(f"_has_{field.name}")
 
 
+def unknown_parent(field: Field) -> str:
+    """The reason for refusing a row whose ``field`` names no parent."""
+    return f"unknown_{field.parent.role or SOURCE[field.parent.table].noun}"
+
+
 def is_orphan(field: Field) -> Column:
     """Whether the key names a parent that ``with_parents`` did not find."""
     return F.col(field.name).isNotNull() & ~has_parent(field)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.market import Market
-from quadmart.model.rules import OnDelete
+from quadmart.model.rules import Field, OnDelete, Table
 from quadmart.model.tables import TABLES, children
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import flag_known, lookup
@@ -31,7 +31,7 @@ def find_blockers(market: Market, name: str, ids: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
         )
         for table, owned in _with_owned_rows(market, name, ids)
-        for child, field in children(table, OnDelete.RESTRICT)
+        for child, field in _references(market, table, OnDelete.RESTRICT)
     ]
     return union_all(blockers or [ids.sparkSession.createDataFrame([], _BLOCKER_SCHEMA)])
 
@@ -52,12 +52,12 @@ def delete_rows(market: Market, doomed: Mapping[str, DataFrame]) -> dict[str, Da
         changed[root] = current(root).join(ids.toDF(key), key, "left_anti")
         for table, owned in _with_owned_rows(market, root, ids):
             gone = owned.select("owned_id")
-            for child, field in children(table, OnDelete.CASCADE):
+            for child, field in _references(market, table, OnDelete.CASCADE):
                 rows, stored = current(child.name), market[child.name]
                 changed[child.name] = lookup(
                     rows, gone.toDF(field.name), field.name, "left_anti", sample_from=stored
                 )
-            for child, field in children(table, OnDelete.SET_NULL):
+            for child, field in _references(market, table, OnDelete.SET_NULL):
                 rows, stored = current(child.name), market[child.name]
                 changed[child.name] = (
                     flag_known(rows, field.name, gone, "_gone", sample_from=stored)
@@ -67,6 +67,18 @@ def delete_rows(market: Market, doomed: Mapping[str, DataFrame]) -> dict[str, Da
     return {name: rows.select(*TABLES[name].columns) for name, rows in changed.items()}
 
 
+def touched_by_deletes(
+    market: Market, doomed: Mapping[str, DataFrame]
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each table that ``delete_rows`` changes, with the values of a column that mark the rows."""
+    for root, ids in doomed.items():
+        yield root, ids.toDF(TABLES[root].id)
+        for table, owned in _with_owned_rows(market, root, ids):
+            for action in (OnDelete.CASCADE, OnDelete.SET_NULL):
+                for child, field in _references(market, table, action):
+                    yield child.name, owned.select(F.col("owned_id").alias(field.name))
+
+
 def cleared_keys(market: Market, doomed: Mapping[str, DataFrame]) -> DataFrame:
     """Every value that ``delete_rows`` sets to null: its table, row, column and ``old_id``."""
     return union_all(
@@ -78,7 +90,7 @@ def cleared_keys(market: Market, doomed: Mapping[str, DataFrame]) -> DataFrame:
         )
         for root, ids in doomed.items()
         for table, owned in _with_owned_rows(market, root, ids)
-        for child, field in children(table, OnDelete.SET_NULL)
+        for child, field in _references(market, table, OnDelete.SET_NULL)
     )
 
 
@@ -88,13 +100,17 @@ def _with_owned_rows(market: Market, name: str, ids: DataFrame) -> Iterator[tupl
     while waiting:
         table, owned = waiting.pop()
         yield table, owned
-        for child, field in children(table, OnDelete.CASCADE):
+        for child, field in _references(market, table, OnDelete.CASCADE):
             if child.key_width == 1:
                 rows = _children_of(market, child.name, field.name, owned)
                 owned_id = F.col(child.id).alias("owned_id")
                 waiting.append((child.name, rows.select("target_id", owned_id)))
 
 
+def _references(market: Market, name: str, action: OnDelete) -> list[tuple[Table, Field]]:
+    return [(child, field) for child, field in children(name, action) if child.name in market]
+
+
 def _children_of(market: Market, name: str, key: str, owned: DataFrame) -> DataFrame:
     parents = owned.withColumnRenamed("owned_id", key)
     return lookup(market.rows(name, key), parents, key, sample_from=market[name])

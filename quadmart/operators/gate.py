@@ -10,10 +10,13 @@ from quadmart.operators.frames import union_all
 from quadmart.operators.joins import flag_known, lookup
 
 
-def gate_purchases(market: Market, purchases: DataFrame, sample_from: DataFrame) -> DataFrame:
+def gate_purchases(
+    market: Market, purchases: DataFrame, sample_from: DataFrame, supply: DataFrame | None = None
+) -> DataFrame:
     """Add ``refusal``: unknown_buyer, unknown_listing, a ``shortfall``, or null if all is well.
 
-    The listing's status is not tested, and stock is never lowered.
+    The listing's status is not tested, and stock is never lowered. ``supply`` is the market's
+    ``listing_supply``, if that is at hand.
     """
     is_product, is_service = F.col("_is_product"), F.col("_is_service")
     refusal = first_that_applies(
@@ -25,7 +28,8 @@ def gate_purchases(market: Market, purchases: DataFrame, sample_from: DataFrame)
     )
     buyers = market.holders("buyer")
     found = flag_known(purchases, "buyer_id", buyers, "_is_buyer", sample_from=sample_from)
-    found = lookup(found, listing_supply(market), "listing_id", "left", sample_from=sample_from)
+    supply = listing_supply(market) if supply is None else supply
+    found = lookup(found, supply, "listing_id", "left", sample_from=sample_from)
     return found.select(*purchases.columns, refusal.alias("refusal"))
 
 

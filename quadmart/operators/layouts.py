@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from quadmart.functions.text import fold
 from quadmart.market import Market
 from quadmart.model.rules import role_flag
-from quadmart.model.tables import ACCOUNTS, PUBLISHED, ROLES, SOURCE, SUBJECT_ENTRY
+from quadmart.model.tables import (
+    ACCOUNTS,
+    ADDED_LINKS,
+    PRODUCTS,
+    PUBLISHED,
+    ROLES,
+    SOURCE,
+    SUBJECT_ENTRY,
+)
+from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.keys import assign_keys
 from quadmart.runtime.scratch import Scratch
@@ -27,13 +36,15 @@ def arrange(market: Market, name: str) -> DataFrame:
     return market.rows(name).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def normalise(market: Market, scratch: Scratch) -> dict[str, DataFrame]:
+def normalise(
+    market: Market, scratch: Scratch, stored_categories: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The eighteen published tables. Feeds lose their copies; nothing is validated."""
     tables = {t.noun: market.rows(t.name, *PUBLISHED[t.noun].columns) for t in SOURCE.values()}
     tables |= {SOURCE[name].noun: arrange(market, name) for name in _STORAGE_ORDER}
     tables |= {role: market.holders(role, *PUBLISHED[role].columns[1:]) for role in ROLES}
     tables |= {"subject": market.subjects(), "subject_product": market.subject_links()}
-    tables |= category_tables(market["products"], scratch)
+    tables |= category_tables(market, scratch, stored_categories)
     return {name: tables[name].select(*table.columns) for name, table in PUBLISHED.items()}
 
 
@@ -41,7 +52,7 @@ def nest(published: Market) -> Market:
     """A published database with its tables in both layouts, so that every job can read it.
 
     Each join is to rows that are grouped by the join key, which lets Spark drop the join when a
-    job reads none of its columns.
+    job reads none of its columns. Links stay pairs, as if all of them had been added.
     """
     tables = {name: partial(published.__getitem__, name) for name in PUBLISHED}
     tables |= {table.name: tables[table.noun] for table in SOURCE.values()}
@@ -49,21 +60,31 @@ def nest(published: Market) -> Market:
         "universities": partial(_universities, published),
         "accounts": partial(_accounts, published),
         "products": partial(_products, published),
+        ADDED_LINKS.name: partial(_links, published),
     }
-    return Market(tables, without_copies=SOURCE)
+    return Market(tables, without_copies=SOURCE, issued_ids=published.issued_ids)
 
 
-def category_tables(products: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """The categories, numbered alphabetically under their most used spelling, and their links."""
-    mentions = products.select(
-        "product_id", F.explode(F.array_distinct("category_names")).alias("spelling")
-    ).dropna()
+def category_tables(
+    market: Market, scratch: Scratch, stored: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The categories, numbered alphabetically under their most used spelling, and their links.
+
+    Any ``stored`` categories keep their ids and names, and the others are numbered after them.
+    """
+    mentions = market.category_links()
     spellings = scratch.keep(
         mentions.groupBy("spelling").count().withColumn("folded", fold("spelling"))
     )
     most_used = F.min_by("spelling", F.struct(-F.col("count"), "spelling"))
     names = spellings.groupBy("folded").agg(most_used.alias("category_name"))
-    categories = scratch.keep(assign_keys(names, "category_id", ["folded"]))
+    known, last_id = [], 0
+    if stored is not None:
+        known = [stored.withColumn("folded", fold("category_name"))]
+        names = names.join(known[0], "folded", "left_anti")
+        last_id = stored.agg(F.max("category_id")).first()[0] or 0
+    numbered = assign_keys(names, "category_id", ["folded"], after=last_id)
+    categories = scratch.keep(union_all([numbered, *known]))
     ids = spellings.join(categories, "folded").select("spelling", "category_id")
     links = lookup(mentions, ids, "spelling").select("category_id", "product_id").distinct()
     return {"category": categories, "category_product": links}
@@ -86,9 +107,10 @@ def _accounts(published: Market) -> DataFrame:
 
 
 def _products(published: Market) -> DataFrame:
+    lists = {field.name: F.lit(None).cast(field.type) for field in PRODUCTS.fields if field.is_list}
+    return published["product"].withColumns(lists)
+
+
+def _links(published: Market) -> DataFrame:
     named = lookup(published["category_product"], published["category"], "category_id")
-    products = published["product"]
-    for links, column in ((named, "category_name"), (published["subject_product"], "subject_id")):
-        values = F.sort_array(F.collect_list(column)).alias(f"{column}s")
-        products = products.join(links.groupBy("product_id").agg(values), "product_id", "left")
-    return products
+    return union_all([published["subject_product"], named]).select(*ADDED_LINKS.columns)

@@ -9,12 +9,14 @@ from quadmart.operators.joins import lookup
 
 # The mean rating of all sellers weighs as much as this many of a seller's own sales.
 PRIOR_SALES = 10
+# A seller with this many sales is on the leaderboard.
+ESTABLISHED_SALES = 10
 
 
 def prior_rating(sellers: DataFrame, rating: str = "rating") -> Column:
-    """The mean non-null rating of ``sellers`` to four places, as a constant."""
+    """The mean non-null rating of ``sellers`` to four places, as a subquery."""
     mean = rounded_quotient(F.sum(F.col(rating).cast("decimal(8,1)")), F.count(rating), SCORE.scale)
-    return F.lit(sellers.agg(mean).first()[0]).cast(SCORE)
+    return sellers.agg(mean.cast(SCORE)).scalar()
 
 
 def reliability(prior: Column, prior_sales: int = PRIOR_SALES, rating: str = "rating") -> Column:

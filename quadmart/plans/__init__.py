@@ -1,9 +1,11 @@
 """The batch jobs. Each is a function of a session and a source that returns a DataFrame.
 
 A ``.sql`` file beside a job states the same result in plain DuckDB SQL, with none of the
-rewriting that scale calls for. The tests compare the two.
+rewriting that scale calls for. The tests compare the two. A line ``-- include <name>`` stands for
+the SQL of another job.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -11,4 +13,7 @@ from importlib.resources import files
 def plain_sql(job: Callable, name: str | None = None) -> str | None:
     """The SQL beside ``job`` that bears its name, or else ``name``; None if there is none."""
     file = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    if not file.is_file():
+        return None
+    text = file.read_text(encoding="utf-8")
+    return re.sub(r"(?m)^-- include (\w+)$", lambda line: plain_sql(job, line[1]), text)

@@ -16,7 +16,8 @@ from quadmart.operators.appends import append_validated
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.plans.generation.volume import DEFAULT_SEED
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.copies import open_working_copy
+from quadmart.sources.tables import Source, open_market
 
 _ROLE_SHARES = {"is_seller": Fraction(1, 2), "is_buyer": Fraction(5, 6)}
 _STARTED_WITHIN = timedelta(days=20)

@@ -19,7 +19,7 @@ from quadmart.plans.generation.tables import volume_like
 from quadmart.plans.generation.volume import DEFAULT_SEED, Volume
 from quadmart.runtime.parallel import for_each
 from quadmart.sources.store import Store
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source, open_market, open_target
 
 _ACTOR = "load_test"
 
@@ -42,7 +42,7 @@ def seed_market(
     volume = Volume(spark, users, seed)
     if users and users <= volume.last_seller:
         raise ValueError("a marketplace needs at least three users: an admin, a seller and a buyer")
-    store = Store(spark, target)
+    store = open_target(spark, target, PUBLISHED)
     _write_tables(volume, store)
 
     written = open_market(spark, store.uri)

@@ -2,27 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadmart.runtime.parallel import for_each
-from quadmart.sources.store import Files, Store
+from quadmart.sources.rewrites import merge_appended
+from quadmart.sources.store import Store
 
 
 def compact_tables(spark: SparkSession, target: str, *, more_than: int = 32) -> DataFrame:
     """Merge the appended folders of each table that has more than ``more_than`` of them.
 
-    A table's first folder, usually its bulk, is left alone. Run this between runs of a stream.
-    Returns each compacted table with the number of folders that were merged.
+    Streams do this by themselves. Returns each compacted table with its number of merged folders.
     """
     store = Store(spark, target)
-    appended = {name: len(files.paths) - 1 for name, files in store.tables.items()}
-    scattered = {name: count for name, count in appended.items() if count > more_than}
-
-    def merge(name: str) -> Files:
-        table = store.tables[name]
-        rows = Files(table.paths[1:], table.schema).read(spark)
-        # Ranges of the first column, the id, keep lookups of recent rows cheap.
-        merged = store.stage(name, rows.repartitionByRange(*rows.columns))
-        return Files(table.paths[:1] + merged.paths, table.schema)
-
-    if scattered:
-        store.commit(replace=for_each(spark, scattered, merge))
-    return spark.createDataFrame(scattered.items(), "table_name string, merged_folders bigint")
+    merged = merge_appended(store, store.tables, more_than)
+    return spark.createDataFrame(merged.items(), "table_name string, merged_folders bigint")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from quadmart.market import Market
 from quadmart.model.rules import Table
-from quadmart.model.tables import SOURCE
+from quadmart.model.tables import ADDED_LINKS, SOURCE
 from quadmart.operators.constraints import judge_rows, reject_duplicates
 from quadmart.operators.frames import union_all
+from quadmart.operators.joins import lookup
 from quadmart.runtime.parallel import for_each
+from quadmart.sources.copies import frozen_input
 from quadmart.sources.store import Files, Store
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source, open_target
 
 LOAD_REPORT = "load_report"
 
@@ -27,11 +29,11 @@ def load_market_history(
 
     A child is judged against the loaded parents, so rejecting a row rejects its descendants.
     Rejected rows are kept whole in ``<table>_quarantine``, and ``load_report`` has each table's
-    counts. Tables are committed one by one, so a restart goes on with the missing ones. Old trade
-    is neither tested for stock nor logged again.
+    counts. Tables are committed one by one, so a restart goes on with the missing ones, from the
+    files that the first start found. Old trade is neither tested for stock nor logged again.
     """
-    market = open_market(spark, source)
-    store = Store(spark, target)
+    store = open_target(spark, target, SOURCE)
+    market = frozen_input(store, source)
     order = TopologicalSorter(
         {name: {key.parent.table for key in table.foreign_keys} for name, table in SOURCE.items()}
     )
@@ -40,6 +42,9 @@ def load_market_history(
         missing = [name for name in ready if _quarantine(name) not in store]
         for_each(spark, missing, lambda name: _load_table(market, SOURCE[name], store))
         order.done(*ready)
+    if ADDED_LINKS.name in market and ADDED_LINKS.name not in store:
+        loaded = store.read("products").select("product_id")
+        store.save(ADDED_LINKS.name, lookup(market[ADDED_LINKS.name], loaded, "product_id"))
 
     return union_all(
         store.read(_quarantine(name)).select(

@@ -9,11 +9,11 @@ from quadmart.model.period import PERIOD_CLOSE
 from quadmart.model.tables import PUBLISHED
 from quadmart.operators.frames import row_counts
 from quadmart.operators.layouts import normalise
+from quadmart.plans.loading.database import define_database
 from quadmart.plans.reports import catalog, people, reliability, trade
 from quadmart.runtime.parallel import for_each
 from quadmart.runtime.scratch import Scratch
-from quadmart.sources.store import Store
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source, issued_id_notes, open_market, open_target
 
 
 def publish_market(
@@ -21,16 +21,20 @@ def publish_market(
     source: Source,
     target: str | None = None,
     *,
+    database: str | None = None,
     as_of: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
     """Create or replace the eighteen-table database in ``target``, and register its five views.
 
     All tables are exchanged in one commit, so readers see the whole old database or the whole new
-    one. Returns each table's row count as read back.
+    one. With the name of a ``database``, tables and views are also entered in the session's catalog.
+    Returns each table's row count as read back.
     """
-    store = Store(spark, target)
+    store, market = open_target(spark, target, PUBLISHED), open_market(spark, source)
     with Scratch(spark) as scratch:
-        store.commit(replace=normalise(open_market(spark, source), scratch))
+        store.commit(replace=normalise(market, scratch), notes=issued_id_notes(market))
+    if database:
+        define_database(spark, database, {n: store.tables[n].paths[0] for n in PUBLISHED}, as_of)
     published = open_market(spark, store.uri)
     register_views(spark, published, as_of=as_of)
     return row_counts({name: published[name] for name in PUBLISHED}, "table_name")

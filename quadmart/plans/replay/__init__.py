@@ -5,7 +5,8 @@ loan that it names, an email, a table's id counter. Every request reads its cell
 one changes them. So all requests are judged at once: their reads and changes are lined up per
 cell, running values show each request its cells as they are at its turn, and it is judged again.
 
-That repeats until nothing changes. Since a verdict depends on earlier turns only, each pass
-settles at least one more link of every chain of dependent requests, and the only stable outcome is
-the sequential one. The number of passes follows the longest chain, not the number of requests.
+That repeats, for the requests that follow a change in one of their cells, until nothing changes.
+Since a verdict depends on earlier turns only, each pass settles at least one more link of every
+chain of dependent requests, and the only stable outcome is the sequential one. The number of passes
+follows the longest chain, and the size of a pass the changes in the one before.
 """

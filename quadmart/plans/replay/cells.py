@@ -43,12 +43,13 @@ def loan_facts(row: Column) -> dict[str, Column]:
     return {"present": F.lit(1), "owner_id": row["buyer_id"], **facts}
 
 
-def observe(opening: DataFrame, turns: DataFrame, views: Mapping[str, Sequence[str]]) -> DataFrame:
+def observe(
+    opening: DataFrame, entries: DataFrame, views: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Per ``turn``, a column ``<view>_<fact>`` for each fact in ``views``, as the turn finds it.
 
-    Each of a turn's ``entries`` names a ``view``, its ``cell``, and the turn's change to each fact.
+    Each of ``entries`` has a ``turn``, a ``view``, its ``cell``, and the change to each fact.
     """
-    entries = turns.select("turn", F.inline("entries"))
     seen = cumulate(
         union_all([entries, opening.withColumn("turn", F.lit(0))]),
         ["turn"],

@@ -8,15 +8,16 @@ from quadmart.model import codes
 from quadmart.model.tables import SANCTIONS
 from quadmart.operators.audit import WORDINGS, audit_events
 from quadmart.operators.conform import apply_defaults, was_sent
-from quadmart.operators.deletes import delete_rows
+from quadmart.operators.deletes import delete_rows, touched_by_deletes
 from quadmart.operators.frames import union_all
 from quadmart.operators.keys import update_by_key
 from quadmart.operators.ordered import cumulate, total
 from quadmart.plans.writes.deletes import DELETES
 from quadmart.plans.writes.inserts import INSERTS
-from quadmart.plans.writes.links import LINK_FIELDS, with_links
 from quadmart.plans.writes.sanctions import APPLY_SANCTION
 from quadmart.plans.writes.updates import LOAN_CHANGE_FIELDS, RATE_SELLER, UPDATE_LOAN
+from quadmart.sources.rewrites import rewrite_touched
+from quadmart.sources.store import Changes
 
 # By table, the kinds of request that take one of its ids.
 NUMBERED = {
@@ -35,29 +36,35 @@ def with_new_ids(verdicts: DataFrame, last_ids: dict[str, int]) -> DataFrame:
     return counted.select(*verdicts.columns, F.coalesce(*ids.values()).alias("new_id"), audit_id)
 
 
-def resulting_tables(
-    market: Market, accepted: DataFrame, links: DataFrame, kinds: set[str]
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The rows to append and the tables to rewrite: all inserts, then updates, then deletes.
+def resulting_changes(market: Market, accepted: DataFrame, kinds: set[str]) -> Changes:
+    """What the accepted requests, of ``kinds``, do: all inserts, then updates, then deletes.
 
-    A table is rewritten only if one of the accepted ``kinds`` updates it or deletes from it.
+    Only the files that hold an updated or deleted row are written again.
     """
     added = _new_rows(accepted, kinds)
-    grown = market.replace({name: market[name].unionByName(rows) for name, rows in added.items()})
+    last_rating = F.max_by("rating", "turn").alias("rating")
+    ratings = _of(accepted, RATE_SELLER).groupBy("user_id").agg(last_rating)
+    loan_kinds = sorted(kinds & {APPLY_SANCTION, UPDATE_LOAN})
+    doomed = {t.name: _of(accepted, k).select(t.id) for k, t in DELETES.items() if k in kinds}
 
-    rewritten = {}
+    touched = list(touched_by_deletes(market, doomed))
     if RATE_SELLER in kinds:
-        last_rating = F.max_by("rating", "turn").alias("rating")
-        ratings = _of(accepted, RATE_SELLER).groupBy("user_id").agg(last_rating)
-        rewritten["accounts"] = update_by_key(grown["accounts"], ratings, "user_id")
-    if kinds & {APPLY_SANCTION, UPDATE_LOAN}:
-        rewritten["loans"] = _changed_loans(grown.rows("loans"), accepted)
-    if kinds & LINK_FIELDS.keys():
-        rewritten["products"] = with_links(grown["products"], links)
-
-    doomed = {t.name: _of(accepted, k).select(t.id) for k, t in DELETES.items() if k in kinds}
-    rewritten |= delete_rows(grown.replace(rewritten, without_copies=True), doomed)
-    return {name: rows for name, rows in added.items() if name not in rewritten}, rewritten
+        touched.append(("accounts", ratings.select("user_id")))
+    if loan_kinds:
+        changing = accepted.where(F.col("kind").isin(loan_kinds))
+        touched.append(("loans", changing.select("loan_id").distinct()))
+
+    def rewrite(part: Market) -> dict[str, DataFrame]:
+        grown = part.replace({name: part[name].unionByName(rows) for name, rows in added.items()})
+        updated = {}
+        if RATE_SELLER in kinds:
+            updated["accounts"] = update_by_key(grown["accounts"], ratings, "user_id")
+        if loan_kinds:
+            updated["loans"] = _changed_loans(grown.rows("loans"), accepted)
+        return updated | delete_rows(grown.replace(updated, without_copies=True), doomed)
+
+    rewritten = rewrite_touched(market, touched, rewrite)
+    return rewritten | Changes({n: rows for n, rows in added.items() if n not in rewritten.append})
 
 
 def _new_rows(accepted: DataFrame, kinds: set[str]) -> dict[str, DataFrame]:

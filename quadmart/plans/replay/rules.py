@@ -17,13 +17,14 @@ from quadmart.model import codes
 from quadmart.model.rules import Table, role_flag
 from quadmart.model.tables import ACCOUNTS, LISTINGS, LOANS, PURCHASES, ROLES
 from quadmart.operators.conform import read_payloads, was_sent
+from quadmart.operators.constraints import unknown_parent
 from quadmart.operators.frames import union_all
 from quadmart.operators.gate import listing_supply, shortfalls
 from quadmart.operators.joins import flag_known, lookup
 from quadmart.plans.replay import cells
 from quadmart.plans.replay.cells import LOAN_FACTS, RATINGS, cell
 from quadmart.plans.writes.deletes import DELETES
-from quadmart.plans.writes.inserts import INSERTS, Insert, requested_rows, unknown_parent
+from quadmart.plans.writes.inserts import INSERTS, Insert, requested_rows
 from quadmart.plans.writes.sanctions import APPLY_SANCTION, SANCTION_FIELDS, sanction_refusal
 from quadmart.plans.writes.updates import LOAN_CHANGE_FIELDS, RATE_SELLER, UPDATE_LOAN
 from quadmart.runtime.scratch import Scratch

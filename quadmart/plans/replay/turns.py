@@ -1,7 +1,5 @@
 """Deciding a set of mixed requests in order."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.plans.replay import rules
-from quadmart.plans.replay.cells import highest_ids, observe, opening_facts
-from quadmart.plans.replay.results import NUMBERED, resulting_tables, with_new_ids
-from quadmart.plans.writes.deletes import DELETES
-from quadmart.plans.writes.inserts import refuse_whole_statements
-from quadmart.plans.writes.links import LINK_FIELDS, judge_links
+from quadmart.plans.replay.cells import opening_facts
+from quadmart.plans.replay.passes import settle
+from quadmart.plans.replay.results import NUMBERED, resulting_changes, with_new_ids
+from quadmart.plans.writes.inserts import close_statements
+from quadmart.plans.writes.links import LINK_FIELDS, added_links, judge_links
 from quadmart.plans.writes.requests import records
 from quadmart.runtime.parallel import for_each
 from quadmart.runtime.scratch import Scratch
@@ -23,8 +21,6 @@ from quadmart.sources.tables import issued_id_note
 
 OUTCOMES = "replay_outcomes"
 
-_log = logging.getLogger(__name__)
-
 
 def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     """What ``requests`` do if each sees the tables as all earlier ones have left them.
@@ -35,23 +31,22 @@ def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Ch
     ordered = _take_turns(requests, scratch)
     prepared = rules.prepare(market, ordered, scratch)
     opening = opening_facts(market, prepared, last_ids["listings"], scratch)
-    verdicts = _settle(rules.without_bulk(prepared), opening, last_ids, scratch)
+    verdicts = settle(market, rules.without_bulk(prepared), opening, last_ids, scratch)
     judged = scratch.keep(prepared.join(with_new_ids(verdicts, last_ids).drop("kind"), "turn"))
     accepted = judged.where(F.col("reason").isNull())
     links = judge_links(market, _link_requests(market, ordered, accepted), scratch)
 
-    effective = accepted.select("kind").union(links.where("outcome = 'added'").select("kind"))
-    counts = dict(effective.groupBy("kind").count().collect())
-    added, rewritten = resulting_tables(market, accepted, links, set(counts))
+    counts = dict(accepted.groupBy("kind").count().collect())
     outcomes = _outcomes(ordered, judged.withColumnRenamed("turn", "request_id"), links)
-    return Changes(
-        append={**added, OUTCOMES: outcomes, **records(requests, outcomes)},
-        replace=rewritten,
+    noted = Changes(
+        append={OUTCOMES: outcomes},
         notes={
             issued_id_note(name): last_ids[name] + sum(counts.get(kind, 0) for kind in kinds)
             for name, kinds in NUMBERED.items()
         },
     )
+    logged = noted | records(requests, outcomes) | close_statements(judged)
+    return logged | resulting_changes(market, accepted, set(counts)) | added_links(links)
 
 
 def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -62,43 +57,6 @@ def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(cumulate(scratch.keep(timed), order, request_id=rank()))
 
 
-def _settle(
-    prepared: DataFrame, opening: DataFrame, last_ids: dict[str, int], scratch: Scratch
-) -> DataFrame:
-    """Judge all requests again and again, until none reads or changes anything else than before.
-
-    The first guess is that every sound request is accepted, except for the deletes.
-    """
-    values, reason = rules.written_values(last_ids), rules.refusal()
-    entries = rules.entries(highest_ids(opening))
-    verdict = ["turn", "kind", "reason", "rating", "loan_owner_id"]
-    nothing_seen = {
-        f"{view}_{name}": F.lit(None).cast(opening.schema[name].dataType)
-        for view, names in rules.VIEWS.items()
-        for name in names
-    }
-    is_unlikely = ~F.col("conforms") | F.col("fails_check") | F.col("kind").isin(*DELETES)
-    guess = F.when(is_unlikely, "unlikely")
-    judged = scratch.keep(
-        prepared.withColumns({**nothing_seen, "reason": guess})
-        .withColumns({**values, "new_id": F.lit(None).cast("long")})
-        .select(*verdict, entries.alias("entries"))
-    )
-    while True:
-        viewed = prepared.join(observe(opening, judged, rules.VIEWS), "turn", "left")
-        alone = scratch.keep(viewed.withColumns(values).withColumn("reason", reason))
-        again = (
-            refuse_whole_statements(alone)
-            .select(*verdict, entries.alias("entries"))
-            .join(judged.select("turn", F.col("entries").alias("before")), "turn")
-            .select(*verdict, "entries", (F.col("entries") != F.col("before")).alias("changed"))
-        )
-        judged, seen = scratch.keep_measured(again, changed=F.count_if("changed"))
-        _log.info("%d requests changed their effect in this pass", seen["changed"])
-        if not seen["changed"]:
-            return judged.select(*verdict)
-
-
 def _link_requests(market: Market, ordered: DataFrame, accepted: DataFrame) -> DataFrame:
     """The link requests, naming no product where that has gone with its listing by their turn.
 

@@ -16,7 +16,7 @@ from quadmart.sources.tables import Source, open_market
 
 def products_for_subject(spark: SparkSession, source: Source, *, subject_id: int = 5) -> DataFrame:
     """The products linked to one course."""
-    products = open_market(spark, source)["products"]
+    products = open_market(spark, source).product_links()
     return products.where(F.array_contains("subject_ids", subject_id)).select("product_id")
 
 
@@ -34,7 +34,8 @@ def products_in_category_price_band(
     """
     in_category = F.exists("category_names", lambda name: fold(name) == fold(F.lit(category)))
     return (
-        open_market(spark, source)["products"]
+        open_market(spark, source)
+        .product_links("price")
         .where(F.col("price").between(lowest, highest) & in_category)
         .select("product_id", "price", F.lit(category).alias("category_name"))
     )
@@ -70,8 +71,9 @@ def sellers_for_subject(spark: SparkSession, source: Source, *, subject_id: int
     market = open_market(spark, source)
     chosen = F.col("subject_id") == subject_id
     links = market.subject_links("listing_id").where(chosen)
-    adverts = lookup(links, market.rows("listings", "seller_id", "title"), "listing_id")
-    sold = lookup(adverts, market.holders("seller", "full_name"), "seller_id")
+    listings = market.rows("listings", "seller_id", "title")
+    adverts = lookup(links, listings, "listing_id")
+    sold = lookup(adverts, market.holders("seller", "full_name"), "seller_id", sample_from=listings)
     named = lookup(sold, market.subjects().where(chosen), "subject_id", sample_from=links)
     return named.select("seller_id", "full_name", "title", "subject_name")
 
@@ -141,7 +143,7 @@ def service_rate_rank(spark: SparkSession, source: Source) -> DataFrame:
 
 def numbered_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each category under the id and name that publishing gives it, with its product count."""
-    tables = category_tables(open_market(spark, source)["products"], Scratch(spark))
+    tables = category_tables(open_market(spark, source), Scratch(spark))
     links = tables["category_product"]
     sizes = links.groupBy("category_id").agg(F.count("*").alias("product_count"))
     return tables["category"].join(sizes, "category_id").drop("folded")

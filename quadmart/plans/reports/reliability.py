@@ -9,11 +9,11 @@ from quadmart.model import codes
 from quadmart.operators import scoring
 from quadmart.operators.frames import as_view
 from quadmart.operators.joins import lookup
-from quadmart.operators.keys import flag_first
-from quadmart.operators.ordered import cumulate, dense_rank, previous, rank, total
-from quadmart.operators.scoring import PRIOR_SALES
+from quadmart.operators.ordered import cumulate, dense_rank
+from quadmart.operators.scoring import ESTABLISHED_SALES, PRIOR_SALES
 from quadmart.runtime.scratch import materialize
 from quadmart.sources.tables import Source, open_market
+from quadmart.views import view_sql
 
 # The outlier report's labels, as its readers know them.
 UNUSUALLY_HIGH = "Exito Atipico (Fuera del limite Chebyshev)"
@@ -71,35 +71,18 @@ def product_score_outliers(spark: SparkSession, source: Source, *, sigmas: int =
     )
 
 
-def seller_leaderboard(spark: SparkSession, source: Source, *, min_sales: int = 10) -> DataFrame:
+def seller_leaderboard(
+    spark: SparkSession, source: Source, *, min_sales: int = ESTABLISHED_SALES
+) -> DataFrame:
     """Established sellers by reliability, each with the gap to the one above. Also a view."""
-    sellers = scoring.seller_scores(open_market(spark, source)).where(
-        (F.col("completed_sales") >= min_sales) & F.col("rating").isNotNull()
-    )
-    score = F.col("score")
-    ranked = cumulate(
-        flag_first(sellers, "seller_id", ["score"], "opens_rank", among=F.lit(True)),
-        [-score, "seller_id"],
-        sample_from=sellers,
-        reliability_rank=total(F.col("opens_rank").cast("long")),
-        row_position=rank(),
-        score_above=previous(score),
-    )
-    gap = F.coalesce(score - F.col("score_above"), F.lit(0))
-    board = ranked.orderBy("row_position").select(
-        "seller_id",
-        "rating",
-        "completed_sales",
-        score.cast("decimal(10,2)").alias("reliability"),
-        "reliability_rank",
-        "row_position",
-        gap.cast("decimal(10,2)").alias("gap"),
-    )
-    return as_view(board, "seller_leaderboard")
+    sellers = open_market(spark, source).holders("seller", "rating", "completed_sales")
+    name = "seller_leaderboard"
+    board = spark.sql(view_sql(name), seller=sellers, prior_sales=PRIOR_SALES, min_sales=min_sales)
+    return as_view(board, name)
 
 
 def rerated_seller_leaderboard(
-    spark: SparkSession, source: Source, *, min_sales: int = 10
+    spark: SparkSession, source: Source, *, min_sales: int = ESTABLISHED_SALES
 ) -> DataFrame:
     """How the leaderboard would move if every rating were recomputed from product ratings."""
     market = open_market(spark, source)
@@ -113,6 +96,7 @@ def rerated_seller_leaderboard(
             for name, rating in (("old_score", "rating"), ("new_score", "new_rating"))
         ],
     )
+    scored = materialize(scored)
     old = cumulate(scored.dropna(), [-F.col("old_score")], old_rank=dense_rank())
     new = cumulate(scored, [-F.col("new_score")], new_rank=dense_rank())
     return new.join(old.select("seller_id", "old_rank"), "seller_id", "left").select(

@@ -11,8 +11,9 @@ from quadmart.model.period import PERIOD_CLOSE
 from quadmart.operators.frames import row_counts
 from quadmart.plans.reports import catalog, people, reliability, trade
 from quadmart.runtime.parallel import for_each
+from quadmart.sources.copies import frozen_input
 from quadmart.sources.store import Store
-from quadmart.sources.tables import Source, open_market
+from quadmart.sources.tables import Source
 
 _FEEDS = ("purchases", "offers", "loans")
 
@@ -59,21 +60,19 @@ def run_report_suite(
 ) -> DataFrame:
     """Store all twenty-five reports in ``target`` and return each one's stored row count.
 
-    Each report is committed when it finishes, so a restart runs only the missing ones.
+    Each report is committed when it finishes, so a restart runs only the missing ones. They all
+    read the files that the first start found.
     """
     store = Store(spark, target)
-    market = _freeze_feeds(open_market(spark, source), store, as_of)
+    market = _without_copies(frozen_input(store, source), store, as_of)
     reports = standing_reports(as_of)
     missing = [name for name in reports if name not in store]
     for_each(spark, missing, lambda name: store.save(name, reports[name](spark, market)))
     return row_counts({name: store.read(name) for name in reports}, "report_name")
 
 
-def _freeze_feeds(market: Market, store: Store, as_of: datetime) -> Market:
-    """Store the feeds without their copies, once for all reports and for any restart.
-
-    Files that arrive meanwhile then reach no report, and no report repeats the deduplication.
-    """
+def _without_copies(market: Market, store: Store, as_of: datetime) -> Market:
+    """Store the feeds without their copies, once for all reports and for any restart."""
     if "as_of" not in store.notes:
         feeds = {f"input_{feed}": market.rows(feed) for feed in _FEEDS}
         store.commit(replace=feeds, notes={"as_of": as_of.isoformat()})

@@ -12,7 +12,8 @@ from quadmart.model.tables import AUDIT_LOG, TABLES
 from quadmart.operators.audit import WORDINGS, all_audit_events, job_actor, source_id
 from quadmart.operators.keys import assign_keys
 from quadmart.runtime.scratch import Scratch
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.copies import open_working_copy
+from quadmart.sources.tables import Source, open_market
 
 UNDESCRIBED = "undescribed_trade"
 

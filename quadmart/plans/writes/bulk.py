@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quadmart.model.period import PERIOD_CLOSE
 from quadmart.operators.appends import append_validated
 from quadmart.runtime.folders import Folder
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.copies import open_working_copy
+from quadmart.sources.tables import Source, open_market
 
 
 def insert_batch(

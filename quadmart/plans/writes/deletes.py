@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from quadmart.market import Market
 from quadmart.model.rules import Parent, role_flag
 from quadmart.model.tables import ACCOUNTS, LISTINGS, LOANS, ROLES
-from quadmart.operators.deletes import cleared_keys, delete_rows, find_blockers
+from quadmart.operators.deletes import cleared_keys, delete_rows, find_blockers, touched_by_deletes
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
 from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch, materialize
+from quadmart.sources.rewrites import rewrite_touched
 from quadmart.sources.store import Changes
 from quadmart.sources.tables import Source, issued_id_note, open_market
 
@@ -36,9 +37,13 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     """Carry out the requested deletes, and return each target's outcome and what went with it.
 
     A target is unknown, blocked or deleted. An account takes its roles along, and a listing its
-    products and services with their links.
+    products and services with their links. A target that several runs were asked for has the
+    outcome of the one that got furthest.
     """
-    return apply_requests(spark, source, target, DELETES, _decide).read(_OUTCOMES)
+    runs = apply_requests(spark, source, target, DELETES, _decide).read(_OUTCOMES)
+    progress = F.array_position(F.lit(["unknown", "blocked", "deleted"]), F.col("outcome"))
+    removed = [F.sum(name).alias(name) for name in _REMOVED]
+    return runs.groupBy(*_TARGET).agg(F.max_by("outcome", progress).alias("outcome"), *removed)
 
 
 def delete_set_null(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -66,15 +71,13 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     verdicts = union_all(
         lookup(_of(addressed, kind), _of(outcomes, kind), "target_id", "left") for kind in DELETES
     )
-    return Changes(
-        append={
-            _OUTCOMES: outcomes,
-            _CLEARED: cleared_keys(market, doomed),
-            **records(requests, verdicts.select("request_id", reason)),
-        },
-        replace=delete_rows(market, shrinking),
+    noted = Changes(
+        append={_OUTCOMES: outcomes, _CLEARED: cleared_keys(market, doomed)},
         notes={issued_id_note(name): market.last_id(name) for name in shrinking},
     )
+    touched = touched_by_deletes(market, shrinking)
+    removed = rewrite_touched(market, touched, lambda part: delete_rows(part, shrinking))
+    return noted | removed | records(requests, verdicts.select("request_id", reason))
 
 
 def _outcomes(
@@ -122,9 +125,9 @@ def _blockers(market: Market, targets: DataFrame) -> DataFrame:
 def _belongings(market: Market, doomed: dict[str, DataFrame]) -> list[DataFrame]:
     """What goes with the deleted targets, as rows of counts to be summed per target."""
 
-    def owned(name: str, kind: str, **counts: Column) -> DataFrame:
+    def owned(rows: DataFrame, kind: str, **counts: Column) -> DataFrame:
         owner = DELETES[kind]
-        rows = market[name].withColumns(counts)
+        rows = rows.withColumns(counts)
         rows = rows.select(*dict.fromkeys([rows.columns[0], owner.id]), *counts)
         gone = lookup(rows, doomed[owner.name].toDF(owner.id), owner.id, "left_semi")
         return gone.select(F.lit(kind).alias("kind"), F.col(owner.id).alias("target_id"), *counts)
@@ -135,7 +138,8 @@ def _belongings(market: Market, doomed: dict[str, DataFrame]) -> list[DataFrame]
         for column in ("category_names", "subject_ids")
     )
     return [
-        owned("accounts", "delete_account", roles_removed=roles),
-        owned("products", "delete_listing", products_removed=F.lit(1), links_removed=links),
-        owned("services", "delete_listing", services_removed=F.lit(1)),
+        owned(market["accounts"], "delete_account", roles_removed=roles),
+        owned(market["products"], "delete_listing", products_removed=F.lit(1)),
+        owned(market.product_links("listing_id"), "delete_listing", links_removed=links),
+        owned(market["services"], "delete_listing", services_removed=F.lit(1)),
     ]

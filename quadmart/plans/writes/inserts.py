@@ -12,9 +12,15 @@ from quadmart.model import tables
 from quadmart.model.rules import Field, Table
 from quadmart.operators.audit import WORDINGS, audit_events, describe
 from quadmart.operators.conform import apply_defaults, read_payloads
-from quadmart.operators.constraints import has_parent, reject_duplicates, with_parents
+from quadmart.operators.constraints import (
+    has_parent,
+    reject_duplicates,
+    unknown_parent,
+    with_parents,
+)
+from quadmart.operators.frames import union_all
 from quadmart.operators.gate import gate_purchases
-from quadmart.operators.joins import flag_known
+from quadmart.operators.joins import lookup
 from quadmart.operators.keys import assign_keys
 from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
@@ -44,6 +50,7 @@ class Insert:
         return [self.table[name] for name in self.payload]
 
 
+_STATEMENTS = "decided_statements"
 _ENVELOPE = ("request_id", "batch_id", "received_at", "actor")
 _BUYER_AND_LISTING = {"buyer_id": "user_id", "listing_id": "listing_id"}
 
@@ -94,7 +101,10 @@ def insert_listings(spark: SparkSession, source: Source, target: str | None = No
 def insert_offers_strict(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Insert requested bids statement by statement: one bad row refuses its whole batch."""
+    """Insert requested bids statement by statement: one bad row refuses its whole batch.
+
+    A statement is decided once, with the rows that are there. No row is added to it afterwards.
+    """
     return _insert(spark, source, target, NEW_OFFER, [*NEW_OFFER.payload])
 
 
@@ -119,19 +129,34 @@ def requested_rows(insert: Insert, requests: DataFrame) -> DataFrame:
     return apply_defaults(rows, insert.table, F.col("received_at"))
 
 
-def unknown_parent(field: Field) -> str:
-    """The reason for refusing a request whose ``field`` names no parent."""
-    return f"unknown_{field.parent.role or tables.SOURCE[field.parent.table].noun}"
+def decide_rows(market: Market, insert: Insert, requests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each request with the row that it asks for, and either a ``reason`` or the row's new id."""
+    judged, last_id = _judge(market, insert, requests, scratch), market.last_id(insert.table.name)
+    return scratch.keep(
+        assign_keys(judged, insert.table.id, ["request_id"], after=last_id, only=F.isnull("reason"))
+    )
 
 
-def refuse_whole_statements(judged: DataFrame) -> DataFrame:
-    """Give the reason batch_refused to sound rows that share a ``batch_id`` with a rejected one."""
-    spoiled = judged.where(F.col("reason").isNotNull()).select("batch_id").distinct()
-    return (
-        flag_known(judged, "batch_id", spoiled, "_spoiled")
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("_spoiled"), "batch_refused")))
-        .select(*judged.columns)
-    )
+def refuse_whole_statements(market: Market, judged: DataFrame) -> DataFrame:
+    """Give the reason batch_refused to sound rows that share a ``batch_id`` with a rejected one.
+
+    That one may have come in an earlier run. A row whose statement an earlier run has carried out
+    is no part of it, and gets the reason statement_closed.
+    """
+    spoiled = judged.dropna(subset=["batch_id", "reason"]).withColumn("carried_out", F.lit(False))
+    known = [spoiled, *([market[_STATEMENTS]] if _STATEMENTS in market else [])]
+    statements = union_all(known).groupBy("batch_id").agg(F.max("carried_out").alias("_done"))
+    done = F.col("_done")
+    reason = F.coalesce(F.when(done, "statement_closed"), "reason", F.when(~done, "batch_refused"))
+    found = lookup(judged, statements, "batch_id", "left")
+    return found.withColumn("reason", reason).select(*judged.columns)
+
+
+def close_statements(decided: DataFrame) -> Changes:
+    """Record whether each ``batch_id`` of some decided rows was carried out."""
+    statements = decided.dropna(subset="batch_id").groupBy("batch_id")
+    carried_out = F.bool_and(F.isnull("reason")).alias("carried_out")
+    return Changes(append={_STATEMENTS: statements.agg(carried_out)})
 
 
 def _insert(
@@ -147,11 +172,7 @@ def _insert(
         return F.when(is_accepted, value).alias(name)
 
     def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
-        judged = _judge(market, insert, requests, scratch)
-        last_id = market.last_id(table.name)
-        decided = scratch.keep(
-            assign_keys(judged, table.id, ["request_id"], after=last_id, only=is_accepted)
-        )
+        decided = decide_rows(market, insert, requests, scratch)
         accepted = decided.where(is_accepted)
         request = ["request_id", "batch_id"] if insert.strict else ["request_id"]
         append = {
@@ -159,11 +180,12 @@ def _insert(
             outcomes: decided.select(*request, "reason", table.id, *map(show, shown)),
         }
         if table.name in WORDINGS:
-            audit_id = F.col(table.id) - last_id + market.last_id("audit_log")
+            audit_id = F.col(table.id) - market.last_id(table.name) + market.last_id("audit_log")
             append["audit_log"] = audit_events(
                 table.name, accepted, F.col("received_at"), F.col("actor"), audit_id=audit_id
             )
-        return Changes(append | records(requests, decided))
+        changes = Changes(append) | records(requests, decided)
+        return changes | close_statements(decided) if insert.strict else changes
 
     return apply_requests(spark, source, target, [insert.kind], decide).read(outcomes)
 
@@ -188,7 +210,7 @@ def _judge(market: Market, insert: Insert, requests: DataFrame, scratch: Scratch
         stored = market[table.name]
         judged = reject_duplicates(judged, "request_id", column, f"duplicate_{column}", stored)
         judged = scratch.keep(judged)
-    return scratch.keep(refuse_whole_statements(judged)) if insert.strict else judged
+    return scratch.keep(refuse_whole_statements(market, judged)) if insert.strict else judged
 
 
 def _addressed(insert: Insert, requests: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Linking products to courses and categories, ignoring links that already exist."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmart.functions.conditions import first_that_applies
 from quadmart.functions.text import fold
 from quadmart.market import Market
-from quadmart.model.tables import CATEGORY_NAME, PRODUCTS, SUBJECT_ENTRY
+from quadmart.model.tables import ADDED_LINKS, CATEGORY_NAME, SUBJECT_ENTRY
 from quadmart.operators.conform import read_payloads
 from quadmart.operators.frames import union_all
 from quadmart.operators.joins import flag_known, lookup
-from quadmart.operators.keys import append_ignoring_duplicates, flag_first
+from quadmart.operators.keys import append_ignoring_duplicates
 from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch, materialize
 from quadmart.sources.store import Changes
@@ -18,7 +18,6 @@ from quadmart.sources.tables import Source, open_market
 
 LINK_FIELDS = {"link_subject": SUBJECT_ENTRY["subject_id"], "link_category": CATEGORY_NAME}
 
-_LISTS = {"subject_ids": "subject_id", "category_names": "category_name"}
 _OUTCOMES = "link_outcomes"
 
 
@@ -28,7 +27,8 @@ def append_links_ignoring_duplicates(
     """Add the requested links to their products, and return each request's outcome.
 
     A sound request is added, already_stored, or repeated if an earlier request adds the same link.
-    Category names are compared without regard to case and accents.
+    Category names are compared without regard to case and accents. New links are rows of the table
+    ``added_links``, which ``Market.product_links`` shows together with the delivered lists.
     """
     return apply_requests(spark, source, target, LINK_FIELDS, _decide).read(_OUTCOMES)
 
@@ -54,67 +54,45 @@ def merged_subject_links(spark: SparkSession, source: Source) -> DataFrame:
 def judge_links(market: Market, requests: DataFrame, scratch: Scratch) -> DataFrame:
     """Each link request with the value that it links, its ``outcome``, and any ``reason``."""
     addressed = requests.select("request_id", "kind", "product_id", "payload")
+    link = F.to_json(F.struct("product_id", "subject_id", fold("category_name").alias("category")))
     links = scratch.keep(
         union_all(
             read_payloads(addressed.where(F.col("kind") == kind), [field])
             for kind, field in LINK_FIELDS.items()
-        ).withColumn("category", fold("category_name"))
+        ).withColumn("link", link)
     )
-    products = market.rows("products", *_LISTS).withColumn("_is_product", F.lit(True))
-    subjects = market.subjects().select("subject_id").distinct()
-    found = flag_known(links, "subject_id", subjects, "_is_subject")
-    found = lookup(found, products, "product_id", "left", sample_from=links)
-
-    reason = first_that_applies(
-        [
-            ("bad_payload", ~F.col("conforms")),
-            ("unknown_product", F.col("_is_product").isNull()),
-            ("unknown_subject", F.col("subject_id").isNotNull() & ~F.col("_is_subject")),
-        ]
-    )
-    is_stored = F.array_contains("subject_ids", F.col("subject_id")) | F.exists(
-        "category_names", lambda name: fold(name) == F.col("category")
+    categories = market.category_links().withColumnRenamed("spelling", "category_name")
+    stored = union_all([market.subject_links(), categories])
+    stored = lookup(stored, links.select("product_id").distinct(), "product_id", "left_semi")
+    claims = (
+        union_all([stored.select(link.alias("link")), links.where("conforms")])
+        .groupBy("link")
+        .agg(F.bool_or(F.isnull("request_id")).alias("_stored"), F.min("request_id").alias("_first"))
     )
-    settled = F.coalesce(reason, F.when(is_stored, "already_stored"))
-    judged = scratch.keep(
-        found.select(*links.columns, reason.alias("reason"), settled.alias("outcome"))
-    )
-    link = ["product_id", "subject_id", "category"]
-    ranked = flag_first(judged, "request_id", link, "_first", among=F.col("outcome").isNull())
-    outcome = F.coalesce("outcome", F.when(F.col("_first"), "added").otherwise("repeated"))
-    return scratch.keep(ranked.withColumn("outcome", outcome))
-
-
-def with_links(products: DataFrame, judged: DataFrame) -> DataFrame:
-    """``products`` with the added links at the end of their lists, in order of request."""
 
-    def in_order(value: str) -> Column:
-        entries = F.collect_list(F.when(F.col(value).isNotNull(), F.struct("request_id", value)))
-        return F.sort_array(entries)[value]
+    subjects = market.subjects().select("subject_id").distinct()
+    products = market.rows("products", "product_id")
+    found = flag_known(links, "subject_id", subjects, "_is_subject")
+    found = flag_known(found, "product_id", products, "_is_product", sample_from=links)
+    found = lookup(found, claims, "link", "left", sample_from=links)
+    faults = [
+        ("bad_payload", ~F.col("conforms")),
+        ("unknown_product", ~F.col("_is_product")),
+        ("unknown_subject", F.col("subject_id").isNotNull() & ~F.col("_is_subject")),
+    ]
+    needless = [("already_stored", F.col("_stored")), ("repeated", F.expr("request_id > _first"))]
+    outcome = F.coalesce(first_that_applies([*faults, *needless]), F.lit("added"))
+    verdict = [first_that_applies(faults).alias("reason"), outcome.alias("outcome")]
+    return scratch.keep(found.select(*links.columns, *verdict))
 
-    def extended(name: str) -> Column:
-        stored, added = F.col(name), F.col(f"_added_{name}")
-        both = F.coalesce(F.concat(stored, added), added)
-        return F.when(F.size(added) > 0, both).otherwise(stored)
 
-    additions = (
-        judged.where(F.col("outcome") == "added")
-        .groupBy("product_id")
-        .agg(*[in_order(value).alias(f"_added_{name}") for name, value in _LISTS.items()])
-    )
-    return (
-        products.join(additions, "product_id", "left")
-        .withColumns({name: extended(name) for name in _LISTS})
-        .select(*PRODUCTS.columns)
-    )
+def added_links(judged: DataFrame) -> Changes:
+    """The changes that store the links whose outcome is added."""
+    added = judged.where(F.col("outcome") == "added").select(*ADDED_LINKS.columns)
+    return Changes(append={ADDED_LINKS.name: added})
 
 
 def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     judged = judge_links(market, requests, scratch)
-    return Changes(
-        append={
-            _OUTCOMES: judged.select("request_id", "kind", "product_id", "outcome"),
-            **records(requests, judged),
-        },
-        replace={"products": with_links(market["products"], judged)},
-    )
+    outcomes = judged.select("request_id", "kind", "product_id", "outcome")
+    return Changes(append={_OUTCOMES: outcomes}) | records(requests, judged) | added_links(judged)

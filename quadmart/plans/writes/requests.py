@@ -6,49 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmart.market import Market
+from quadmart.model.rules import Table
 from quadmart.model.tables import WRITE_REQUESTS
+from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.copies import open_working_copy
 from quadmart.sources.store import Changes, Store
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.tables import Source, open_market
 
-REQUEST_LOG = "request_log"
-QUARANTINE = "request_quarantine"
+QUARANTINE = f"{WRITE_REQUESTS.noun}_quarantine"
 
 Decider = Callable[[Market, DataFrame, Scratch], Changes]
 
 
 def apply_requests(
-    spark: SparkSession, source: Source, target: str | None, kinds: Iterable[str], decide: Decider
+    spark: SparkSession,
+    source: Source,
+    target: str | None,
+    kinds: Iterable[str],
+    decide: Decider,
+    queue: Table = WRITE_REQUESTS,
+    *,
+    unless_in: Table | None = None,
 ) -> Store:
-    """Decide the open requests of the given kinds, and commit the outcome to ``target``.
+    """Decide the open requests of the given kinds in ``queue``, and commit that to ``target``.
 
     ``decide`` appends ``records`` of its verdicts in the same commit as it changes the tables,
-    which is what makes a rerun or a restart safe.
+    which is what makes a rerun or a restart safe. A request whose id is also in the queue
+    ``unless_in`` does not count.
     """
     kinds = sorted(kinds)
     job = f"decided {' '.join(kinds)}"
-    store = open_working_copy(spark, source, target)
-    sent = open_market(spark, source).rows(WRITE_REQUESTS.name).where(F.col("kind").isin(kinds))
+    store, delivered = open_working_copy(spark, source, target), open_market(spark, source)
+    sent = delivered.rows(queue.name).where(F.col("kind").isin(kinds))
+    if unless_in:
+        sent = sent.join(delivered.rows(unless_in.name, "request_id"), "request_id", "left_anti")
     with Scratch(spark) as scratch:
-        requests = scratch.keep(undecided(store, sent))
-        if job not in store.notes or not requests.isEmpty():
+        requests, count = scratch.keep_counted(undecided(store, sent, queue))
+        if count or job not in store.notes:
             changes = decide(open_market(spark, store.uri), requests, scratch)
-            notes = {**changes.notes, job: store.version + 1}
-            store.commit(append=changes.append, replace=changes.replace, notes=notes)
+            store.apply(changes | Changes(notes={job: store.version + 1}))
     return store
 
 
-def records(requests: DataFrame, judged: DataFrame) -> dict[str, DataFrame]:
-    """The log of all verdicts, and the rejected ``requests`` as they were sent.
+def records(requests: DataFrame, judged: DataFrame, queue: Table = WRITE_REQUESTS) -> Changes:
+    """Additions to the queue's log of all verdicts, and to its quarantine of rejected requests.
 
     ``judged`` has each ``request_id`` with its ``reason``, which is null if it is accepted.
     """
     verdicts = judged.select("request_id", "reason")
-    return {REQUEST_LOG: verdicts, QUARANTINE: requests.join(verdicts.dropna(), "request_id")}
+    rejected = requests.join(verdicts.dropna(), "request_id")
+    return Changes(append={f"{queue.noun}_log": verdicts, f"{queue.noun}_quarantine": rejected})
 
 
-def undecided(store: Store, requests: DataFrame) -> DataFrame:
+def undecided(store: Store, requests: DataFrame, queue: Table = WRITE_REQUESTS) -> DataFrame:
     """The requests on which ``store`` holds no verdict."""
-    if REQUEST_LOG not in store:
-        return requests
-    return requests.join(store.read(REQUEST_LOG), "request_id", "left_anti")
+    log = f"{queue.noun}_log"
+    return requests.join(store.read(log), "request_id", "left_anti") if log in store else requests
+
+
+def resolve_makers(followups: DataFrame, column: str, outcomes: DataFrame) -> DataFrame:
+    """Where a follow-up names a row by its maker, set ``column`` to the id that the maker got.
+
+    That is null unless the maker is an accepted request among ``outcomes``.
+    """
+    maker = column.replace("_id", "_request_id")
+    made = outcomes.select(F.col("request_id").alias(maker), F.col(column).alias("_made"))
+    resolved = lookup(followups, made, maker, "left")
+    return resolved.withColumn(column, F.nvl2(maker, "_made", column)).select(*followups.columns)

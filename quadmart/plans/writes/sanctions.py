@@ -15,12 +15,14 @@ from quadmart.model.tables import FEE, SANCTIONS
 from quadmart.operators.conform import apply_defaults, read_payloads
 from quadmart.operators.constraints import has_parent, with_parents
 from quadmart.operators.joins import lookup
-from quadmart.operators.keys import assign_keys, update_by_key
+from quadmart.operators.keys import assign_keys
 from quadmart.plans.reports.trade import loans_past_due
 from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.copies import open_working_copy
+from quadmart.sources.rewrites import update_rows
 from quadmart.sources.store import Changes
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.tables import Source, open_market
 
 APPLY_SANCTION = "apply_sanction"
 SANCTION_FIELDS = (SANCTIONS["motive"], SANCTIONS["fine"])
@@ -68,7 +70,7 @@ def sanction_overdue_loans(
         sanctions = apply_defaults(numbered, SANCTIONS, instant(as_of)).select(*SANCTIONS.columns)
         added = store.stage("sanctions", sanctions)
         if not loans.isEmpty():
-            store.commit(append={"sanctions": added}, replace={"loans": _delay(market, loans)})
+            store.apply(Changes(append={"sanctions": added}) | _delay(market, loans))
 
     running = store.read("sanctions").where(F.col("status") == codes.SANCTION_RUNNING)
     fines = running.groupBy("user_id").agg(F.sum("fine").alias("open_fines"))
@@ -121,16 +123,10 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
             for name in ("sanction_id", "borrower_id", "motive", "fine", "started_at", "status")
         ],
     )
-    return Changes(
-        append={
-            "sanctions": accepted.select(*SANCTIONS.columns),
-            _OUTCOMES: outcomes,
-            **records(requests, decided),
-        },
-        replace={"loans": _delay(market, accepted)},
-    )
+    added = Changes(append={"sanctions": accepted.select(*SANCTIONS.columns), _OUTCOMES: outcomes})
+    return added | records(requests, decided) | _delay(market, accepted)
 
 
-def _delay(market: Market, sanctioned: DataFrame) -> DataFrame:
+def _delay(market: Market, sanctioned: DataFrame) -> Changes:
     changes = sanctioned.select("loan_id", F.lit(codes.LOAN_DELAYED).alias("status")).distinct()
-    return update_by_key(market.rows("loans"), changes, "loan_id")
+    return update_rows(market, "loans", changes)

@@ -7,14 +7,14 @@ from quadmart.functions.conditions import fails_check, first_that_applies
 from quadmart.market import Market
 from quadmart.model.tables import ACCOUNTS, LOANS
 from quadmart.operators.conform import read_payloads, was_sent
-from quadmart.operators.frames import union_all
 from quadmart.operators.joins import lookup
-from quadmart.operators.keys import update_by_key
 from quadmart.operators.scoring import with_product_rating
 from quadmart.plans.writes.requests import apply_requests, records
 from quadmart.runtime.scratch import Scratch, materialize
-from quadmart.sources.store import Changes, Store
-from quadmart.sources.tables import Source, open_market, open_working_copy
+from quadmart.sources.copies import open_working_copy
+from quadmart.sources.rewrites import update_rows
+from quadmart.sources.store import Changes
+from quadmart.sources.tables import Source, open_market
 
 RATE_SELLER = "rate_seller"
 UPDATE_LOAN = "update_loan"
@@ -22,9 +22,9 @@ LOAN_CHANGE_FIELDS = (LOANS["status"], LOANS["due_at"], LOANS["returned_at"])
 
 _CHANGEABLE = [field.name for field in LOAN_CHANGE_FIELDS]
 _RATING_OUTCOMES = "rating_outcomes"
-_LOAN_CHANGES = "loan_changes"
-# The counter is a 32-bit column, and stays at its largest value beyond that.
-_LARGEST_COUNTER = 2**31 - 1
+# Per changed loan: whether its changes were applied, and for each column the value that this left,
+# the latest change, and the base, which is what the column would hold without any change.
+_MERGES = "loan_merges"
 
 
 def recompute_seller_ratings(
@@ -44,17 +44,11 @@ def update_loans_by_key(
     """Merge partial changes into the loans; for each column the change received last wins.
 
     A loan whose merged row would break a check keeps all its values. Returns every loan with its
-    outcome: untouched, updated or refused. The changes are kept, so that one which turns up in a
-    later run cannot overwrite a newer one.
+    outcome: untouched, updated or refused. A change that turns up in a later run is merged with all
+    earlier ones, so the result does not depend on when it arrives.
     """
-    before = Store(spark, target)
-    earlier = [before.read(_LOAN_CHANGES)] if _LOAN_CHANGES in before else []
-
-    def decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
-        return _decide_loans(market, requests, earlier, scratch)
-
-    store = apply_requests(spark, source, before.uri, [UPDATE_LOAN], decide)
-    updated = store.read(_LOAN_CHANGES).groupBy("loan_id").agg(F.max("applied").alias("updated"))
+    store = apply_requests(spark, source, target, [UPDATE_LOAN], _decide_loans)
+    updated = store.read(_MERGES).select("loan_id", F.col("applied").alias("updated"))
     outcome = F.when(F.col("updated"), "updated").when(~F.col("updated"), "refused")
     return (
         open_market(spark, store.uri)
@@ -69,7 +63,8 @@ def sync_sales_counters(
 ) -> DataFrame:
     """Set each seller's sales counter, which purchases do not update, to their number of sales.
 
-    The counter weighs a seller's rating in the reliability score. Returns the corrected sellers.
+    The counter weighs a seller's rating in the reliability score. Returns the sellers whose counter
+    is wrong. One whose true count does not fit the column keeps the old one, and has a reason.
     """
     store = open_working_copy(spark, source, target)
     market = open_market(spark, store.uri)
@@ -81,18 +76,18 @@ def sync_sales_counters(
         .groupBy("seller_id")
         .agg(F.sum("count").alias("sales"))
     )
-    counted = F.least(F.coalesce("sales", F.lit(0)), F.lit(_LARGEST_COUNTER)).cast("int")
+    too_large = F.col("new_sales").try_cast(ACCOUNTS["completed_sales"].type).isNull()
     corrections = materialize(
         market.holders("seller", "completed_sales")
         .join(sales, "seller_id", "left")
-        .select(
-            "seller_id", F.col("completed_sales").alias("old_sales"), counted.alias("new_sales")
-        )
+        .selectExpr("seller_id", "completed_sales AS old_sales", "coalesce(sales, 0) AS new_sales")
         .where(~F.col("old_sales").eqNullSafe(F.col("new_sales")))
+        .withColumn("reason", F.when(too_large, "too_large"))
     )
-    if not corrections.isEmpty():
-        changes = corrections.drop("old_sales").toDF("user_id", "completed_sales")
-        store.commit(replace={"accounts": update_by_key(market["accounts"], changes, "user_id")})
+    counter = F.col("new_sales").try_cast(ACCOUNTS["completed_sales"].type)
+    changes = corrections.where(F.isnull("reason")).select("seller_id", counter)
+    if not changes.isEmpty():
+        store.apply(update_rows(market, "accounts", changes.toDF("user_id", "completed_sales")))
     return corrections
 
 
@@ -113,20 +108,16 @@ def _decide_ratings(market: Market, requests: DataFrame, scratch: Scratch) -> Ch
         .select("request_id", "seller_id", "reason", "old_rating", "rated_products", "new_rating")
     )
     changes = rerated.where(~fails).select(F.col("seller_id").alias("user_id"), "rating")
-    return Changes(
-        append={_RATING_OUTCOMES: outcomes, **records(requests, outcomes)},
-        replace={"accounts": update_by_key(market["accounts"], changes, "user_id")},
-    )
+    logged = Changes(append={_RATING_OUTCOMES: outcomes}) | records(requests, outcomes)
+    return logged | update_rows(market, "accounts", changes)
 
 
-def _decide_loans(
-    market: Market, requests: DataFrame, earlier: list[DataFrame], scratch: Scratch
-) -> Changes:
+def _decide_loans(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
     addressed = requests.select("request_id", "received_at", "loan_id", "payload")
     changes = scratch.keep(read_payloads(addressed, LOAN_CHANGE_FIELDS, new_row=False))
-    competing = [changes.where("conforms").withColumn("is_new", F.lit(True))]
-    competing += [rows.where("applied") for rows in earlier]
-    merged = scratch.keep(_merge_latest(market.rows("loans"), union_all(competing)))
+    merges = merged = scratch.keep(_merge_latest(market, changes.where("conforms")))
+    if _MERGES in market:
+        merges = market[_MERGES].join(merged, "loan_id", "left_anti").unionByName(merged)
 
     applied = F.col("applied")
     reason = first_that_applies(
@@ -137,31 +128,45 @@ def _decide_loans(
         ]
     )
     decided = lookup(changes, merged.select("loan_id", "applied"), "loan_id", "left")
-    updates = merged.where(applied).select("loan_id", *_CHANGEABLE)
-    return Changes(
-        append={
-            _LOAN_CHANGES: decided.where(F.col("conforms") & applied.isNotNull()),
-            **records(requests, decided.withColumn("reason", reason)),
-        },
-        replace={"loans": update_by_key(market.rows("loans"), updates, "loan_id")},
+    return (
+        Changes(replace={_MERGES: merges})
+        | records(requests, decided.withColumn("reason", reason))
+        | update_rows(market, "loans", merged.select("loan_id", *_CHANGEABLE))
     )
 
 
-def _merge_latest(loans: DataFrame, changes: DataFrame) -> DataFrame:
-    """The loans that have new changes, as merged, and whether that may be ``applied``."""
+def _merge_latest(market: Market, changes: DataFrame) -> DataFrame:
+    """The new rows of ``_MERGES`` for the loans that ``changes`` name."""
 
     def latest(name: str) -> Column:
-        change = F.struct("received_at", "request_id", "is_new", F.col(name).alias("value"))
-        return F.max(F.when(was_sent(name), change)).alias(f"_{name}")
-
-    def merged(name: str) -> Column:
-        return F.when(F.col(f"_{name}.is_new"), F.col(f"_{name}.value")).otherwise(F.col(name))
-
-    winners = changes.groupBy("loan_id").agg(
-        F.max("is_new").alias("is_new"), *map(latest, _CHANGEABLE)
-    )
+        change = F.struct("received_at", "request_id", F.col(name).alias("value"))
+        return F.max(F.when(was_sent(name), change)).alias(f"latest_{name}")
+
+    winners = changes.groupBy("loan_id").agg(*map(latest, _CHANGEABLE))
+    bases = {f"base_{name}": F.col(name) for name in _CHANGEABLE}
+    loans = market.rows("loans").join(winners, "loan_id").withColumns(bases)
+    if _MERGES in market:
+        earlier = market[_MERGES].select("loan_id", F.struct("*").alias("earlier"))
+        loans = loans.join(earlier, "loan_id", "left")
+        for name in _CHANGEABLE:
+            loans = loans.withColumns(_with_earlier_merge(name))
+
+    merged = {n: F.nvl2(f"latest_{n}", f"latest_{n}.value", f"base_{n}") for n in _CHANGEABLE}
+    final = {n: F.when(F.col("applied"), F.col(n)).otherwise(F.col(f"base_{n}")) for n in merged}
     return (
-        loans.join(winners.where("is_new"), "loan_id")
-        .withColumns({name: merged(name) for name in _CHANGEABLE})
-        .select("loan_id", *_CHANGEABLE, (~fails_check(*LOANS.fields)).alias("applied"))
+        loans.withColumns(merged)
+        .withColumn("applied", ~fails_check(*LOANS.fields))
+        .withColumns(final)
+        .select(*winners.columns, *bases, *_CHANGEABLE, "applied")
     )
+
+
+def _with_earlier_merge(name: str) -> dict[str, Column]:
+    """A column's base and latest change. What another job has stored since then replaces both."""
+    stored, change = F.col(name), F.col(f"earlier.latest_{name}")
+    is_as_left = F.isnotnull("earlier") & stored.eqNullSafe(F.col(f"earlier.{name}"))
+    change = F.when(is_as_left, change).otherwise(change.withField("value", stored))
+    return {
+        f"base_{name}": F.when(is_as_left, F.col(f"earlier.base_{name}")).otherwise(stored),
+        f"latest_{name}": F.greatest(change, f"latest_{name}"),
+    }

@@ -29,6 +29,9 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        self._files.mkdirs(self._child(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by renaming a draft. Never replaces a file."""
         draft, final = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)

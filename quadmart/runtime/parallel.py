@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 _ACTIONS_AT_ONCE = 8
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
 def for_each(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
-) -> dict[str, Result]:
+    spark: SparkSession, names: Iterable[Name], action: Callable[[Name], Result]
+) -> dict[Name, Result]:
     """``action(name)`` for every name. All are run to their end before a failure is raised."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = {

@@ -1,6 +1,7 @@
 """Intermediate results, written to shared storage so that they outlive any executor."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,8 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quadmart-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="quadmart-")
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
@@ -60,6 +65,11 @@ class Scratch:
         kept, measured = self.keep_measured(rows, count=F.count("*"))
         return kept, measured["count"]
 
+    def clear(self) -> None:
+        """Remove the tables kept so far."""
+        self._folder.remove()
+        self._folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+
     def close(self) -> None:
         self._folder.remove()
 

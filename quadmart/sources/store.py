@@ -2,7 +2,7 @@
 
 Spark commits one folder at a time, but a sanction and its loan, or a purchase and its audit event,
 must appear together. So every write goes to a new folder, and a small numbered file then lists the
-folders that make up each table::
+folders and files that make up each table::
 
     <target>/<table>/<random name>/part-*.parquet
     <target>/_commits/00000001.json
@@ -12,9 +12,12 @@ Nothing is overwritten or deleted, and a target has one writing job at a time.
 """
 
 import json
+import re
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +35,49 @@ class Files:
     paths: tuple[str, ...]
     schema: StructType
 
+    @classmethod
+    def behind(cls, rows: DataFrame) -> "Files":
+        """The single files that a plain scan reads."""
+        return cls(tuple(sorted(map(plain_path, rows.inputFiles()))), rows.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self.paths:
+            return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*self.paths)
 
+    def pinned(self, spark: SparkSession) -> "Files":
+        """The files that are there now, to which no later one is added."""
+        return Files(Files.behind(self.read(spark)).paths, self.schema)
+
+    def split(self, chosen: Iterable[str]) -> tuple["Files", "Files"]:
+        """The ``chosen`` paths, and the others."""
+        chosen = set(chosen)
+        if unknown := chosen.difference(self.paths):
+            raise ValueError(f"{min(unknown)} is not a part of the table")
+        others = tuple(path for path in self.paths if path not in chosen)
+        return Files(tuple(sorted(chosen)), self.schema), Files(others, self.schema)
+
+
+def plain_path(uri: str) -> str:
+    """A file's URI as Spark reports it, in the form in which Spark reads it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
 
 Contents = Mapping[str, DataFrame | Files]
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The arguments of a commit: rows to add to some tables, new contents for others, and notes."""
+    """The arguments of a commit: new contents for tables, rows to add after that, and notes."""
 
     append: Contents = field(default_factory=dict)
     replace: Contents = field(default_factory=dict)
-    notes: Mapping[str, str | int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def __or__(self, other: "Changes") -> "Changes":
+        """Both in one commit. Only one may append to a table; otherwise the second one wins."""
+        append = dict(**self.append, **other.append)
+        return Changes(append, {**self.replace, **other.replace}, {**self.notes, **other.notes})
 
 
 class Store:
@@ -58,7 +90,7 @@ class Store:
         self.uri = self.folder.uri
         self.version = self.folder.count("_commits/*.json")
         self.tables: dict[str, Files] = {}
-        self.notes: dict[str, str | int] = {}
+        self.notes: dict[str, Any] = {}
         if self.version:
             self._load(self.folder.read_text(_commit_name(self.version)))
 
@@ -76,22 +108,32 @@ class Store:
         rows.write.parquet(path)
         return Files((path,), rows.schema)
 
+    def is_staged_folder(self, path: str) -> bool:
+        """Whether ``path`` is a whole folder that ``stage`` wrote."""
+        return bool(re.fullmatch(rf"{re.escape(self.uri)}/[^/]+/[0-9a-f]{{32}}", path))
+
     def commit(
         self,
         *,
         append: Contents | None = None,
         replace: Contents | None = None,
-        notes: Mapping[str, str | int] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Write all the given tables, then make them and ``notes`` visible in one step."""
-        append, replace = append or {}, replace or {}
-        contents = dict(**append, **replace)
-        written = for_each(self.spark, contents, lambda name: self.stage(name, contents[name]))
+        self.apply(Changes(append or {}, replace or {}, notes or {}))
+
+    def apply(self, changes: Changes) -> None:
+        """``commit`` the given changes."""
+        parts = {(name, False): rows for name, rows in changes.replace.items()}
+        parts |= {(name, True): rows for name, rows in changes.append.items()}
+        written = for_each(self.spark, parts, lambda part: self.stage(part[0], parts[part]))
         with self._lock:
-            for name in append.keys() & self.tables.keys():
-                stored = self.tables[name]
-                written[name] = Files(stored.paths + written[name].paths, stored.schema)
-            text = self._describe({**self.tables, **written}, {**self.notes, **(notes or {})})
+            tables = dict(self.tables)
+            for (name, appends), files in written.items():
+                if appends and name in tables:
+                    files = Files(tables[name].paths + files.paths, tables[name].schema)
+                tables[name] = files
+            text = self._describe(tables, {**self.notes, **changes.notes})
             self.folder.create_text(_commit_name(self.version + 1), text)
             self.version += 1
             self._load(text)
@@ -101,7 +143,7 @@ class Store:
         self.commit(replace={name: rows})
         return self.read(name)
 
-    def _describe(self, tables: Mapping[str, Files], notes: Mapping[str, str | int]) -> str:
+    def _describe(self, tables: Mapping[str, Files], notes: Mapping[str, Any]) -> str:
         """Paths inside the store are kept relative, so that the folder can be moved."""
         listed = {
             name: {

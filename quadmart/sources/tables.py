@@ -1,11 +1,13 @@
 """Opening the marketplace's tables with their declared schemas."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmart.market import Market
-from quadmart.model.tables import PUBLISHED, SOURCE, TABLES, WRITE_REQUESTS
+from quadmart.model.rules import Table
+from quadmart.model.tables import DELIVERED, PUBLISHED, SOURCE, TABLES
 from quadmart.operators.layouts import nest
 from quadmart.sources.store import Files, Store
 
@@ -21,37 +23,46 @@ def open_market(spark: SparkSession, source: Source) -> Market:
     if isinstance(source, Market):
         return source
     store = Store(spark, source)
-    files = _locate_tables(store)
+    files = delivered_tables(store, must_exist=bool(store.version)) | store.tables
     market = Market(
         {name: partial(table.read, spark) for name, table in files.items()},
-        issued_ids={name: store.notes.get(issued_id_note(name)) for name in files},
+        issued_ids={name: store.notes.get(issued_id_note(name)) for name in SOURCE},
     )
     return nest(market) if PUBLISHED.keys() <= files.keys() else market
 
 
-def open_working_copy(spark: SparkSession, source: Source, target: str | None) -> Store:
-    """The store in which jobs change the marketplace, started from ``source`` on first use.
+def open_target(spark: SparkSession, target: str | None, layout: Mapping[str, Table]) -> Store:
+    """A store for tables of ``layout``. One that holds the other layout is refused.
 
-    The source's files are listed, not copied, so they must stay in place. They are never changed:
-    appends add folders to the target, and updates rewrite a table there. If the source is itself
-    a working copy, its record of decided requests comes along.
+    Readers follow one layout only, so whatever was written in the other would be lost to them.
     """
     store = Store(spark, target)
-    if SOURCE.keys().isdisjoint(store.tables):
-        origin = None if isinstance(source, Market) else Store(spark, source)
-        if origin and not SOURCE.keys().isdisjoint(_locate_tables(origin)):
-            store.commit(replace=_locate_tables(origin), notes=origin.notes)
-        else:
-            market = open_market(spark, source)
-            store.commit(replace={name: market[name] for name in SOURCE if name in market})
+    if layout is SOURCE and PUBLISHED.keys() & store.tables.keys():
+        raise ValueError(f"{store.uri} is a published database; use it as the source instead")
+    if layout is PUBLISHED and SOURCE.keys() & store.tables.keys():
+        raise ValueError(f"{store.uri} is a working copy; publish it to another target")
     return store
 
 
+def delivered_tables(store: Store, must_exist: bool = True) -> dict[str, Files]:
+    """The tables that were delivered to a folder, unless a commit there has taken their place."""
+    return {
+        name: Files((f"{store.uri}/{name}.parquet",), table.schema)
+        for name, table in DELIVERED.items()
+        if name not in store and (not must_exist or store.folder.has(f"{name}.parquet"))
+    }
+
+
 def issued_id_note(name: str) -> str:
     """The note in which a job that deletes from table ``name`` leaves the table's last id."""
     return f"last id of {name}"
 
 
+def issued_id_notes(market: Market) -> dict[str, int | None]:
+    """The notes that keep a copy of ``market`` from using its deleted rows' ids again."""
+    return {issued_id_note(name): last for name, last in market.issued_ids.items()}
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,14 +72,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only through a glob pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def _locate_tables(store: Store) -> dict[str, Files]:
-    """The tables committed to a folder, and beneath them any that were delivered to it."""
-    delivered = {
-        table.name: Files((f"{store.uri}/{table.name}.parquet",), table.schema)
-        for table in (*SOURCE.values(), WRITE_REQUESTS)
-        if table.name not in store
-        and (not store.version or store.folder.has(f"{table.name}.parquet"))
-    }
-    return delivered | store.tables

@@ -4,6 +4,6 @@ By default a job works through the files that are there, stops, and returns its
 on the same target, it goes on with the new files. A ``Pace`` with an interval keeps it running.
 
 No job uses a watermark, because a row may come again or late by any amount. Jobs that must count
-a row once test each micro-batch against the ids in their own target. Jobs whose figures are minima
-and maxima, which repeats cannot change, are streaming aggregates with their state in RocksDB.
+a row once test each micro-batch against a ``Ledger`` of ids in their own target. The leading bids,
+which repeats cannot change, are a streaming aggregate with its state in RocksDB.
 """

@@ -1,66 +1,34 @@
-"""Admitting and logging trade as it arrives, and watching that the log keeps up."""
+"""Logging trade as it arrives, and watching that the log keeps up."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmart.functions.conditions import any_of, own_faults
-from quadmart.functions.times import hour_number
-from quadmart.model.tables import PURCHASES, SOURCE
-from quadmart.operators.audit import WORDINGS, all_audit_events, audit_events, job_actor, source_id
+from quadmart.model.tables import SOURCE
+from quadmart.operators.audit import WORDINGS, all_audit_events, job_actor, source_id
 from quadmart.operators.frames import union_all
-from quadmart.operators.gate import gate_purchases
+from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Changes, Store
-from quadmart.sources.tables import open_market, stream_table
+from quadmart.sources.tables import stream_table
+from quadmart.streaming.ledger import Ledger
 from quadmart.streaming.runner import Pace, first_arrivals, run_stream
-from quadmart.streaming.upserts import KeyedTable
 
-ADMITTED = "admitted_purchases"
-REFUSED = "refused_purchases"
-ADMISSION_EVENTS = "admission_events"
 TRADE_EVENTS = "trade_events"
 SET_ASIDE = "undescribed_arrivals"
-AUDIT_ALERTS = KeyedTable("audit_alerts", ("purchase_id",), live="is_open")
 
+_ALERT = ["purchase_id", "listing_id", "purchased_at"]
+_EVENT = ["purchase_id", "logged_at"]
 
-def stream_purchase_gate(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    *,
-    actor: str | None = None,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Admit or refuse each arriving purchase once, and log the admitted ones.
 
-    Every micro-batch meets the stored tables as they then are. Returns each purchase with its
-    reason, and its number of audit events as read back.
-    """
-    store = Store(spark, target)
-    invalid = any_of(condition for _, condition in own_faults(*PURCHASES.fields))
-    reason = F.coalesce("refusal", F.when(invalid, "invalid_row")).alias("reason")
-
-    def admit(batch: DataFrame, scratch: Scratch) -> Changes:
-        purchases = first_arrivals(batch, [PURCHASES.id], store, [ADMITTED, REFUSED], scratch)
-        gated = gate_purchases(open_market(spark, source), purchases, purchases)
-        judged = scratch.keep(gated.select(*PURCHASES.columns, reason))
-        admitted = judged.where(F.col("reason").isNull()).drop("reason")
-        events = audit_events(PURCHASES.name, admitted, F.localtimestamp(), job_actor(actor))
-        refused = judged.where(F.col("reason").isNotNull())
-        return Changes(append={ADMITTED: admitted, REFUSED: refused, ADMISSION_EVENTS: events})
-
-    arriving = stream_table(spark, source, PURCHASES.name, pace.files_per_batch)
-    run_stream(arriving, store, "purchase_gate", admit, pace)
-
-    logged = store.read(ADMISSION_EVENTS).groupBy(PURCHASES.id).count()
-    return (
-        union_all([store.read(ADMITTED), store.read(REFUSED)])
-        .join(logged, PURCHASES.id, "left")
-        .withColumn("audit_events", F.coalesce("count", F.lit(0)))
-        .select(PURCHASES.id, "buyer_id", "listing_id", "amount", "reason", "audit_events")
-    )
+def open_alerts(entries: DataFrame) -> DataFrame:
+    """Of the entries in ``AUDIT_ALERTS``, those that open an alert which no other has closed."""
+    return entries.groupBy(*_ALERT).agg(F.bool_and("is_open").alias("is_open")).where("is_open")
+
+
+AUDIT_ALERTS = Ledger("audit_alerts", "purchase_id", settle=open_alerts)
+EVENT_TIMES = Ledger("audit_event_times", "purchase_id")
 
 
 def stream_audit_log(
@@ -76,13 +44,13 @@ def stream_audit_log(
     Trade with a null where its sentence needs a value is set aside.
     """
     store = Store(spark, target)
-    ids = [SOURCE[name].id for name in WORDINGS]
+    ledgers = [Ledger(f"logged_{name}", SOURCE[name].id) for name in WORDINGS]
     described = F.col("detail").isNotNull()
 
     def log(batch: DataFrame, scratch: Scratch) -> Changes:
-        events = first_arrivals(batch, ids, store, [TRADE_EVENTS, SET_ASIDE], scratch)
-        set_aside = events.where(~described).select("event_type", *ids)
-        return Changes(append={TRADE_EVENTS: events.where(described), SET_ASIDE: set_aside})
+        events, noted = first_arrivals(batch, ledgers, store, scratch)
+        set_aside = events.where(~described).select("event_type", *[each.key for each in ledgers])
+        return noted | Changes(append={TRADE_EVENTS: events.where(described), SET_ASIDE: set_aside})
 
     trade = {name: stream_table(spark, source, name, pace.files_per_batch) for name in WORDINGS}
     events = all_audit_events(trade, F.localtimestamp(), job_actor(actor))
@@ -97,34 +65,33 @@ def stream_unaudited_purchases(
 ) -> DataFrame:
     """Keep an alert open for each purchase that has no audit event in the hour that follows it.
 
-    An event that arrives later closes the alert again. The hour after a purchase lies in two
-    clock hours, so it is enough to remember the last event of the first and the first event of
-    the second: the state per purchase is constant, however many events name it.
+    An event that arrives later closes the alert again. Only open alerts and the times of events are
+    stored, so an audited purchase leaves nothing behind. If it comes again, it is judged again.
     """
-    bought, logged = F.col("purchased_at"), F.col("logged_at")
-    purchases = (
-        stream_table(spark, source, "purchases", pace.files_per_batch)
-        .where(bought.isNotNull())
-        .select("purchase_id", hour_number(bought).alias("hour"), "listing_id", bought)
-    )
-    events = (
-        stream_table(spark, source, "audit_log", pace.files_per_batch)
-        .where(F.col("purchase_id").isNotNull())
-        .select("purchase_id", logged, F.explode(F.lit([0, 1])).alias("hours_later"))
-        .withColumn("hour", hour_number(logged) - F.col("hours_later"))
-    )
-    in_same_hour = F.max(F.when(F.col("hours_later") == 0, logged)) >= F.max(bought)
-    deadline = F.max(bought) + F.lit(timedelta(hours=1))
-    in_next_hour = F.min(F.when(F.col("hours_later") == 1, logged)) <= deadline
-    alerts = (
-        union_all([purchases, events])
-        .groupBy("purchase_id", "hour")
-        .agg(
-            F.max("listing_id").alias("listing_id"),
-            F.max(bought).alias("purchased_at"),
-            (~(in_same_hour | in_next_hour).eqNullSafe(True)).alias("is_open"),
-        )
-        .where(bought.isNotNull())
-        .drop("hour")
-    )
-    return AUDIT_ALERTS.follow(alerts, Store(spark, target), pace).drop("is_open")
+    store = Store(spark, target)
+
+    def watch(batch: DataFrame, scratch: Scratch) -> Changes:
+        arrived = scratch.keep(batch.distinct())
+        purchases = arrived.where("purchased_at IS NOT NULL").select(*_ALERT)
+        new_events = arrived.where("logged_at IS NOT NULL").select(*_EVENT)
+        asked, events = purchases.withColumn("is_open", F.lit(False)), new_events
+        if AUDIT_ALERTS.name in store:
+            waiting = open_alerts(AUDIT_ALERTS.near(store, arrived))
+            named = arrived.select("purchase_id").distinct()
+            asked = asked.union(waiting.join(named, "purchase_id", "left_semi"))
+            events = events.union(EVENT_TIMES.near(store, purchases))
+        asked = scratch.keep(asked.groupBy(*_ALERT).agg(F.bool_or("is_open").alias("was_open")))
+
+        bought = F.col("purchased_at")
+        in_time = F.col("logged_at").between(bought, bought + F.lit(timedelta(hours=1)))
+        audited = lookup(events, asked, "purchase_id").where(in_time).groupBy("purchase_id").count()
+        judged = asked.join(audited, "purchase_id", "left").withColumn("is_open", F.isnull("count"))
+        entries = judged.where("is_open != was_open").select(*_ALERT, "is_open")
+        return AUDIT_ALERTS.add(store, entries) | EVENT_TIMES.add(store, new_events)
+
+    arriving = [
+        stream_table(spark, source, name, pace.files_per_batch).select(*columns)
+        for name, columns in (("purchases", _ALERT), ("audit_log", _EVENT))
+    ]
+    run_stream(union_all(arriving).dropna(subset="purchase_id"), store, "unaudited", watch, pace)
+    return open_alerts(store.read(AUDIT_ALERTS.name)).drop("is_open")

@@ -6,8 +6,9 @@ from quadmart.model.tables import WRITE_REQUESTS
 from quadmart.plans.replay.turns import OUTCOMES, decide_in_order
 from quadmart.plans.writes.requests import undecided
 from quadmart.runtime.scratch import Scratch
+from quadmart.sources.copies import open_working_copy
 from quadmart.sources.store import Changes
-from quadmart.sources.tables import open_market, open_working_copy, stream_table
+from quadmart.sources.tables import open_market, stream_table
 from quadmart.streaming.runner import Pace, run_stream
 
 
@@ -16,9 +17,11 @@ def replay_write_requests(
 ) -> DataFrame:
     """Apply arriving inserts, calls, updates and deletes, in order, to the working copy ``target``.
 
-    Each micro-batch changes all tables in one commit. A request that arrives after later ones
-    have been committed takes its turn then; one that arrives again is ignored. Returns every
-    request's ``reason``, null if it was carried out, and the ``new_id`` of the row that it made.
+    Each micro-batch changes all tables in one commit. It takes all files that have arrived,
+    whatever ``pace.files_per_batch`` says, because statements and their order reach across files.
+    A request that arrives after later ones have been committed takes its turn then, unless its
+    statement has been decided; one that arrives again is ignored. Returns every request's
+    ``reason``, null if it was carried out, and the ``new_id`` of the row that it made.
     """
     store = open_working_copy(spark, source, target)
 
@@ -28,6 +31,6 @@ def replay_write_requests(
             return Changes()
         return decide_in_order(open_market(spark, store.uri), requests, scratch)
 
-    arriving = stream_table(spark, source, WRITE_REQUESTS.name, pace.files_per_batch)
+    arriving = stream_table(spark, source, WRITE_REQUESTS.name)
     run_stream(arriving, store, "replay", apply, pace)
     return store.read(OUTCOMES)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.operators.frames import union_all
-from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
+from quadmart.sources.rewrites import merge_appended
 from quadmart.sources.store import Changes, Store
+from quadmart.streaming.ledger import Ledger
 
+_MERGE_FOLDERS_AFTER = 32
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +47,8 @@ def run_stream(
     Spark repeats the last micro-batch if a job stops before its checkpoint is complete. The
     batch's identity is committed together with its changes, so a repeat is noticed and skipped.
     If the checkpoint is lost, all files arrive again as new batches, like any other redelivery.
-    ``absorb`` and its changes should read the batch only once.
+    ``absorb`` and its changes should read the batch only once. The folders that batches append are
+    merged from time to time.
     """
     progress = f"last batch of {name}"
 
@@ -58,8 +61,8 @@ def run_stream(
             return
         with Scratch(store.spark) as scratch:
             changes = absorb(batch, scratch)
-            notes = {**changes.notes, progress: identity}
-            store.commit(append=changes.append, replace=changes.replace, notes=notes)
+            store.apply(changes | Changes(notes={progress: identity}))
+        merge_appended(store, changes.append, _MERGE_FOLDERS_AFTER)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with session_settings(store.spark, _STATE_ON_DISK):
@@ -79,23 +82,26 @@ def run_stream(
 
 
 def first_arrivals(
-    batch: DataFrame, ids: Sequence[str], store: Store, recorded_in: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """Each row of ``batch`` once, unless one of the tables ``recorded_in`` already has its id.
+    batch: DataFrame, ledgers: Sequence[Ledger], store: Store, scratch: Scratch
+) -> tuple[DataFrame, Changes]:
+    """Each row of ``batch`` once unless it came before, and the changes that record its coming.
 
-    Every row has exactly one of the columns ``ids`` filled. Only the batch's range of ids is looked
-    up, which lets Parquet skip the old part of a long history. Unlike a streaming
-    ``dropDuplicates``, this also merges copies before they are shuffled.
+    Every row has the key of exactly one of ``ledgers`` filled. Unlike a streaming
+    ``dropDuplicates``, this merges copies before they are shuffled.
     """
-    lowest = {f"lowest_{key}": F.min(key) for key in ids}
-    highest = {f"highest_{key}": F.max(key) for key in ids}
-    rows, ends = scratch.keep_measured(batch.distinct(), **lowest, **highest)
-    records = [store.read(name) for name in recorded_in if name in store]
-    if not records:
-        return rows
-    fresh = rows
-    for key in ids:
-        in_range = F.col(key).between(ends[f"lowest_{key}"], ends[f"highest_{key}"])
-        known = union_all(records).select(key).where(in_range)
-        fresh = lookup(fresh, known, key, "left_anti", sample_from=rows)
-    return scratch.keep(fresh.select(*batch.columns))
+
+    def own(rows: DataFrame, ledger: Ledger) -> DataFrame:
+        return rows.where(F.col(ledger.key).isNotNull())
+
+    def unseen(rows: DataFrame, ledger: Ledger) -> DataFrame:
+        if ledger.name not in store:
+            return rows
+        return rows.join(ledger.near(store, rows), ledger.key, "left_anti").select(*rows.columns)
+
+    fresh = scratch.keep(batch.distinct())
+    if any(ledger.name in store for ledger in ledgers):
+        fresh = scratch.keep(union_all(unseen(own(fresh, ledger), ledger) for ledger in ledgers))
+    changes = Changes()
+    for ledger in ledgers:
+        changes |= ledger.add(store, own(fresh, ledger).select(ledger.key))
+    return fresh, changes

@@ -9,6 +9,7 @@ from quadmart.model.tables import MONEY_TOTAL
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Changes, Store
 from quadmart.sources.tables import open_market, stream_table
+from quadmart.streaming.ledger import Ledger
 from quadmart.streaming.runner import Pace, first_arrivals, run_stream
 from quadmart.streaming.upserts import KeyedTable
 
@@ -104,16 +105,15 @@ def _keep_totals(
     ``figures`` aggregate both contributions and stored totals. The ids of the purchases that have
     been counted are committed with the totals.
     """
-    counted = f"{table.name}_purchase_ids"
+    counted = Ledger(f"{table.name}_purchase_ids", "purchase_id")
 
     def add_up(batch: DataFrame, scratch: Scratch) -> Changes:
-        purchases = first_arrivals(batch, ["purchase_id"], store, [counted], scratch)
+        purchases, noted = first_arrivals(batch, [counted], store, scratch)
         totals = contributions(purchases).groupBy(*table.key).agg(*figures)
         if table.name in store:
             gained = scratch.keep(totals)
             totals = table.matching(store, gained).union(gained).groupBy(*table.key).agg(*figures)
-        upsert = table.upsert(store, totals)
-        return Changes({**upsert.append, counted: purchases.select("purchase_id")}, upsert.replace)
+        return noted | table.upsert(store, totals)
 
     arriving = stream_table(store.spark, source, "purchases", pace.files_per_batch)
     run_stream(arriving, store, table.name, add_up, pace)

@@ -30,6 +30,8 @@ class Database:
             name: {given["id"]: complete_row(name, given) for given in delivered.get(name, ())}
             for name in SOURCE
         }
+        # Links are simply appended to their product's lists here.
+        self.tables["added_links"] = {}
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.outcomes: dict[int, tuple] = {}
 

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
 
-from quadmart.model.tables import SOURCE, TABLES, WRITE_REQUESTS
+from quadmart.model.tables import DELIVERED, TABLES
 from quadmart.plans import plain_sql
 from quadmart.runtime.session import session_settings
 
-DELIVERED = [*SOURCE, WRITE_REQUESTS.name]
-
 # Made up for the tests: a valid value for every required column that a test leaves out.
 _USUAL_VALUES = {
     "universities": {"university_name": "North", "country": "Chile", "email_domain": "@u{id}.test"},
@@ -91,6 +89,7 @@ _USUAL_VALUES = {
         "actor": "tester",
     },
     "write_requests": {"batch_id": 1, "received_at": "2026-08-30", "actor": "app"},
+    "followup_requests": {"batch_id": 1, "received_at": "2026-08-30", "actor": "app"},
 }
 
 

@@ -6,10 +6,11 @@ import pytest
 
 from quadmart import Store, open_market
 from quadmart.operators.deletes import delete_rows, find_blockers
+from quadmart.plans.loading.database import load_database
 from quadmart.plans.loading.publish import publish_market
 from quadmart.plans.loading.sql import register_database, run_sql
 from quadmart.plans.reports import catalog, people, reliability, trade
-from tests.support import assert_matches_sql, frame, row, values, write_market
+from tests.support import assert_matches_sql, deliver, frame, row, values, write_market
 
 VIEWS = (
     catalog.service_rate_rank,
@@ -28,7 +29,7 @@ def session(spark):
 @pytest.fixture(scope="module")
 def untidy_database(session, untidy_data, tmp_path_factory) -> str:
     target = str(tmp_path_factory.mktemp("database"))
-    publish_market(session, untidy_data, target)
+    publish_market(session, untidy_data, target, database="untidy")
     return target
 
 
@@ -52,6 +53,48 @@ def tiny_database(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("view", VIEWS)
 def test_views_show_their_reports(session, untidy_database, untidy_data, view):
     assert_matches_sql(session.table(view.__name__), view, untidy_data)
+    assert_matches_sql(session.table(f"untidy.{view.__name__}"), view, untidy_data)
+
+
+def test_a_refreshed_leaderboard_has_the_new_mean_rating(spark, market_of):
+    session, source = spark.newSession(), market_of(accounts=[row(1, rating=8, completed_sales=10)])
+    assert values(reliability.seller_leaderboard(session, source), "reliability") == [8]
+    deliver(source, "accounts", [row(2**40, rating=2, completed_sales=10)])
+
+    session.sql("REFRESH TABLE seller_leaderboard")
+
+    assert values(session.table("seller_leaderboard"), "reliability") == [6.5, 3.5]
+
+
+def test_a_named_database_follows_further_loads(spark, market_of, tmp_path):
+    location, far = str(tmp_path / "it's here"), 2**40
+    source = market_of(
+        accounts=[row(1, rating=8, completed_sales=10)],
+        products=[row(1, category_names=["Óptica"])],
+        purchases=[row(far)],
+    )
+    load_database(spark, source, "campus", location)
+    assert values(spark.table("campus.seller_leaderboard"), "reliability") == [8]
+    deliver(source, "accounts", [row(n, rating=2, completed_sales=10) for n in (2, far)])
+    deliver(source, "products", [row(2, category_names=["optica", "Arte"])])
+    deliver(source, "purchases", [row(far), row(1), row(2)])
+
+    for _ in range(2):
+        counts = dict(values(load_database(spark, source, "campus", location)))
+
+    board = values(spark.table("campus.seller_leaderboard"), "reliability", "row_position", "gap")
+    assert (counts["seller"], counts["purchase"], counts["category_product"]) == (3, 3, 3)
+    assert board == [(6, 1, 0), (3, 2, -3), (3, 3, 0)]
+    assert values(spark.table("campus.platform_running_revenue"), "running_revenue") == [10, 20, 30]
+    assert values(spark.table("campus.category")) == [(1, "Óptica"), (2, "Arte")]
+
+
+def test_publishing_again_moves_the_named_tables(spark, market_of, target):
+    for sellers in (1, 2):
+        source = market_of(accounts=[row(n, completed_sales=10) for n in range(sellers)])
+        publish_market(spark, source, target, database="moving")
+
+        assert spark.table("moving.seller_leaderboard").count() == sellers
 
 
 @pytest.mark.parametrize(

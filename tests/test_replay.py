@@ -1,5 +1,7 @@
 """Replaying mixed requests gives exactly what applying them one by one gives."""
 
+from collections import Counter
+
 from quadmart import Store, open_market
 from quadmart.model.tables import SOURCE
 from quadmart.plans.writes.requests import QUARANTINE
@@ -9,12 +11,28 @@ from tests.support import deliver, request, row, values
 from tests.untidy import untidy_market
 
 
+def split_off_added_links(products: list[dict], delivered: list[dict]) -> Counter:
+    """Cut the products' lists back to their delivered lengths, and return the rest as pairs."""
+    added = Counter()
+    for product, before in zip(products, delivered):
+        for listed in ("subject_ids", "category_names"):
+            length = len(before[listed] or ())
+            for link in (product[listed] or [])[length:]:
+                ends = (link, None) if listed == "subject_ids" else (None, link)
+                added[product["product_id"], *ends] += 1
+                product[listed] = before[listed] and product[listed][:length]
+    return added
+
+
 def assert_same_state(spark, target: str, outcomes, expected: Database) -> None:
     assert values(outcomes) == sorted(expected.outcomes.values())
     market = open_market(spark, target)
     for name, table in SOURCE.items():
         stored = market.rows(name).orderBy(table.id).toArrow().to_pylist()
-        assert stored == [found for _, found in sorted(expected.tables[name].items())], name
+        wanted = [dict(found) for _, found in sorted(expected.tables[name].items())]
+        if name == "products":
+            assert Counter(values(market["added_links"])) == split_off_added_links(wanted, stored)
+        assert stored == wanted, name
     rejected = [(key, reason) for key, _, reason, _ in sorted(expected.outcomes.values()) if reason]
     assert values(Store(spark, target).read(QUARANTINE), "request_id", "reason") == rejected
 

@@ -7,11 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quadmart import Store
+from quadmart.plans.insights.oversight import audit_reconciliation
 from quadmart.plans.loading.compaction import compact_tables
-from quadmart.streaming import intake, totals
+from quadmart.plans.reports.trade import seller_revenue
+from quadmart.plans.writes.inserts import insert_purchases
+from quadmart.streaming import admission, intake, ledger, runner, totals
 from quadmart.streaming.runner import Pace
 from quadmart.streaming.upserts import KeyedTable
-from tests.support import assert_matches_sql, deliver, frame, row, values
+from tests.support import assert_matches_sql, deliver, frame, request, row, values
 from tests.untidy import untidy_market
 
 STREAMED = ("purchases", "offers", "loans", "barters", "audit_log")
@@ -23,7 +26,8 @@ STREAMED = ("purchases", "offers", "loans", "barters", "audit_log")
         totals.stream_seller_revenue,
         totals.stream_highest_offer,
         totals.stream_daily_payment_volume,
-        intake.stream_purchase_gate,
+        admission.stream_purchase_gate,
+        admission.stream_trade_into_market,
         intake.stream_audit_log,
         intake.stream_unaudited_purchases,
     ],
@@ -35,16 +39,21 @@ def test_stopping_on_either_side_of_a_commit(spark, market_of, target, stop_at_c
         for name in STREAMED:
             deliver(source, name, tables[name][part::3])
     pace = Pace(files_per_batch=1)
+    opening = int(job.__module__ == admission.__name__)
 
-    with stop_at_commit(2):
+    with stop_at_commit(opening + 2):
         job(spark, source, target, pace=pace)
-    with stop_at_commit(2, completed=True):
+    with stop_at_commit(opening + 2, completed=True):
         job(spark, source, target, pace=pace)
     result = job(spark, source, target, pace=pace)
 
-    assert Store(spark, target).version == 3
+    assert Store(spark, target).version == opening + 3
     if job is intake.stream_audit_log:
         assert_matches_sql(result.dropna().drop("logged_at", "actor"), job, source, "trade_events")
+    elif job is admission.stream_trade_into_market:
+        assert_matches_sql(result.drop("audit_id"), job, source, "admitted_trade")
+        logged = values(result.dropna(subset="detail").select("audit_id"))
+        assert logged == list(range(1, Store(spark, target).read("audit_log").count() + 1))
     else:
         assert_matches_sql(result, job, source)
 
@@ -147,3 +156,71 @@ def test_versions_are_merged_without_changing_the_table(spark, target):
 
     assert seen[1:] == [{2: 1, None: 2}, {2: 1, None: 2, 3: 3}, {None: 2, 3: 3, 1: 4}]
     assert len(store.tables["t"].paths) == 2
+
+
+def test_reports_and_write_jobs_share_the_gates_target(spark, market_of, target):
+    payment = {"amount": "7", "payment_method": "Giro"}
+    source = market_of(
+        accounts=[row(1)],
+        listings=[row(1), row(2)],
+        products=[row(1)],
+        purchases=[row(1, amount=60_000), row(0, listing_id=2)],
+        write_requests=[request(1, "new_purchase", payment, user_id=1, listing_id=1)],
+    )
+    admission.stream_purchase_gate(spark, source, target)
+    insert_purchases(spark, source, target)
+    deliver(source, "products", [row(2, listing_id=2)])
+    deliver(source, "purchases", [row(2), row(3, listing_id=2)])
+
+    decided = admission.stream_purchase_gate(spark, source, target)
+
+    refused = values(decided.dropna(subset="reason"), "purchase_id", "reason")
+    assert refused == [(0, "out_of_stock"), (2, "id_taken")]
+    assert values(seller_revenue(spark, target), "revenue") == [60_017]
+    assert sum(values(audit_reconciliation(spark, target), "logged_once")) == 3
+    assert values(Store(spark, target).read("audit_log"), "audit_id") == [1, 2, 3]
+
+
+def test_files_read_per_batch_do_not_follow_the_history(spark, market_of, target, monkeypatch):
+    monkeypatch.setattr(ledger, "_MERGE_AFTER", 3)
+    monkeypatch.setattr(ledger, "_ROWS_PER_FILE", 10)
+    source, read, near = market_of(purchases=map(row, range(10))), [], ledger.Ledger.near
+    for batch in range(1, 31):
+        deliver(source, "purchases", map(row, [*range(10 * batch, 10 * batch + 10), 3 * batch]))
+
+    def counting(*arguments):
+        found = near(*arguments)
+        read.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(ledger.Ledger, "near", counting)
+    days = totals.stream_daily_payment_volume(spark, source, target, pace=Pace(files_per_batch=1))
+
+    assert values(days, "purchase_count") == [310]
+    assert len(Store(spark, target).tables["daily_payment_volume_purchase_ids"].paths) >= 30
+    assert len(read) == 30 and max(read[15:]) <= max(read[:15]) <= 4
+
+
+def test_settled_purchases_leave_the_alerts(spark, market_of, target, monkeypatch):
+    monkeypatch.setattr(ledger, "_MERGE_AFTER", 1)
+    source = market_of(purchases=map(row, range(4)))
+    for events in ([1], [2, 0], [], []):
+        deliver(source, "audit_log", [row(n, purchase_id=n) for n in events])
+        deliver(source, "purchases", [row(1), row(3)])
+
+    alerts = intake.stream_unaudited_purchases(spark, source, target, pace=Pace(files_per_batch=1))
+
+    stored = Store(spark, target).read(intake.AUDIT_ALERTS.name)
+    assert values(alerts, "purchase_id") == values(stored, "purchase_id") == [3]
+
+
+def test_a_stream_merges_the_folders_that_it_appends(spark, market_of, target, monkeypatch):
+    monkeypatch.setattr(runner, "_MERGE_FOLDERS_AFTER", 2)
+    source = market_of(purchases=[row(0)])
+    for number in range(1, 5):
+        deliver(source, "purchases", [row(number), row(number - 1)])
+
+    events = intake.stream_audit_log(spark, source, target, pace=Pace(files_per_batch=1))
+
+    assert values(events, "source_id") == [0, 1, 2, 3, 4]
+    assert len(Store(spark, target).tables[intake.TRADE_EVENTS].paths) == 3

@@ -5,8 +5,10 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import ByteType
 
 from quadmart import Store, open_market
+from quadmart.model.rules import Field
 from quadmart.plans.quality.integrity import orphan_rows
 from quadmart.plans.quality.payloads import defaulted_payload_fields, unfit_payload_fields
 from quadmart.plans.writes import audit, deletes, inserts, links, sanctions, updates
@@ -149,10 +151,19 @@ def test_synced_counters_need_no_second_correction(spark, market_of, target):
 
     corrected = [values(updates.sync_sales_counters(spark, source, target)) for _ in range(2)]
 
-    assert corrected == [[(1, 0, 2)], []]
+    assert corrected == [[(1, 0, 2, None)], []]
     assert values(open_market(spark, target)["accounts"], "completed_sales") == [2]
 
 
+def test_a_count_that_does_not_fit_is_reported_and_not_stored(spark, market_of, target, monkeypatch):
+    # A counter of one byte stands in for the billions of purchases that overflow the real one.
+    monkeypatch.setattr(updates, "ACCOUNTS", {"completed_sales": Field("", ByteType())})
+    source = market_of(**BASICS, purchases=map(row, range(128)))
+
+    assert values(updates.sync_sales_counters(spark, source, target)) == [(1, 0, 128, "too_large")]
+    assert values(open_market(spark, target)["accounts"], "completed_sales") == [0]
+
+
 def test_a_late_change_does_not_overwrite_a_newer_one(spark, market_of, target):
     newer = request(2, "update_loan", {"status": "Devuelto"}, loan_id=1)
     change = {"status": "Demorado", "returned_at": None}
@@ -171,7 +182,7 @@ def test_a_late_change_does_not_overwrite_a_newer_one(spark, market_of, target):
     ]
 
 
-def test_links_are_added_behind_the_stored_ones(spark, market_of, target):
+def test_links_are_added_beside_the_stored_ones(spark, market_of, target):
     names = ["ANO", "Nueva", "nuéva"]
     requests = [
         request(n, "link_category", {"category_name": v}, product_id=1) for n, v in enumerate(names)
@@ -189,10 +200,10 @@ def test_links_are_added_behind_the_stored_ones(spark, market_of, target):
 
     first_run = ["already_stored", "added", "repeated", "added"]
     assert values(outcomes, "outcome") == first_run + ["already_stored"] * 4
-    assert values(open_market(spark, target)["products"], "category_names", "subject_ids") == [
-        (["Año", None, "Año", "Nueva"], [3]),
-        (None, None),
-    ]
+    market = open_market(spark, target)
+    assert values(market["products"]) == values(open_market(spark, source)["products"])
+    assert values(market.category_links()) == [(1, "Año"), (1, "Nueva")]
+    assert values(market.subject_links("price")) == [(1, 3, 10)]
 
 
 @pytest.fixture

@@ -35,7 +35,7 @@ _TEXTS = ["plain", "", "NULL", "it's 'so'", "a\\", "one\r\ntwo'),\n(1, 'x');\n",
 
 
 def untidy_market(seed: int, requests: int = 700) -> dict[str, list[dict]]:
-    """The rows of all twelve delivered tables."""
+    """The rows of all thirteen delivered tables."""
     return _Maker(seed).tables(requests)
 
 
@@ -78,7 +78,9 @@ class _Maker:
             row(FIRST_ID + 2, subjects=[], email_domain="@ANO.test"),
             row(FIRST_ID + 3, email_domain="nowhere"),
         ]
-        return tables
+        first = FIRST_ID + requests - 5
+        followups = [row(first + number, **self.followup(requests)) for number in range(requests)]
+        return tables | {"followup_requests": followups + followups[::7]}
 
     def pick(self, usual, *odd, chance: float = 0.1):
         """One of ``usual``, or now and then one of ``odd``."""
@@ -216,6 +218,46 @@ class _Maker:
             "payload": self.as_json(payloads[kind]),
         }
 
+    def followup(self, requests: int) -> dict:
+        def number(*usual: str | None):
+            return self.pick(usual, None, "-1", "5.", ".5", "1e1", "11", 7, True, {"value": "7"})
+
+        def text(*usual: str | None):
+            return self.pick(usual, None, "", "t" * 256, 7, ["x"])
+
+        payloads = {
+            "grant_admin": {
+                "permission_level": text(*codes.PERMISSION_LEVELS),
+                "support_area": text("Pagos"),
+                "assigned_at": text(*_TIMES),
+            },
+            "grant_seller": {"rating": number("0", "7.5"), "completed_sales": number("0", "12")},
+            "grant_buyer": {"search_preferences": text(None, *_TEXTS)},
+            "new_product": {
+                "price": number(*_AMOUNTS),
+                "rating": number("10.0", None),
+                "item_condition": text(*codes.ITEM_CONDITIONS),
+                "stock": number("0", "3"),
+            },
+            "new_service": {
+                "modality": text(*codes.MODALITIES),
+                "hourly_rate": number(*_AMOUNTS),
+                "availability": text("evenings", " ", "\t"),
+                "rating": number("10.0", None),
+            },
+            "delete_category": {"category_name": text(*_CATEGORIES[:3], "ANO", "Nueva")},
+            "delete_subject": {"subject_id": number("1", "03", "99")},
+            **dict.fromkeys(["delete_product", "delete_purchase", "delete_barter", "new_loan"], {}),
+        }
+        kind, makers = self.pick(payloads), range(FIRST_ID, FIRST_ID + requests)
+        named = ("user", "listing", "product", "purchase", "barter")
+        return {
+            "kind": kind,
+            **{f"{name}_id": self.parent(name, None, share=1) for name in named},
+            **{f"{name}_request_id": self.pick([None], *makers, chance=0.4) for name in named[:2]},
+            "payload": self.as_json(payloads[kind]),
+        }
+
     def payloads(self) -> dict[str, dict]:
         def time(usual=_TIMES):
             odd = [
