@@ -59,28 +59,31 @@ def audit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def oversold_purchases(spark: SparkSession, source: Source) -> DataFrame:
-    """The purchases that came after a listing's stock would have run out, one unit each."""
+    """The purchases that came after a listing's stock would have run out, one unit each.
+
+    Only the purchases of listings that have more rows than stock, copies included, are put in order.
+    """
     market = open_market(spark, source)
     adverts = market["listings"].where(F.col("item_type") == codes.PRODUCT)
-    stock = (
-        market["products"]
+    stock = F.sum(F.greatest("stock", F.lit(0))).alias("stock_total")
+    overdrawn = materialize(
+        market["purchases"]
         .groupBy("listing_id")
-        .agg(F.sum(F.greatest("stock", F.lit(0))).alias("stock_total"))
+        .count()
+        .join(market["products"].groupBy("listing_id").agg(stock), "listing_id")
+        .where(F.col("count") > F.col("stock_total"))
         .join(adverts, "listing_id", "left_semi")
+        .drop("count")
     )
-    purchases = market.rows("purchases", "listing_id", "purchased_at").dropna(subset="listing_id")
+    purchases = market.rows("purchases", "listing_id", "purchased_at")
     numbered = cumulate(
-        purchases,
+        materialize(lookup(purchases, overdrawn, "listing_id", sample_from=market["purchases"])),
         [F.col("purchased_at").isNull(), "purchased_at", "purchase_id"],
         by=["listing_id"],
-        sample_from=market["purchases"],
         unit_number=rank(),
     )
-    return (
-        lookup(numbered, stock, "listing_id", sample_from=market["purchases"])
-        .where(F.col("unit_number") > F.col("stock_total"))
-        .select("purchase_id", "listing_id", "unit_number", "stock_total")
-    )
+    late = numbered.where(F.col("unit_number") > F.col("stock_total"))
+    return late.select("purchase_id", "listing_id", "unit_number", "stock_total")
 
 
 def purchases_under_sanction(spark: SparkSession, source: Source) -> DataFrame:

@@ -72,9 +72,7 @@ def category_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     categories = (
-        market["products"]
-        .select("listing_id", F.explode("category_names").alias("spelling"))
-        .dropna()
+        market.category_links("listing_id")
         .select("listing_id", fold("spelling").alias("category_name"))
         .distinct()
     )
@@ -97,7 +95,11 @@ def category_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def university_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue by the seller's university, by country and in all, with the part traded on campus."""
+    """Revenue by the seller's university, by country and in all, with the part traded on campus.
+
+    Sales are summed per buyer and campus before they meet the buyers. That leaves a buyer at most a
+    row per university, so only the join with the listings has hot keys to look for.
+    """
     market = open_market(spark, source)
     accounts = market.rows("accounts", "university_id")
     sellers = lookup(accounts, market.rows("universities", "country"), "university_id")
@@ -107,9 +109,12 @@ def university_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         "seller_id",
     )
     purchases = market.rows("purchases", "listing_id", "buyer_id", "amount").dropna(subset="amount")
-    homes = accounts.toDF("buyer_id", "home_id")
-    sold = lookup(purchases, campuses, "listing_id", sample_from=market["purchases"])
-    sold = lookup(sold, homes, "buyer_id", "left", sample_from=market["purchases"])
+    sold = (
+        lookup(purchases, campuses, "listing_id", sample_from=market["purchases"])
+        .groupBy("country", "university_id", "buyer_id")
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+        .join(accounts.toDF("buyer_id", "home_id"), "buyer_id", "left")
+    )
 
     grain = (
         F.when(F.grouping("country") == 1, "total")
@@ -118,10 +123,10 @@ def university_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     on_campus = F.when(F.col("home_id") == F.col("university_id"), F.col("amount")).otherwise(0)
     figures = {
-        "purchase_count": F.count("*"),
-        "revenue": F.sum("amount"),
+        "purchase_count": F.sum("purchases"),
+        "revenue": F.sum("amount").cast(MONEY_TOTAL),
         "buyer_count": F.count_distinct("buyer_id"),
-        "on_campus_revenue": F.sum("on_campus"),
+        "on_campus_revenue": F.sum("on_campus").cast(MONEY_TOTAL),
     }
     return (
         sold.withColumn("on_campus", on_campus)
