@@ -5,14 +5,13 @@ from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadmart.operators.ordered import cumulate, total
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.store import Store
 
-_SCORE_BINS = 10_000
-
 
 def fit_and_score(
     store: Store, name: str, examples: DataFrame, key: str, features: Sequence[Column]
@@ -44,30 +43,31 @@ def fit_and_score(
 def quality(scores: DataFrame) -> DataFrame:
     """One row on how well ``probability`` predicts the known values of ``outcome``.
 
-    The area under the ROC curve comes from a histogram of the probabilities, of a fixed size. It
-    is null unless both outcomes occur.
+    The area under the ROC curve is exact, with ties counting half. It is null unless both outcomes
+    occur.
     """
     outcome, probability = F.col("outcome"), F.col("probability")
     positives, negatives = F.col("positives"), F.col("negatives")
-    bins = (
+    levels = (
         scores.where(outcome.isNotNull())
-        .groupBy(F.floor(probability * _SCORE_BINS).alias("bin"))
+        .groupBy(probability)
         .agg(
             F.count_if(outcome).alias("positives"),
             F.count_if(~outcome).alias("negatives"),
             F.sum(probability).alias("expected"),
             F.sum((probability - outcome.cast("int")) ** 2).alias("squared_error"),
         )
-        .withColumn("outranked", F.sum(negatives).over(Window.orderBy("bin")) - negatives / 2)
     )
+    ranked = cumulate(levels, ["probability"], sample_from=scores, up_to=total("negatives"))
+    outranked = F.col("up_to") - negatives / 2
     rows = F.sum(positives + negatives)
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    return bins.agg(
+    return ranked.agg(
         F.coalesce(rows, F.lit(0)).alias("row_count"),
         F.try_divide(F.sum(positives), rows).alias("positive_share"),
         F.try_divide(F.sum("expected"), rows).alias("mean_probability"),
         F.try_divide(F.sum("squared_error"), rows).alias("brier_score"),
-        F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),
+        F.try_divide(F.sum(positives * outranked), pairs).alias("area_under_roc"),
     )
 
 

@@ -17,7 +17,7 @@ from quadmart.sources.store import Store
 from quadmart.sources.tables import Source, open_market
 
 _DAY = timedelta(days=1).total_seconds()
-_LOOKBACK_DAYS = (30, 90, 365)
+_LOOKBACK_DAYS = {"month": 30, "quarter": 90, "year": 365, "ever": None}
 
 # A new advert's pace of trade is smoothed as if it had also had this many quiet days.
 _PRIOR_DAYS = 14
@@ -32,15 +32,18 @@ def product_sale_model(
     *,
     cutoff: datetime = datetime(2026, 6, 1),
     days: int = 90,
+    earlier_cutoffs: int = 2,
 ) -> DataFrame:
     """The probability that each product listed before ``cutoff`` sells in the next ``days`` days.
 
-    The model learns by asking the same question at two earlier cutoffs whose answers were known
-    in time. It weighs recent purchases and bids against the advert's age, state and seller.
+    The model learns by asking the same question at earlier cutoffs, ``days`` apart, whose answers
+    were known in time. ``earlier_cutoffs`` bounds the labelled rows, at that many per product. It
+    weighs recent and all-time purchases and bids against the advert's age, state and seller.
     """
     market = open_market(spark, source)
     horizon = timedelta(days=days)
-    cutoffs = F.explode(F.array(*[instant(cutoff - horizon * back) for back in range(3)]))
+    moments = [instant(cutoff - horizon * back) for back in range(earlier_cutoffs + 1)]
+    cutoffs = F.explode(F.array(*moments))
     sellers = market.holders("seller", "rating", "completed_sales")
     listings = lookup(
         market.rows("listings", "seller_id", "listed_at", "status"),
@@ -61,7 +64,7 @@ def product_sale_model(
     age = _days_between("listed_at", "cutoff")
     demand = [f"{feed}_{back}" for feed in ("purchases", "offers") for back in _LOOKBACK_DAYS]
     days_on_show = F.least(age, F.lit(365)) + _PRIOR_DAYS
-    yearly_pace = (F.col("purchases_365") + F.col("offers_365")) * 365 / days_on_show
+    yearly_pace = (F.col("purchases_year") + F.col("offers_year")) * 365 / days_on_show
     features = [
         *map(log_size, [*demand, yearly_pace, age, "price", "completed_sales"]),
         F.exp(-age / days),
@@ -165,7 +168,7 @@ def offer_acceptance_model(
 
 
 def _demand(market: Market, cutoffs: Column, horizon: timedelta) -> DataFrame:
-    """Per listing and cutoff: recent purchases and bids, and whether it ``sold`` afterwards."""
+    """Per listing and cutoff: earlier purchases and bids, and whether it ``sold`` afterwards."""
     events = union_all(
         market.rows(feed, "listing_id", time).select(
             "listing_id", F.col(time).alias("at"), F.lit(feed).alias("feed")
@@ -173,17 +176,20 @@ def _demand(market: Market, cutoffs: Column, horizon: timedelta) -> DataFrame:
         for feed, time in (("purchases", "purchased_at"), ("offers", "offered_at"))
     )
 
-    def happened(feed: str, start: timedelta, end: timedelta) -> Column:
-        since_cutoff = F.col("at") - F.col("cutoff")
-        in_period = (since_cutoff >= F.lit(start)) & (since_cutoff < F.lit(end))
-        return (F.col("feed") == feed) & in_period
+    since_cutoff = F.col("at") - F.col("cutoff")
+
+    def happened(feed: str, days_back: int | None, end: timedelta) -> Column:
+        before_end = (F.col("feed") == feed) & (since_cutoff < F.lit(end))
+        if days_back is None:
+            return before_end
+        return before_end & (since_cutoff >= F.lit(timedelta(days=-days_back)))
 
     counts = [
-        F.count_if(happened(feed, -timedelta(days=back), timedelta())).alias(f"{feed}_{back}")
+        F.count_if(happened(feed, days, timedelta())).alias(f"{feed}_{period}")
         for feed in ("purchases", "offers")
-        for back in _LOOKBACK_DAYS
+        for period, days in _LOOKBACK_DAYS.items()
     ]
-    sold = F.bool_or(happened("purchases", timedelta(), horizon)).alias("sold")
+    sold = F.bool_or(happened("purchases", 0, horizon)).alias("sold")
     return events.withColumn("cutoff", cutoffs).groupBy("listing_id", "cutoff").agg(sold, *counts)
 
 

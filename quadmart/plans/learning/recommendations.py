@@ -3,7 +3,8 @@
 Listings stand on shelves: one per topic and one for everything, each ordered by popularity. A
 listing's score is its share of a shelf's demand times the buyer's interest in that shelf, on the
 shelf where that is highest. A buyer's best listings therefore lie at the front of their shelves,
-and are found exactly without scoring all pairs of buyers and listings.
+and are found exactly without scoring all pairs of buyers and listings. A shelf that only buyers who
+search alike have bought from is opened if its best listing could still make the buyer's list.
 """
 
 from datetime import datetime
@@ -26,8 +27,6 @@ RECOMMENDATIONS = "recommendations"
 QUALITY = "recommendation_quality"
 
 _EVERYTHING = "*"
-# A stated search preference stands for its holders' most bought topics, this many of them.
-_TOPICS_PER_PREFERENCE = 3
 # How many of a buyer's own purchases their preference, and general popularity, are worth.
 _PREFERENCE_WEIGHT = 2.0
 _POPULARITY_WEIGHT = 2.0
@@ -54,11 +53,13 @@ def listing_recommendations(
         listings = scratch.keep(_listings(market, cutoff))
         history = scratch.keep(_history(market, listings, cutoff))
         shelves = scratch.keep(_shelves(listings, history, scratch))
-        interests = _interests(market, history)
-        scored = scratch.keep(_fronts(interests, shelves, history, places, scratch))
+        barred = scratch.keep(_barred(history, shelves))
+        interests = scratch.keep(_interests(market, history, scratch))
+        scored = scratch.keep(_fronts(interests.where("is_own"), shelves, barred, places, scratch))
+        promising = _promising(interests.where("NOT is_own"), shelves, scored, places)
+        further = _fronts(promising, shelves, barred, places, scratch)
 
-        best = scored.groupBy("buyer_id", "listing_id").agg(F.max("score").alias("score"))
-        chosen = store.stage(RECOMMENDATIONS, _leading(best, places))
+        chosen = store.stage(RECOMMENDATIONS, _leading(scored.union(further), places))
         popular = _leading(scored.where(F.col("shelf") == _EVERYTHING), places)
         later = market["purchases"].where(F.col("purchased_at") >= instant(cutoff))
         quality = _hits({"recommended": chosen.read(spark), "most_bought": popular}, later)
@@ -67,38 +68,32 @@ def listing_recommendations(
 
 
 def _listings(market: Market, cutoff: datetime) -> DataFrame:
-    """Each listing's seller, whether it may be recommended, and its topic: its main category."""
-    first_category = F.get(F.array_compact("category_names"), 0)
-    categories = market["products"].groupBy("listing_id").agg(
-        F.min(first_category).alias("category")
-    )
+    """Each listing on each ``shelf``: that for everything, and all its categories or else its type."""
+    categories = market.category_links("listing_id").select("listing_id", "spelling")
+    topic = F.concat(F.lit("#"), fold(F.coalesce("spelling", "item_type")))
     on_offer = (F.col("status") == codes.LISTING_ACTIVE) & (F.col("listed_at") < instant(cutoff))
-    return market["listings"].join(categories, "listing_id", "left").select(
+    shelved = market["listings"].join(categories.distinct(), "listing_id", "left").select(
         "listing_id",
         "seller_id",
         on_offer.alias("on_offer"),
-        F.concat(F.lit("#"), fold(F.coalesce("category", "item_type"))).alias("topic"),
+        F.explode(F.array(topic, F.lit(_EVERYTHING))).alias("shelf"),
     )
+    return shelved.distinct()
 
 
 def _history(market: Market, listings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each distinct buyer and listing of the purchases before the cutoff, with the topic."""
+    """Each distinct buyer, listing and shelf of the purchases before the cutoff."""
     earlier = market["purchases"].where(F.col("purchased_at") < instant(cutoff))
     pairs = earlier.select("buyer_id", "listing_id").dropna().distinct()
-    return lookup(pairs, listings.select("listing_id", "topic"), "listing_id", sample_from=earlier)
+    return lookup(pairs, listings.select("listing_id", "shelf"), "listing_id", sample_from=earlier)
 
 
 def _shelves(listings: DataFrame, history: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each listing on offer on its two shelves, with its ``slot`` and its ``share`` of demand."""
+    """Each listing on offer on each of its shelves, with its ``slot`` and its ``share`` of demand."""
     stocked = scratch.keep(
         listings.where("on_offer")
-        .join(history.groupBy("listing_id").count(), "listing_id", "left")
-        .select(
-            "listing_id",
-            "seller_id",
-            F.explode(F.array("topic", F.lit(_EVERYTHING))).alias("shelf"),
-            (F.coalesce("count", F.lit(0)) + 1).alias("demand"),
-        )
+        .join(history.groupBy("listing_id", "shelf").count(), ["listing_id", "shelf"], "left")
+        .selectExpr("listing_id", "seller_id", "shelf", "coalesce(count, 0) + 1 AS demand")
     )
     totals = stocked.groupBy("shelf").agg(F.sum("demand").alias("shelf_demand"))
     ordered = cumulate(stocked, [-F.col("demand"), "listing_id"], by=["shelf"], slot=rank())
@@ -108,39 +103,48 @@ def _shelves(listings: DataFrame, history: DataFrame, scratch: Scratch) -> DataF
     )
 
 
-def _interests(market: Market, history: DataFrame) -> DataFrame:
-    """Each buyer's ``interest`` in their shelves, as parts to be summed, in units of purchases."""
-    buyers = market.holders("buyer", "search_preferences")
-    own = history.groupBy("buyer_id", "topic").count().join(buyers, "buyer_id")
-    served = own.select("buyer_id", "search_preferences").distinct()
-
-    alike = Window.partitionBy("search_preferences")
-    tastes = (
-        own.dropna()
-        .groupBy("search_preferences", "topic")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("place", F.row_number().over(alike.orderBy(F.desc("count"), "topic")))
-        .where(F.col("place") <= _TOPICS_PER_PREFERENCE)
-        .withColumn("interest", _PREFERENCE_WEIGHT * F.col("count") / F.sum("count").over(alike))
-    )
-    stated = lookup(served, tastes, "search_preferences", sample_from=buyers)
+def _barred(history: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The slots that hold a buyer's own listings and earlier purchases."""
+    bought = history.where(F.col("shelf") == _EVERYTHING).drop("shelf")
     return (
-        own.select("buyer_id", F.col("topic").alias("shelf"), F.col("count").alias("interest"))
-        .union(stated.select("buyer_id", "topic", "interest"))
-        .union(served.select("buyer_id", F.lit(_EVERYTHING), F.lit(_POPULARITY_WEIGHT)))
+        lookup(bought, shelves, "listing_id")
+        .select("buyer_id", "shelf", "slot")
+        .union(shelves.select("seller_id", "shelf", "slot"))
+        .distinct()
     )
 
 
+def _interests(market: Market, history: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each buyer's ``interest`` in each shelf, in purchases, and whether they bought there."""
+    buyers = market.holders("buyer", "search_preferences")
+    own = scratch.keep(history.groupBy("buyer_id", "shelf").count().join(buyers, "buyer_id"))
+    is_topic = F.col("shelf") != _EVERYTHING
+
+    alike = own.where(is_topic).dropna()
+    tastes = alike.groupBy("search_preferences", "shelf").agg(F.sum("count").alias("part"))
+    totals = alike.groupBy("search_preferences").agg(F.sum("count").alias("whole"))
+    tastes = lookup(tastes, totals, "search_preferences", sample_from=alike)
+    stated = lookup(own.where(~is_topic).drop("shelf", "count"), tastes, "search_preferences")
+    parts = [
+        own.withColumn("interest", F.when(is_topic, F.col("count")).otherwise(_POPULARITY_WEIGHT)),
+        stated.withColumn("interest", _PREFERENCE_WEIGHT * F.col("part") / F.col("whole")),
+    ]
+    figures = [F.sum("interest").alias("interest"), (F.count("count") > 0).alias("is_own")]
+    return union_all(parts).groupBy("buyer_id", "shelf").agg(*figures)
+
+
+def _promising(interests: DataFrame, shelves: DataFrame, scored: DataFrame, places: int) -> DataFrame:
+    """The interests in shelves whose best listing would not rank below the buyer's last place."""
+    last = _leading(scored, places).where(F.col("place") == places).select("buyer_id", "score")
+    best = shelves.where(F.col("slot") == 1).select("shelf", "share")
+    bounded = lookup(interests, best, "shelf").join(last, "buyer_id", "left")
+    return bounded.where("interest * share >= coalesce(score, 0)").select(*interests.columns)
+
+
 def _fronts(
-    interests: DataFrame, shelves: DataFrame, history: DataFrame, places: int, scratch: Scratch
+    interests: DataFrame, shelves: DataFrame, barred: DataFrame, places: int, scratch: Scratch
 ) -> DataFrame:
     """The scored front of each buyer's shelves, deep enough for ``places`` eligible listings."""
-    barred = scratch.keep(
-        lookup(history, shelves, "listing_id")
-        .select("buyer_id", "shelf", "slot")
-        .union(shelves.select("seller_id", "shelf", "slot"))
-        .distinct()
-    )
     depths = (
         union_all([interests, barred])
         .groupBy("buyer_id", "shelf")
@@ -167,7 +171,9 @@ def _fronts(
 def _leading(scored: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "listing_id")
     return (
-        scored.withColumn("place", F.row_number().over(best_first))
+        scored.groupBy("buyer_id", "listing_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("buyer_id", "place", "listing_id", "score")
     )

@@ -55,7 +55,7 @@ def test_held_out_accuracy(
 
     store = Store(spark, target)
     reported = store.read(f"{model.__name__}_quality").first()
-    assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-12)
     assert LogisticRegressionModel.load(store.notes[model.__name__]).numClasses == 2
 
 
@@ -94,6 +94,17 @@ def test_every_buyer_gets_all_the_candidates_that_fit(spark, untidy_data, monkey
         assert ranked == sorted(ranked, key=lambda entry: (-entry[2], entry[1]))
 
 
+def test_neither_the_order_of_categories_nor_pruning_changes_a_list(spark, small_data, monkeypatch):
+    market = open_market(spark, small_data)
+    pruned = values(recommendations.listing_recommendations(spark, market))
+    products = market["products"].withColumn("category_names", F.reverse("category_names"))
+    monkeypatch.setattr(recommendations, "_promising", lambda interests, *_: interests)
+
+    whole = recommendations.listing_recommendations(spark, market.replace({"products": products}))
+
+    assert values(whole) == pruned
+
+
 def test_segments_recover_planted_kinds_of_buyer(spark, market_of, target):
     shoppers, swappers, idle = range(20), range(20, 40), range(40, 45)
     source = market_of(
