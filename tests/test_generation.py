@@ -43,6 +43,47 @@ RANGES = {
 }
 
 
+# Every text that a generated column holds, with # for a number, separated by bars.
+TEXTS = {
+    tables.gen_dimensions: {
+        "row_name": "Universidad #|Categoría #|Materia #",
+        "email_domain": "@univ#.edu.co",
+        "country": "Colombia|México|Argentina|Chile|Perú",
+    },
+    tables.gen_accounts: {
+        "full_name": "Usuario #",
+        "email": "usr#_#@univ#.edu.co",
+        "permission_level": "SuperAdmin|Moderador|Soporte",
+        "support_area": "Técnica|Usuarios|Finanzas|General",
+        "search_preferences": "Tecnología|Libros|Servicios|Tutorías",
+    },
+    tables.gen_catalog: {
+        "title": "Publicación Comercial #",
+        "description": "Descripción autogenerada",
+        "status": "Activa|Pausada|Bloqueada|Finalizada",
+        "item_condition": "NUEVO|USADO",
+        "modality": "Presencial|Virtual",
+        "availability": "Lunes a Viernes|Fines de Semana|Nocturno|Flexible",
+    },
+    tables.gen_transactions: {"payment_method": "Tarjeta|PSE|Efectivo|Cripto"},
+    tables.gen_sanctions_and_admin_events: {
+        "code": "Vigente|Pagada|Expirada|BLOQUEO_USUARIO|APROBACION_DISPUTA|REVISION_CATALOGO",
+        "note": "Violación de términos y condiciones del portal"
+        "|Acción administrativa ejecutada en sistema.",
+        "actor": "Admin_Sistema",
+    },
+}
+
+
+@pytest.mark.parametrize("job", TEXTS)
+def test_generated_texts(spark, medium_data, job):
+    forms = [F.collect_set(F.regexp_replace(name, r"\d+", "#")) for name in TEXTS[job]]
+
+    found = job(spark, medium_data).agg(*forms).first()
+
+    assert list(map(set, found)) == [set(texts.split("|")) for texts in TEXTS[job].values()]
+
+
 @pytest.mark.parametrize("part", RANGES)
 def test_draws_fill_their_ranges(spark, part):
     rows = getattr(Volume(spark, USERS), part)()
