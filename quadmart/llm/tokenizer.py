@@ -3,10 +3,13 @@
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,9 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _IDS = pa.large_list(pa.uint32())
-_TEXTS_PER_CALL = 2_048
 _REMEMBERED_FRAGMENTS = 600_000
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # Splitting rules whose pieces never run from a word into a blank, or from a letter into a full stop
 # or comma, and the normalisers that do not reach across those places either.
@@ -65,18 +69,19 @@ class Tokenizer:
         """A function from non-null texts to lists of ids, with nothing added, cut or padded."""
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return _in_calls(lambda texts: processor.encode(texts, num_threads=1))
+            return _each(processor.encode)
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
 
-        whole = _in_calls(encode)
-        return _FragmentEncoder(whole) if _is_wordwise(json.loads(self.content)) else whole
+        if _is_wordwise(json.loads(self.content)):
+            return _FragmentEncoder(_each(_with_plain_words(tokenizer, encode)))
+        return _each(encode)
 
 
 class _FragmentEncoder:
@@ -109,15 +114,43 @@ class _FragmentEncoder:
         self._known, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
-def _in_calls(encode: Callable[[list[str]], list[list[int]]]) -> Encoder:
+def _each(encode: Callable[[str], list[int]]) -> Encoder:
     def encode_all(texts: pa.Array) -> pa.Array:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        ids = [pa.array(encode(call.to_pylist()), _IDS) for call in calls]
-        return pa.chunked_array(ids, _IDS).combine_chunks()
+        ids, offsets = array("I"), array("q", [0])
+        for text in texts.to_numpy(zero_copy_only=False):
+            ids.fromlist(encode(text))
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(offsets, np.int64), np.array(ids, np.uint32))
 
     return encode_all
 
 
+def _with_plain_words(
+    tokenizer: tokenizers.Tokenizer, encode: Callable[[str], list[int]]
+) -> Callable[[str], list[int]]:
+    """``encode``, with a short cut to the model for a word of Latin letters.
+
+    Wordwise rules leave such a word in one piece and rewrite it letter by letter, so they need to
+    be run only once per letter. For a short text they cost more than the model does.
+    """
+
+    def rewritten(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        ((piece, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return piece
+
+    forms = {ord(letter): rewritten(letter) for letter in _LATIN_LETTERS}
+    forms[ord(" ")] = rewritten(" a").removesuffix("a")
+    tokenize = tokenizer.model.tokenize
+
+    def encode_fragment(text: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in tokenize(text.translate(forms))]
+        return encode(text)
+
+    return encode_fragment
+
+
 def _is_wordwise(settings: dict) -> bool:
     """Whether a tokenizer is known to split at all ``_cuts``. Any other is given whole texts."""
 
