@@ -34,7 +34,10 @@ def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Ch
     verdicts = settle(market, rules.without_bulk(prepared), opening, last_ids, scratch)
     judged = scratch.keep(prepared.join(with_new_ids(verdicts, last_ids).drop("kind"), "turn"))
     accepted = judged.where(F.col("reason").isNull())
-    links = judge_links(market, _link_requests(market, ordered, accepted), scratch)
+    deleted = accepted.where(F.col("kind") == "delete_listing").select("listing_id", "turn")
+    gone = lookup(market.rows("products", "listing_id"), deleted, "listing_id").drop("listing_id")
+    links = judge_links(market, _link_requests(ordered, gone), scratch)
+    lasting_links = added_links(lookup(links, gone, "product_id", "left_anti"))
 
     counts = dict(accepted.groupBy("kind").count().collect())
     outcomes = _outcomes(ordered, judged.withColumnRenamed("turn", "request_id"), links)
@@ -46,7 +49,7 @@ def decide_in_order(market: Market, requests: DataFrame, scratch: Scratch) -> Ch
         },
     )
     logged = noted | records(requests, outcomes) | close_statements(judged)
-    return logged | resulting_changes(market, accepted, set(counts)) | added_links(links)
+    return logged | resulting_changes(market, accepted, set(counts)) | lasting_links
 
 
 def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -57,13 +60,11 @@ def _take_turns(requests: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(cumulate(scratch.keep(timed), order, request_id=rank()))
 
 
-def _link_requests(market: Market, ordered: DataFrame, accepted: DataFrame) -> DataFrame:
+def _link_requests(ordered: DataFrame, gone: DataFrame) -> DataFrame:
     """The link requests, naming no product where that has gone with its listing by their turn.
 
     Nothing depends on a link, so these are judged once, after everything else.
     """
-    deleted = accepted.where(F.col("kind") == "delete_listing").select("listing_id", "turn")
-    gone = lookup(market.rows("products", "listing_id"), deleted, "listing_id").drop("listing_id")
     links = lookup(ordered.where(F.col("kind").isin(*LINK_FIELDS)), gone, "product_id", "left")
     is_gone = (F.col("turn") < F.col("request_id")).eqNullSafe(True)
     return links.withColumn("product_id", F.when(~is_gone, F.col("product_id")))
