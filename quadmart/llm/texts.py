@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +41,22 @@ def text_function(
     return F.arrow_udf(apply, result_type)
 
 
+def compressed(text: Column | str) -> Column:
+    """A non-null text at about half its size. The default shuffle codec hardly shrinks prose."""
+
+    def compress(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return pa.array([compressor.compress(text.as_buffer()) for text in texts], pa.binary())
+
+    return text_function(compress, "binary")(text)
+
+
+def decompress(blobs: pa.Array) -> pa.Array:
+    """The texts that ``compressed`` was given."""
+    decompressor = zstandard.ZstdDecompressor()
+    return pa.array((decompressor.decompress(blob.as_buffer()) for blob in blobs), pa.string())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offsets between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

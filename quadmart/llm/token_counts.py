@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.llm.frames import whole_text, workspace
-from quadmart.llm.texts import in_chunks
+from quadmart.llm.texts import compressed, decompress, in_chunks
 from quadmart.llm.tokenizer import Tokenizer
 from quadmart.operators.joins import lookup
 from quadmart.runtime.scratch import materialize
@@ -41,7 +41,8 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache: str | None =
         known = wanted.join(_stored_counts(store, tokenizer), "digest", "left")
         misses, count = scratch.keep_counted(known.where("n_tokens IS NULL").select("digest"))
         if count:
-            once = texts.select("digest", "text").dropDuplicates(["digest"])
+            small = texts.select("digest", compressed("text").alias("text"))
+            once = small.dropDuplicates(["digest"])
             counted = _encode(once.join(misses, "digest", "left_semi"), tokenizer)
             versioned = counted.withColumn("tokenizer", F.lit(tokenizer.version))
             store.commit(append={CACHE_TABLE: versioned})
@@ -62,7 +63,7 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         encode = None
         for chunk in in_chunks(batches):
             encode = encode or tokenizer.encoder()
-            n_tokens = pc.list_value_length(encode(chunk["text"]))
+            n_tokens = pc.list_value_length(encode(decompress(chunk["text"])))
             yield pa.record_batch({"digest": chunk["digest"], "n_tokens": n_tokens})
 
     return texts.mapInArrow(count, _COUNTS)
