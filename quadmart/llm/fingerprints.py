@@ -78,8 +78,10 @@ def edit_classes(
         rows = documents.select("doc_id", node, whole_text().alias("text"))
         texts = rows.drop("doc_id").dropDuplicates(["node"])
         texts = scratch.keep(texts.withColumn("fingerprint", fingerprint("text", seed)))
-        seats = texts.select("node", F.explode(bands(F.col("fingerprint"), band_bits)).alias("band"))
-        firsts = seats.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("texts"))
+        band = F.explode(bands(F.col("fingerprint"), band_bits)).alias("band")
+        seats = texts.select("node", band)
+        figures = [F.min("node").alias("first"), F.count("*").alias("texts")]
+        firsts = seats.groupBy("band").agg(*figures)
         seats = scratch.keep(lookup(seats, firsts.where("texts > 1").drop("texts"), "band"))
         links = _verify(seats.select("node", "first"), texts, max_edits, scratch)
 
@@ -139,7 +141,7 @@ def _embed(texts: pa.Array, seed: int) -> pa.Array:
 
 
 def _symbols(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """All code points folded to 1..255 with ``_END`` after each text, and where each text starts."""
+    """All code points folded to 1..255, with ``_END`` after each text, and the texts' starts."""
     parts = []
     for text in texts:
         points = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4")
@@ -148,7 +150,7 @@ def _symbols(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 
 def _stretches(seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The shared draws, without end: a step, the coins from there on, and the bits sampled there."""
+    """The endless shared draws: a step, the coins from there on, and the bits sampled there."""
     random = np.random.default_rng(seed)
     step, due = 0, np.zeros(_BITS_PER_WALK, np.int64)
     while True:

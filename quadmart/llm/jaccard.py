@@ -151,8 +151,8 @@ def _multiply_groups(
 
     # A few anchors sit in every diagonal tile of a group, and so join up what the tiles find.
     is_anchor = F.pmod(F.xxhash64("group", "doc_id"), F.col("members")) < _ANCHORS
-    tile = F.when(is_anchor, _below("blocks")).otherwise(F.array("block"))
-    seats = members.select("group", "doc_id", is_anchor.alias("first"), F.explode(tile).alias("tile"))
+    tile = F.explode(F.when(is_anchor, _below("blocks")).otherwise(F.array("block")))
+    seats = members.select("group", "doc_id", is_anchor.alias("first"), tile.alias("tile"))
     links = scratch.keep(_multiply_tiles(rows, seats, least))
     yield links
     if (seen["most"] or 1) == 1:
@@ -196,7 +196,7 @@ def _below(count: str) -> Column:
 
 
 def _multiply_tiles(rows: DataFrame, seats: DataFrame, least: Fraction) -> DataFrame:
-    """In each tile, a link from each row to the foremost that it reaches, ``first`` rows leading."""
+    """Per tile, a link from each row to the foremost that it reaches; ``first`` rows lead."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("first", "descending"), ("doc_id", "ascending")])

@@ -138,7 +138,8 @@ class LanguageIdentifier:
         score = np.zeros(len(texts))
         score[decided] = 1 / np.exp2(shortest[decided, None] - lengths[decided]).sum(axis=1)
         best = np.where(decided, lengths.argmin(axis=1), len(self.trees))
-        columns = [pc.take([*self.trees, UNDETERMINED], best), score, pa.array(shortest, mask=~decided)]
+        names = pc.take([*self.trees, UNDETERMINED], best)
+        columns = [names, score, pa.array(shortest, mask=~decided)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
 
 

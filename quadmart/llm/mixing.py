@@ -34,7 +34,7 @@ class Mixture:
     """A plan for mixing ``corpus``.
 
     ``sizes`` has each distinct document. ``spans`` says which ``words`` of a document, from its
-    ``first_word``, lie at which ``offset`` of which ``slot`` of a ``shard``, and in which ``epoch``.
+    ``first_word``, lie at which ``offset`` of a ``slot`` of a ``shard``, and in which ``epoch``.
     """
 
     corpus: DataFrame
@@ -54,7 +54,7 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """A row of the corpus for each epoch that takes from it, with the ``text`` that is taken."""
+        """A row of the corpus for each epoch that takes from it, with the ``text`` taken."""
         epochs = self.spans.groupBy("document", "epoch").agg(
             F.sort_array(F.collect_list(F.array("first_word", "words"))).alias("cut")
         )
@@ -66,7 +66,9 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """Each ``slot`` of each ``shard``, with its ``source``, ``doc_ids`` and their ``texts``."""
-        span = F.struct("shard", "slot", "offset", F.array(F.array("first_word", "words")).alias("cut"))
+        cut = F.array(F.array("first_word", "words")).alias("cut")
+        span = F.struct("shard", "slot", "offset", cut)
+        in_order = F.sort_array(F.collect_list(F.struct("spans.offset", "doc_id", "text")))
         spans = self.spans.groupBy("document").agg(F.collect_list(span).alias("spans"))
         texts = self.corpus.select(_identity().alias("document"), "source", "text")
         parts = (
@@ -75,7 +77,7 @@ class Mixture:
             .withColumn("text", _excerpts("spans.cut"))
             .select("source", "document.doc_id", F.inline_outer(F.arrays_zip("spans", "text")))
             .groupBy("spans.shard", "spans.slot", "source")
-            .agg(F.sort_array(F.collect_list(F.struct("spans.offset", "doc_id", "text"))).alias("all"))
+            .agg(in_order.alias("all"))
         )
         lists = [F.col("all.doc_id").alias("doc_ids"), F.col("all.text").alias("texts")]
         return parts.select("shard", "slot", "source", *lists)

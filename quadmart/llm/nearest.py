@@ -29,7 +29,7 @@ _NO_FLOOR: Match = (-math.inf, -math.inf)
 
 @dataclass(frozen=True)
 class Metric:
-    """The ``score`` of points for a query, and the ``best_corner`` of a box: where it is highest."""
+    """The ``score`` of points for a query, and the ``best_corner`` of a box, where it peaks."""
 
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
     best_corner: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -179,6 +179,7 @@ def _without_overflow(metric: Metric, tree: KDTree, query: np.ndarray) -> Metric
         return metric
 
     def score(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return np.clip(metric.score(points.astype(object), query.astype(object)), _LONG.min, _LONG.max)
+        exact = metric.score(points.astype(object), query.astype(object))
+        return np.clip(exact, _LONG.min, _LONG.max)
 
     return Metric(score, metric.best_corner)

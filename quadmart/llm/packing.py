@@ -18,6 +18,7 @@ from quadmart.operators.frames import union_all
 from quadmart.runtime.scratch import Scratch
 
 _ROUNDING_STEPS = 20
+_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACED = (
     "item long, length long, sequence_id long, offset long, is_full boolean,"
     " partition long, sequences long, lower_bound long"
@@ -70,7 +71,7 @@ def token_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack(
@@ -118,7 +119,7 @@ def pack(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     return pieces.groupBy("sequence_id").agg(parts).select(
         "sequence_id",

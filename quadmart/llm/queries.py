@@ -94,7 +94,8 @@ def archive_pages(
         "record_type",
         "digest",
     )
-    return resolve_revisits(materialize(records), ["payload_bytes", "payload_digest"]).drop("digest")
+    resolved = resolve_revisits(materialize(records), ["payload_bytes", "payload_digest"])
+    return resolved.drop("digest")
 
 
 def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:

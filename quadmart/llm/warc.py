@@ -74,8 +74,8 @@ def write_archives(
         headers = headers.where(F.col("size") >= min_bytes)
         first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url")).alias("first")
         originals = headers.groupBy("digest").agg(first, F.count("*").alias("captures"))
-        originals = originals.where("captures > 1").select(
-            "digest", F.col("first.record_id").alias("original"), F.col("first.url").alias("seen_at")
+        originals = originals.where("captures > 1").selectExpr(
+            "digest", "first.record_id AS original", "first.url AS seen_at"
         )
         revisits = lookup(headers.select("digest", "record_id"), originals, "digest")
         revisits = scratch.keep(revisits.where("record_id != original").drop("digest").distinct())
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     all ``headers`` by their lower-case names, and the ``payload`` after any HTTP headers. A task
     holds one file at a time, still compressed.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     records = files.select("path", "content").mapInArrow(_parse, from_arrow_schema(_RECORDS))
 
     def header(name: str) -> Column:

@@ -14,7 +14,7 @@ from quadmart.plans import plain_sql
 from tests.support import frame, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-SYLLABLES = {"north": ["ka", "lo", "mi", "ren", "tu", "sa"], "south": ["zé", "bü", "ñi", "gor", "wy"]}
+SYLLABLES = {"north": "ka lo mi ren tu sa".split(), "south": "zé bü ñi gor wy".split()}
 
 _WORDS = {
     lang: ["".join(parts) for length in (1, 2, 3, 4) for parts in product(sounds, repeat=length)]

@@ -27,7 +27,8 @@ def mean_likeness(spark, pairs: list[tuple[str, str]]) -> float:
 
 def test_likeness_falls_as_edits_grow(spark):
     texts = [prose(n, 600) for n in range(40)]
-    by_edits = [mean_likeness(spark, [(t, edited(t, k, k)) for t in texts]) for k in (0, 2, 40, 400)]
+    pairs = [[(text, edited(text, k, k)) for text in texts] for k in (0, 2, 40, 400)]
+    by_edits = [mean_likeness(spark, some) for some in pairs]
 
     assert by_edits[0] == 1 and by_edits[1] > 0.95
     assert by_edits == sorted(by_edits, reverse=True) and by_edits[3] < 0.6
@@ -44,8 +45,9 @@ def test_a_shift_at_the_start_is_forgiven_and_the_far_end_counts(spark):
 
 def test_a_fingerprint_does_not_depend_on_the_other_rows(spark):
     texts = [prose(n, 5 * n) for n in range(30)]
-    together = texts_frame(spark, texts).coalesce(1).select("doc_id", fingerprint("text").alias("f"))
-    apart = texts_frame(spark, texts).repartition(16).select("doc_id", fingerprint("text").alias("f"))
+    documents, printed = texts_frame(spark, texts), fingerprint("text").alias("f")
+    together = documents.coalesce(1).select("doc_id", printed)
+    apart = documents.repartition(16).select("doc_id", printed)
 
     assert values(together) == values(apart)
     assert len({*values(together, "f")}) == len(texts)

@@ -11,8 +11,8 @@ from tests.support import frame, values
 SCHEMA = "doc_id long, source string, text string"
 # Every word names its document and its place there.
 ROWS = [
-    (n, ["big", "big", "big", "small", None][n % 5], " ".join(f"{n}.{w}" for w in range(n * 7 % 60)))
-    for n in range(200)
+    (n, source, " ".join(f"{n}.{place}" for place in range(n * 7 % 60)))
+    for n, source in enumerate(["big", "big", "big", "small", None] * 40)
 ]
 SETTINGS = {"weights": {"big": 1, "small": 5, None: 1}, "block_words": 16, "shard_blocks": 50}
 
@@ -31,7 +31,8 @@ def test_the_excess_of_full_sources_is_reshared_until_none_is_above():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1_000])
 def test_permutations(size):
-    first, second = (permute(np.arange(size), np.full(size, size), np.full(size, k)) for k in (1, 9))
+    index = np.arange(size)
+    first, second = (permute(index, np.full(size, size), np.full(size, key)) for key in (1, 9))
 
     assert sorted(first) == sorted(second) == list(range(size))
     assert size < 16 or (first != second).mean() > 0.7
@@ -51,7 +52,7 @@ def test_each_source_gives_its_target_to_the_word(mixture):
 def test_blocks_and_documents_hold_the_words_that_the_plan_counts(mixture):
     blocks = values(mixture.blocks())
     in_blocks = Counter(word for *_, texts in blocks for text in texts for word in words_of(text))
-    in_documents = Counter(w for text in values(mixture.documents(), "text") for w in words_of(text))
+    in_documents = Counter(words_of(" ".join(values(mixture.documents(), "text"))))
     per_document = Counter(int(word.partition(".")[0]) for word in in_blocks.elements())
 
     assert in_blocks == in_documents and max(in_blocks.values()) == 2
@@ -91,7 +92,8 @@ def test_odd_rows(spark):
 
 def test_query_meets_its_targets(spark, medium_data):
     usage = source_mix_usage(spark, medium_data).collect()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(medium_data, "documents")}
+    rows = table_rows(medium_data, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in rows}
     targets = {row.source: row.target for row in usage}
 
     assert {row.doc_id: row.size for row in usage} == sizes

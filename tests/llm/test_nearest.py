@@ -41,7 +41,8 @@ def test_bounds_and_a_carried_score_skip_most_points():
 
     metric = Metric(counting, NEGATIVE_SQUARED_DISTANCE.best_corner)
     found = tree.search(points[0], metric, 5, (-np.inf, 0), None)
-    assert [-n for _, n in found] == np.argsort(((points - points[0]) ** 2).sum(axis=1))[:5].tolist()
+    distances = ((points - points[0]) ** 2).sum(axis=1)
+    assert [-n for _, n in found] == np.argsort(distances)[:5].tolist()
     assert sum(scored) < 400
 
     scored.clear()

@@ -82,8 +82,8 @@ def test_partitions_with_gaps_exchange_pieces_and_save_sequences(spark):
 
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
     library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
-    rows = [(None, "ka"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "a " * 63), (5, "a " * 64)]
-    rows.append((6, prose(1, 100_000)))
+    rows = [(None, "ka"), (1, None), (2, ""), (3, "a b"), (3, "a b")]
+    rows += [(4, "a " * 63), (5, "a " * 64), (6, prose(1, 100_000))]
     documents = frame(spark, [(*row, 1) for row in rows], "doc_id long, text string, length int")
     pieces = token_pieces(documents, tokenizer, capacity=64).selectExpr("*", "7 item", "7 offset")
     packed = pack(pieces, capacity=64).pieces

@@ -74,10 +74,11 @@ def test_sharded_perplexities_equal_the_textbook_model(spark, monkeypatch):
     scored = model.perplexities(frame(spark, unseen, SCHEMA).repartition(5), F.col("doc_id"))
 
     def tokens(lang: str, text: str) -> list[int]:
-        return model.vocabulary.encode(pa.record_batch({"lang": [lang], "text": [text]}))[2].tolist()
+        *_, ids = model.vocabulary.encode(pa.record_batch({"lang": [lang], "text": [text]}))
+        return ids.tolist()
 
     textbook = {
-        name: TextbookModel([tokens(lang, text) for _, lang, text in training if lang == name], size)
+        name: TextbookModel([tokens(*row[1:]) for row in training if row[1] == name], size)
         for name, size in zip(model.vocabulary.languages, model.vocabulary.sizes)
     }
     expected = {n: textbook[lang].perplexity(tokens(lang, text)) for n, lang, text in unseen}

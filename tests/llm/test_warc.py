@@ -34,7 +34,8 @@ def members(folder: str) -> list[bytes]:
 
 
 def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(wary_spark, target):
-    rows = [(n, f"http://example.test/{n}", html) for n, html in [(7, TRICKY), (3, TRICKY), (5, "b")]]
+    htmls = {7: TRICKY, 3: TRICKY, 5: "b"}
+    rows = [(n, f"http://example.test/{n}", html) for n, html in htmls.items()]
     write_archives(frame(wary_spark, rows, PAGES), target, captured_at=NOON)
     records, raw = read_archives(wary_spark, target), members(target)
     first, _, revisit = records.orderBy("page_id").collect()
@@ -45,7 +46,8 @@ def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(wary_spark, t
         assert head.startswith(b"WARC/1.1\r\n") and block.endswith(b"\r\n\r\n")
         assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
     digest = base64.b32encode(hashlib.sha1(TRICKY.encode()).digest()).decode()
-    assert (revisit.record_type, revisit.digest, revisit.payload) == ("revisit", f"sha1:{digest}", b"")
+    assert (revisit.record_type, revisit.payload) == ("revisit", b"")
+    assert revisit.digest == f"sha1:{digest}"
     assert revisit.headers["warc-refers-to"] == first.record_id != revisit.record_id
     assert revisit.headers["warc-refers-to-target-uri"] == "http://example.test/3"
     assert revisit.headers["warc-date"] == "2026-01-02T12:00:00Z"
@@ -97,7 +99,8 @@ def test_archives_keep_to_their_size(spark, target):
 
 
 def test_foreign_records_and_a_revisit_without_its_original(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: a\r\n b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: a\r\n b\r\n"
+    info += b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     revisit = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:X\r\n\r\n\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(info)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(info + revisit))
