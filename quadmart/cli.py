@@ -16,9 +16,9 @@ from quadmart.streaming.runner import Pace
 _READERS = {int: int, float: float, Decimal: Decimal, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and print or store its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, and print or store its result."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, output, shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     if "interval" in options:
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quadmart", description="Run a marketplace job on Spark.")
+    parser = argparse.ArgumentParser(prog="quadmart", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,17 @@ from quadmart import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, each public function of the job packages that takes a session and returns rows."""
+    """The jobs of all job packages."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_of(*modules)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """By name, each public function of ``modules`` that takes a session and returns rows."""
     return {
         name: function
         for module in modules

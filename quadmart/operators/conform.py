@@ -57,8 +57,8 @@ def read_payloads(
 
     Also adds ``sent``, the names of the fields that the payload holds, ``unfit``, those that do
     not fit (or just "payload" if it is no JSON object), and ``conforms``. Only strings and nulls
-    can fit. In a new row an absent field takes its default, with ``received_at`` as now. In a change
-    to a row it is simply null.
+    can fit. In a new row an absent field takes its default, with ``received_at`` as now. In a
+    change to a row it is simply null.
     """
     payload = F.col("payload")
     texts = {field.name: payload[field.name].cast("string") for field in fields}

@@ -36,7 +36,7 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
 def growing_samples(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     """Ever larger uniform samples and at last all ``rows``, for deciding how to split work.
 
-    The first is sized by the input's bytes and not by a count, and usually has ``size`` rows or more.
+    The first is sized by the input's bytes, not by a count, and seldom has under ``size`` rows.
     """
     stored = _input_bytes(rows)
     fewest_rows = stored / _BYTES_PER_ROW if stored < _UNKNOWN_SIZE else rows.count()
@@ -53,7 +53,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_small(rows: DataFrame) -> DataFrame:
-    """Broadcast rows that are ``is_small``. If they were exploded, Spark has to measure them first."""
+    """Broadcast rows that are ``is_small``. Exploded ones are left for Spark to measure first."""
     generate = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.GENERATE()
     exploded = rows._jdf.queryExecution().analyzed().containsPattern(generate)
     return rows if exploded else F.broadcast(rows)

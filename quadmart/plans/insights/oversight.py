@@ -61,7 +61,7 @@ def audit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def oversold_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """The purchases that came after a listing's stock would have run out, one unit each.
 
-    Only the purchases of listings that have more rows than stock, copies included, are put in order.
+    Only listings that have more purchase rows than stock, copies included, have theirs ordered.
     """
     market = open_market(spark, source)
     adverts = market["listings"].where(F.col("item_type") == codes.PRODUCT)

@@ -68,7 +68,7 @@ def listing_recommendations(
 
 
 def _listings(market: Market, cutoff: datetime) -> DataFrame:
-    """Each listing on each ``shelf``: that for everything, and all its categories or else its type."""
+    """Each listing on each ``shelf``: that for everything, and its categories or else its type."""
     categories = market.category_links("listing_id").select("listing_id", "spelling")
     topic = F.concat(F.lit("#"), fold(F.coalesce("spelling", "item_type")))
     on_offer = (F.col("status") == codes.LISTING_ACTIVE) & (F.col("listed_at") < instant(cutoff))
@@ -89,7 +89,7 @@ def _history(market: Market, listings: DataFrame, cutoff: datetime) -> DataFrame
 
 
 def _shelves(listings: DataFrame, history: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each listing on offer on each of its shelves, with its ``slot`` and its ``share`` of demand."""
+    """Each listing on offer on each of its shelves, with its ``slot`` and ``share`` of demand."""
     stocked = scratch.keep(
         listings.where("on_offer")
         .join(history.groupBy("listing_id", "shelf").count(), ["listing_id", "shelf"], "left")
@@ -133,7 +133,9 @@ def _interests(market: Market, history: DataFrame, scratch: Scratch) -> DataFram
     return union_all(parts).groupBy("buyer_id", "shelf").agg(*figures)
 
 
-def _promising(interests: DataFrame, shelves: DataFrame, scored: DataFrame, places: int) -> DataFrame:
+def _promising(
+    interests: DataFrame, shelves: DataFrame, scored: DataFrame, places: int
+) -> DataFrame:
     """The interests in shelves whose best listing would not rank below the buyer's last place."""
     last = _leading(scored, places).where(F.col("place") == places).select("buyer_id", "score")
     best = shelves.where(F.col("slot") == 1).select("shelf", "share")

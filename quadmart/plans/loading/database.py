@@ -80,7 +80,8 @@ def define_database(
     comment = f"As of {as_of}"
     for name in VIEWS:
         view, query = f"{quoted}.{name}", view_sql(name).format(**tables, **settings)
-        if not spark.catalog.tableExists(view) or spark.catalog.getTable(view).description != comment:
+        defined = spark.catalog.tableExists(view) and spark.catalog.getTable(view).description
+        if defined != comment:
             spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(comment)} AS {query}")
     return tables
 

@@ -27,7 +27,7 @@ def publish_market(
     """Create or replace the eighteen-table database in ``target``, and register its five views.
 
     All tables are exchanged in one commit, so readers see the whole old database or the whole new
-    one. With the name of a ``database``, tables and views are also entered in the session's catalog.
+    one. Given the name of a ``database``, tables and views also enter the session's catalog.
     Returns each table's row count as read back.
     """
     store, market = open_target(spark, target, PUBLISHED), open_market(spark, source)

@@ -31,7 +31,8 @@ def _of_listings(market: Market) -> DataFrame:
     details = union_all(market[name].select("listing_id", F.lit(1).alias(name)) for name in names)
     counts = details.groupBy("listing_id").agg(*[F.count(name).alias(name) for name in names])
     listings = market["listings"].where(F.col("item_type").isin(*codes.ITEM_TYPES))
-    own = F.when(F.col("item_type") == codes.PRODUCT, F.col("products")).otherwise(F.col("services"))
+    is_product = F.col("item_type") == codes.PRODUCT
+    own = F.when(is_product, F.col("products")).otherwise(F.col("services"))
     conflicts = [
         ("missing_detail", own == 0),
         ("several_details", own > 1),

@@ -19,7 +19,9 @@ _LISTING = {"listing_id": "listing_id"}
 # Each kind of detail, by the column that holds its price.
 _DETAILS = {
     "price": Insert(PRODUCTS, _LISTING, ("price", "rating", "item_condition", "stock")),
-    "hourly_rate": Insert(SERVICES, _LISTING, ("modality", "hourly_rate", "availability", "rating")),
+    "hourly_rate": Insert(
+        SERVICES, _LISTING, ("modality", "hourly_rate", "availability", "rating")
+    ),
 }
 _OUTCOMES = "detail_outcomes"
 
@@ -40,7 +42,8 @@ def insert_listing_details(
         is_accepted = F.col("reason").isNull()
         added, shown = {}, []
         for price, insert in _DETAILS.items():
-            decided = decide_rows(market, insert, named.where(F.col("kind") == insert.kind), scratch)
+            own = named.where(F.col("kind") == insert.kind)
+            decided = decide_rows(market, insert, own, scratch)
             added[insert.table.name] = decided.where(is_accepted).select(*insert.table.columns)
             outcome = decided.select(
                 "request_id",

@@ -67,7 +67,7 @@ def judge_links(market: Market, requests: DataFrame, scratch: Scratch) -> DataFr
     claims = (
         union_all([stored.select(link.alias("link")), links.where("conforms")])
         .groupBy("link")
-        .agg(F.bool_or(F.isnull("request_id")).alias("_stored"), F.min("request_id").alias("_first"))
+        .agg(F.max(F.isnull("request_id")).alias("_stored"), F.min("request_id").alias("_first"))
     )
 
     subjects = market.subjects().select("subject_id").distinct()

@@ -51,7 +51,8 @@ def _decide(market: Market, requests: DataFrame, scratch: Scratch) -> Changes:
 
     is_first = F.col("request_id") == F.col("first")
     faults = [("bad_payload", ~F.col("conforms")), ("unknown", F.isnull("first"))]
-    judged = lookup(asked, deleted, "target", "left").withColumn("reason", first_that_applies(faults))
+    found = lookup(asked, deleted, "target", "left")
+    judged = found.withColumn("reason", first_that_applies(faults))
     outcomes = judged.select(
         "request_id",
         "kind",
@@ -97,7 +98,7 @@ def _links(market: Market) -> DataFrame:
 def _mentions(market: Market) -> DataFrame:
     """A row for each time that the tables hold a ``target``, link it or log it."""
     yes, links = F.lit(True), _links(market).withColumn("links_removed", F.col("product_id"))
-    stored = [(table.noun, market[table.name]) for table in _ROWS] + [("subject", market.subjects())]
+    stored = [("subject", market.subjects()), *((t.noun, market[t.name]) for t in _ROWS)]
     events = market["audit_log"].withColumn("events_cleared", F.col("audit_id"))
     mentions = [
         *[rows.select(_target(noun, f"{noun}_id"), yes.alias("exists")) for noun, rows in stored],

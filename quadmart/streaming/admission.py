@@ -103,7 +103,7 @@ def _admit(
 
 
 class _Admission:
-    """Decides micro-batches. All that takes a look at the whole history is done once, at the start."""
+    """Decides micro-batches. Whatever needs the whole history is looked up once, at the start."""
 
     def __init__(self, store: Store, feeds: Sequence[Table], actor: str | None, scratch: Scratch):
         self._store, self._actor, self._scratch = store, actor, scratch

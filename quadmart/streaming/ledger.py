@@ -42,8 +42,8 @@ class Ledger:
         merging = touched.read(store.spark)
         files = max(1, math.ceil(merging.count() / _ROWS_PER_FILE))
         order = dict.fromkeys([self.key, *merging.columns])
-        arranged = self.settle(merging).repartitionByRange(files, *order).sortWithinPartitions(*order)
-        merged = store.stage(self.name, arranged).pinned(store.spark)
+        arranged = self.settle(merging).repartitionByRange(files, *order)
+        merged = store.stage(self.name, arranged.sortWithinPartitions(*order)).pinned(store.spark)
         by_file = merged.read(store.spark).groupBy("_metadata.file_name")
         found = by_file.agg(F.array(F.min(self.key), F.max(self.key))).collect()
 

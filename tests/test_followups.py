@@ -67,7 +67,8 @@ def test_a_role_is_given_once_and_a_refused_request_reserves_nothing(spark, mark
     granted = ["is_admin", "support_area", "assigned_at"]
     assert values(outcomes, "user_id") == [1, 1, 1, 1, 1, None]
     assert values(Store(spark, target).read("followup_quarantine"), "reason") == reasons
-    assert values(after, *granted) == [(True, "Pagos", at("2026-08-30")), values(before, *granted)[1]]
+    untouched = values(before, *granted)[1]
+    assert values(after, *granted) == [(True, "Pagos", at("2026-08-30")), untouched]
     assert values(after.drop(*granted)) == values(before.drop(*granted))
 
 
@@ -83,7 +84,11 @@ def test_links_go_with_either_end_and_events_stay(spark, market_of, target, stop
         ],
         purchases=[row(1), row(1), row(2)],
         barters=[row(1)],
-        audit_log=[row(1, purchase_id=1, barter_id=1), row(2, purchase_id=1), row(3, purchase_id=2)],
+        audit_log=[
+            row(1, purchase_id=1, barter_id=1),
+            row(2, purchase_id=1),
+            row(3, purchase_id=2),
+        ],
         write_requests=[
             request(20, "link_subject", {"subject_id": "2"}, product_id=2),
             request(21, "link_category", {"category_name": "AÑO"}, product_id=3),
@@ -124,15 +129,18 @@ def test_links_go_with_either_end_and_events_stay(spark, market_of, target, stop
         (3, None, None),
     ]
     assert values(market["added_links"]) == [(3, 2, None)]
-    assert values(market.subjects(), "subject_id") == values(market["purchases"], "purchase_id") == [2]
-    assert values(market["audit_log"], "purchase_id", "barter_id") == [(None, None)] * 2 + [(2, None)]
+    assert values(market.subjects(), "subject_id") == [2]
+    assert values(market["purchases"], "purchase_id") == [2]
+    references = values(market["audit_log"], "purchase_id", "barter_id")
+    assert references == [(None, None), (None, None), (2, None)]
     assert market["barters"].isEmpty() and market.last_id("barters") == 1
     assert orphan_rows(spark, target).isEmpty()
 
 
 def test_links_added_to_one_product_lengthen_no_list(spark, market_of, target):
     source = market_of(products=[row(1, price=30_000, category_names=["Arte"])])
-    named = [request(n, "link_category", {"category_name": f"N{n}"}, product_id=1) for n in range(5_000)]
+    payloads = enumerate({"category_name": f"N{n}"} for n in range(5_000))
+    named = [request(n, "link_category", payload, product_id=1) for n, payload in payloads]
     deliver(source, "write_requests", named)
 
     links.append_links_ignoring_duplicates(spark, source, target)

@@ -14,7 +14,8 @@ def on(day: int | None) -> str | None:
 
 
 def test_a_bid_converts_to_the_first_purchase_not_before_it(spark, market_of):
-    bids = [row(n, offered_at=on(day), status="Aceptada") for n, day in enumerate([1, 2, 3, 5, None])]
+    days = [1, 2, 3, 5, None]
+    bids = [row(n, offered_at=on(day), status="Aceptada") for n, day in enumerate(days)]
     sales = [(9, 2, 12), (8, 2, 7), (7, 4, None), (6, None, 1)]
     source = market_of(
         offers=[*bids, row(5, offered_at=on(1)), row(6, status="Aceptada", buyer_id=None)],
@@ -52,9 +53,10 @@ def test_a_loan_returned_as_another_starts_does_not_overlap_it(spark, market_of)
 
 def test_stock_runs_out_in_order_of_time_and_copies_take_none(spark, market_of):
     sales = [(1, 1, None), (2, 1, 2), (3, 1, 2), (4, 1, 1), (5, 2, 1), (5, 2, 1), (6, 3, 1)]
+    stocks = [(1, 1, 2), (2, 1, -5), (3, 2, 1), (4, 3, 0)]
     source = market_of(
         listings=[row(1), row(2), row(3, item_type="Servicio")],
-        products=[row(1, stock=2), row(2, stock=-5), row(3, listing_id=2), row(4, listing_id=3, stock=0)],
+        products=[row(n, listing_id=listing, stock=stock) for n, listing, stock in stocks],
         purchases=[row(n, listing_id=listing, purchased_at=on(day)) for n, listing, day in sales],
     )
 
@@ -67,7 +69,10 @@ def test_a_buyer_counts_once_at_each_grain_of_the_rollup(spark, market_of):
         universities=[row(1), row(2)],
         accounts=[row(1), row(2, university_id=2), row(3, university_id=9)],
         listings=[row(n, seller_id=n) for n in (1, 2, 3)],
-        purchases=[row(n, listing_id=s[0], buyer_id=s[1], amount=s[2]) for n, s in enumerate(sales)],
+        purchases=[
+            row(n, listing_id=listing, buyer_id=buyer, amount=amount)
+            for n, (listing, buyer, amount) in enumerate(sales)
+        ],
     )
 
     assert values(revenue.university_revenue_rollup(spark, source)) == [
@@ -96,7 +101,10 @@ def test_no_kind_of_trade_multiplies_another_on_the_scorecard(spark, market_of):
 
 def test_a_purchase_counts_once_for_each_folded_category(spark, market_of):
     source = market_of(
-        products=[row(1, category_names=["Año", "ANO", None]), row(2, category_names=["año", "ano "])],
+        products=[
+            row(1, category_names=["Año", "ANO", None]),
+            row(2, category_names=["año", "ano "]),
+        ],
         purchases=[
             row(1, purchased_at="2026-01-31 23:59:59"),
             row(2, purchased_at="2026-03-01", amount=-4),
@@ -147,7 +155,11 @@ def test_a_check_fails_only_when_it_is_false(spark, market_of):
 
 def test_keys_collide_when_folded_and_nulls_never_do(spark, market_of):
     source = market_of(
-        accounts=[row(2, email="NIÑO@x.test"), row(3, email="nino@x.test"), row(1, email="nino@x.test ")],
+        accounts=[
+            row(1, email="nino@x.test "),
+            row(2, email="NIÑO@x.test"),
+            row(3, email="nino@x.test"),
+        ],
         products=[row(1, subject_ids=[4, 4, None, None]), row(2, subject_ids=[4])],
         offers=[row(5)] * 3,
     )
@@ -169,7 +181,10 @@ def test_conflicts_between_tables(spark, market_of):
             row(3, status="Devuelto"),
             row(4, returned_at=on(5)),
         ],
-        sanctions=[row(1, loan_id=1, user_id=8, started_at=on(11)), row(2, loan_id=1, started_at=on(10))],
+        sanctions=[
+            row(1, loan_id=1, user_id=8, started_at=on(11)),
+            row(2, loan_id=1, started_at=on(10)),
+        ],
     )
 
     assert values(consistency.consistency_conflicts(spark, source)) == [

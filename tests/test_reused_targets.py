@@ -1,5 +1,7 @@
 """Targets that are used again, while files keep arriving and requests come in any order."""
 
+from pathlib import Path
+
 import pytest
 
 from quadmart import Store, open_market
@@ -114,7 +116,8 @@ def test_replay_keeps_a_statement_whole_across_files_and_runs(spark, market_of,
 @pytest.mark.parametrize("runs", [[[0, 1]], [[0], [1]], [[1], [0]]])
 def test_a_loans_outcome_does_not_depend_on_the_order_of_arrival(spark, market_of, target, runs):
     days = ["2026-01-20", "2025-12-01"]
-    changes = [request(n, "update_loan", {"due_at": f"{d} 00:00:00"}, loan_id=1) for n, d in enumerate(days)]
+    payloads = enumerate({"due_at": f"{day} 00:00:00"} for day in days)
+    changes = [request(n, "update_loan", payload, loan_id=1) for n, payload in payloads]
     source = market_of(loans=[row(1)])
     for run in runs:
         deliver(source, "write_requests", [changes[number] for number in run])
@@ -147,7 +150,10 @@ def test_a_delete_rewrites_only_its_files_and_is_reported_once(wary_spark, tmp_p
         outcomes = deletes.delete_cascade(wary_spark, source, target)
 
     store = Store(wary_spark, target)
-    kept = {n: [p[-12:] for p in store.tables[n].paths if source in p] for n in ("loans", "audit_log")}
+    kept = {
+        name: [Path(path).name for path in store.tables[name].paths if source in path]
+        for name in ("loans", "audit_log")
+    }
     assert values(outcomes, "kind", "target_id", "outcome") == [("delete_loan", 1, "deleted")]
     assert kept == {"loans": ["0001.parquet"], "audit_log": ["0000.parquet", "0002.parquet"]}
     assert values(store.read("audit_log"), "loan_id") == [None, 3]

@@ -155,7 +155,7 @@ def test_synced_counters_need_no_second_correction(spark, market_of, target):
     assert values(open_market(spark, target)["accounts"], "completed_sales") == [2]
 
 
-def test_a_count_that_does_not_fit_is_reported_and_not_stored(spark, market_of, target, monkeypatch):
+def test_a_count_too_large_is_reported_and_not_stored(spark, market_of, target, monkeypatch):
     # A counter of one byte stands in for the billions of purchases that overflow the real one.
     monkeypatch.setattr(updates, "ACCOUNTS", {"completed_sales": Field("", ByteType())})
     source = market_of(**BASICS, purchases=map(row, range(128)))
