@@ -97,7 +97,7 @@ class TrigramModel:
         """Count every trigram of ``text``, for each value of the non-null ``lang``."""
         documents = documents.select("lang", "text")
         vocabulary = Vocabulary.fit(documents, words_per_language)
-        shards = Shards.holding(documents.sparkSession, _words_about(documents))
+        shards = Shards.holding(documents.sparkSession, _texts_and_words(documents)[1])
 
         def by_hash(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return shards.deal(shards.of(keys), keys, counts)
@@ -142,16 +142,18 @@ class TrigramModel:
                 yield layout.deal_trigrams(trigram, chunk["key"].to_numpy()[row], repeats)
 
         asked = known.select(key.cast("long").alias("key"), "lang", "text").mapInArrow(ask, BLOCKS)
-        copies = self._copies(_words_about(known))
+        texts, words = _texts_and_words(known)
+        copies = self._copies(words)
+        # A text gets a partial cost from every shard that it asks, so up to one per word.
+        by_key = Shards.holding(documents.sparkSession, min(words, texts * layout.shards.count))
         questions = layout.shards.route(asked).withColumn("copy", F.spark_partition_id() % copies)
         counts = self.counts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         costs = (
             questions.groupBy("shard", "copy")
             .cogroup(counts.groupBy("shard", "copy"))
-            .applyInArrow(self._scorer(), "key long, cost long, tokens long")
+            .applyInArrow(self._scorer(by_key), BLOCKS)
         )
-        bits = F.sum("cost") / F.sum("tokens") / _UNITS_PER_BIT
-        return costs.groupBy("key").agg(F.pow(F.lit(2), bits).alias("perplexity"))
+        return by_key.apply(costs, _add_up_costs, "key long, perplexity double")
 
     def _copies(self, words: float) -> Column:
         """How many tasks share a shard's questions, going by its share of the training text."""
@@ -161,7 +163,7 @@ class TrigramModel:
         tasks = words * weights / max(weights.sum(), 1) // _TRIGRAMS_PER_TASK + 1
         return F.get(F.lit(tasks.astype(np.int32)), F.col("shard").cast("int"))
 
-    def _scorer(self) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def _scorer(self, by_key: Shards) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sizes, unigrams, discounts = self.vocabulary.sizes, self.unigrams, self.discounts
 
         def score(questions: pa.Table, counts: pa.Table) -> pa.Table:
@@ -179,13 +181,21 @@ class TrigramModel:
                 cost = np.rint(-np.log2(probability) * _UNITS_PER_BIT).astype(np.int64) * repeats
                 starts = run_starts(key)
                 sums.append((key[starts], *(np.add.reduceat(n, starts) for n in (cost, repeats))))
-            return pa.table(list(map(np.concatenate, zip(*sums))), names=["key", "cost", "tokens"])
+            key, cost, tokens = map(np.concatenate, zip(*sums))
+            return pa.table(by_key.deal(by_key.of(key), key, cost, tokens))
 
         return score
 
 
-def _words_about(documents: DataFrame) -> float:
-    return (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+def _texts_and_words(documents: DataFrame) -> tuple[int, float]:
+    texts, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return texts, (size or 0) / _BYTES_PER_WORD
+
+
+def _add_up_costs(_: int, key: np.ndarray, cost: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    keys, sums = sum_by_key(key, np.column_stack([cost, tokens]))
+    bits = sums[:, 0] / sums[:, 1] / _UNITS_PER_BIT
+    return pa.record_batch({"key": keys, "perplexity": np.exp2(bits)})
 
 
 def _trigrams(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
