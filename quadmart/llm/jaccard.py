@@ -10,11 +10,13 @@ computed in tiles, and only where sizes allow a link:
 3. A group is multiplied in blocks of rows. Its diagonal tiles go first. If it is a crowd of near
    copies, they connect nearly all of it, and only the strays are multiplied with the other blocks.
 
-A tile hands on a spanning forest of its links, so no step emits the pairs of a group.
+For components, a tile hands on only a spanning forest of its links, so that the rows emitted stay
+in proportion to the documents however large a group is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,13 @@ _DENSE_SHARE = 1 / 32
 _PANEL_COLUMNS = 2_048
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` between distinct sets, and the ``copies`` that their least ids stand for."""
+
+    links: DataFrame
+    copies: DataFrame
+
+
 def similarity_components(
     documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 512
 ) -> DataFrame:
@@ -49,10 +58,7 @@ def similarity_components(
     without an id takes no part: it has 0 shingles and a null component. Other columns pass through
     unless they bear one of the two names, and no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-
+    least = _as_fraction(threshold)
     with workspace(documents.sparkSession) as scratch:
         matrix = scratch.keep(incidence_rows(documents, shingle_words, least, scratch))
         rows, twins = _merge_twins(matrix.where(F.size("columns") > 0), scratch)
@@ -71,6 +77,25 @@ def similarity_components(
     )
 
 
+def similar_pairs(
+    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 512
+) -> SimilarPairs:
+    """Every link of ``similarity_components`` between different sets, under the same rules.
+
+    A link has a ``src``, a smaller ``dst`` and their ``similarity``. A copy is a ``src`` with the
+    same set as ``dst``, and has no links of its own. A crowd of near copies has a link for each of
+    its pairs, so ask for components unless the pairs themselves are wanted.
+    """
+    least = _as_fraction(threshold)
+    with workspace(documents.sparkSession) as scratch:
+        matrix = incidence_rows(documents, shingle_words, least, scratch)
+        rows, twins = _merge_twins(scratch.keep(matrix.where(F.size("columns") > 0)), scratch)
+        members = scratch.keep(_in_blocks(_groups(rows, least, scratch), block_rows))
+        seats = _seats_across(members.where("can_be_smaller"), members, block_rows, scratch)
+        links = _multiply_tiles(rows, seats, least, lambda linked: np.tril(linked, -1).nonzero())
+        return SimilarPairs(materialize(links.drop("group").distinct()), materialize(twins))
+
+
 def overlaps(lengths: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """A * A' for a sparse 0/1 matrix, given its rows' lengths and their columns end to end.
 
@@ -103,6 +128,12 @@ def overlaps(lengths: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return product
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _merge_twins(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """One row for each distinct set, and the links to it from the documents with the same set."""
     all_shared = rows.where(F.size("columns") == F.col("n_shingles"))
@@ -120,7 +151,7 @@ def _groups(rows: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
     A linked pair overlaps in at least ``least`` of the larger set and ``2 * least / (1 + least)``
     of the smaller, all of it from their first common column on. A column's rows that have enough
     left join the group named after the first of them. Near copies share most such columns, so a
-    row is in few groups.
+    row is in few groups. ``can_be_smaller`` marks those with enough left for the smaller set.
     """
 
     def covers(entries: Column, share: Fraction) -> Column:
@@ -134,13 +165,14 @@ def _groups(rows: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
         F.posexplode(F.slice("columns", 1, spare.cast("int"))).alias("place", "column"),
     )
     left = F.col("entries") - F.col("place")
-    early = early.where(covers(left, least))
+    can_be_smaller = covers(left, 2 * least / (1 + least))
+    early = early.where(covers(left, least)).withColumn("can_be_smaller", can_be_smaller)
+    any_can = F.bool_or("can_be_smaller").alias("can_be_smaller")
     meetings = early.groupBy("column").agg(
-        F.min("doc_id").alias("group"),
-        ((F.count("*") > 1) & F.bool_or(covers(left, 2 * least / (1 + least)))).alias("can_link"),
+        F.min("doc_id").alias("group"), ((F.count("*") > 1) & any_can).alias("can_link")
     )
     members = lookup(early, meetings.where("can_link").drop("can_link"), "column")
-    return scratch.keep(members.select("group", "doc_id", "entries").distinct())
+    return scratch.keep(members.groupBy("group", "doc_id", "entries").agg(any_can))
 
 
 def _multiply_groups(
@@ -153,32 +185,46 @@ def _multiply_groups(
     is_anchor = F.pmod(F.xxhash64("group", "doc_id"), F.col("members")) < _ANCHORS
     tile = F.explode(F.when(is_anchor, _below("blocks")).otherwise(F.array("block")))
     seats = members.select("group", "doc_id", is_anchor.alias("first"), tile.alias("tile"))
-    links = scratch.keep(_multiply_tiles(rows, seats, least))
+    links = scratch.keep(_multiply_tiles(rows, seats, least, _spanning_forest))
     yield links
-    if (seen["most"] or 1) == 1:
-        return
+    if (seen["most"] or 1) > 1:
+        split = members.where("blocks > 1")
+        open_rows, count = scratch.keep_counted(_still_open(split, links, scratch))
+        if count:
+            seats = _seats_across(open_rows, split, block_rows, scratch)
+            yield scratch.keep(_multiply_tiles(rows, seats, least, _spanning_forest))
 
-    split = members.where("blocks > 1")
+
+def _still_open(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Members of whom one is in every link that could still join two components.
+
+    Such a link has a stray from outside the group's largest component. It also has a smaller set,
+    which documents that merely share a long passage cannot be. The rarer kind is chosen.
+    """
     sizes = links.groupBy("group", "dst").count()
     cores = sizes.groupBy("group").agg(F.max(F.struct("count", "dst"))["dst"].alias("core"))
     in_core = lookup(links, cores, "group").where("dst = core")
-    settled = in_core.select("group", F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    strays = split.join(settled, ["group", "doc_id"], "left_anti")
-    strays, count = scratch.keep_counted(
-        strays.select("group", "doc_id", "entries", F.col("blocks").alias("across"))
-    )
-    if not count:
-        return
+    settled = in_core.select("group", F.explode(F.array("src", "dst")).alias("doc_id"), "core")
+    members = scratch.keep(members.join(settled.distinct(), ["group", "doc_id"], "left"))
+
+    few_strays = F.count_if(F.isnull("core")) <= F.count_if("can_be_smaller")
+    chosen = lookup(members, members.groupBy("group").agg(few_strays.alias("few_strays")), "group")
+    return chosen.where("if(few_strays, core IS NULL, can_be_smaller)")
+
 
-    strays = scratch.keep(_in_blocks(strays, block_rows))
-    heights = strays.select("group", F.col("blocks").alias("down")).distinct()
+def _seats_across(
+    some: DataFrame, members: DataFrame, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Tiles in which each block of ``some`` members meets each block of their whole group."""
+    some = some.select("group", "doc_id", "entries", F.col("blocks").alias("across"))
+    some = scratch.keep(_in_blocks(some, block_rows))
+    heights = some.select("group", F.col("blocks").alias("down")).distinct()
     along_row = F.transform(_below("across"), lambda j: F.col("block") * F.col("across") + j)
     along_column = F.transform(_below("down"), lambda i: i * F.col("blocks") + F.col("block"))
-    seats = union_all(
+    return union_all(
         side.select("group", "doc_id", F.lit(False).alias("first"), F.explode(tiles).alias("tile"))
-        for side, tiles in [(strays, along_row), (lookup(split, heights, "group"), along_column)]
-    )
-    yield scratch.keep(_multiply_tiles(rows, seats.distinct(), least))
+        for side, tiles in [(some, along_row), (lookup(members, heights, "group"), along_column)]
+    ).distinct()
 
 
 def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
@@ -195,29 +241,37 @@ def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _multiply_tiles(rows: DataFrame, seats: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile, a link from each row to the foremost that it reaches; ``first`` rows lead."""
+def _multiply_tiles(
+    rows: DataFrame, seats: DataFrame, least: Fraction, pick: Callable
+) -> DataFrame:
+    """The links that ``pick`` takes from each tile's adjacency matrix; ``first`` rows lead."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("first", "descending"), ("doc_id", "ascending")])
         columns, sizes = tile["columns"].combine_chunks(), tile["n_shingles"].to_numpy()
         shared = overlaps(columns.value_lengths().to_numpy(), columns.flatten().to_numpy())
         united = sizes[:, None] + sizes - shared
-        root = _roots(shared * least.denominator >= united * least.numerator)
-        ids = tile["doc_id"]
-        forest = pa.table({"group": tile["group"], "src": ids, "dst": ids.take(root)})
-        return forest.filter(root != np.arange(len(root)))
+        src, dst = pick(shared * least.denominator >= united * least.numerator)
+        return pa.table(
+            {
+                "group": tile["group"].take(src),
+                "src": tile["doc_id"].take(src),
+                "dst": tile["doc_id"].take(dst),
+                "similarity": shared[src, dst] / united[src, dst],
+            }
+        )
 
     tiles = seats.join(rows, "doc_id").groupBy("group", "tile")
-    return tiles.applyInArrow(multiply, "group long, src long, dst long")
+    return tiles.applyInArrow(multiply, "group long, src long, dst long, similarity double")
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The least index that each row of an adjacency matrix reaches."""
+def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of an adjacency matrix that reaches earlier ones, and the first of those."""
     root = np.arange(len(linked), dtype=np.int32)
     while True:
         nearer = np.where(linked, root, root[:, None]).min(axis=1)
         nearer = np.minimum(nearer[nearer], root)
         if np.array_equal(nearer, root):
-            return root
+            later = np.flatnonzero(root != np.arange(len(root)))
+            return later, root[later]
         root = nearer

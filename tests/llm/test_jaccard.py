@@ -5,19 +5,20 @@ import numpy as np
 import pytest
 
 from quadmart.llm import incidence, jaccard, shards
-from quadmart.llm.jaccard import overlaps, similarity_components
+from quadmart.llm.jaccard import overlaps, similar_pairs, similarity_components
 from quadmart.llm.queries import near_duplicate_components
 from tests.llm.corpus import assert_query_matches_sql, least_reachable, prose, texts_frame, words_of
 from tests.support import frame, values
 
 
-def all_pairs(texts: list[str], width: int, threshold: str) -> list[tuple]:
-    def shingles(text: str) -> set:
-        words = words_of(text.encode().lower().decode())
-        starts = range(max(len(words) - width + 1, bool(words)))
-        return {tuple(words[at : at + width]) for at in starts}
+def shingles(text: str, width: int = 5) -> frozenset:
+    words = words_of(text.encode().lower().decode())
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in starts)
+
 
-    sets, least = list(map(shingles, texts)), Fraction(threshold)
+def all_pairs(texts: list[str], width: int, threshold: str) -> list[tuple]:
+    sets, least = [shingles(text, width) for text in texts], Fraction(threshold)
 
     def linked(one: int, other: int) -> bool:
         return len(sets[one] & sets[other]) >= max(1, least * len(sets[one] | sets[other]))
@@ -59,6 +60,36 @@ def test_equals_comparing_all_pairs(wary_spark, monkeypatch, width, threshold, b
     assert 10 < len({component for *_, component in expected}) < 200
 
 
+def test_pairs_lose_no_link_between_different_sets(spark):
+    texts = drifting_copies(3)
+    sets = list(map(shingles, texts))
+    firsts = [n for n, own in enumerate(sets) if sets.index(own) == n]
+    pairs = [(a, b) for a in firsts for b in firsts if a > b]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+
+    links, copies = similar_pairs(texts_frame(spark, texts), block_rows=30)
+
+    assert values(links) == [(a, b, score) for a, b, score in scored if score >= 0.8]
+    assert values(copies) == [(n, sets.index(own)) for n, own in enumerate(sets) if n not in firsts]
+
+
+def test_documents_that_merely_share_a_passage_are_not_all_multiplied(spark, monkeypatch):
+    passage, seats_across, seated = prose(1, 100), jaccard._seats_across, []
+    texts = [f"{passage} {' '.join(f'{n}.{k}' for k in range(20))}" for n in range(2_000)]
+    texts.append(texts[7].rsplit(maxsplit=10)[0])
+
+    def counting(*arguments):
+        seats = seats_across(*arguments)
+        seated.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard, "_seats_across", counting)
+    found = similarity_components(texts_frame(spark, texts), block_rows=50)
+
+    assert values(found.where("doc_id != component_id"), "doc_id", "component_id") == [(2_000, 7)]
+    assert 2_000 < sum(seated) < 2_100
+
+
 def test_overlaps_equal_the_dense_product(monkeypatch):
     monkeypatch.setattr(jaccard, "_PANEL_COLUMNS", 16)
     draws = np.random.default_rng(5)
