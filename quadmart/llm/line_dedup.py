@@ -23,6 +23,7 @@ from quadmart.runtime.scratch import Scratch, materialize
 
 _HOLE = np.ones(1, np.int64)
 _VARIANTS_PER_BATCH = 500_000
+_MOST_BROADCAST_LINES = 500_000
 
 
 def deduplicate_lines(documents: DataFrame, *, max_edits: int = 1, min_words: int = 5) -> DataFrame:
@@ -143,7 +144,10 @@ def _suspects(texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
 
         return F.transform("line_nos", line)
 
-    picked = texts.join(scratch.keep(wanted), "document").select(F.inline(_of_lines(pick)))
+    wanted, seen = scratch.keep_measured(wanted, lines=F.sum(F.size("line_nos")))
+    if (seen["lines"] or 0) <= _MOST_BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    picked = texts.join(wanted, "document").select(F.inline(_of_lines(pick)))
     in_order = scratch.keep(picked).distinct().orderBy("place", "text")
     return scratch.keep(in_order.withColumn("rank", F.monotonically_increasing_id()))
 
