@@ -37,7 +37,8 @@ def load_database(
         raise ValueError(f"{folder.uri} is the target of another job")
     for name in PUBLISHED:
         folder.create_folder(name)
-    tables = define_database(spark, database, {n: f"{folder.uri}/{n}" for n in PUBLISHED}, as_of)
+    folders = {name: f"{folder.uri}/{name}" for name in PUBLISHED}
+    tables = define_database(spark, database, folder.uri, folders, as_of)
 
     with Scratch(spark) as scratch:
         stored_categories = spark.table(tables["category"])
@@ -58,16 +59,16 @@ def load_database(
 
 
 def define_database(
-    spark: SparkSession, database: str, folders: Mapping[str, str], as_of: datetime
+    spark: SparkSession, database: str, home: str, folders: Mapping[str, str], as_of: datetime
 ) -> dict[str, str]:
     """Point the tables of ``database`` at ``folders``, and return their names as SQL needs them.
 
-    Whatever is missing is created. A view is defined anew only if ``as_of`` is another.
+    Whatever is missing is created, the database at ``home``. A view is defined anew only for
+    another ``as_of``.
     """
     quoted = "`" + database.replace("`", "``") + "`"
     tables = {name: f"{quoted}.{name}" for name in PUBLISHED}
-    home = _literal(folders["account"].rpartition("/account")[0])
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {home}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {_literal(home)}")
     for name, table in tables.items():
         location = f"LOCATION {_literal(folders[name])}"
         if spark.catalog.tableExists(table):

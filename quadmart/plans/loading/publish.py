@@ -34,7 +34,8 @@ def publish_market(
     with Scratch(spark) as scratch:
         store.commit(replace=normalise(market, scratch), notes=issued_id_notes(market))
     if database:
-        define_database(spark, database, {n: store.tables[n].paths[0] for n in PUBLISHED}, as_of)
+        folders = {name: store.tables[name].paths[0] for name in PUBLISHED}
+        define_database(spark, database, store.uri, folders, as_of)
     published = open_market(spark, store.uri)
     register_views(spark, published, as_of=as_of)
     return row_counts({name: published[name] for name in PUBLISHED}, "table_name")
