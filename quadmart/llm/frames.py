@@ -40,7 +40,8 @@ def whole_text(column: Column | str = "text") -> Column:
 
 def identity(*content: str) -> Column:
     """A key that orders documents by id, matches null ids, and tells apart rows that share one."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(*content).alias("content"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(*content).alias("content"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
