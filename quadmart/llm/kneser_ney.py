@@ -58,7 +58,10 @@ class _Layout:
     def deal_trigrams(self, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         v = keys >> _V
         u = (v & ~_DIGIT) | (keys >> _U & _DIGIT)
-        shard = (self._start[v] + self._width[v] * self._within[u]).astype(np.int64)
+        width = self._width[v]
+        shard = (self._start[v] + width * self._within[u]).astype(np.int64)
+        # A token that training never met has no counts, so any shard can answer for it.
+        shard[width == 0] = self.shards.of(keys[width == 0])
         return self.shards.deal(shard, keys, *columns)
 
     def deal_bigrams(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
