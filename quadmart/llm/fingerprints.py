@@ -79,7 +79,7 @@ def edit_classes(
         texts = rows.drop("doc_id").dropDuplicates(["node"])
         texts = scratch.keep(texts.withColumn("fingerprint", fingerprint("text", seed)))
         band = F.explode(bands(F.col("fingerprint"), band_bits)).alias("band")
-        seats = texts.select("node", band)
+        seats = texts.select("node", F.char_length("text").alias("size"), band)
         figures = [F.min("node").alias("first"), F.count("*").alias("texts")]
         firsts = seats.groupBy("band").agg(*figures)
         seats = scratch.keep(lookup(seats, firsts.where("texts > 1").drop("texts"), "band"))
@@ -88,8 +88,9 @@ def edit_classes(
         classes = connected_components(links)
         labelled = _label(_label(seats, "node", classes, "class"), "first", classes, "first_class")
         seats = scratch.keep(labelled)
-        strays = seats.where("class != first_class").select("band", "node", "class")
-        pairs = lookup(seats, strays.toDF("band", "stray", "stray_class"), "band")
+        strays = seats.where("class != first_class").select("band", "node", "class", "size")
+        pairs = lookup(seats, strays.toDF("band", "stray", "stray_class", "stray_size"), "band")
+        pairs = pairs.where(F.abs(F.col("size") - F.col("stray_size")) <= max_edits)
         pairs = pairs.where("class != stray_class AND node != first").select("node", "stray")
         classes = connected_components(links.union(_verify(pairs, texts, max_edits, scratch)))
 
