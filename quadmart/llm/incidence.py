@@ -44,7 +44,7 @@ def incidence_rows(
     document shares less than ``least`` of its shingles with all others together.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    hot, frequencies, words = _survey(texts, width, scratch)
+    hot, frequencies, words = _gauge(texts, width, scratch)
     shards = Shards.holding(documents.sparkSession, words)
     hot_columns = KeyMap(hot, _column_numbers(frequencies, shards.count), default=_UNSHARED)
 
@@ -96,7 +96,7 @@ def _column_numbers(
     return (4 * np.log2(heights)).astype(np.int64) << 55 | shard << 28 | place
 
 
-def _survey(texts: DataFrame, width: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, float]:
+def _gauge(texts: DataFrame, width: int, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, float]:
     """The hot shingles, their frequencies and the number of words, all roughly.
 
     These decide only how the work is shared. Any order of columns gives the same links.
