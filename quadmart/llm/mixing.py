@@ -135,7 +135,8 @@ def mix_sources(
     quotas = np.array([round(target) for target in targets.values()], np.int64)
     schedule = _Schedule(sources["source_size"].to_numpy(), quotas, block_words, shard_blocks, seed)
     slots = spark.range(schedule.shards).mapInArrow(schedule.slots, _Schedule.SLOTS)
-    return Mixture(documents, laid_out, _spans(laid_out, slots, block_words))
+    # Stored, or Spark would take the slots to be as few as the shards and broadcast them.
+    return Mixture(documents, laid_out, _spans(laid_out, materialize(slots), block_words))
 
 
 def source_targets(
