@@ -16,7 +16,7 @@ from tests.support import frame, values
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("ab\0é語  \t\n\x0b\x0c\r\x1c", max_size=40), max_size=6))
+@given(st.lists(st.none() | st.text("ab\0é語\u00a0 \t\n\x0b\x0c\r\x1c", max_size=40), max_size=6))
 def test_words_are_cut_at_ascii_white_space_and_hashed_apart(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]

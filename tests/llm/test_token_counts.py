@@ -15,7 +15,7 @@ from tests.llm.corpus import prose, table_rows, texts_frame
 from tests.support import frame, values
 
 AWKWARD = [
-    *" \n\t\r.,.,  '!1aZsΣİßé語😀\0\x1c\x7f\x85 ́  　",
+    *" \n\t\r.,.,  '!1aZsΣİßé語😀\0\x1c\x7f\x85\u00a0\u0301\u2003\u2028\u3000",
     *["'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "<|", "\n\n", "..."],
 ]
 
