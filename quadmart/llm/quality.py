@@ -62,8 +62,9 @@ class QualityClassifier:
         limits = [F.when(_language() == lang, limit) for lang, limit in self.thresholds.items()]
         threshold = F.coalesce(*limits, F.lit(None).cast("double"))
         has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-        keep = has_words & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-        return attach(documents, key, scores).withColumns({"threshold": threshold, "keep": keep})
+        scored = attach(documents.withColumn("keep", has_words), key, scores)
+        keep = F.col("keep") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
+        return scored.withColumns({"threshold": threshold, "keep": keep})
 
 
 def _language() -> Column:
