@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadmart.llm.arrays import KeyMap, offsets_of, run_starts, sum_by_key, tally, unroll
 from quadmart.llm.frames import workspace
-from quadmart.llm.shards import BLOCKS, Shards, unpack
+from quadmart.llm.shards import BLOCKS, Shards, group_evenly, unpack
 from quadmart.llm.texts import in_chunks
 from quadmart.llm.vocabulary import BOUNDARY, TOKEN_BITS, Vocabulary
 from quadmart.runtime.scratch import materialize
@@ -146,25 +146,25 @@ class TrigramModel:
 
         asked = known.select(key.cast("long").alias("key"), "lang", "text").mapInArrow(ask, BLOCKS)
         texts, words = _texts_and_words(known)
-        copies = self._copies(words)
         # A text gets a partial cost from every shard that it asks, so up to one per word.
         by_key = Shards.holding(documents.sparkSession, min(words, texts * layout.shards.count))
-        questions = layout.shards.route(asked).withColumn("copy", F.spark_partition_id() % copies)
-        counts = self.counts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        costs = (
-            questions.groupBy("shard", "copy")
-            .cogroup(counts.groupBy("shard", "copy"))
-            .applyInArrow(self._scorer(by_key), BLOCKS)
-        )
+
+        # A shard with many questions is copied to several tasks.
+        tasks = offsets_of(self._tasks_per_shard(words))
+        first, end = (F.get(F.lit(tasks), (F.col("shard") + step).cast("int")) for step in (0, 1))
+        asker = first + F.spark_partition_id() % (end - first)
+        questions = group_evenly(layout.shards.route(asked), asker, int(tasks[-1]))
+        copied = self.counts.withColumn("task", F.explode(F.sequence(first, end - 1)))
+        counts = group_evenly(copied, F.col("task"), int(tasks[-1]))
+        costs = questions.cogroup(counts).applyInArrow(self._scorer(by_key), BLOCKS)
         return by_key.apply(costs, _add_up_costs, "key long, perplexity double")
 
-    def _copies(self, words: float) -> Column:
+    def _tasks_per_shard(self, words: float) -> np.ndarray:
         """How many tasks share a shard's questions, going by its share of the training text."""
         weights = np.zeros(self.layout.shards.count)
         for shard, total in self.counts.where("order = 3").select("shard", "total").collect():
             weights[shard] = total
-        tasks = words * weights / max(weights.sum(), 1) // _TRIGRAMS_PER_TASK + 1
-        return F.get(F.lit(tasks.astype(np.int32)), F.col("shard").cast("int"))
+        return (words * weights / max(weights.sum(), 1) // _TRIGRAMS_PER_TASK).astype(np.int64) + 1
 
     def _scorer(self, by_key: Shards) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sizes, unigrams, discounts = self.vocabulary.sizes, self.unigrams, self.discounts

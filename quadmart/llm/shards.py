@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quadmart.llm.arrays import run_starts, scramble
+from quadmart.runtime.session import shuffle_tasks
 
 BLOCKS = "shard long, block binary"
 
@@ -62,7 +63,8 @@ class Shards:
         def on_shard(key: tuple, group: pa.Table) -> pa.Table:
             return pa.table(function(key[0].as_py(), *unpack(group["block"])))
 
-        return self.route(blocks).groupBy("shard").applyInArrow(on_shard, schema)
+        groups = group_evenly(self.route(blocks), F.col("shard"), self.count)
+        return groups.applyInArrow(on_shard, schema)
 
     def _spans(self) -> list[int]:
         """How many shards a block spans after each deal."""
@@ -71,6 +73,13 @@ class Shards:
         return [ways**remaining for remaining in reversed(range(deals))]
 
 
+def group_evenly(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``. Tasks get groups in turn, not piled up by hash."""
+    tasks = min(count, shuffle_tasks(rows.sparkSession))
+    numbered = rows.withColumn("number", number.cast("int"))
+    return numbered.repartitionById(tasks, "number").groupBy("number")
+
+
 def unpack(blocks: Iterable[pa.Scalar]) -> list[np.ndarray]:
     """The columns of all entries in some blocks."""
     return _unpack(blocks, first_column=1)
