@@ -35,10 +35,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the least id in each group of near duplicates, and all rows without an id."""
-    grouped = similarity_components(docs.select(COLUMNS))
-    firsts = grouped.where("doc_id = component_id").select(COLUMNS)
-    once = firsts.groupBy("doc_id").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*")
-    return once.union(docs.select(COLUMNS).where("doc_id IS NULL"))
+    docs = docs.select(COLUMNS)
+    firsts = similarity_components(docs).where("doc_id = component_id").select("doc_id")
+    least = F.min(F.struct(*COLUMNS[1:])).alias("row")
+    once = docs.groupBy("doc_id").agg(least).join(firsts, "doc_id", "left_semi")
+    return once.select("doc_id", "row.*").union(docs.where("doc_id IS NULL"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
