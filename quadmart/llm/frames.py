@@ -14,7 +14,10 @@ from quadmart.runtime.session import session_settings
 
 MOST_LANGUAGES = 512
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,9 +30,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables for a block, in which each action frees its shuffle files as it ends.
 
-    The disk in use is then that of the largest step, and not the sum of all steps.
+    The disk in use is then that of the largest step, and not the sum of all steps. Python workers
+    are handed small batches, since their memory comes on top of the executor's heap.
     """
-    with Scratch(spark) as scratch, session_settings(spark, _RELEASE_SHUFFLES):
+    with Scratch(spark) as scratch, session_settings(spark, _FRUGAL_SETTINGS):
         yield scratch
 
 
