@@ -11,7 +11,6 @@ from quadmart.runtime.scratch import materialize
 
 _FOLDS = 5
 _BINS_PER_BIT = 256
-_NO_ID = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -51,11 +50,11 @@ class QualityClassifier:
 
         Whole texts are scored, and one that ties with the threshold is kept. A text that is null
         or has no word has no perplexity and is not kept. A language that has no threshold, for
-        lack of trusted text, is kept unjudged. Rows that share a ``doc_id``, null included, are
-        scored together, which gives repeated rows the score of one. Other columns pass through
+        lack of trusted text, is kept unjudged. Each row is judged by its own text, even if its
+        ``doc_id`` is null or shared, so repeated rows get equal scores. Other columns pass through
         unless they bear one of the three names, and no rows give no rows.
         """
-        key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+        key = _scoring_key(documents)
         texts = documents.select("doc_id", _language().alias("lang"), "text")
         with workspace(documents.sparkSession):
             scores = materialize(self.model.perplexities(texts, key))
@@ -71,6 +70,16 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit(""))
 
 
+def _scoring_key(documents: DataFrame) -> Column:
+    """An integer that tells rows apart: their id if that does, or else a hash of the row.
+
+    The key travels with every trigram, and ids compress far better than hashes.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    (is_unique,) = documents.agg(F.count_distinct(doc_id) == F.count("*")).first()
+    return doc_id if is_unique else F.xxhash64(doc_id, _language(), "text")
+
+
 def _quantiles(scores: DataFrame, quantile: float) -> dict[str, float]:
     """Each language's quantile, rounded up by less than 0.3%, from a histogram of bounded size."""
     level = (F.ceil(F.log2("perplexity") * _BINS_PER_BIT) / _BINS_PER_BIT).alias("level")

@@ -132,6 +132,22 @@ def test_odd_rows(spark, classifier):
     assert values(at_threshold.judge(frame(spark, [(1, "north", text)], SCHEMA)), "keep") == [True]
 
 
+@pytest.mark.parametrize("doc_id", [None, 9])
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, classifier, doc_id):
+    clean = prose(7_002, 80)
+    # The second text is deliberately spoilt, made up for the test.
+    texts = [clean, clean.upper().replace(" ", "!! "), None]
+
+    def verdicts(ids: list) -> list[tuple]:
+        rows = [(ids[n], "north", text, n) for n, text in enumerate(texts)]
+        judged = classifier.judge(frame(spark, rows, f"{SCHEMA}, n int"))
+        return values(judged.select("n", "keep", "perplexity"))
+
+    shared = verdicts([doc_id] * 3)
+    assert [keep for _, keep, _ in shared] == [True, False, False]
+    assert shared == verdicts([1, 2, 3])
+
+
 def test_empty_tables(spark, classifier):
     nothing = frame(spark, [], SCHEMA)
     unjudged = QualityClassifier.fit(nothing).judge(frame(spark, corpus(0, 2), SCHEMA))
