@@ -67,8 +67,8 @@ def edit_classes(
 
     Two texts link if their fingerprints share a band and they are within ``max_edits`` characters.
     Each distinct text is first verified against the first of each of its bands. Only those that
-    this leaves outside the first's class are verified against the band's other classes. Use wider
-    bands for a corpus of billions, where narrow ones begin to collide by chance.
+    this leaves outside the first's class meet the band's other texts, and only those of about their
+    length. Use wider bands for a corpus of billions, where narrow ones begin to collide by chance.
 
     Null texts are empty. Rows with null or repeated ids go by their texts like any other, and a
     class with no id at all is null. Further columns are ignored, and no rows give no rows.
@@ -87,11 +87,7 @@ def edit_classes(
 
         classes = connected_components(links)
         labelled = _label(_label(seats, "node", classes, "class"), "first", classes, "first_class")
-        seats = scratch.keep(labelled)
-        strays = seats.where("class != first_class").select("band", "node", "class", "size")
-        pairs = lookup(seats, strays.toDF("band", "stray", "stray_class", "stray_size"), "band")
-        pairs = pairs.where(F.abs(F.col("size") - F.col("stray_size")) <= max_edits)
-        pairs = pairs.where("class != stray_class AND node != first").select("node", "stray")
+        pairs = _stray_pairs(scratch.keep(labelled), max_edits)
         classes = connected_components(links.union(_verify(pairs, texts, max_edits, scratch)))
 
         labels = _label(texts.select("node", "fingerprint"), "node", classes, "class")
@@ -106,6 +102,24 @@ def _cut(fingerprints: Column, bits: int) -> list[Column]:
     return [F.substring(fingerprints, at // 4 + 1, bits // 4) for at in range(0, _BITS, bits)]
 
 
+def _stray_pairs(seats: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``stray`` from the class of its band's first text, with each ``node`` it may link to.
+
+    A band is cut into cells by length. The lengths within a stray's reach lie in one cell or two,
+    so the join does not meet the rest of the band, and loses no link.
+    """
+
+    def cell(shift: int) -> Column:
+        return F.xxhash64("band", F.floor((F.col("size") + shift) / (2 * max_edits + 1)))
+
+    reach = F.explode(F.array_distinct(F.array(cell(-max_edits), cell(max_edits))))
+    strays = seats.where("class != first_class").select(reach, "node", "class", "size")
+    others = seats.where("node != first").select(cell(0).alias("cell"), "node", "class", "size")
+    pairs = lookup(others, strays.toDF("cell", "stray", "stray_class", "stray_size"), "cell")
+    pairs = pairs.where(F.abs(F.col("size") - F.col("stray_size")) <= max_edits)
+    return pairs.where("class != stray_class").select("node", "stray")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """Those of the distinct ``pairs`` of nodes whose texts are within ``max_edits``."""
     ends = [F.least(*pairs.columns).alias("src"), F.greatest(*pairs.columns).alias("dst")]

@@ -66,6 +66,15 @@ def test_classes_hold_every_verified_pair_that_shares_a_band(spark):
     assert len(banded) >= 0.9 * len(near) > 30
 
 
+def test_texts_that_share_a_passage_keep_their_links_at_every_length(spark):
+    passage = prose(1, 2_000)
+    endings = [chr(ord("A") + n) * (20 + n) for n in range(14)]
+    texts = [passage + ending + more for ending in endings for more in ("", "???")]
+    found = edit_classes(texts_frame(spark, texts), max_edits=3)
+
+    assert values(found, "class_id") == [n - n % 2 for n in range(len(texts))]
+
+
 def test_odd_rows(wary_spark):
     long = prose(1, 100_000)
     rows = [(None, "alone"), (1, None), (2, ""), (3, "ka"), (3, "ka"), (4, long), (5, f"é{long}")]
