@@ -31,7 +31,7 @@ _AS_UNIGRAM = _AS_BIGRAM & ~(_DIGIT << _V)
 # Discounts for counts of one, two and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Costs are summed as integers, so that a perplexity does not depend on the order of summing.
-_UNITS_PER_BIT = 1 << 24
+UNITS_PER_BIT = 1 << 24
 _BYTES_PER_WORD = 6
 _TRIGRAMS_PER_TASK = 4_000_000
 
@@ -51,7 +51,7 @@ class _Layout:
         languages, totals = sum_by_key(tokens >> TOKEN_BITS, occurrences)
         language = np.searchsorted(languages, tokens >> TOKEN_BITS)
         within = (offsets_of(occurrences)[:-1] - offsets_of(totals)[language]) / totals[language]
-        self.shards = shards
+        self.shards, self.frequencies = shards, (tokens, occurrences)
         self._start, self._width = KeyMap(tokens, edges[:-1]), KeyMap(tokens, np.diff(edges))
         self._within = KeyMap(tokens, within)
 
@@ -100,7 +100,7 @@ class TrigramModel:
         """Count every trigram of ``text``, for each value of the non-null ``lang``."""
         documents = documents.select("lang", "text")
         vocabulary = Vocabulary.fit(documents, words_per_language)
-        shards = Shards.holding(documents.sparkSession, _texts_and_words(documents)[1])
+        shards = Shards.holding(documents.sparkSession, texts_and_words(documents)[1])
 
         def by_hash(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return shards.deal(shards.of(keys), keys, counts)
@@ -114,12 +114,12 @@ class TrigramModel:
 
         with workspace(documents.sparkSession) as scratch:
             trigrams = scratch.keep(_merge(shards, documents.mapInArrow(count_trigrams, BLOCKS)))
-            bigrams = scratch.keep(_merge(shards, _map_blocks(trigrams, count_continuations)))
+            bigrams = scratch.keep(_merge(shards, map_blocks(trigrams, count_continuations)))
             occurrences, trigram_spectrum = _summarise(trigrams, lambda k, c: (k >> _V, c))
             unigrams, bigram_spectrum = _summarise(bigrams, lambda k, c: (k & _AS_UNIGRAM, c > 0))
             layout = _Layout(shards, *occurrences)
             third, second = (
-                _merge(shards, _map_blocks(blocks, deal)).withColumn("order", F.lit(order))
+                _merge(shards, map_blocks(blocks, deal)).withColumn("order", F.lit(order))
                 for blocks, deal, order in [
                     (trigrams, layout.deal_trigrams, 3),
                     (bigrams, layout.deal_bigrams, 2),
@@ -127,7 +127,7 @@ class TrigramModel:
             )
             counts = materialize(third.union(second))
         spectra = {1: _spectrum(*unigrams), 2: bigram_spectrum, 3: trigram_spectrum}
-        discounts = {n: _discounts(spectra[n], len(vocabulary.languages)) for n in spectra}
+        discounts = {n: estimate_discounts(spectra[n], len(vocabulary.languages)) for n in spectra}
         return cls(vocabulary, layout, counts, unigrams, discounts)
 
     def perplexities(self, documents: DataFrame, key: Column) -> DataFrame:
@@ -145,26 +145,13 @@ class TrigramModel:
                 yield layout.deal_trigrams(trigram, chunk["key"].to_numpy()[row], repeats)
 
         asked = known.select(key.cast("long").alias("key"), "lang", "text").mapInArrow(ask, BLOCKS)
-        texts, words = _texts_and_words(known)
+        texts, words = texts_and_words(known)
         # A text gets a partial cost from every shard that it asks, so up to one per word.
         by_key = Shards.holding(documents.sparkSession, min(words, texts * layout.shards.count))
 
-        # A shard with many questions is copied to several tasks.
-        tasks = offsets_of(self._tasks_per_shard(words))
-        first, end = (F.get(F.lit(tasks), (F.col("shard") + step).cast("int")) for step in (0, 1))
-        asker = first + F.spark_partition_id() % (end - first)
-        questions = group_evenly(layout.shards.route(asked), asker, int(tasks[-1]))
-        copied = self.counts.withColumn("task", F.explode(F.sequence(first, end - 1)))
-        counts = group_evenly(copied, F.col("task"), int(tasks[-1]))
-        costs = questions.cogroup(counts).applyInArrow(self._scorer(by_key), BLOCKS)
-        return by_key.apply(costs, _add_up_costs, "key long, perplexity double")
-
-    def _tasks_per_shard(self, words: float) -> np.ndarray:
-        """How many tasks share a shard's questions, going by its share of the training text."""
-        weights = np.zeros(self.layout.shards.count)
-        for shard, total in self.counts.where("order = 3").select("shard", "total").collect():
-            weights[shard] = total
-        return (words * weights / max(weights.sum(), 1) // _TRIGRAMS_PER_TASK).astype(np.int64) + 1
+        tasks = tasks_per_shard(self.counts, layout.shards, words)
+        costs = answer(layout.shards.route(asked), self.counts, tasks, self._scorer(by_key))
+        return by_key.apply(costs, add_up_costs, "key long, perplexity double")
 
     def _scorer(self, by_key: Shards) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sizes, unigrams, discounts = self.vocabulary.sizes, self.unigrams, self.discounts
@@ -181,7 +168,7 @@ class TrigramModel:
                 probability = 1 / sizes[trigram >> _LANGUAGE]
                 for order, mask in zip(orders, (_AS_UNIGRAM, _AS_BIGRAM, -1)):
                     probability = order.interpolate(trigram & mask, probability)
-                cost = np.rint(-np.log2(probability) * _UNITS_PER_BIT).astype(np.int64) * repeats
+                cost = np.rint(-np.log2(probability) * UNITS_PER_BIT).astype(np.int64) * repeats
                 starts = run_starts(key)
                 sums.append((key[starts], *(np.add.reduceat(n, starts) for n in (cost, repeats))))
             key, cost, tokens = map(np.concatenate, zip(*sums))
@@ -190,14 +177,32 @@ class TrigramModel:
         return score
 
 
-def _texts_and_words(documents: DataFrame) -> tuple[int, float]:
+def tasks_per_shard(counts: DataFrame, shards: Shards, words: float) -> np.ndarray:
+    """How many tasks share a shard's questions, going by its share of the training text."""
+    weights = np.zeros(shards.count)
+    for shard, total in counts.where("order = 3").select("shard", "total").collect():
+        weights[shard] = total
+    return (words * weights / max(weights.sum(), 1) // _TRIGRAMS_PER_TASK).astype(np.int64) + 1
+
+
+def answer(asked: DataFrame, counts: DataFrame, sharing: np.ndarray, score: Callable) -> DataFrame:
+    """``score`` each shard's questions by its counts, which are copied to ``sharing`` tasks."""
+    tasks = offsets_of(sharing)
+    first, end = (F.get(F.lit(tasks), (F.col("shard") + step).cast("int")) for step in (0, 1))
+    questions = group_evenly(asked, first + F.spark_partition_id() % (end - first), int(tasks[-1]))
+    copied = counts.withColumn("task", F.explode(F.sequence(first, end - 1)))
+    grouped = group_evenly(copied, F.col("task"), int(tasks[-1]))
+    return questions.cogroup(grouped).applyInArrow(score, BLOCKS)
+
+
+def texts_and_words(documents: DataFrame) -> tuple[int, float]:
     texts, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     return texts, (size or 0) / _BYTES_PER_WORD
 
 
-def _add_up_costs(_: int, key: np.ndarray, cost: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+def add_up_costs(_: int, key: np.ndarray, cost: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
     keys, sums = sum_by_key(key, np.column_stack([cost, tokens]))
-    bits = sums[:, 0] / sums[:, 1] / _UNITS_PER_BIT
+    bits = sums[:, 0] / sums[:, 1] / UNITS_PER_BIT
     return pa.record_batch({"key": keys, "perplexity": np.exp2(bits)})
 
 
@@ -220,7 +225,7 @@ def _count_per_text(row: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]
     return row[starts], trigram, np.diff(starts, append=len(cells))
 
 
-def _map_blocks(blocks: DataFrame, function: Callable, schema: str = BLOCKS) -> DataFrame:
+def map_blocks(blocks: DataFrame, function: Callable, schema: str = BLOCKS) -> DataFrame:
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(*unpack([block])) for batch in batches for block in batch["block"])
 
@@ -246,7 +251,7 @@ def _summarise(blocks: DataFrame, per_token: Callable[..., Counts]) -> tuple[Cou
         part = np.repeat([0, 1], [len(keys) for keys, _ in parts])
         return pa.record_batch([part, *map(np.concatenate, zip(*parts))], ["part", "key", "value"])
 
-    partial = _map_blocks(blocks, summarise_block, "part long, key long, value long")
+    partial = map_blocks(blocks, summarise_block, "part long, key long, value long")
     sums = partial.groupBy("part", "key").sum("value").toArrow().sort_by("key")
     part, key, value = (column.to_numpy() for column in sums.columns)
     return (key[part == 0], value[part == 0]), (key[part == 1], value[part == 1])
@@ -257,7 +262,7 @@ def _spectrum(keys: np.ndarray, counts: np.ndarray) -> Counts:
     return np.unique(((keys >> _LANGUAGE) * 4 + counts - 1)[counts <= 4], return_counts=True)
 
 
-def _discounts(spectrum: Counts, languages: int) -> np.ndarray:
+def estimate_discounts(spectrum: Counts, languages: int) -> np.ndarray:
     """For each language, what is taken off a count of one, of two, and of three or more."""
     n = KeyMap(*spectrum)[np.arange(4 * languages)].reshape(languages, 4)
     count = np.arange(1, 4)

@@ -1,24 +1,50 @@
-"""Telling clean documents from junk by their perplexity under a model of trusted text."""
+"""Telling clean documents from junk by their perplexities under two models of trusted text.
 
-from dataclasses import dataclass
+One knows every trusted word and spells out the others, so it finds text made of strange words. The
+other sees only the shapes of rarer words, so shouting, symbol runs and stutter stand out in it.
+"""
+
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmart.llm.frames import attach, workspace
 from quadmart.llm.kneser_ney import TrigramModel
+from quadmart.llm.word_model import WordModel
 from quadmart.runtime.scratch import materialize
 
 _FOLDS = 5
 _BINS_PER_BIT = 256
+_SCORES = ("perplexity", "word_perplexity")
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """A model of frequent words and shapes, and a model of all words, fitted to the same text."""
+
+    shapes: TrigramModel
+    words: WordModel
+
+    @classmethod
+    def fit(cls, documents: DataFrame, words_per_language: int) -> "TextModel":
+        shapes = TrigramModel.fit(documents, words_per_language)
+        return cls(shapes, WordModel.fit(documents, shapes))
+
+    def perplexities(self, documents: DataFrame, key: Column) -> DataFrame:
+        """Each ``key`` with its ``perplexity`` by shapes and its ``word_perplexity``."""
+        with workspace(documents.sparkSession) as scratch:
+            by_shapes = scratch.keep(self.shapes.perplexities(documents, key))
+            return materialize(by_shapes.join(self.words.perplexities(documents, key), "key"))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A language model, and for each language the highest perplexity that passes as clean."""
+    """A model, and for each language the highest of either perplexity that passes as clean."""
 
-    model: TrigramModel
+    model: TextModel
     thresholds: dict[str, float]
+    word_thresholds: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -33,37 +59,49 @@ class QualityClassifier:
 
         A model flatters the text that it has counted. So it counts four fifths of the texts, and
         a language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of the
-        other fifth. Copies of a text fall on the same side.
+        other fifth. Copies of a text fall on the same side. ``words_per_language`` stand for
+        themselves in the model of shapes; the model of words has no such bound.
         """
         with workspace(trusted.sparkSession) as scratch:
             fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
             key = F.monotonically_increasing_id().alias("key")
             texts = scratch.keep(trusted.select(key, fold, _language().alias("lang"), "text"))
-            model = TrigramModel.fit(texts.where("fold > 0"), words_per_language)
+            model = TextModel.fit(texts.where("fold > 0"), words_per_language)
             held_out = texts.where("fold = 0")
-            scores = scratch.keep(model.perplexities(held_out, F.col("key")))
-            found = _quantiles(scores.join(held_out.select("key", "lang"), "key"), quantile)
-        return cls(model, {lang: tolerance * value for lang, value in found.items()})
+            scores = model.perplexities(held_out, F.col("key"))
+            scores = scores.join(held_out.select("key", "lang"), "key")
+            found = [_quantiles(scores, name, quantile) for name in _SCORES]
+        return cls(model, *({lang: tolerance * at for lang, at in each.items()} for each in found))
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Every row of ``documents`` with its ``perplexity``, its ``threshold`` and ``keep``.
+        """Every row of ``documents`` with its two perplexities, their thresholds and ``keep``.
+
+        A text goes if its ``perplexity`` is above ``threshold``, or its ``word_perplexity`` above
+        ``word_threshold``.
 
         Whole texts are scored, and one that ties with the threshold is kept. A text that is null
         or has no word has no perplexity and is not kept. A language that has no threshold, for
         lack of trusted text, is kept unjudged. Each row is judged by its own text, even if its
         ``doc_id`` is null or shared, so repeated rows get equal scores. Other columns pass through
-        unless they bear one of the three names, and no rows give no rows.
+        unless they bear one of the five names, and no rows give no rows.
         """
         key = _scoring_key(documents)
         texts = documents.select("doc_id", _language().alias("lang"), "text")
-        with workspace(documents.sparkSession):
-            scores = materialize(self.model.perplexities(texts, key))
-        limits = [F.when(_language() == lang, limit) for lang, limit in self.thresholds.items()]
-        threshold = F.coalesce(*limits, F.lit(None).cast("double"))
+        scores = self.model.perplexities(texts, key)
+        limits = [_by_language(self.thresholds), _by_language(self.word_thresholds)]
         has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
         scored = attach(documents.withColumn("keep", has_words), key, scores)
-        keep = F.col("keep") & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-        return scored.withColumns({"threshold": threshold, "keep": keep})
+        keep = F.col("keep")
+        for name, limit in zip(_SCORES, limits):
+            keep &= F.coalesce(F.col(name) <= limit, F.lit(True))
+        return scored.withColumns(
+            {"threshold": limits[0], "word_threshold": limits[1], "keep": keep}
+        )
+
+
+def _by_language(limits: dict[str, float]) -> Column:
+    cases = [F.when(_language() == lang, limit) for lang, limit in limits.items()]
+    return F.coalesce(*cases, F.lit(None).cast("double"))
 
 
 def _language() -> Column:
@@ -80,9 +118,9 @@ def _scoring_key(documents: DataFrame) -> Column:
     return doc_id if is_unique else F.xxhash64(doc_id, _language(), "text")
 
 
-def _quantiles(scores: DataFrame, quantile: float) -> dict[str, float]:
+def _quantiles(scores: DataFrame, name: str, quantile: float) -> dict[str, float]:
     """Each language's quantile, rounded up by less than 0.3%, from a histogram of bounded size."""
-    level = (F.ceil(F.log2("perplexity") * _BINS_PER_BIT) / _BINS_PER_BIT).alias("level")
+    level = (F.ceil(F.log2(name) * _BINS_PER_BIT) / _BINS_PER_BIT).alias("level")
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
     histogram = scores.groupBy("lang", level).count().withColumn("share", share)

@@ -45,10 +45,11 @@ def training_mix(documents: DataFrame) -> Mixture:
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Judge each document by its perplexity under a model of the trusted ones."""
+    """Judge each document by its perplexities under two models of the trusted ones."""
     classifier = QualityClassifier.fit(trusted_documents(spark, source))
     judged = classifier.judge(read_table(spark, source, "documents"))
-    return judged.select("doc_id", "lang", "perplexity", "threshold", "keep")
+    scores = ["perplexity", "threshold", "word_perplexity", "word_threshold"]
+    return judged.select("doc_id", "lang", *scores, "keep")
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

@@ -88,6 +88,22 @@ class Vocabulary:
         shapes = BOUNDARY + 1 + _shapes(words, echoes)
         return language, words.counts, np.where((ids > 0) & ~echoes, ids, shapes)
 
+    def identify(self, chunk: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        """The words, each text's language number, each word's code, and whether it lacks an id.
+
+        A code tells a word from all others: by its id, which compresses well, or else by its hash.
+        """
+        words, language = Words(chunk["text"]), _numbers(chunk["lang"], self.languages)
+        keys = _word_keys(words, language)
+        ids = self.word_ids[keys]
+        codes = np.where(ids > 0, token_codes(np.repeat(language, words.counts), ids), keys)
+        return words, language, codes, ids == 0
+
+
+def token_codes(language: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
+    """Each token's id, with the number of its language in the lowest bits."""
+    return ids * MOST_LANGUAGES + language
+
 
 def _numbers(lang: pa.Array, languages: list[str]) -> np.ndarray:
     return pc.index_in(lang, pa.array(languages, lang.type)).to_numpy().astype(np.int64)

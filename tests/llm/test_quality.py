@@ -1,12 +1,15 @@
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quadmart.llm import kneser_ney, shards
+from quadmart.llm import kneser_ney, shards, word_model
 from quadmart.llm.kneser_ney import TrigramModel
 from quadmart.llm.quality import QualityClassifier
 from quadmart.llm.queries import document_quality, trusted_documents
@@ -89,6 +92,58 @@ def test_sharded_perplexities_equal_the_textbook_model(spark, monkeypatch):
     assert sum(north.probability((0, 0, token)) for token in range(north.size)) == pytest.approx(1)
 
 
+class TextbookWordModel(TextbookModel):
+    """The same over all words, with what the unigrams free going to words that are spelt out."""
+
+    def __init__(self, texts: list[list[str]], rare: list[str]):
+        super().__init__(texts, 1)
+        self.pairs = Counter(pair for word in rare for pair in pairwise(f" {word} ".encode()))
+        self.firsts = Counter(first for first, _ in self.pairs.elements())
+
+    def probability(self, gram: tuple) -> float:
+        if len(gram) != 1:
+            return super().probability(gram)
+        if count := self.following[()].get(gram[0]):
+            return (count - self.discounts[1][min(count, 3)]) / sum(self.following[()].values())
+        pairs = pairwise(f" {gram[0]} ".encode())
+        shares = [(self.pairs[pair] + 1 / 256) / (self.firsts[pair[0]] + 1) for pair in pairs]
+        return super().probability(gram) * 2 ** sum(round(4 * math.log2(p)) / 4 for p in shares)
+
+
+def test_every_word_counts_however_few_have_ids(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_ENTRIES_PER_SHARD", 500)
+    monkeypatch.setattr(kneser_ney, "_TRIGRAMS_PER_TASK", 200)
+    monkeypatch.setattr(word_model, "_WORDS_PER_PASS", 2_000)
+    training, unseen = corpus(0, 80), [*corpus(70, 40), (500, "north", "WHAT?! 12 ka ka ka")]
+    trusted = frame(spark, training, SCHEMA)
+    model = word_model.WordModel.fit(trusted, TrigramModel.fit(trusted, words_per_language=10))
+    asked = frame(spark, [(501, "north", None), *unseen, (502, "south", " ")], SCHEMA)
+    scored = model.perplexities(asked.repartition(5), F.col("doc_id"))
+
+    def textbook(lang: str) -> TextbookWordModel:
+        texts = [text for _, name, text in training if name == lang]
+        chunk = pa.record_batch({"lang": [lang], "text": [" ".join(texts)]})
+        rare = np.array(" ".join(texts).split())[model.vocabulary.identify(chunk)[-1]]
+        return TextbookWordModel([text.split() for text in texts], rare.tolist())
+
+    models = {lang: textbook(lang) for lang in SYLLABLES}
+    expected = {n: models[lang].perplexity(text.split()) for n, lang, text in unseen}
+    assert dict(scored.collect()) == pytest.approx(expected, rel=1e-6)
+
+
+def test_unknown_words_of_ordinary_shape_go(spark, classifier):
+    draws = random.Random(0)
+
+    # Deliberate gibberish, made up for the test.
+    def gibberish() -> str:
+        return " ".join("".join(draws.choices(ascii_lowercase, k=8)) for _ in range(80))
+
+    judged = classifier.judge(frame(spark, [(n, "north", gibberish()) for n in range(30)], SCHEMA))
+
+    assert judged.where("perplexity <= threshold").count() == 30
+    assert values(judged, "keep") == [False] * 30
+
+
 def test_junk_goes_and_unseen_prose_stays(spark, classifier):
     words = prose(1_000, 80).split()
     # Deliberately spoilt texts, made up for the test.
