@@ -1,17 +1,22 @@
 """Verifying that two texts lie within a few edits of each other."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# About so many cells of the whole table are filled in the time of one step along a diagonal.
+_CELLS_PER_STEP = 5_000
+
 
 def edit_distance(left: Sequence, right: Sequence, bound: int) -> int | None:
     """The Levenshtein distance, or None if it is above ``bound``.
 
     For each number of edits, it finds how far each diagonal can be followed (Ukkonen, 1985). The
-    time is therefore linear in the length for a given bound.
+    time is therefore linear in the length for a given bound. It is quadratic in the edits, so
+    after many of them the whole table is filled instead.
     """
     if left == right:
         return 0
@@ -20,6 +25,9 @@ def edit_distance(left: Sequence, right: Sequence, bound: int) -> int | None:
         return None
     reached = {0: -1}
     for edits in range(bound + 1):
+        if edits**2 > len(left) // 2 + len(left) * len(right) // _CELLS_PER_STEP:
+            distance = _whole_distance(left, right)
+            return distance if distance <= bound else None
         before, reached = reached, {}
         for diagonal in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
             moves = [(diagonal - 1, 0), (diagonal, 1), (diagonal + 1, 1)]
@@ -33,14 +41,36 @@ def edit_distance(left: Sequence, right: Sequence, bound: int) -> int | None:
     return None
 
 
+def _whole_distance(left: Sequence, right: Sequence) -> int:
+    """The Levenshtein distance, with a column's rises and falls as bits (Myers, 1999)."""
+    places = defaultdict(int)
+    for place, unit in enumerate(left):
+        places[unit] |= 1 << place
+    every = (1 << len(left)) - 1
+    rises, falls = every, 0
+    for unit in right:
+        same = places[unit] | falls
+        level = ((same & rises) + rises) ^ rises | same
+        gains = (falls | (level | rises) ^ every) << 1 | 1
+        losses = (rises & level) << 1
+        rises, falls = (losses | (level | gains) ^ every) & every, gains & level & every
+    return len(right) + rises.bit_count() - falls.bit_count()
+
+
 def distance_within(
-    left: Column, right: Column, bound: int, units: Callable[[bytes], Sequence]
+    left: Column, right: Column, bound: int, units: Callable[[bytes], Sequence], share: float = 0
 ) -> Column:
-    """``edit_distance`` of two texts, whose UTF-8 is cut by ``units``. Null if either is null."""
+    """``edit_distance`` of two texts, whose UTF-8 is cut by ``units``. Null if either is null.
+
+    The bound is raised to ``share`` of the longer text's units, where that is more.
+    """
+
+    def distance(one: Sequence, other: Sequence) -> int | None:
+        return edit_distance(one, other, max(bound, int(share * max(len(one), len(other)))))
 
     def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         found = [
-            None if None in pair else edit_distance(*map(units, pair), bound)
+            None if None in pair else distance(*map(units, pair))
             for pair in zip(lefts.to_pylist(), rights.to_pylist())
         ]
         return pa.array(found, pa.int32())

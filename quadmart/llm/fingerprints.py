@@ -9,6 +9,7 @@ whole walk by reservoir sampling with shared draws, so texts of similar length s
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,33 @@ _FEW_WALKERS = 24
 _CHUNK_BYTES = 1 << 23
 
 
+@dataclass(frozen=True)
+class EditBound:
+    """Near texts differ by up to ``share`` of the longer one, and short ones by ``least`` edits."""
+
+    least: int = 16
+    share: float = 0.2
+
+    def __post_init__(self):
+        if self.least < 0 or not 0 <= self.share < 1:
+            raise ValueError("a bound is at least 0 edits, and a share from 0 to below 1")
+
+    def at(self, size: Column) -> Column:
+        """The edits allowed if the longer text has ``size`` characters."""
+        return F.greatest(F.lit(self.least), F.floor(size * self.share))
+
+    def cell(self, size: Column) -> Column:
+        """The number of a stretch of sizes. Stretches widen as the bound does."""
+        steps = size / (2 * self.least + 1)
+        return F.floor(F.log1p(steps * self.share) / self.share if self.share else steps)
+
+    def reach(self, size: Column) -> Column:
+        """The few cells that hold the sizes of all texts near one of ``size``."""
+        shortest = F.greatest(size - self.at(size), F.lit(0))
+        longest = F.greatest(size + self.least, F.ceil(size / (1 - self.share)))
+        return F.sequence(self.cell(shortest), self.cell(longest))
+
+
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
     """128 hexadecimal digits for a whole text of any length. Null counts as empty.
 
@@ -55,17 +83,19 @@ def bands(fingerprints: Column, band_bits: int = 32) -> Column:
     return F.array(*[F.concat(F.lit(f"{number}:"), part) for number, part in parts])
 
 
-def character_edits(left: Column, right: Column, max_edits: int) -> Column:
-    """The edit distance of two texts in code points; null if it is above ``max_edits``."""
-    return distance_within(left, right, max_edits, bytes.decode)
+def character_edits(left: Column, right: Column, bound: EditBound) -> Column:
+    """The edit distance of two texts in code points; null if it is above ``bound``."""
+    return distance_within(left, right, bound.least, bytes.decode, bound.share)
 
 
 def edit_classes(
-    documents: DataFrame, *, max_edits: int = 16, band_bits: int = 32, seed: int = 0
+    documents: DataFrame, *, max_edits: int | None = None, band_bits: int = 32, seed: int = 0
 ) -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` and ``class_id``, the least id that links reach.
 
-    Two texts link if their fingerprints share a band and they are within ``max_edits`` characters.
+    Two texts link if their fingerprints share a band and they are within an ``EditBound``: a fifth
+    of the longer one's characters, or 16. Naming ``max_edits`` sets one bound for all lengths.
+
     Each distinct text is first verified against the first of each of its bands. Only those that
     this leaves outside the first's class meet the band's other texts, and only those of about their
     length. Use wider bands for a corpus of billions, where narrow ones begin to collide by chance.
@@ -73,6 +103,7 @@ def edit_classes(
     Null texts are empty. Rows with null or repeated ids go by their texts like any other, and a
     class with no id at all is null. Further columns are ignored, and no rows give no rows.
     """
+    bound = EditBound() if max_edits is None else EditBound(max_edits, share=0)
     with workspace(documents.sparkSession) as scratch:
         node = F.unhex(F.sha2(whole_text(), 256)).alias("node")
         rows = documents.select("doc_id", node, whole_text().alias("text"))
@@ -83,12 +114,12 @@ def edit_classes(
         figures = [F.min("node").alias("first"), F.count("*").alias("texts")]
         firsts = seats.groupBy("band").agg(*figures)
         seats = scratch.keep(lookup(seats, firsts.where("texts > 1").drop("texts"), "band"))
-        links = _verify(seats.select("node", "first"), texts, max_edits, scratch)
+        links = _verify(seats.select("node", "first"), texts, bound, scratch)
 
         classes = connected_components(links)
         labelled = _label(_label(seats, "node", classes, "class"), "first", classes, "first_class")
-        pairs = _stray_pairs(scratch.keep(labelled), max_edits)
-        classes = connected_components(links.union(_verify(pairs, texts, max_edits, scratch)))
+        pairs = _stray_pairs(scratch.keep(labelled), bound)
+        classes = connected_components(links.union(_verify(pairs, texts, bound, scratch)))
 
         labels = _label(texts.select("node", "fingerprint"), "node", classes, "class")
         rows = scratch.keep(lookup(scratch.keep(rows.drop("text")), labels, "node"))
@@ -102,32 +133,30 @@ def _cut(fingerprints: Column, bits: int) -> list[Column]:
     return [F.substring(fingerprints, at // 4 + 1, bits // 4) for at in range(0, _BITS, bits)]
 
 
-def _stray_pairs(seats: DataFrame, max_edits: int) -> DataFrame:
+def _stray_pairs(seats: DataFrame, bound: EditBound) -> DataFrame:
     """Each ``stray`` from the class of its band's first text, with each ``node`` it may link to.
 
-    A band is cut into cells by length. The lengths within a stray's reach lie in one cell or two,
+    A band is cut into cells by length. The lengths within a stray's reach lie in a few cells,
     so the join does not meet the rest of the band, and loses no link.
     """
-
-    def cell(shift: int) -> Column:
-        return F.xxhash64("band", F.floor((F.col("size") + shift) / (2 * max_edits + 1)))
-
-    reach = F.explode(F.array_distinct(F.array(cell(-max_edits), cell(max_edits))))
+    size, stray_size = F.col("size"), F.col("stray_size")
+    cell = F.xxhash64("band", bound.cell(size))
+    reach = F.explode(F.transform(bound.reach(size), lambda near: F.xxhash64("band", near)))
     strays = seats.where("class != first_class").select(reach, "node", "class", "size")
-    others = seats.where("node != first").select(cell(0).alias("cell"), "node", "class", "size")
+    others = seats.where("node != first").select(cell.alias("cell"), "node", "class", "size")
     pairs = lookup(others, strays.toDF("cell", "stray", "stray_class", "stray_size"), "cell")
-    pairs = pairs.where(F.abs(F.col("size") - F.col("stray_size")) <= max_edits)
+    pairs = pairs.where(F.abs(size - stray_size) <= bound.at(F.greatest(size, stray_size)))
     return pairs.where("class != stray_class").select("node", "stray")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """Those of the distinct ``pairs`` of nodes whose texts are within ``max_edits``."""
+def _verify(pairs: DataFrame, texts: DataFrame, bound: EditBound, scratch: Scratch) -> DataFrame:
+    """Those of the distinct ``pairs`` of nodes whose texts are within ``bound``."""
     ends = [F.least(*pairs.columns).alias("src"), F.greatest(*pairs.columns).alias("dst")]
     both = pairs = scratch.keep(pairs.select(*ends).where("src != dst").distinct())
     for end in ("src", "dst"):
         side = texts.select("node", "text").toDF(end, f"{end}_text")
         both = lookup(both, side, end, sample_from=pairs)
-    edits = character_edits(F.col("src_text"), F.col("dst_text"), max_edits).alias("edits")
+    edits = character_edits(F.col("src_text"), F.col("dst_text"), bound).alias("edits")
     return scratch.keep(both.select("src", "dst", edits)).dropna().drop("edits")
 
 

@@ -116,8 +116,10 @@ def source_mix_usage(spark: SparkSession, source: str) -> DataFrame:
     return training_mix(read_table(spark, source, "documents")).usage()
 
 
-def edit_duplicate_classes(spark: SparkSession, source: str, max_edits: int = 16) -> DataFrame:
-    """Fingerprint each document, and group those that differ by a few characters."""
+def edit_duplicate_classes(
+    spark: SparkSession, source: str, max_edits: int | None = None
+) -> DataFrame:
+    """Fingerprint each document, and group those that differ in a small share of characters."""
     return edit_classes(read_table(spark, source, "documents"), max_edits=max_edits)
 
 

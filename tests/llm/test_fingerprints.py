@@ -1,10 +1,12 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quadmart.llm.fingerprints import edit_classes, fingerprint, likeness
+from quadmart.llm.edits import edit_distance
+from quadmart.llm.fingerprints import EditBound, edit_classes, fingerprint, likeness
 from quadmart.llm.queries import edit_duplicate_classes
 from tests.llm.corpus import least_reachable, levenshtein, prose, table_rows, texts_frame
 from tests.support import frame, values
@@ -75,6 +77,42 @@ def test_texts_that_share_a_passage_keep_their_links_at_every_length(spark):
     assert values(found, "class_id") == [n - n % 2 for n in range(len(texts))]
 
 
+def test_distances_are_exact_for_few_edits_and_for_many():
+    for n in range(200):
+        text = prose(n, 1 + n % 25)
+        other = edited(text, n % len(text), n)
+        distance = levenshtein(text, other)
+
+        assert edit_distance(text, other, distance) == edit_distance(other, text, 999) == distance
+        assert not distance or edit_distance(text, other, distance - 1) is None
+
+
+def test_cells_reach_every_length_within_the_bound(spark):
+    bound, one, other = EditBound(), F.col("one"), F.col("other")
+    sizes = spark.range(1_500).toDF("one").crossJoin(spark.range(1_500).toDF("other"))
+    near = sizes.where("abs(one - other) <= greatest(16, greatest(one, other) div 5)")
+
+    assert near.where(~F.array_contains(bound.reach(one), bound.cell(other))).count() == 0
+
+
+def test_near_copies_that_share_a_band_are_linked_at_any_length(spark, medium_data):
+    found = {row.doc_id: row for row in edit_duplicate_classes(spark, medium_data).collect()}
+    shingles, banded = {}, {}
+    for row in table_rows(medium_data, "documents"):
+        words, digits = row["text"].split(), found[row["doc_id"]].fingerprint
+        shingles[row["doc_id"]] = {*zip(*(words[n:] for n in range(5)))}
+        banded[row["doc_id"]] = {(at, digits[at : at + 8]) for at in range(0, 128, 8)}
+    copies = [
+        (a, b)
+        for a, b in combinations(found, 2)
+        if banded[a] & banded[b]
+        and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) > 0
+    ]
+
+    assert len(copies) > 10
+    assert [(a, b) for a, b in copies if found[a].class_id != found[b].class_id] == []
+
+
 def test_odd_rows(wary_spark):
     long = prose(1, 100_000)
     rows = [(None, "alone"), (1, None), (2, ""), (3, "ka"), (3, "ka"), (4, long), (5, f"é{long}")]
