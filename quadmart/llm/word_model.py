@@ -39,6 +39,9 @@ from quadmart.runtime.scratch import materialize
 # Shards are asked in several passes, so that only a part of the questions is on disk at once.
 _MOST_PASSES = 4
 _WORDS_PER_PASS = 4_000_000
+# Trigrams of words repeat less than those of shapes and take twice the bytes, so the same text
+# needs more shards for each to fit a task's memory.
+_SHARDS_PER_SHAPE_SHARD = 3
 _SPREAD = 4
 _COLUMNS = {1: 2, 2: 4, 3: 4}
 
@@ -84,7 +87,8 @@ class WordModel:
         Its frequent words only give short codes and even shards. No word is left out.
         """
         documents = documents.select("lang", "text")
-        vocabulary, shards = shapes.vocabulary, shapes.layout.shards
+        vocabulary, (_, occurrences) = shapes.vocabulary, shapes.layout.frequencies
+        shards = Shards.holding(documents.sparkSession, _SHARDS_PER_SHAPE_SHARD * occurrences.sum())
         layout, languages = _Layout(shards, *shapes.layout.frequencies), len(vocabulary.languages)
 
         def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

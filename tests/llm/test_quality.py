@@ -131,6 +131,16 @@ def test_every_word_counts_however_few_have_ids(spark, monkeypatch):
     assert dict(scored.collect()) == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_shard_of_words_holds_a_third_of_the_usual_entries(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_ENTRIES_PER_SHARD", 900)
+    trusted = frame(spark, corpus(0, 80), SCHEMA)
+    model = word_model.WordModel.fit(trusted, TrigramModel.fit(trusted, words_per_language=10))
+
+    totals = values(model.counts.where("order = 3").select("total"))
+    assert sum(totals) == sum(len(text.split()) + 1 for *_, text in corpus(0, 80))
+    assert np.mean(totals) <= 300
+
+
 def test_unknown_words_of_ordinary_shape_go(spark, classifier):
     draws = random.Random(0)
 
