@@ -5,6 +5,7 @@ deal their entries out to shards and send one block per shard.
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from quadmart.runtime.session import shuffle_tasks
 BLOCKS = "shard long, block binary"
 
 _ENTRIES_PER_SHARD = 1_000_000
+_LOW_BYTES = 3
+_ENTRY_COUNT = struct.Struct("<I")
 
 
 @dataclass(frozen=True)
@@ -90,29 +93,63 @@ def _deal(span: int, shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     targets = shard // span
     order = np.argsort(targets.astype(np.uint16), kind="stable")
     targets = targets[order]
-    planes = [
-        plane
-        for column in (shard, *columns)
-        for plane in column[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.copy()
-    ]
     starts, compressor, blocks = run_starts(targets), zstandard.ZstdCompressor(level=1), []
-    for start, stop in zip(starts, [*starts[1:], len(targets)]):
-        stream = compressor.compressobj(size=int(stop - start) * len(planes))
-        parts = [bytes([len(planes)])]
-        for plane in planes:
-            parts.append(stream.compress(plane[start:stop]))
+    bounds = np.append(starts, len(targets))
+    planes = [plane for column in (shard, *columns) for plane in _planes(column[order], bounds)]
+    for n, entries in enumerate(np.diff(bounds)):
+        pieces = [plane[cuts[n] : cuts[n + 1]] for plane, cuts in planes if cuts[n] < cuts[n + 1]]
+        stream = compressor.compressobj(size=sum(map(len, pieces)))
+        parts = [_ENTRY_COUNT.pack(entries)]
+        for piece in pieces:
+            parts.append(stream.compress(piece))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         blocks.append(b"".join([*parts, stream.flush()]))
     return pa.record_batch({"shard": targets[starts], "block": pa.array(blocks, pa.binary())})
 
 
+def _planes(column: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, list[int]]]:
+    """Which values are wide, the low bytes of all, and the high bytes of the wide ones.
+
+    Each plane comes with the places where the ``bounds`` between blocks fall in it.
+    """
+    column = column.astype("<i8", copy=False)
+    is_wide = column >> 8 * _LOW_BYTES != 0
+    wide = np.flatnonzero(is_wide)
+    low = column.view(np.uint8).reshape(-1, 8).T[:_LOW_BYTES].copy()
+    high = column[wide].view(np.uint8).reshape(-1, 8).T[_LOW_BYTES:].copy()
+    cuts, wide_cuts = bounds.tolist(), np.searchsorted(wide, bounds).tolist()
+    of_all = [(plane, cuts) for plane in (is_wide.view(np.uint8), *low)]
+    return of_all + [(plane, wide_cuts) for plane in high]
+
+
 def _unpack(blocks: Iterable[pa.Scalar], first_column: int) -> list[np.ndarray]:
     decompressor, parts = zstandard.ZstdDecompressor(), []
-    for block in (block.as_py() for block in blocks):
-        planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8)
-        columns = planes.reshape(block[0] // 8, 8, -1)[first_column:]
-        parts.append([np.stack(column, axis=1).view("<i8").ravel() for column in columns])
-    return [np.concatenate(column) for column in zip(*parts)]
+    for block in (block.as_buffer() for block in blocks):
+        planes = np.frombuffer(decompressor.decompress(block[_ENTRY_COUNT.size :]), np.uint8)
+        parts.append(_columns(planes, *_ENTRY_COUNT.unpack_from(block))[first_column:])
+    return parts[0] if len(parts) == 1 else [np.concatenate(column) for column in zip(*parts)]
+
+
+def _columns(planes: np.ndarray, entries: int) -> list[np.ndarray]:
+    """The columns whose ``_planes`` lie end to end."""
+    columns = []
+    while len(planes):
+        wide = np.flatnonzero(planes[:entries].view(bool))
+        middle = entries * (1 + _LOW_BYTES)
+        end = middle + len(wide) * (8 - _LOW_BYTES)
+        column = _values(planes[entries:middle].reshape(_LOW_BYTES, -1), 0)
+        if len(wide):
+            column[wide] |= _values(planes[middle:end].reshape(-1, len(wide)), _LOW_BYTES)
+        columns.append(column)
+        planes = planes[end:]
+    return columns
+
+
+def _values(planes: np.ndarray, first_byte: int) -> np.ndarray:
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for byte, plane in enumerate(planes, first_byte):
+        values[:, byte] = plane
+    return values.view("<i8").ravel()
 
 
 def _relay(span: int) -> Callable[[pa.Table], pa.Table]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from quadmart.llm import arrays
 from quadmart.llm.edits import edit_distance
 from quadmart.llm.frames import collect_few, most_frequent
-from quadmart.llm.shards import BLOCKS, Shards
+from quadmart.llm.shards import BLOCKS, Shards, unpack
 from quadmart.llm.texts import Words, in_chunks
 from tests.llm.corpus import levenshtein, words_of
 from tests.support import frame, values
@@ -77,3 +77,15 @@ def test_most_frequent_keeps_no_part_of_a_tie(spark):
 def test_collecting_too_many_rows_is_refused(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_few(spark.range(4), 3, "things")
+
+
+def test_short_codes_among_hashes_take_no_high_bytes():
+    draws, count = np.random.default_rng(0), 50_000
+    hashes, codes = draws.integers(-(2**63), 2**63, count), draws.integers(0, 9_000, count) * 512
+    column = np.where(draws.random(count) < 0.35, hashes, codes)
+    column[:6] = 0, -1, 2**24 - 1, 2**24, -(2**63), 2**63 - 1
+
+    blocks = Shards(1).deal(np.zeros_like(column), column)["block"]
+
+    assert unpack(blocks)[0].tolist() == column.tolist()
+    assert blocks.nbytes < 4.5 * count
