@@ -1,11 +1,14 @@
 """Small helpers for combining, sizing and sampling DataFrames."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadmart.runtime.session import session_settings, shuffle_tasks
+
 SAMPLE_SEED = 7
 
 # Few stored rows are larger than this, so a first sample is seldom too small.
@@ -13,6 +16,13 @@ _BYTES_PER_ROW = 256
 _SAMPLE_GROWTH = 32
 _UNKNOWN_SIZE = 1 << 62
 
+# An id that is stored in three bytes takes about sixty in the hash table of an aggregate.
+_BYTES_PER_TASK = 16 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
@@ -59,6 +69,26 @@ def broadcast_small(rows: DataFrame) -> DataFrame:
     return rows if exploded else F.broadcast(rows)
 
 
+def stored_bytes(tables: Iterable[DataFrame]) -> int:
+    """The size of the files behind ``tables``, as far as Spark knows it."""
+    return sum(size for size in map(_input_bytes, tables) if size < _UNKNOWN_SIZE)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, size: int) -> Iterator[None]:
+    """Run a block's actions over ``size`` stored bytes in more tasks instead of larger ones.
+
+    Scans and shuffles are both cut finely. So are the row groups of any files that the block
+    writes, since a scan cannot split those.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {name: min(as_bytes(spark.conf.get(name)), _BYTES_PER_TASK) for name in _TASK_SIZES}
+    settings["spark.sql.shuffle.partitions"] = max(shuffle_tasks(spark), size // _BYTES_PER_TASK)
+    settings["parquet.block.size"] = _BYTES_PER_TASK
+    with session_settings(spark, {name: str(value) for name, value in settings.items()}):
+        yield
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmart.functions.conditions import fails_check, first_that_applies
+from quadmart.functions.conditions import any_of, fails_check, first_that_applies
 from quadmart.functions.numbers import mean_or_zero
 from quadmart.functions.text import fold
 from quadmart.market import Market
@@ -142,7 +142,7 @@ def refusal() -> Column:
     return _by_kind({**reasons, APPLY_SANCTION: sanction})
 
 
-def entries(highest_ids: Mapping[str, int | None]) -> Column:
+def entries(highest_ids: Mapping[str, int | None], last_ids: Mapping[str, int]) -> Column:
     """The cells of a request's views, each with the request's changes if its ``reason`` is null."""
     changes = _changes()
 
@@ -155,14 +155,33 @@ def entries(highest_ids: Mapping[str, int | None]) -> Column:
         filled = F.array(F.struct(address.alias("cell"), F.lit(view).alias("view"), *facts))
         return F.when(address.isNotNull(), filled).otherwise(F.array())
 
-    return F.concat(*[entry(view, address) for view, address in _addresses(highest_ids).items()])
+    addresses = _addresses(highest_ids, last_ids)
+    return F.concat(*[entry(view, address) for view, address in addresses.items()])
 
 
-def _addresses(highest_ids: Mapping[str, int | None]) -> dict[str, Column]:
+def concerns() -> dict[str, tuple[Column, Column]]:
+    """Groups of facts: whether an entry changes one, and whether its ``kind`` and view heed one.
+
+    Only a delete asks what holds its row, and only rating a seller asks for their ratings.
+    """
+    kind, view = F.col("kind"), F.col("view")
+    deleted = _by_kind({k: F.lit(table.id.removesuffix("_id")) for k, table in DELETES.items()})
+    others = [name for name in (*cells.SUMS, *cells.VALUES) if name not in ("holds", *RATINGS)]
+    return {
+        "on_holds": (F.isnotnull("holds"), view == deleted),
+        "on_ratings": (any_of(map(F.isnotnull, RATINGS)), kind == RATE_SELLER),
+        "on_others": (any_of(map(F.isnotnull, others)), F.lit(True)),
+    }
+
+
+def _addresses(
+    highest_ids: Mapping[str, int | None], last_ids: Mapping[str, int]
+) -> dict[str, Column]:
     """The cell behind each view.
 
     A request that makes a row addresses it by its new id, but only if another request may name
-    that id. Otherwise every shift in the numbering would cost a further pass.
+    that id. Otherwise every shift in the numbering would cost a further pass. For the same reason
+    it reads its table's counter only if some request names an id that is yet to be issued.
     """
 
     def row(table: Table, **other_ids: Column) -> Column:
@@ -173,7 +192,8 @@ def _addresses(highest_ids: Mapping[str, int | None]) -> dict[str, Column]:
     seller, borrower = F.col("listing_owner_id"), F.col("loan_owner_id")
     owner = {"delete_listing": seller, "delete_loan": borrower, APPLY_SANCTION: borrower}
     email = {"new_account": F.col("email"), "delete_account": F.col("user_email")}
-    counter = {f"new_{table.noun}": F.lit(table.name) for table in _NAMEABLE}
+    is_named = {t.name: F.lit(highest_ids.get(t.name)) > last_ids[t.name] for t in _NAMEABLE}
+    counter = {f"new_{table.noun}": F.when(is_named[table.name], table.name) for table in _NAMEABLE}
     return {
         "user": row(ACCOUNTS),
         "listing": row(LISTINGS, delete_loan=F.col("loan_listing_id")),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadmart.model.tables import WRITE_REQUESTS
+from quadmart.model.tables import SOURCE, WRITE_REQUESTS
+from quadmart.operators.frames import bounded_tasks, stored_bytes
 from quadmart.plans.replay.turns import OUTCOMES, decide_in_order
 from quadmart.plans.writes.requests import undecided
 from quadmart.runtime.scratch import Scratch
@@ -29,7 +30,10 @@ def replay_write_requests(
         requests, count = scratch.keep_counted(undecided(store, arrived.distinct()))
         if not count and OUTCOMES in store:
             return Changes()
-        return decide_in_order(open_market(spark, store.uri), requests, scratch)
+        market = open_market(spark, store.uri)
+        tables = [market[name] for name in SOURCE if name in market]
+        with bounded_tasks(spark, stored_bytes([requests, *tables])):
+            return decide_in_order(market, requests, scratch)
 
     arriving = stream_table(spark, source, WRITE_REQUESTS.name)
     run_stream(arriving, store, "replay", apply, pace)

@@ -90,3 +90,15 @@ def test_chain_of_dependent_requests_across_a_stop(spark, market_of, target, sto
     expected.apply(first)
     expected.apply(second)
     assert_same_state(spark, target, outcomes, expected)
+
+
+def test_a_refused_insert_unsettles_no_row_that_nobody_names(spark, market_of, caplog):
+    advert = {"item_type": "Servicio", "title": "Lessons"}
+    sent = [request(n, "new_listing", advert, user_id=1 if n > 1 else 9) for n in range(1, 21)]
+    source = market_of(universities=[row(1)], accounts=[row(1)], write_requests=sent)
+
+    with caplog.at_level("INFO", "quadmart.plans.replay.passes"):
+        outcomes = replay_write_requests(spark, source)
+
+    assert values(outcomes, "new_id") == [None, *range(1, 20)]
+    assert [record.args[0] for record in caplog.records if "judged" in record.msg] == [20]
