@@ -118,7 +118,8 @@ def page_rank(
             state = receivers.select("dst", F.lit(0.0).alias("inflow"))
             while moved > base * tolerance / 3:
                 senders = salting.copy(state.select(F.col("dst").alias("src"), inflow))
-                passed = onward.join(senders, salting.keys)
+                # A broadcast would take all inflows through the driver again in every step.
+                passed = onward.join(senders.hint("merge"), salting.keys)
                 parts = [
                     receivers.select("dst", (F.col("share") * base).alias("inflow")),
                     passed.select("dst", (F.col("share") * inflow).alias("inflow")),

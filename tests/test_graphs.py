@@ -104,3 +104,20 @@ def test_trust_solves_its_equation(spark, market_of):
     )
 
     assert values(user_trust_rank(spark, source), "trust") == pytest.approx(exact, rel=0.001)
+
+
+def test_no_step_of_page_rank_broadcasts_the_ranks(spark, monkeypatch, capsys):
+    keep_measured = Scratch.keep_measured
+
+    def explain_and_keep(scratch, rows, **measures):
+        rows.explain()
+        return keep_measured(scratch, rows, **measures)
+
+    monkeypatch.setattr(Scratch, "keep_measured", explain_and_keep)
+    nodes = frame(spark, [(1,), (2,), (3,)], "node long")
+    edges = frame(spark, [(1, 2, 1), (2, 3, 1)], f"{EDGES}, weight long")
+    ranks = graphs.page_rank(nodes, edges, tolerance=0.1)
+
+    joins = [line for line in capsys.readouterr().out.splitlines() if "], Inner" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+    assert sum(values(ranks, "rank")) == pytest.approx(1)
