@@ -16,7 +16,7 @@ from quadmart.functions.text import fold
 from quadmart.functions.times import instant
 from quadmart.market import Market
 from quadmart.model import codes
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import bounded_tasks, stored_bytes, union_all
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.runtime.scratch import Scratch
@@ -49,17 +49,21 @@ def listing_recommendations(
     """
     market = open_market(spark, source)
     store = Store(spark, target)
-    with Scratch(spark) as scratch:
+    size = stored_bytes(market[name] for name in ("purchases", "accounts", "listings", "products"))
+    with Scratch(spark) as scratch, bounded_tasks(spark, size):
         listings = scratch.keep(_listings(market, cutoff))
         history = scratch.keep(_history(market, listings, cutoff))
         shelves = scratch.keep(_shelves(listings, history, scratch))
         barred = scratch.keep(_barred(history, shelves))
-        interests = scratch.keep(_interests(market, history, scratch))
-        scored = scratch.keep(_fronts(interests.where("is_own"), shelves, barred, places, scratch))
-        promising = _promising(interests.where("NOT is_own"), shelves, scored, places)
-        further = _fronts(promising, shelves, barred, places, scratch)
-
-        chosen = store.stage(RECOMMENDATIONS, _leading(scored.union(further), places))
+        buyers = market.holders("buyer", "search_preferences")
+        own = scratch.keep(history.groupBy("buyer_id", "shelf").count().join(buyers, "buyer_id"))
+        tastes = scratch.keep(_tastes(own))
+        scored = scratch.keep(_fronts(_interests(own, tastes), shelves, barred, places, scratch))
+        leading = scratch.keep(_leading(scored, places))
+        others = _other_interests(own, tastes, shelves, leading.where(F.col("place") == places))
+        further = _fronts(_promising(others), shelves, barred, places, scratch)
+
+        chosen = store.stage(RECOMMENDATIONS, _leading(union_all([leading, further]), places))
         popular = _leading(scored.where(F.col("shelf") == _EVERYTHING), places)
         later = market["purchases"].where(F.col("purchased_at") >= instant(cutoff))
         quality = _hits({"recommended": chosen.read(spark), "most_bought": popular}, later)
@@ -114,33 +118,49 @@ def _barred(history: DataFrame, shelves: DataFrame) -> DataFrame:
     )
 
 
-def _interests(market: Market, history: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each buyer's ``interest`` in each shelf, in purchases, and whether they bought there."""
-    buyers = market.holders("buyer", "search_preferences")
-    own = scratch.keep(history.groupBy("buyer_id", "shelf").count().join(buyers, "buyer_id"))
-    is_topic = F.col("shelf") != _EVERYTHING
-
-    alike = own.where(is_topic).dropna()
+def _tastes(own: DataFrame) -> DataFrame:
+    """The interest in each shelf that is ``stated`` by a preference, going by all who share it."""
+    alike = own.where(F.col("shelf") != _EVERYTHING).dropna()
     tastes = alike.groupBy("search_preferences", "shelf").agg(F.sum("count").alias("part"))
     totals = alike.groupBy("search_preferences").agg(F.sum("count").alias("whole"))
-    tastes = lookup(tastes, totals, "search_preferences", sample_from=alike)
-    stated = lookup(own.where(~is_topic).drop("shelf", "count"), tastes, "search_preferences")
-    parts = [
-        own.withColumn("interest", F.when(is_topic, F.col("count")).otherwise(_POPULARITY_WEIGHT)),
-        stated.withColumn("interest", _PREFERENCE_WEIGHT * F.col("part") / F.col("whole")),
-    ]
-    figures = [F.sum("interest").alias("interest"), (F.count("count") > 0).alias("is_own")]
-    return union_all(parts).groupBy("buyer_id", "shelf").agg(*figures)
-
-
-def _promising(
-    interests: DataFrame, shelves: DataFrame, scored: DataFrame, places: int
+    stated = (_PREFERENCE_WEIGHT * F.col("part") / F.col("whole")).alias("stated")
+    found = lookup(tastes, totals, "search_preferences", sample_from=alike)
+    return found.select("search_preferences", "shelf", stated)
+
+
+def _interests(own: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each buyer's ``interest``, in purchases, in each shelf from which they have bought."""
+    preference = F.col("search_preferences")
+    taste = F.concat(F.length(preference), F.lit(" "), preference, "shelf").alias("taste")
+    found = lookup(own.select("*", taste), tastes.select(taste, "stated"), "taste", "left")
+    bought = F.when(F.col("shelf") != _EVERYTHING, F.col("count")).otherwise(_POPULARITY_WEIGHT)
+    interest = bought + F.coalesce("stated", F.lit(0))
+    return found.select("buyer_id", "shelf", interest.alias("interest"))
+
+
+def _other_interests(
+    own: DataFrame, tastes: DataFrame, shelves: DataFrame, last: DataFrame
 ) -> DataFrame:
-    """The interests in shelves whose best listing would not rank below the buyer's last place."""
-    last = _leading(scored, places).where(F.col("place") == places).select("buyer_id", "score")
-    best = shelves.where(F.col("slot") == 1).select("shelf", "share")
-    bounded = lookup(interests, best, "shelf").join(last, "buyer_id", "left")
-    return bounded.where("interest * share >= coalesce(score, 0)").select(*interests.columns)
+    """Each buyer's ``interest`` in the shelves that only their preference speaks for.
+
+    With it come the shelf's best ``share`` and the ``score`` of the buyer's ``last`` place.
+    """
+    best = lookup(tastes, shelves.where(F.col("slot") == 1).select("shelf", "share"), "shelf")
+    buyers = own.where(F.col("shelf") == _EVERYTHING).select("buyer_id", "search_preferences")
+    placed = buyers.join(last.select("buyer_id", "score"), "buyer_id", "left")
+    return (
+        lookup(placed, best, "search_preferences", sample_from=buyers)
+        .select("buyer_id", "shelf", F.col("stated").alias("interest"), "share", "score")
+        .join(own, ["buyer_id", "shelf"], "left_anti")
+    )
+
+
+def _promising(interests: DataFrame) -> DataFrame:
+    """The interests in shelves whose best listing would not rank below the buyer's last place.
+
+    Spark tests this in the join that pairs buyers with shelves, so no other pair is shuffled.
+    """
+    return interests.where("interest * share >= coalesce(score, 0)")
 
 
 def _fronts(
@@ -156,15 +176,20 @@ def _fronts(
     # A buyer with a vast history needs a deep front, so its slots are dealt out in runs.
     run_starts = F.sequence(F.lit(1), "depth", F.lit(_SLOTS_PER_ROW))
     run = F.sequence("start", F.least(F.col("start") + _SLOTS_PER_ROW - 1, "depth"))
-    address = F.concat_ws(" ", "slot", "shelf").alias("address")
-    wanted = scratch.keep(
+    start = (F.col("slot") - (F.col("slot") - 1) % _SLOTS_PER_ROW).alias("start")
+    taken = barred.groupBy("buyer_id", "shelf", start).agg(F.collect_list("slot").alias("taken"))
+    eligible = F.slice(F.array_except(run, F.coalesce("taken", F.array())), 1, places)
+    runs = scratch.keep(
         depths.withColumn("start", F.explode(run_starts))
         .repartition("buyer_id", "shelf", "start")
-        .withColumn("slot", F.explode(run))
-        .join(barred, ["buyer_id", "shelf", "slot"], "left_anti")
-        .select("buyer_id", "shelf", "interest", address)
+        .join(taken, ["buyer_id", "shelf", "start"], "left")
+        .select("buyer_id", "shelf", "interest", eligible.alias("slots"))
     )
-    found = lookup(wanted, shelves.select(address, "listing_id", "share"), "address")
+    slots = runs.withColumn("slot", F.explode("slots"))
+    address = F.concat_ws(" ", "slot", "shelf").alias("address")
+    wanted = slots.select("buyer_id", "shelf", "interest", address)
+    reached = shelves.join(slots.select("shelf", "slot").distinct(), ["shelf", "slot"], "left_semi")
+    found = lookup(wanted, scratch.keep(reached.select(address, "listing_id", "share")), "address")
     return found.select(
         "buyer_id", "shelf", "listing_id", (F.col("interest") * F.col("share")).alias("score")
     )
@@ -173,7 +198,8 @@ def _fronts(
 def _leading(scored: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "listing_id")
     return (
-        scored.groupBy("buyer_id", "listing_id")
+        scored.repartition("buyer_id")
+        .groupBy("buyer_id", "listing_id")
         .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quadmart import Store, open_market
 from quadmart.plans import plain_sql
 from quadmart.plans.learning import outcomes, recommendations, segments
+from quadmart.runtime.scratch import Scratch
 from tests.support import assert_matches_sql, query, row, tuples, values
 
 
@@ -105,6 +106,28 @@ def test_neither_the_order_of_categories_nor_pruning_changes_a_list(spark, small
     assert values(whole) == pruned
 
 
+def test_buyers_are_not_stored_with_every_shelf_of_their_preference(spark, market_of, monkeypatch):
+    ids, day = range(1, 41), "2026-01-01 00:00:00"
+    source = market_of(
+        accounts=[row(n, search_preferences="anything") for n in (*ids, 99)],
+        listings=[row(n, seller_id=99, status="Activa", listed_at=day) for n in range(1, 81)],
+        products=[row(n, listing_id=n, category_names=[f"topic {n % 40}"]) for n in range(1, 81)],
+        purchases=[row(n, buyer_id=n, listing_id=n, purchased_at=day) for n in ids],
+    )
+    keep, sizes = Scratch.keep, []
+
+    def keep_and_count(scratch, rows):
+        kept = keep(scratch, rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    chosen = recommendations.listing_recommendations(spark, source, places=1)
+
+    assert values(chosen, "buyer_id", "listing_id") == [(n, n + 40) for n in ids]
+    assert max(sizes) < 10 * len(ids)
+
+
 def test_segments_recover_planted_kinds_of_buyer(spark, market_of, target):
     shoppers, swappers, idle = range(20), range(20, 40), range(40, 45)
     source = market_of(
