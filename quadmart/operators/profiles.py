@@ -14,12 +14,17 @@ SKETCH_BITS = 14
 
 def profile_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the commonest value of every id column."""
-    mentions = union_all(_key_mentions(name, rows) for name, rows in tables.items())
+    keys = [(name, c) for name, rows in tables.items() for c in rows.columns if c.endswith("_id")]
+    mentions = union_all(
+        _key_mentions(rows, {column: n for n, (table, column) in enumerate(keys) if table == name})
+        for name, rows in tables.items()
+    )
+    table_name, column_name = (F.lit(list(names))[F.col("key")] for names in zip(*keys))
     count, filled = F.col("count"), F.col("value").isNotNull()
     return (
-        mentions.groupBy("table_name", "column_name", "value")
+        mentions.groupBy("key", "value")
         .agg(F.sum("count").alias("count"))
-        .groupBy("table_name", "column_name")
+        .groupBy(table_name.alias("table_name"), column_name.alias("column_name"))
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(~filled, count)).alias("null_count"),
@@ -37,15 +42,17 @@ def estimate_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_estimate_table(name, rows) for name, rows in tables.items())
 
 
-def _key_mentions(name: str, rows: DataFrame) -> DataFrame:
-    """One row per id value, and one null of no weight so that an empty table is listed too."""
-    keys = [column for column in rows.columns if column.endswith("_id")]
+def _key_mentions(rows: DataFrame, keys: Mapping[str, int]) -> DataFrame:
+    """One row per id value, and one null of no weight so that an empty table is listed too.
+
+    A value goes with its column's number in ``keys``, which is far smaller than two names.
+    """
     weighted = [
         rows.select(*keys, F.lit(1).alias("count")),
         rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count")),
     ]
-    mentions = union_all(weighted).unpivot("count", keys, "column_name", "value")
-    return mentions.withColumn("table_name", F.lit(name))
+    mentions = [F.struct(F.lit(n).alias("key"), F.col(c).alias("value")) for c, n in keys.items()]
+    return union_all(weighted).select("count", F.inline(F.array(*mentions)))
 
 
 def _estimate_table(name: str, rows: DataFrame) -> DataFrame:

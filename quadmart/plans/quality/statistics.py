@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadmart.model.tables import SOURCE
+from quadmart.operators.frames import bounded_tasks, stored_bytes
 from quadmart.operators.profiles import estimate_columns, profile_keys
 from quadmart.sources.store import Store
 from quadmart.sources.tables import Source, open_market
@@ -11,8 +12,9 @@ from quadmart.sources.tables import Source, open_market
 def table_statistics(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Exact statistics of every id column, stored in ``target`` in place of earlier ones."""
     market = open_market(spark, source)
-    statistics = profile_keys({name: market[name] for name in SOURCE})
-    return Store(spark, target).save("table_statistics", statistics)
+    tables = {name: market[name] for name in SOURCE}
+    with bounded_tasks(spark, stored_bytes(tables.values())):
+        return Store(spark, target).save("table_statistics", profile_keys(tables))
 
 
 def approx_table_statistics(

@@ -4,9 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quadmart import build_session
 from quadmart.runtime.folders import Folder
+from quadmart.runtime.session import shuffle_tasks
 from tests.support import write_market
 from tests.untidy import untidy_market
 
@@ -90,3 +92,17 @@ def stop_at_commit(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def task_sizes(spark, monkeypatch) -> list[tuple[int, str]]:
+    """The shuffle tasks and the bytes per scan task of each write, if a task may take 16 KB."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        seen.append((shuffle_tasks(spark), spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        write(writer, path)
+
+    monkeypatch.setattr("quadmart.operators.frames._BYTES_PER_TASK", 16_000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return seen
