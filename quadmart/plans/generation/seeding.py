@@ -11,7 +11,7 @@ from quadmart.model import codes
 from quadmart.model.tables import PUBLISHED, ROLES, SOURCE
 from quadmart.operators.audit import WORDINGS, audit_events
 from quadmart.operators.constraints import count_violations
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import bounded_tasks, union_all
 from quadmart.operators.gate import gate_purchases
 from quadmart.operators.layouts import nest
 from quadmart.operators.profiles import profile_keys
@@ -22,6 +22,8 @@ from quadmart.sources.store import Store
 from quadmart.sources.tables import Source, open_market, open_target
 
 _ACTOR = "load_test"
+# About what the eighteen tables take as Parquet.
+_BYTES_PER_USER = 500
 
 
 def seed_volume_dataset(
@@ -43,15 +45,15 @@ def seed_market(
     if users and users <= volume.last_seller:
         raise ValueError("a marketplace needs at least three users: an admin, a seller and a buyer")
     store = open_target(spark, target, PUBLISHED)
-    _write_tables(volume, store)
-
-    written = open_market(spark, store.uri)
-    store.commit(
-        replace={
-            "validation": union_all(_validate(written, name) for name in PUBLISHED),
-            "table_statistics": profile_keys({name: written[name] for name in PUBLISHED}),
-        }
-    )
+    with bounded_tasks(spark, users * _BYTES_PER_USER):
+        _write_tables(volume, store)
+        written = open_market(spark, store.uri)
+        store.commit(
+            replace={
+                "validation": union_all(_validate(written, name) for name in PUBLISHED),
+                "table_statistics": profile_keys({name: written[name] for name in PUBLISHED}),
+            }
+        )
     is_link = F.col("table_name").isin([t.name for t in PUBLISHED.values() if t.key_width > 1])
     return store.read("validation").select(
         "table_name",

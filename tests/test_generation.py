@@ -13,6 +13,7 @@ from quadmart.plans.generation import samples, tables, volume
 from quadmart.plans.generation.seeding import seed_market
 from quadmart.plans.generation.volume import Volume
 from quadmart.plans.insights.oversight import audit_reconciliation
+from quadmart.runtime.session import shuffle_tasks
 from tests.support import assert_same_rows, at, frame, row, values
 
 USERS = 20_000
@@ -251,3 +252,11 @@ def test_validation_counts_every_kind_of_violation(spark):
 def test_too_few_users_cannot_trade(spark, target):
     with pytest.raises(ValueError, match="three users"):
         seed_market(spark, 2, target)
+
+
+def test_seeding_takes_more_tasks_instead_of_larger_ones(spark, task_sizes):
+    seeded = seed_market(spark, 400)
+
+    ((tasks, scanned),) = set(task_sizes)
+    assert tasks > shuffle_tasks(spark) and scanned == "16000"
+    assert values(seeded, "violation_count") == [0] * len(PUBLISHED)
