@@ -11,15 +11,23 @@ from quadmart.market import Market
 from quadmart.model.rules import Field, Table
 from quadmart.model.tables import SOURCE
 from quadmart.operators.joins import flag_known
+from quadmart.runtime.scratch import Scratch
 
 
 def with_parents(
-    market: Market, rows: DataFrame, keys: Iterable[Field], sample_from: DataFrame
+    market: Market,
+    rows: DataFrame,
+    keys: Iterable[Field],
+    sample_from: DataFrame,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Look up the parent of each foreign key in ``keys``, for ``has_parent`` to report."""
+    """Look up the parent of each foreign key in ``keys``, for ``has_parent`` to report.
+
+    ``sample_from`` and ``scratch`` are those of ``flag_known``.
+    """
     for field in keys:
-        parents = market.ids(field.parent)
-        rows = flag_known(rows, field.name, parents, f"_has_{field.name}", sample_from=sample_from)
+        parents, flag = market.ids(field.parent), f"_has_{field.name}"
+        rows = flag_known(rows, field.name, parents, flag, sample_from=sample_from, scratch=scratch)
     return rows
 
 
@@ -38,11 +46,17 @@ def is_orphan(field: Field) -> Column:
     return F.col(field.name).isNotNull() & ~has_parent(field)
 
 
-def judge_rows(market: Market, table: Table, rows: DataFrame, sample_from: DataFrame) -> DataFrame:
+def judge_rows(
+    market: Market,
+    table: Table,
+    rows: DataFrame,
+    sample_from: DataFrame,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Add ``reason``: missing_value, too_long, failed_check, no_parent, or null for a sound row."""
     orphaned = any_of(map(is_orphan, table.foreign_keys))
     reason = first_that_applies([*own_faults(*table.fields), ("no_parent", orphaned)])
-    found = with_parents(market, rows, table.foreign_keys, sample_from)
+    found = with_parents(market, rows, table.foreign_keys, sample_from, scratch)
     return found.select(*rows.columns, reason.alias("reason"))
 
 

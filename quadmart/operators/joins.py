@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.operators.frames import broadcast_small, growing_samples, is_small
+from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import shuffle_tasks
 
 _SAMPLED_ROWS_PER_TASK = 200
@@ -72,9 +73,24 @@ def lookup(
 
 
 def flag_known(
-    rows: DataFrame, key: str, ids: DataFrame, flag: str, *, sample_from: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    ids: DataFrame,
+    flag: str,
+    *,
+    sample_from: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Add ``flag``: whether ``key`` occurs in ``ids``, a single column without repeats."""
+    """Add ``flag``: whether ``key`` occurs in ``ids``, a single column without repeats.
+
+    With a ``scratch``, the unknown keys are found first and the rows are joined to those. While
+    they are few, the rows are not shuffled. ``sample_from`` must then hold every key of ``rows``.
+    """
+    if scratch and not is_small(ids) and not is_small(rows):
+        named = (rows if sample_from is None else sample_from).select(key).dropna().distinct()
+        unknown = scratch.keep(named.join(ids.toDF(key), key, "left_anti"))
+        found = flag_known(rows, key, unknown, flag, sample_from=sample_from)
+        return found.withColumn(flag, F.col(key).isNotNull() & ~F.col(flag))
     known = ids.toDF(key).withColumn(flag, F.lit(True))
     found = lookup(rows, known, key, "left", sample_from=sample_from)
     return found.withColumn(flag, F.col(flag).isNotNull())

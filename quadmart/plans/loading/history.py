@@ -10,9 +10,10 @@ from quadmart.market import Market
 from quadmart.model.rules import Table
 from quadmart.model.tables import ADDED_LINKS, SOURCE
 from quadmart.operators.constraints import judge_rows, reject_duplicates
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import bounded_tasks, stored_bytes, union_all
 from quadmart.operators.joins import lookup
 from quadmart.runtime.parallel import for_each
+from quadmart.runtime.scratch import Scratch
 from quadmart.sources.copies import frozen_input
 from quadmart.sources.store import Files, Store
 from quadmart.sources.tables import Source, open_target
@@ -38,10 +39,11 @@ def load_market_history(
         {name: {key.parent.table for key in table.foreign_keys} for name, table in SOURCE.items()}
     )
     order.prepare()
-    while ready := order.get_ready():
-        missing = [name for name in ready if _quarantine(name) not in store]
-        for_each(spark, missing, lambda name: _load_table(market, SOURCE[name], store))
-        order.done(*ready)
+    with bounded_tasks(spark, stored_bytes(market[name] for name in SOURCE if name in market)):
+        while ready := order.get_ready():
+            missing = [name for name in ready if _quarantine(name) not in store]
+            for_each(spark, missing, lambda name: _load_table(market, SOURCE[name], store))
+            order.done(*ready)
     if ADDED_LINKS.name in market and ADDED_LINKS.name not in store:
         loaded = store.read("products").select("product_id")
         store.save(ADDED_LINKS.name, lookup(market[ADDED_LINKS.name], loaded, "product_id"))
@@ -57,15 +59,19 @@ def load_market_history(
 def _load_table(market: Market, table: Table, store: Store) -> None:
     names = {key.parent.table for key in table.foreign_keys}
     parents = Market({name: store.read(name) for name in names}, without_copies=names)
-    rows = market.rows(table.name)
-    judged = judge_rows(parents, table, rows, market[table.name])
-    for column in table.unique_columns:
-        judged = reject_duplicates(judged, table.id, column, "duplicate")
-
-    quarantine = _quarantine(table.name)
-    rejected, rejected_count = _stage(store, quarantine, judged.where(F.col("reason").isNotNull()))
-    sound = rows.join(rejected.read(store.spark).select(table.id), table.id, "left_anti")
-    loaded, loaded_count = _stage(store, table.name, sound)
+    quarantine, is_sound = _quarantine(table.name), F.col("reason").isNull()
+    with Scratch(store.spark) as scratch:
+        judged = judge_rows(parents, table, market.rows(table.name), market[table.name], scratch)
+        for column in table.unique_columns:
+            judged = reject_duplicates(judged, table.id, column, "duplicate")
+        judged = scratch.keep(judged)
+
+        rejected, rejected_count = _stage(store, quarantine, judged.where(~is_sound))
+        sound = judged.where(is_sound).drop("reason")
+        # No id is both loaded and rejected. Only the ids are shuffled to make sure of that.
+        refused = rejected.read(store.spark).select(table.id)
+        disputed = scratch.keep(refused.join(sound, table.id, "left_semi"))
+        loaded, loaded_count = _stage(store, table.name, sound.join(disputed, table.id, "anti"))
     counts = store.spark.range(1, numPartitions=1).select(
         F.lit(table.name).alias("table_name"),
         F.lit(loaded_count).cast("long").alias("loaded"),

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quadmart.operators.joins import Salting, hot_keys, lookup
+from quadmart.operators.joins import Salting, flag_known, hot_keys, lookup
 from quadmart.operators.keys import append_ignoring_duplicates, assign_keys, update_by_key
+from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
 from tests.support import assert_same_rows, frame, largest_task_share, values
 
@@ -78,3 +79,15 @@ def test_stored_rows_win_over_duplicates(spark):
 
     assert values(merged) == [(1, 1, "stored"), (1, 2, "x")]
     assert_same_rows(append_ignoring_duplicates(merged, batch, ["a", "b"]), merged)
+
+
+def test_rows_are_not_shuffled_to_flag_a_few_unknown_keys(spark, capsys):
+    few_fit = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with Scratch(spark) as scratch, session_settings(spark, few_fit):
+        rows = spark.range(5_003).withColumn("parent", F.nullif("id", F.lit(7)))
+        flagged = flag_known(rows, "parent", spark.range(5_000), "known", scratch=scratch)
+        flagged.explain()
+
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert values(flagged.where("NOT known"), "id") == [7, 5_000, 5_001, 5_002]
+        assert flagged.where("known").count() == 4_999

@@ -70,3 +70,9 @@ def test_a_file_too_large_for_one_task_is_refused(spark, tmp_path):
 
     with pytest.raises(ValueError, match="large.sql is over 100 bytes"):
         read_dump(spark, str(tmp_path), PUBLISHED["category"], largest_file=100)
+
+
+def test_a_load_of_tables_too_large_to_broadcast(wary_spark, untidy_data):
+    rejected = load_market_history(wary_spark, untidy_data)
+
+    assert_matches_sql(rejected, load_market_history, untidy_data)
