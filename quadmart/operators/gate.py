@@ -6,30 +6,39 @@ from pyspark.sql import functions as F
 from quadmart.functions.conditions import first_that_applies
 from quadmart.market import Market
 from quadmart.model import codes
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import is_small, union_all
 from quadmart.operators.joins import flag_known, lookup
+from quadmart.runtime.scratch import Scratch
 
 
 def gate_purchases(
-    market: Market, purchases: DataFrame, sample_from: DataFrame, supply: DataFrame | None = None
+    market: Market,
+    purchases: DataFrame,
+    sample_from: DataFrame,
+    supply: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``refusal``: unknown_buyer, unknown_listing, a ``shortfall``, or null if all is well.
 
     The listing's status is not tested, and stock is never lowered. ``supply`` is the market's
-    ``listing_supply``, if that is at hand.
+    ``listing_supply``, if that is at hand. With a ``scratch``, the buyers and listings that fail
+    are found first, among those of ``sample_from``, and the purchases are joined to those alone.
     """
     is_product, is_service = F.col("_is_product"), F.col("_is_service")
-    refusal = first_that_applies(
-        [
-            ("unknown_buyer", ~F.col("_is_buyer")),
-            ("unknown_listing", is_product.isNull()),
-            *shortfalls(is_product, is_service),
-        ]
+    fault = first_that_applies(
+        [("unknown_listing", is_product.isNull()), *shortfalls(is_product, is_service)]
     )
     buyers = market.holders("buyer")
-    found = flag_known(purchases, "buyer_id", buyers, "_is_buyer", sample_from=sample_from)
-    supply = listing_supply(market) if supply is None else supply
-    found = lookup(found, supply, "listing_id", "left", sample_from=sample_from)
+    found = flag_known(
+        purchases, "buyer_id", buyers, "_is_buyer", sample_from=sample_from, scratch=scratch
+    )
+    listings = listing_supply(market) if supply is None else supply
+    if scratch and not is_small(listings) and not is_small(purchases):
+        named = sample_from.select("listing_id").distinct().join(listings, "listing_id", "left")
+        listings = scratch.keep(named.select("listing_id", fault.alias("_fault")).dropna())
+        fault = F.when(F.isnull("listing_id"), "unknown_listing").otherwise(F.col("_fault"))
+    found = lookup(found, listings, "listing_id", "left", sample_from=sample_from)
+    refusal = F.when(~F.col("_is_buyer"), "unknown_buyer").otherwise(fault)
     return found.select(*purchases.columns, refusal.alias("refusal"))
 
 

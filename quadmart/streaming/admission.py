@@ -11,7 +11,7 @@ from quadmart.model.rules import Table
 from quadmart.model.tables import AUDIT_LOG, BARTERS, LOANS, OFFERS, PURCHASES, SANCTIONS
 from quadmart.operators.audit import WORDINGS, all_audit_events, job_actor, source_id
 from quadmart.operators.constraints import has_parent, unknown_parent, with_parents
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import bounded_tasks, stored_bytes, union_all
 from quadmart.operators.gate import gate_purchases, listing_supply
 from quadmart.operators.joins import lookup
 from quadmart.operators.keys import assign_keys
@@ -127,22 +127,23 @@ class _Admission:
         def judge(name: str) -> DataFrame:
             table = self._feeds[name]
             rows = arrived.where(F.col(table.id).isNotNull()).select(*table.columns)
-            return scratch.keep(self._judge(market, table, rows))
+            return scratch.keep(self._judge(market, table, rows, scratch))
 
         admitted = {}
-        for name, judged in for_each(self._store.spark, self._feeds, judge).items():
-            admitted[name] = judged.where("reason IS NULL").drop("reason")
-            refused = {_quarantine(self._feeds[name]): judged.where("reason IS NOT NULL")}
-            changes |= Changes(append=refused) | self._own_ids[name][1]
-        return changes | Changes(append=admitted) | self._log(admitted, scratch)
-
-    def _judge(self, market: Market, table: Table, rows: DataFrame) -> DataFrame:
+        with bounded_tasks(self._store.spark, stored_bytes([arrived])):
+            for name, judged in for_each(self._store.spark, self._feeds, judge).items():
+                admitted[name] = judged.where("reason IS NULL").drop("reason")
+                refused = {_quarantine(self._feeds[name]): judged.where("reason IS NOT NULL")}
+                changes |= Changes(append=refused) | self._own_ids[name][1]
+            return changes | Changes(append=admitted) | self._log(admitted)
+
+    def _judge(self, market: Market, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
         if table is PURCHASES:
-            found = gate_purchases(market, rows, rows, self._current_supply(market))
+            found = gate_purchases(market, rows, rows, self._current_supply(market), scratch)
         else:
             keys = table.foreign_keys
             refusal = first_that_applies((unknown_parent(key), ~has_parent(key)) for key in keys)
-            found = with_parents(market, rows, keys, rows).withColumn("refusal", refusal)
+            found = with_parents(market, rows, keys, rows, scratch).withColumn("refusal", refusal)
         invalid = any_of(condition for _, condition in own_faults(*table.fields))
         faults = [("invalid_row", invalid), ("id_taken", self._own_ids[table.name][0])]
         reason = F.coalesce("refusal", first_that_applies(faults)).alias("reason")
@@ -156,13 +157,14 @@ class _Admission:
             self._supply = files, self._scratch.keep(listing_supply(market))
         return self._supply[1]
 
-    def _log(self, admitted: dict[str, DataFrame], scratch: Scratch) -> Changes:
+    def _log(self, admitted: dict[str, DataFrame]) -> Changes:
         note = issued_id_note(AUDIT_LOG.name)
         last = max(self._last_event, self._store.notes.get(note) or 0)
         logged = {name: rows for name, rows in admitted.items() if name in WORDINGS}
         events = all_audit_events(logged, F.localtimestamp(), job_actor(self._actor))
         numbered = assign_keys(events, AUDIT_LOG.id, ["event_type", source_id()], after=last)
-        events, count = scratch.keep_counted(numbered.select(*AUDIT_LOG.columns))
+        events = self._store.stage(AUDIT_LOG.name, numbered.select(*AUDIT_LOG.columns))
+        count = events.read(self._store.spark).count()
         return Changes(append={AUDIT_LOG.name: events}, notes={note: last + count})
 
 
