@@ -11,9 +11,10 @@ from quadmart.market import Market
 from quadmart.model.rules import Table
 from quadmart.model.tables import PRODUCTS, SOURCE, SUBJECT_ENTRY
 from quadmart.operators.constraints import is_orphan, with_parents
-from quadmart.operators.frames import union_all
+from quadmart.operators.frames import bounded_tasks, stored_bytes, union_all
 from quadmart.operators.gate import gate_purchases
 from quadmart.operators.joins import lookup
+from quadmart.runtime.scratch import materialize
 from quadmart.sources.tables import Source, open_market
 
 
@@ -42,7 +43,10 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
         "subject_ids": F.col("subject_ids").cast("array<string>"),
     }
     links = [_list_keys(market[PRODUCTS.name], column, keys) for column, keys in lists.items()]
-    return union_all([_repeated(ids), _repeated(texts), _repeated(links, within=["owner_id"])])
+    # Counted one column at a time, keys need not carry the names of their table and column.
+    repeated = [_repeated([keys]) for keys in (*ids, *texts)]
+    with bounded_tasks(spark, stored_bytes(market[name] for name in SOURCE)):
+        return materialize(union_all([*repeated, _repeated(links, within=["owner_id"])]))
 
 
 def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
