@@ -8,6 +8,7 @@ The trigram ``u v w`` is one integer with the 16-bit digits language, ``v``, ``u
 orders have the unused digits zeroed, so at any order all but the last digit are the context.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from quadmart.llm.arrays import KeyMap, offsets_of, run_starts, sum_by_key, tally, unroll
 from quadmart.llm.frames import workspace
-from quadmart.llm.shards import BLOCKS, Shards, group_evenly, unpack
+from quadmart.llm.shards import BLOCKS, Shards, group_evenly, unpack, unpack_in_batches
 from quadmart.llm.texts import in_chunks
 from quadmart.llm.vocabulary import BOUNDARY, TOKEN_BITS, Vocabulary
+from quadmart.operators.frames import union_all
 from quadmart.runtime.scratch import materialize
 
 _U, _V, _LANGUAGE = TOKEN_BITS, 2 * TOKEN_BITS, 3 * TOKEN_BITS
@@ -34,6 +36,9 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 UNITS_PER_BIT = 1 << 24
 _BYTES_PER_WORD = 6
 _TRIGRAMS_PER_TASK = 4_000_000
+# A corpus is scored in slices, one after another, so that only one's questions are on disk at once.
+_MOST_SLICES_PER_DEAL = 2
+_WORDS_PER_SLICE = 16_000_000
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -131,27 +136,30 @@ class TrigramModel:
         return cls(vocabulary, layout, counts, unigrams, discounts)
 
     def perplexities(self, documents: DataFrame, key: Column) -> DataFrame:
-        """The ``perplexity`` of all text under each non-null integer ``key``.
+        """The ``perplexity`` of all text under each non-null integer ``key``, computed now.
 
         The end of a text counts as one more token. Texts without words, or in a language that the
         model lacks, give no row.
         """
-        vocabulary, layout = self.vocabulary, self.layout
-        known = documents.where(F.col("lang").isin(vocabulary.languages))
+        spark, vocabulary, layout = documents.sparkSession, self.vocabulary, self.layout
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
                 row, trigram, repeats = _count_per_text(*_trigrams(vocabulary, chunk))
                 yield layout.deal_trigrams(trigram, chunk["key"].to_numpy()[row], repeats)
 
-        asked = known.select(key.cast("long").alias("key"), "lang", "text").mapInArrow(ask, BLOCKS)
-        texts, words = texts_and_words(known)
+        slices, texts, words = cut_into_slices(documents, key, vocabulary.languages, layout.shards)
         # A text gets a partial cost from every shard that it asks, so up to one per word.
-        by_key = Shards.holding(documents.sparkSession, min(words, texts * layout.shards.count))
-
+        by_key = Shards.holding(spark, min(words, texts * layout.shards.count))
         tasks = tasks_per_shard(self.counts, layout.shards, words)
-        costs = answer(layout.shards.route(asked), self.counts, tasks, self._scorer(by_key))
-        return by_key.apply(costs, add_up_costs, "key long, perplexity double")
+
+        def score_slice(known: DataFrame) -> DataFrame:
+            with workspace(spark):
+                asked = layout.shards.route(known.mapInArrow(ask, BLOCKS))
+                costs = answer(asked, self.counts, tasks, self._scorer(by_key))
+                return materialize(by_key.apply(costs, add_up_costs, "key long, perplexity double"))
+
+        return union_all(map(score_slice, slices))
 
     def _scorer(self, by_key: Shards) -> Callable[[pa.Table, pa.Table], pa.Table]:
         sizes, unigrams, discounts = self.vocabulary.sizes, self.unigrams, self.discounts
@@ -163,8 +171,7 @@ class TrigramModel:
                 stored[order] = unpack([block])
             orders = [_Order(*stored[order], discounts[order]) for order in (1, 2, 3)]
             sums = [(nothing, nothing, nothing)]
-            for block in questions["block"]:
-                trigram, key, repeats = unpack([block])
+            for trigram, key, repeats in unpack_in_batches(questions["block"]):
                 probability = 1 / sizes[trigram >> _LANGUAGE]
                 for order, mask in zip(orders, (_AS_UNIGRAM, _AS_BIGRAM, -1)):
                     probability = order.interpolate(trigram & mask, probability)
@@ -177,6 +184,18 @@ class TrigramModel:
         return score
 
 
+def cut_into_slices(
+    documents: DataFrame, key: Column, languages: list[str], shards: Shards
+) -> tuple[list[DataFrame], float, float]:
+    """All texts in ``languages``, in slices that share no ``key``, and the size of a slice."""
+    known = documents.where(F.col("lang").isin(languages))
+    known = known.select(key.cast("long").alias("key"), "lang", "text")
+    texts, words = texts_and_words(known)
+    count = min(math.ceil((words + 1) / _WORDS_PER_SLICE), _MOST_SLICES_PER_DEAL * shards.deals)
+    number = F.pmod(F.xxhash64("key"), F.lit(count))
+    return [known.where(number == n) for n in range(count)], texts / count, words / count
+
+
 def tasks_per_shard(counts: DataFrame, shards: Shards, words: float) -> np.ndarray:
     """How many tasks share a shard's questions, going by its share of the training text."""
     weights = np.zeros(shards.count)

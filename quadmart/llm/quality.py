@@ -13,10 +13,12 @@ from quadmart.llm.frames import attach, workspace
 from quadmart.llm.kneser_ney import TrigramModel
 from quadmart.llm.word_model import WordModel
 from quadmart.runtime.scratch import materialize
+from quadmart.runtime.session import session_settings
 
 _FOLDS = 5
 _BINS_PER_BIT = 256
 _SCORES = ("perplexity", "word_perplexity")
+_COMPACT_TEXT = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class TextModel:
 
     def perplexities(self, documents: DataFrame, key: Column) -> DataFrame:
         """Each ``key`` with its ``perplexity`` by shapes and its ``word_perplexity``."""
-        with workspace(documents.sparkSession) as scratch:
-            by_shapes = scratch.keep(self.shapes.perplexities(documents, key))
+        with workspace(documents.sparkSession):
+            by_shapes = self.shapes.perplexities(documents, key)
             return materialize(by_shapes.join(self.words.perplexities(documents, key), "key"))
 
 
@@ -65,7 +67,8 @@ class QualityClassifier:
         with workspace(trusted.sparkSession) as scratch:
             fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
             key = F.monotonically_increasing_id().alias("key")
-            texts = scratch.keep(trusted.select(key, fold, _language().alias("lang"), "text"))
+            with session_settings(trusted.sparkSession, _COMPACT_TEXT):
+                texts = scratch.keep(trusted.select(key, fold, _language().alias("lang"), "text"))
             model = TextModel.fit(texts.where("fold > 0"), words_per_language)
             held_out = texts.where("fold = 0")
             scores = model.perplexities(held_out, F.col("key"))

@@ -6,7 +6,7 @@ deal their entries out to shards and send one block per shard.
 
 import math
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from quadmart.runtime.session import shuffle_tasks
 BLOCKS = "shard long, block binary"
 
 _ENTRIES_PER_SHARD = 1_000_000
+_ENTRIES_PER_BATCH = 150_000
 _LOW_BYTES = 3
 _ENTRY_COUNT = struct.Struct("<I")
 
@@ -42,6 +43,11 @@ class Shards:
         needed = math.ceil(entries / _ENTRIES_PER_SHARD)
         return cls(max(needed, spark.sparkContext.defaultParallelism))
 
+    @property
+    def deals(self) -> int:
+        """How often an entry is dealt, and so shuffled, on the way to its shard."""
+        return max(1, math.ceil(math.log(self.count, self.fan_out)))
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         """A shard for each key, by its hash."""
         return scramble(keys) % self.count
@@ -71,9 +77,8 @@ class Shards:
 
     def _spans(self) -> list[int]:
         """How many shards a block spans after each deal."""
-        deals = max(1, math.ceil(math.log(self.count, self.fan_out)))
-        ways = math.ceil(self.count ** (1 / deals))
-        return [ways**remaining for remaining in reversed(range(deals))]
+        ways = math.ceil(self.count ** (1 / self.deals))
+        return [ways**remaining for remaining in reversed(range(self.deals))]
 
 
 def group_evenly(rows: DataFrame, number: Column, count: int) -> GroupedData:
@@ -88,6 +93,19 @@ def unpack(blocks: Iterable[pa.Scalar]) -> list[np.ndarray]:
     return _unpack(blocks, first_column=1)
 
 
+def unpack_in_batches(blocks: Iterable[pa.Scalar]) -> Iterator[list[np.ndarray]]:
+    """``unpack`` as many blocks at a time as make a step on their arrays worth its overhead."""
+    batch, entries = [], 0
+    for block in blocks:
+        batch.append(block)
+        entries += _ENTRY_COUNT.unpack_from(block.as_buffer())[0]
+        if entries >= _ENTRIES_PER_BATCH:
+            yield unpack(batch)
+            batch, entries = [], 0
+    if batch:
+        yield unpack(batch)
+
+
 def _deal(span: int, shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Each byte of a column is compressed as a plane of its own, so unused bytes cost nothing."""
     targets = shard // span

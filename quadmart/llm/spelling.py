@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadmart.llm.arrays import KeyMap, offsets_of, sum_by_key, tally, unroll
+from quadmart.llm.arrays import KeyMap, offsets_of, tally, unroll
 from quadmart.llm.texts import Words, in_chunks
 from quadmart.llm.vocabulary import Vocabulary
 
@@ -17,9 +17,13 @@ STEPS_PER_BIT = 4
 class Spelling:
     """Made from the counts of ``pairs``, whose digits in base 256 are a language and two bytes."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        self._pairs = KeyMap(pairs, counts)
-        self._totals = KeyMap(*sum_by_key(pairs >> 8, counts))
+    def __init__(self, languages: int, pairs: np.ndarray, counts: np.ndarray):
+        counted = KeyMap(pairs, counts)
+        self._steps = np.empty((languages, 256, 256), np.uint8)
+        for language in range(languages):
+            seen = counted[language << 16 | np.arange(1 << 16)].reshape(256, 256)
+            probability = (seen + 1 / 256) / (seen.sum(axis=1, keepdims=True) + 1)
+            self._steps[language] = np.rint(-np.log2(probability) * STEPS_PER_BIT)
 
     @classmethod
     def fit(cls, documents: DataFrame, vocabulary: Vocabulary) -> "Spelling":
@@ -36,14 +40,12 @@ class Spelling:
 
         partial = documents.mapInArrow(count_pairs, "pair long, count long")
         sums = partial.groupBy("pair").sum("count").toArrow()
-        return cls(*(column.to_numpy() for column in sums.columns))
+        return cls(len(vocabulary.languages), *(column.to_numpy() for column in sums.columns))
 
     def costs(self, words: Words, chosen: np.ndarray, language: np.ndarray) -> np.ndarray:
         """The steps that each ``chosen`` word costs, from its first byte to the space after it."""
         pairs, offsets = _byte_pairs(words, chosen, language)
-        probability = (self._pairs[pairs] + 1 / 256) / (self._totals[pairs >> 8] + 1)
-        steps = np.rint(-np.log2(probability) * STEPS_PER_BIT).astype(np.int64)
-        return np.diff(offsets_of(steps)[offsets])
+        return np.diff(offsets_of(self._steps.take(pairs))[offsets])
 
 
 def _byte_pairs(words: Words, chosen: np.ndarray, language: np.ndarray) -> tuple[np.ndarray, ...]:

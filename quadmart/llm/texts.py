@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from quadmart.llm.arrays import GOLDEN, offsets_of, scramble, unroll
 
 CHUNK_ROWS = 1 << 14
-_CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 21
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
 def in_chunks(
-    batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of ``text``. No text is cut."""
     for batch in batches:
@@ -30,7 +30,7 @@ def in_chunks(
 
 
 def text_function(
-    function: Callable[[pa.Array], pa.Array], result_type: str, size: int = _CHUNK_BYTES
+    function: Callable[[pa.Array], pa.Array], result_type: str, size: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``function`` about ``size`` bytes of texts at a time."""
 
@@ -86,9 +86,13 @@ class Words:
         """A 64-bit hash of each word, which is read eight bytes at a time."""
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eight_from = np.ndarray(len(self.data), "<i8", padded, strides=1)
-        reads = (self.ends - self.starts + 7) >> 3
-        word, place = unroll(reads)
-        at = self.starts[word] + 8 * place
-        left = self.ends[word] - at
-        parts = scramble((eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + left * GOLDEN)
-        return np.diff(offsets_of(parts)[offsets_of(reads)])
+
+        def read(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble((eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + left * GOLDEN)
+
+        lengths = self.ends - self.starts
+        hashes, longer = read(self.starts, lengths), np.flatnonzero(lengths > 8)
+        word, place = unroll((lengths[longer] - 1) >> 3)
+        word, skipped = longer[word], 8 * place + 8
+        np.add.at(hashes, word, read(self.starts[word] + skipped, lengths[word] - skipped))
+        return hashes

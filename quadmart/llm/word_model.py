@@ -6,6 +6,9 @@ the unigram discounts free is the probability of an unknown word, which then pay
 The trigram ``u v w`` is scored at a shard of ``v``. That shard can tell how many times likelier
 ``w`` is after ``u v`` than as a unigram, even where it does not know ``w``. The unigram's own cost
 is charged by the next trigram, in which ``w`` is the middle; for a text's end, by its first one.
+
+Bigram counts follow from a shard's trigrams, so they are stored only for a hot ``v``, whose
+trigrams lie in several shards. Unigram counts are stored where they are needed, if above one.
 """
 
 import math
@@ -13,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,61 +28,127 @@ from quadmart.llm.kneser_ney import (
     TrigramModel,
     add_up_costs,
     answer,
+    cut_into_slices,
     estimate_discounts,
     map_blocks,
     tasks_per_shard,
-    texts_and_words,
 )
-from quadmart.llm.shards import BLOCKS, Shards, unpack
+from quadmart.llm.shards import BLOCKS, Shards, unpack, unpack_in_batches
 from quadmart.llm.spelling import STEPS_PER_BIT, Spelling
-from quadmart.llm.texts import in_chunks
+from quadmart.llm.texts import CHUNK_BYTES, in_chunks
 from quadmart.llm.vocabulary import BOUNDARY, TOKEN_BITS, Vocabulary, token_codes
 from quadmart.operators.frames import union_all
 from quadmart.runtime.scratch import materialize
 
-# Shards are asked in several passes, so that only a part of the questions is on disk at once.
+# Shards are filled and asked in several passes, so that only a part of the entries is on its way.
 _MOST_PASSES = 4
+_MOST_COUNTING_PASSES = 2
 _WORDS_PER_PASS = 4_000_000
 # Trigrams of words repeat less than those of shapes and take twice the bytes, so the same text
 # needs more shards for each to fit a task's memory.
 _SHARDS_PER_SHAPE_SHARD = 3
 _SPREAD = 4
 _COLUMNS = {1: 2, 2: 4, 3: 4}
+_COUNTS = f"{BLOCKS}, `order` long, total long"
+# The ``order`` of a block that holds counts of counts.
+_SPECTRUM = 0
+# The code of a shape, which no word has.
+_NO_WORD = token_codes(0, BOUNDARY + 1)
 
 
 class _Layout:
-    """A word has one shard by its hash. A hot one has several, which share its contexts."""
+    """A word has one shard by its hash. A hot one has several, which share its contexts.
+
+    Its bigrams with words that have ids are few, and are copied to all of those shards. Its other
+    bigrams have no bound, so each is asked apart from the trigram, at ``of(v, w)``.
+    """
 
     def __init__(self, shards: Shards, tokens: np.ndarray, occurrences: np.ndarray):
         widths = np.ceil(_SPREAD * shards.count * occurrences / (occurrences.sum() + 1))
+        widths = widths.clip(1, shards.count).astype(np.int64)
         codes = token_codes(*np.divmod(tokens, 1 << TOKEN_BITS))
-        self.shards = shards
-        self._width = KeyMap(codes, widths.clip(1, shards.count).astype(np.int64), default=1)
-
-    def of(self, v: np.ndarray, u: np.ndarray) -> np.ndarray:
-        return (self.shards.of(v) + scramble(u) % self._width[v]) % self.shards.count
-
-    def copy(self, v: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """Deal each entry to all shards of its word."""
-        entry, step = unroll(self._width[v])
-        shard = (self.shards.of(v)[entry] + step) % self.shards.count
-        return self.shards.deal(shard, *(column[entry] for column in (v, *columns)))
+        self.shards, self.words = shards, int(occurrences.sum())
+        self._width = KeyMap(codes[widths > 1], widths[widths > 1], default=1)
+        # The most frequent words have the least codes, so few others need to be looked up.
+        self._last_hot = int(codes[widths > 1].max(initial=0))
+
+    def of(self, v: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        shard, hot = self.shards.of(v), np.flatnonzero(v.view(np.uint64) <= self._last_hot)
+        step = scramble(neighbour[hot]) % self._width[v[hot]]
+        shard[hot] = (shard[hot] + step) % self.shards.count
+        return shard
+
+    def all_of(self, v: np.ndarray, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each chosen word, once for each of its shards, and that shard."""
+        chosen = np.flatnonzero(is_chosen)
+        entry, step = unroll(self._width[v[chosen]])
+        return chosen[entry], (self.shards.of(v[chosen])[entry] + step) % self.shards.count
+
+    def is_hot(self, v: np.ndarray) -> np.ndarray:
+        return self._width[v] > 1
+
+    def asked_apart(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The places of the bigrams that are asked apart from their trigrams."""
+        is_rare = w.view(np.uint64) >= MOST_LANGUAGES << TOKEN_BITS
+        likely = np.flatnonzero(is_rare & (v.view(np.uint64) <= self._last_hot))
+        return likely[self.is_hot(v[likely])]
+
+    def passes(self, most: int, asked: float = 0) -> int:
+        """In how many passes the shards take their counts, or those and so many questions."""
+        needed = math.ceil((max(self.words, asked) + 1) / _WORDS_PER_PASS)
+        return min(needed, most, self.shards.count)
 
 
 @dataclass(frozen=True)
-class WordModel:
-    """``counts`` has the blocks of each ``shard`` and ``order``, and lasts until Spark exits.
+class _Sums:
+    """What no shard can tell alone.
 
     For each language, ``totals`` sums the unigram counts and ``unknown`` is the share they give up.
+    For each hot word, ``hot_totals`` sums its bigram counts and ``hot_freed`` their discounts.
     """
 
+    discounts: dict[int, np.ndarray]
+    totals: np.ndarray
+    unknown: np.ndarray
+    hot_totals: KeyMap
+    hot_freed: KeyMap
+
+    @classmethod
+    def of(cls, spectra: DataFrame, languages: int) -> "_Sums":
+        names = ["length", "owner", "count", "n", "total"]
+        schema = ", ".join(f"{name} long" for name in names)
+        partial = map_blocks(spectra, lambda *columns: pa.record_batch([*columns], names), schema)
+        sums = partial.groupBy(names[:3]).sum("n", "total").toArrow().sort_by("count")
+        order, *columns = (column.to_numpy() for column in sums.columns)
+        of_order = {n: [column[order == n] for column in columns] for n in _COLUMNS}
+
+        discounts = {}
+        for length, (owner, count, n, _) in of_order.items():
+            key, low = 4 * (owner % MOST_LANGUAGES) + count - 1, count <= 4
+            discounts[length] = estimate_discounts(sum_by_key(key[low], n[low]), languages)
+        owner, count, n, total = of_order[1]
+        lang = owner % MOST_LANGUAGES
+        totals = np.bincount(lang, total, languages)
+        freed = np.bincount(lang, n * _discount(discounts[1], lang, count), languages)
+        unknown = np.divide(freed, totals, out=np.ones(languages), where=totals > 0)
+        owner, count, n, total = of_order[2]
+        freed = n * _discount(discounts[2], owner, count)
+        hot = (KeyMap(*sum_by_key(owner, each)) for each in (total, freed))
+        return cls(discounts, totals, unknown, *hot)
+
+    def unigram(self, w: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return (count - _discount(self.discounts[1], w, count)) / self.totals[w % MOST_LANGUAGES]
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """``counts`` has the blocks of each ``shard`` and ``order``, and lasts until Spark exits."""
+
     vocabulary: Vocabulary
     spelling: Spelling
     layout: _Layout
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    totals: np.ndarray
-    unknown: np.ndarray
+    sums: _Sums
 
     @classmethod
     def fit(cls, documents: DataFrame, shapes: TrigramModel) -> "WordModel":
@@ -89,55 +159,25 @@ class WordModel:
         documents = documents.select("lang", "text")
         vocabulary, (_, occurrences) = shapes.vocabulary, shapes.layout.frequencies
         shards = Shards.holding(documents.sparkSession, _SHARDS_PER_SHAPE_SHARD * occurrences.sum())
-        layout, languages = _Layout(shards, *shapes.layout.frequencies), len(vocabulary.languages)
-
-        def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches):
-                words, language, codes, _ = vocabulary.identify(chunk)
-                row, *trigram = _trigrams(language, words.counts, codes)
-                v, u, w, count = _add_up(*trigram, np.ones_like(row))
-                yield shards.deal(layout.of(v, u), v, u, w, count)
-
-        def merge_trigrams(shard: int, *columns: np.ndarray) -> pa.RecordBatch:
-            block = _block(shards, shard, *_add_up(*columns))
-            return block.append_column("total", pa.array([columns[-1].sum()]))
-
-        def count_continuations(v: np.ndarray, _: np.ndarray, w: np.ndarray, *__) -> pa.RecordBatch:
-            w, v, count = _add_up(w, v, np.ones_like(v))
-            return shards.deal(shards.of(w), w, v, count)
-
-        def merge_bigrams(shard: int, *columns: np.ndarray) -> pa.RecordBatch:
-            w, v, count = _add_up(*columns)
-            _, w_count = _unigrams(w)
-            return _block(shards, shard, v, w, count, np.repeat(w_count, w_count))
+        layout = _Layout(shards, *shapes.layout.frequencies)
+        passes = layout.passes(_MOST_COUNTING_PASSES)
+        turns = [np.arange(shards.count) * passes // shards.count == turn for turn in range(passes)]
 
         with workspace(documents.sparkSession) as scratch:
             spelling = Spelling.fit(documents, vocabulary)
-            partial = documents.mapInArrow(count_trigrams, BLOCKS)
-            trigrams = materialize(shards.apply(partial, merge_trigrams, f"{BLOCKS}, total long"))
-            partial = map_blocks(trigrams, count_continuations)
-            bigrams = scratch.keep(shards.apply(partial, merge_bigrams, BLOCKS))
-            spectra = {
-                1: _spectrum(bigrams, lambda v, w, *_: _unigrams(w)),
-                2: _spectrum(bigrams, lambda v, w, count, _: (v, count)),
-                3: _spectrum(trigrams, lambda v, u, w, count: (v, count)),
-            }
-            deals = {1: lambda v, w, *_: layout.copy(*_unigrams(w)), 2: layout.copy}
-            lower = union_all(
-                shards.route(map_blocks(bigrams, deal)).withColumn("order", F.lit(order))
-                for order, deal in deals.items()
+            upper = union_all(
+                materialize(_count_trigrams(documents, vocabulary, layout, turn)) for turn in turns
             )
-            third = trigrams.withColumn("order", F.lit(3))
-            counts = third.unionByName(materialize(lower), allowMissingColumns=True)
-        discounts = {}
-        for order, (lang, count, n) in spectra.items():
-            low = count <= 4
-            discounts[order] = estimate_discounts(((4 * lang + count - 1)[low], n[low]), languages)
-        lang, count, n = spectra[1]
-        totals = np.bincount(lang, n * count, languages)
-        freed = np.bincount(lang, n * _discount(discounts[1], lang, count), languages)
-        unknown = np.divide(freed, totals, out=np.ones(languages), where=totals > 0)
-        return cls(vocabulary, spelling, layout, counts, discounts, totals, unknown)
+            third = upper.where("order = 3")
+            lower = union_all(scratch.keep(_count_lower(third, layout, turn)) for turn in turns)
+            spectra = upper.union(lower).where(F.col("order") == _SPECTRUM)
+            sums = _Sums.of(spectra, len(vocabulary.languages))
+            routed = union_all(
+                shards.route(lower.where(F.col("order") == n)).withColumn("order", F.lit(n))
+                for n in (1, 2)
+            )
+            counts = third.unionByName(materialize(routed), allowMissingColumns=True)
+        return cls(vocabulary, spelling, layout, counts, sums)
 
     def perplexities(self, documents: DataFrame, key: Column) -> DataFrame:
         """The ``word_perplexity`` of all text under each non-null integer ``key``, computed now.
@@ -146,83 +186,176 @@ class WordModel:
         model lacks, give no row.
         """
         spark, shards = documents.sparkSession, self.layout.shards
-        known = documents.where(F.col("lang").isin(self.vocabulary.languages))
-        known = known.select(key.cast("long").alias("key"), "lang", "text")
-        texts, words = texts_and_words(known)
+        slices, texts, words = cut_into_slices(documents, key, self.vocabulary.languages, shards)
         by_key = Shards.holding(spark, min(words, texts * shards.count))
         tasks = tasks_per_shard(self.counts, shards, words)
-        passes = min(math.ceil((words + 1) / _WORDS_PER_PASS), _MOST_PASSES, shards.count)
-
-        with workspace(spark) as scratch:
-            costs = []
-            for turn in range(passes):
-                is_asked = np.arange(shards.count) % passes == turn
-                asked = shards.route(known.mapInArrow(self._asker(is_asked), BLOCKS))
-                counts = self.counts.where(F.col("shard") % passes == turn)
-                answers = answer(asked, counts, tasks * is_asked, self._scorer(by_key))
-                costs.append(scratch.keep(answers))
-            found = by_key.apply(union_all(costs), add_up_costs, "key long, perplexity double")
-            return materialize(found.toDF("key", "word_perplexity"))
-
-    def _asker(self, is_asked: np.ndarray) -> Callable:
+        passes = self.layout.passes(_MOST_PASSES, words)
+
+        def score_slice(known: DataFrame) -> DataFrame:
+            with workspace(spark) as scratch:
+                costs = []
+                for turn in range(passes):
+                    is_asked = np.arange(shards.count) % passes == turn
+                    asked = shards.route(known.mapInArrow(self._asker(is_asked, passes), BLOCKS))
+                    counts = self.counts.where(F.col("shard") % passes == turn)
+                    answers = answer(asked, counts, tasks * is_asked, self._scorer(by_key))
+                    costs.append(scratch.keep(answers))
+                found = by_key.apply(union_all(costs), add_up_costs, "key long, perplexity double")
+                return materialize(found.toDF("key", "word_perplexity"))
+
+        return union_all(map(score_slice, slices))
+
+    def _asker(self, is_asked: np.ndarray, passes: int) -> Callable:
         vocabulary, spelling, layout = self.vocabulary, self.spelling, self.layout
 
+        def questions(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            words, language, codes, is_rare = vocabulary.identify(chunk)
+            row, v, u, w = _trigrams(language, words.counts, codes)
+            apart = layout.asked_apart(v, w)
+            shard = np.append(layout.of(v, u), layout.of(v[apart], w[apart]))
+            now = np.flatnonzero(is_asked[shard])
+            at = np.append(np.arange(len(v)), apart)[now]
+            row, v, u, w = row[at], v[at], np.where(now == at, u[at], _NO_WORD), w[at]
+            word = at - np.cumsum(words.counts > 0)[row]
+            spelt = np.flatnonzero(is_rare[word] & (word >= words.first[row]))
+            steps = np.zeros_like(v)
+            steps[spelt] = spelling.costs(words, word[spelt], language[row[spelt]])
+            return shard[now], v, u, w, steps, chunk["key"].to_numpy()[row]
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches):
-                words, language, codes, is_rare = vocabulary.identify(chunk)
-                row, v, u, w = _trigrams(language, words.counts, codes)
-                rare = np.where(is_rare, np.arange(len(codes)), -1)
-                rare = np.insert(rare, words.first[:-1][words.counts > 0], -1)
-                shard = layout.of(v, u)
-                now = np.flatnonzero(is_asked[shard])
-                shard, row, v, u, w, rare = (each[now] for each in (shard, row, v, u, w, rare))
-                spelt, steps = rare >= 0, np.zeros_like(v)
-                steps[spelt] = spelling.costs(words, rare[spelt], language[row[spelt]])
-                yield layout.shards.deal(shard, v, u, w, steps, chunk["key"].to_numpy()[row])
+            """A pass takes only a part of each chunk, so several chunks share their blocks."""
+            for several in in_chunks(batches, passes * CHUNK_BYTES):
+                parts = map(questions, in_chunks([several]))
+                yield layout.shards.deal(*map(np.concatenate, zip(*parts)))
 
         return ask
 
     def _scorer(self, by_key: Shards) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        discounts, totals, unknown = self.discounts, self.totals, self.unknown
-
-        def unigram(w: np.ndarray, count: np.ndarray) -> np.ndarray:
-            return (count - _discount(discounts[1], w, count)) / totals[w % MOST_LANGUAGES]
+        layout, sums = self.layout, self.sums
 
         def score(questions: pa.Table, counts: pa.Table) -> pa.Table:
-            nothing = np.empty(0, np.int64)
-
-            def stored(order: int) -> list[np.ndarray]:
-                blocks = counts["block"].filter(counts["order"].to_numpy() == order)
-                return unpack(blocks) or [nothing] * _COLUMNS[order]
-
-            v, count = stored(1)
-            known_bits = KeyMap(v, -np.log2(unigram(v, count)), default=np.nan)
-            v, w, count, w_count = stored(2)
-            own, backoff = _discounted(v, count, _discount(discounts[2], v, count))
-            bigrams = KeyMap(_hash(v, w), np.arange(len(v)), default=-1)
-            second, alone = np.append(own, 0), np.append(unigram(w, w_count), 1)
-            v, u, w, count = stored(3)
-            own, pair_backoff = _discounted(_hash(v, u), count, _discount(discounts[3], v, count))
-            third = KeyMap(_hash(v, u, w), own)
-
-            keys, sums = [nothing], [np.empty((0, 2), np.int64)]
-            for block in questions["block"]:
-                v, u, w, steps, key = unpack([block])
-                bigram, left = bigrams[_hash(v, w)], pair_backoff[_hash(v, u)]
-                seen = third[_hash(v, u, w)] + left * second[bigram]
-                gain = seen / alone[bigram] + left * backoff[v]
-                spelt = steps / STEPS_PER_BIT - np.log2(unknown)[v % MOST_LANGUAGES]
-                bits = known_bits[v]
-                bits = np.where(np.isnan(bits), spelt, bits) - np.log2(gain)
-                cost, starts = np.rint(bits * UNITS_PER_BIT).astype(np.int64), run_starts(key)
+            shard = _Shard(counts, layout, sums)
+            keys, costs = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
+            for v, u, w, steps, key in unpack_in_batches(questions["block"]):
+                cost, starts = shard.costs(v, u, w, steps), run_starts(key)
                 keys.append(key[starts])
-                sums.append(np.add.reduceat(np.column_stack([cost, np.ones_like(cost)]), starts))
-            key, added = sum_by_key(np.concatenate(keys), np.concatenate(sums))
+                costs.append(np.add.reduceat(np.column_stack([cost, u != _NO_WORD]), starts))
+            key, added = sum_by_key(np.concatenate(keys), np.concatenate(costs))
             return pa.table(by_key.deal(by_key.of(key), key, *added.T))
 
         return score
 
 
+class _Shard:
+    """The probabilities that follow from the ``counts`` of one shard."""
+
+    def __init__(self, counts: pa.Table, layout: _Layout, sums: _Sums):
+        def stored(order: int) -> list[np.ndarray]:
+            blocks = counts["block"].filter(counts["order"].to_numpy() == order)
+            return unpack(blocks) or [np.empty(0, np.int64)] * _COLUMNS[order]
+
+        v, u, w, count = stored(3)
+        pair, discount = _hash(v, u), _discount(sums.discounts[3], v, count)
+        context, contexts = pd.factorize(pair)
+        totals = np.bincount(context, count)
+        self._third = KeyMap(_hash(pair, w), (count - discount) / totals[context])
+        self._left = KeyMap(contexts, np.bincount(context, discount) / totals, default=1)
+
+        whole = np.flatnonzero(~layout.is_hot(v))
+        v, w, count = _add_up(v[whole], w[whole], np.ones_like(whole))
+        told, told_count = stored(1)
+        unigrams = KeyMap(told, told_count, default=1)
+        v, w, count, w_count = map(np.append, (v, w, count, unigrams[w]), stored(2))
+        discount = _discount(sums.discounts[2], v, count)
+        middle, words = pd.factorize(np.append(v, told[layout.is_hot(told)]))
+        middle, is_hot = middle[: len(v)], layout.is_hot(words)
+        totals = np.where(is_hot, sums.hot_totals[words], np.bincount(middle, count, len(words)))
+        freed = np.where(is_hot, sums.hot_freed[words], np.bincount(middle, discount, len(words)))
+        self._bigrams = KeyMap(_hash(v, w), np.arange(len(v)), default=-1)
+        self._second = np.append((count - discount) / totals[middle], 0)
+        self._alone = np.append(sums.unigram(w, w_count), 1)
+
+        self._words = KeyMap(words, np.arange(len(words)), default=-1)
+        self._backoff = np.append(freed / totals, 1)
+        self._bits = np.append(-np.log2(sums.unigram(words, unigrams[words])), np.nan)
+        self._layout, self._unknown_bits = layout, -np.log2(sums.unknown)
+
+    def costs(self, v: np.ndarray, u: np.ndarray, w: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Each question's cost. A bigram asked apart has no ``u``; its trigram leaves it out."""
+        word, bigram, pair = self._words[v], self._bigrams[_hash(v, w)], _hash(v, u)
+        second, alone, backoff = self._second[bigram], self._alone[bigram], self._backoff[word]
+        left = self._left[pair]
+        seen, both = left * second, np.flatnonzero((bigram >= 0) & (left < 1))
+        seen[both] += self._third[_hash(pair[both], w[both])]
+        bits, spelt = self._bits[word], np.flatnonzero(word < 0)
+        bits[spelt] = steps[spelt] / STEPS_PER_BIT + self._unknown_bits[v[spelt] % MOST_LANGUAGES]
+        cost = _units(bits - np.log2(seen / alone + left * backoff))
+
+        apart = self._layout.asked_apart(v, w)
+        gain = _units(np.log2(second[apart] / alone[apart] + backoff[apart]))
+        cost[apart] = np.where(u[apart] == _NO_WORD, -gain, cost[apart] + gain)
+        return cost
+
+
+def _count_trigrams(
+    documents: DataFrame, vocabulary: Vocabulary, layout: _Layout, is_filled: np.ndarray
+) -> DataFrame:
+    """The trigrams of some shards, and their spectra."""
+    shards = layout.shards
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words, language, codes, _ = vocabulary.identify(chunk)
+            _, v, u, w = _trigrams(language, words.counts, codes)
+            now = np.flatnonzero(is_filled[layout.of(v, u)])
+            v, u, w, count = _add_up(v[now], u[now], w[now], np.ones_like(now))
+            yield shards.deal(layout.of(v, u), v, u, w, count)
+
+    def merge(shard: int, *columns: np.ndarray) -> pa.Table:
+        v, u, w, count = _add_up(*columns)
+        ranked = np.lexsort((u, v))
+        third = _block(shards, shard, *(column[ranked] for column in (v, u, w, count)))
+        spectrum = _block(shards, shard, *_spectrum(3, v, count))
+        return _stored([(3, third), (_SPECTRUM, spectrum)], count.sum())
+
+    return shards.apply(documents.mapInArrow(deal, BLOCKS), merge, _COUNTS)
+
+
+def _count_lower(trigrams: DataFrame, layout: _Layout, is_filled: np.ndarray) -> DataFrame:
+    """For the last words in some shards, the counts that other shards lack, and their spectra."""
+    shards = layout.shards
+
+    def deal(v: np.ndarray, u: np.ndarray, w: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+        source, now = layout.of(v[:1], u[:1]), np.flatnonzero(is_filled[shards.of(w)])
+        v, w, count = _add_up(v[now], w[now], np.ones_like(now))
+        return shards.deal(shards.of(w), v, w, count, source.repeat(len(v)))
+
+    def merge(shard: int, *columns: np.ndarray) -> pa.Table:
+        v, w, count, source = columns
+        bigram, once = _numbered(_hash(v, w))
+        v, w, count = v[once], w[once], _sums(bigram, count)
+        word, once = _numbered(w)
+        words, w_count = w[once], np.bincount(word)
+
+        is_hot, is_apart = layout.is_hot(v), np.zeros(len(v), dtype=bool)
+        apart = layout.asked_apart(v, w)
+        is_apart[apart] = True
+        is_told = (w_count > 1) | layout.is_hot(words)
+        lacks_word, lacks_bigram = (is_told[word] & ~is_hot)[bigram], is_apart[bigram]
+        to_first = [layout.all_of(words, is_told), (word[bigram[lacks_word]], source[lacks_word])]
+        to_second = [
+            layout.all_of(v, is_hot & ~is_apart),
+            (apart, layout.of(v[apart], w[apart])),
+            (bigram[lacks_bigram], source[lacks_bigram]),
+        ]
+        spectra = map(np.append, _spectrum(1, words, w_count), _spectrum(2, v, count, is_hot))
+        first = _send(shards, to_first, words, w_count)
+        second = _send(shards, to_second, v, w, count, w_count[word])
+        return _stored([(1, first), (2, second), (_SPECTRUM, _block(shards, shard, *spectra))])
+
+    return shards.apply(map_blocks(trigrams, deal), merge, _COUNTS)
+
+
 def _trigrams(language: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
     """The row, ``v``, ``u`` and ``w`` of each trigram, with two boundaries before and one after."""
     ends, boundary = np.cumsum(counts)[counts > 0], token_codes(language[counts > 0], BOUNDARY)
@@ -239,20 +372,23 @@ def _hash(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return first
 
 
-def _add_up(*columns: np.ndarray) -> list[np.ndarray]:
-    """The distinct n-grams in all but the last column, in order of the first, and their sums."""
-    *words, counts = columns
-    keys = _hash(*words)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    ranked = np.argsort(words[0][order[starts]])
-    once = order[starts[ranked]]
-    return [*(word[once] for word in words), np.add.reduceat(counts[order], starts)[ranked]]
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number among the distinct keys, and for each number one place that has it."""
+    number, distinct = pd.factorize(keys)
+    once = np.empty(len(distinct), np.int64)
+    once[number] = np.arange(len(keys))
+    return number, once
 
 
-def _unigrams(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and how many others it follows, given the last words of distinct bigrams."""
-    return np.unique(w, return_counts=True)
+def _sums(number: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(number, counts).astype(np.int64)
+
+
+def _add_up(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct n-grams in all but the last column, and their sums."""
+    *words, counts = columns
+    number, once = _numbered(_hash(*words))
+    return [*(word[once] for word in words), _sums(number, counts)]
 
 
 def _block(shards: Shards, shard: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -260,28 +396,36 @@ def _block(shards: Shards, shard: int, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "block": block})
 
 
-def _spectrum(blocks: DataFrame, counted: Callable) -> tuple[np.ndarray, ...]:
-    """Each language and count among the words and counts of ``counted``, and how many have them."""
+def _send(shards: Shards, routes: list[tuple], *columns: np.ndarray) -> pa.RecordBatch:
+    """Deal entries along ``routes``, which pair their places with shards, once to each shard."""
+    cells = np.sort(np.concatenate([entry * shards.count + shard for entry, shard in routes]))
+    entry, shard = np.divmod(cells[run_starts(cells)], shards.count)
+    return shards.deal(shard, *(column[entry] for column in columns))
+
+
+def _stored(orders: list[tuple[int, pa.RecordBatch]], total: int = 0) -> pa.Table:
+    """Rows of ``_COUNTS`` in a single batch, since Spark cannot read an empty one among others."""
+    blocks = pa.Table.from_batches([blocks for _, blocks in orders]).combine_chunks()
+    order = np.concatenate([np.full(len(blocks), order) for order, blocks in orders])
+    return blocks.append_column("order", [order]).append_column("total", [total * (order == 3)])
 
-    def tally_block(*columns: np.ndarray) -> pa.RecordBatch:
-        word, count = counted(*columns)
-        key, n = np.unique(count * MOST_LANGUAGES + word % MOST_LANGUAGES, return_counts=True)
-        return pa.record_batch({"key": key, "n": n})
 
-    sums = map_blocks(blocks, tally_block, "key long, n long").groupBy("key").sum("n")
-    key, n = (column.to_numpy() for column in sums.toArrow().sort_by("key").columns)
-    return key % MOST_LANGUAGES, key // MOST_LANGUAGES, n
+def _spectrum(
+    order: int, word: np.ndarray, count: np.ndarray, is_own: np.ndarray | bool = False
+) -> list[np.ndarray]:
+    """For each owner and count, with 5 for any higher, how many n-grams have it and their sum.
+
+    The owner is the word where it ``is_own``, and otherwise tells only its language.
+    """
+    owner, level = np.where(is_own, word, _NO_WORD + word % MOST_LANGUAGES), np.minimum(count, 5)
+    number, once = _numbered(_hash(owner, level))
+    n = np.bincount(number)
+    return [np.full_like(n, order), owner[once], level[once], n, _sums(number, count)]
 
 
 def _discount(discounts: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
     return discounts[word % MOST_LANGUAGES, np.minimum(count, 3) - 1]
 
 
-def _discounted(
-    contexts: np.ndarray, counts: np.ndarray, discount: np.ndarray
-) -> tuple[np.ndarray, KeyMap]:
-    """Each n-gram's own probability, and the share that each context leaves to the order below."""
-    distinct, context = np.unique(contexts, return_inverse=True)
-    totals = np.bincount(context, counts)
-    backoff = KeyMap(distinct, np.bincount(context, discount) / totals, default=1)
-    return (counts - discount) / totals[context], backoff
+def _units(bits: np.ndarray) -> np.ndarray:
+    return np.rint(bits * UNITS_PER_BIT).astype(np.int64)

@@ -141,6 +141,56 @@ def test_a_shard_of_words_holds_a_third_of_the_usual_entries(spark, monkeypatch)
     assert np.mean(totals) <= 300
 
 
+def hot_corpus(first_id: int, count: int) -> list[tuple]:
+    """Texts made up for the test, in which every other word is the same and most are rare."""
+
+    def text(draws: random.Random) -> str:
+        return " ".join(f"ka lo{int(3_000 * draws.random() ** 2)}" for _ in range(50))
+
+    return [(n, "north", text(random.Random(n))) for n in range(first_id, first_id + count)]
+
+
+@pytest.mark.parametrize("fan_out", [1024, 8])
+def test_bigrams_of_a_hot_word_are_not_stored_in_all_its_shards(spark, monkeypatch, fan_out):
+    training, unseen = hot_corpus(0, 60), hot_corpus(50, 30)
+    trusted = frame(spark, training, SCHEMA)
+    shapes = TrigramModel.fit(trusted, words_per_language=10)
+    monkeypatch.setattr(shards.Shards, "holding", lambda *_: shards.Shards(40, fan_out))
+    monkeypatch.setattr(word_model, "_WORDS_PER_PASS", 4_000)
+    model = word_model.WordModel.fit(trusted, shapes)
+
+    stored = model.counts.toArrow()
+    entries = Counter()
+    for order, block in zip(stored["order"].to_pylist(), stored["block"]):
+        entries[order] += len(shards.unpack([block])[0])
+    assert entries[1] + entries[2] < 1.5 * entries[3]
+
+    texts = [text for *_, text in training]
+    chunk = pa.record_batch({"lang": ["north"], "text": [" ".join(texts)]})
+    rare = np.array(" ".join(texts).split())[model.vocabulary.identify(chunk)[-1]]
+    textbook = TextbookWordModel([text.split() for text in texts], rare.tolist())
+    expected = {n: textbook.perplexity(text.split()) for n, _, text in unseen}
+    scored = model.perplexities(frame(spark, unseen, SCHEMA), F.col("doc_id"))
+    assert dict(scored.collect()) == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize(("name", "module"), [("shapes", kneser_ney), ("words", word_model)])
+def test_a_large_corpus_is_shuffled_a_slice_at_a_time(spark, monkeypatch, classifier, name, module):
+    model, documents = getattr(classifier.model, name), frame(spark, corpus(100, 600), SCHEMA)
+    answer, sizes = kneser_ney.answer, []
+
+    def measure_and_answer(asked, *others):
+        sizes.append(asked.agg(F.sum(F.length("block"))).first()[0])
+        return answer(asked, *others)
+
+    monkeypatch.setattr(module, "answer", measure_and_answer)
+    at_once = values(model.perplexities(documents.coalesce(2), F.col("doc_id")))
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_SLICE", 4_000)
+
+    assert values(model.perplexities(documents.coalesce(2), F.col("doc_id"))) == at_once
+    assert len(at_once) == 600 and max(sizes[1:]) < 0.7 * sizes[0]
+
+
 def test_unknown_words_of_ordinary_shape_go(spark, classifier):
     draws = random.Random(0)
 
