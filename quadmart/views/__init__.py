refresh_market_database: compute each view's totals once

Symptom: Reading the database's views scanned purchases, services and sellers once more than needed, and the running revenue shuffled nearly every purchase five times.
Evidence: At ten times sf0.1 the two readings of the views made up 23.4M of 38.9M rows read and 383 of 614 MB shuffled. Filters inferred from joins reached only one use of each aggregate, so Spark could not reuse it.
Fix: The running revenue adds hourly offsets to one window per hour, and splits only crowded hours by instant and id block. The rate ranking and the leaderboard give both uses of their counts the same filters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1539 -> 1171 s, shuffle 6.18 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 249 MB; at 6 GB of input CPU 5759 -> 4221 s, shuffle 37.61 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 31.72 -> 26.71 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1260 -> 1157 s, shuffle 6.16 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 503 -> 282 MB.

@@ -1,7 +1,8 @@
 """The five views as Spark SQL over the published tables, which is how a catalog can store them.
 
 Nothing about the data is baked into a definition, so a view follows its tables. Long orderings are
-summed level by level, and each window sees either a bounded set of values or one block of ids.
+summed level by level, and each window sees either a bounded set of values or no more rows than one
+block of ids holds.
 """
 
 from importlib.resources import files

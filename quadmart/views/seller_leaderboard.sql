@@ -12,8 +12,12 @@ scored AS (
     FROM (SELECT *, CAST(completed_sales + {prior_sales}L AS DECIMAL(15, 0)) AS weight FROM {seller})
     WHERE completed_sales >= {min_sales} AND rating IS NOT NULL
 ),
+-- The joins below imply this filter. Stated here, it lets both uses of blocks share one count.
 blocks AS (
-    SELECT score, id_block, count(*) AS sellers FROM scored GROUP BY score, id_block
+    SELECT score, id_block, count(*) AS sellers
+    FROM scored
+    WHERE score IS NOT NULL
+    GROUP BY score, id_block
 ),
 scores AS (
     SELECT score,

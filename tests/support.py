@@ -1,6 +1,7 @@
 """Building small marketplaces and comparing results."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -155,6 +156,14 @@ def largest_task_share(spark: SparkSession, build: Callable[[], DataFrame]) -> f
     return max(Counter(tasks).values()) / len(tasks)
 
 
+def file_scans(rows: DataFrame, column: str) -> int:
+    """Compute ``rows``, and count the scans that read ``column`` in the plan as it ran."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("\n+- == Initial Plan ==")[0]
+    return len(re.findall(rf"FileScan parquet \S*\b{column}#", final))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows in order of all their columns: bare values for one column, tuples for several."""
     picked = rows.orderBy(*rows.columns).select(*(columns or rows.columns)).collect()

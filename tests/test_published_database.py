@@ -10,7 +10,18 @@ from quadmart.plans.loading.database import load_database
 from quadmart.plans.loading.publish import publish_market
 from quadmart.plans.loading.sql import register_database, run_sql
 from quadmart.plans.reports import catalog, people, reliability, trade
-from tests.support import assert_matches_sql, deliver, frame, row, values, write_market
+from quadmart.views import view_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    file_scans,
+    frame,
+    largest_task_share,
+    row,
+    values,
+    write_market,
+)
 
 VIEWS = (
     catalog.service_rate_rank,
@@ -56,6 +67,39 @@ def test_views_show_their_reports(session, untidy_database, untidy_data, view):
     assert_matches_sql(session.table(f"untidy.{view.__name__}"), view, untidy_data)
 
 
+@pytest.mark.parametrize(
+    ("view", "column"),
+    [
+        ("platform_running_revenue", "amount"),
+        ("service_rate_rank", "hourly_rate"),
+        ("seller_leaderboard", "completed_sales"),
+    ],
+)
+def test_a_view_reads_its_table_for_totals_and_for_rows(session, untidy_database, view, column):
+    assert file_scans(session.table(f"untidy.{view}"), column) == 2
+
+
+def test_running_revenue_through_a_crowded_hour_with_nulls_and_repeated_ids(wary_spark):
+    purchases = wary_spark.range(100_000).selectExpr(
+        "if(id % 101 = 0, NULL, (id DIV 2 - 20000) * 500) AS purchase_id",
+        """CASE WHEN id % 103 = 0 THEN NULL
+                WHEN id % 5 > 0 THEN TIMESTAMP_NTZ '2026-03-08 02:30:00'
+                ELSE TIMESTAMP_NTZ '2026-03-06 00:00:00' + id * INTERVAL 5 SECONDS
+           END AS purchased_at""",
+        "CAST(nullif(id % 107, 0) - 9.5 AS DECIMAL(15, 2)) AS amount",
+    )
+    in_one_window = """
+        SELECT *, sum(amount) OVER (ORDER BY purchased_at, purchase_id) AS running_revenue
+        FROM {purchase} WHERE purchased_at IS NOT NULL
+    """
+
+    def running():
+        return wary_spark.sql(view_sql("platform_running_revenue"), purchase=purchases)
+
+    assert_same_rows(running(), wary_spark.sql(in_one_window, purchase=purchases).dropna())
+    assert largest_task_share(wary_spark, running) < 0.1
+
+
 def test_a_refreshed_leaderboard_has_the_new_mean_rating(spark, market_of):
     session, source = spark.newSession(), market_of(accounts=[row(1, rating=8, completed_sales=10)])
     assert values(reliability.seller_leaderboard(session, source), "reliability") == [8]
