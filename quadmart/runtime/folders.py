stream_trade_into_market: stop re-reading each micro-batch

Symptom: Every step on one feed scanned a scratch table that mixed all four, and judged rows were stored once more only to be filtered into their table and its quarantine.
Evidence: At ten times sf0.1 the job read 58.0M rows for 3.4M arrivals: 6.7M to copy judged rows, 2.3M to count events it had just written, and accounts and listings once per feed and key.
Fix: A batch is kept feed by feed, and one pass writes a feed's admitted and refused rows. Offers, loans and barters check a shared foreign key together, and events are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1182 s, shuffle 4.72 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4652 -> 4644 s, shuffle 29.42 -> 29.06 GB, spill 0.00 -> 0.00 GB, read 41.33 -> 28.10 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1133 -> 1190 s, shuffle 4.65 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -43,6 +43,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
+    def move_to(self, other: "Folder") -> None:
+        """Give this folder the place of ``other``, which must not exist yet."""
+        self._files.mkdirs(other._path.getParent())
+        if self._files.exists(other._path) or not self._files.rename(self._path, other._path):
+            raise OSError(f"{self.uri} could not be moved to {other.uri}")
+
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files whose names end in ``old`` the ending ``new``."""
         for status in self._files.globStatus(self._child(f"*{old}")) or ():

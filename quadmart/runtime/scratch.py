@@ -1,13 +1,15 @@
 """Intermediate results, written to shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterable
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quadmart.runtime.folders import TemporaryFolder
+from quadmart.runtime.folders import Folder, TemporaryFolder
+from quadmart.runtime.parts import write_apart
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,12 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_apart(self, rows: DataFrame, part: Column, names: Iterable[str]) -> list[DataFrame]:
+        """``keep``, as one table for each of ``names``. ``part`` gives each row one of them."""
+        folder = Folder(self._spark, f"{self._folder.uri}/{uuid4().hex}")
+        paths = write_apart(rows, part, names, folder)
+        return [self._spark.read.schema(rows.schema).parquet(path) for path in paths.values()]
+
     def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """``keep``, and the values of some aggregates, gathered while the rows are written."""
         observation = Observation()

@@ -20,11 +20,12 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadmart.runtime.folders import Folder
+from quadmart.runtime.folders import Folder, TemporaryFolder
 from quadmart.runtime.parallel import for_each
+from quadmart.runtime.parts import write_apart
 from quadmart.runtime.scratch import output_folder
 
 
@@ -108,6 +109,23 @@ class Store:
         rows.write.parquet(path)
         return Files((path,), rows.schema)
 
+    def stage_apart(
+        self, rows: DataFrame, table: Column, schemas: Mapping[str, StructType]
+    ) -> dict[str, Files]:
+        """``stage`` each row for the ``table`` that it names, in one pass.
+
+        Each table is read with its own one of ``schemas``, which may leave columns out.
+        """
+        draft, staged = TemporaryFolder(self.spark, self.uri), {}
+        try:
+            for name, written in write_apart(rows, table, schemas, draft).items():
+                path = f"{self.uri}/{name}/{uuid4().hex}"
+                Folder(self.spark, written).move_to(Folder(self.spark, path))
+                staged[name] = Files((path,), schemas[name])
+        finally:
+            draft.remove()
+        return staged
+
     def is_staged_folder(self, path: str) -> bool:
         """Whether ``path`` is a whole folder that ``stage`` wrote."""
         return bool(re.fullmatch(rf"{re.escape(self.uri)}/[^/]+/[0-9a-f]{{32}}", path))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quadmart.functions.conditions import any_of, first_that_applies, own_faults
@@ -17,9 +17,10 @@ from quadmart.operators.joins import lookup
 from quadmart.operators.keys import assign_keys
 from quadmart.plans.reports.trade import seller_revenue
 from quadmart.runtime.parallel import for_each
+from quadmart.runtime.parts import writer_per_part
 from quadmart.runtime.scratch import Scratch
 from quadmart.sources.copies import open_working_copy, own_ids, take_deliveries
-from quadmart.sources.store import Changes, Store
+from quadmart.sources.store import Changes, Files, Store
 from quadmart.sources.tables import issued_id_note, open_market, stream_table
 from quadmart.streaming.ledger import Ledger
 from quadmart.streaming.runner import Pace, first_arrivals, run_stream
@@ -122,20 +123,40 @@ class _Admission:
         """Judge the batch's new rows against accounts and listings as delivered by now."""
         take_deliveries(self._store)
         market = open_market(self._store.spark, self._store.uri)
-        arrived, changes = first_arrivals(batch, self._ledgers, self._store, scratch)
+        by_feed, changes = first_arrivals(batch, self._ledgers, self._store, scratch)
+        arrived = {
+            table.name: rows.where(F.col(table.id).isNotNull()).select(*table.columns)
+            for table, rows in zip(self._feeds.values(), by_feed)
+        }
 
-        def judge(name: str) -> DataFrame:
+        def judge(name: str) -> dict[str, Files]:
             table = self._feeds[name]
-            rows = arrived.where(F.col(table.id).isNotNull()).select(*table.columns)
-            return scratch.keep(self._judge(market, table, rows, scratch))
-
-        admitted = {}
-        with bounded_tasks(self._store.spark, stored_bytes([arrived])):
-            for name, judged in for_each(self._store.spark, self._feeds, judge).items():
-                admitted[name] = judged.where("reason IS NULL").drop("reason")
-                refused = {_quarantine(self._feeds[name]): judged.where("reason IS NOT NULL")}
-                changes |= Changes(append=refused) | self._own_ids[name][1]
-            return changes | Changes(append=admitted) | self._log(admitted)
+            judged = self._judge(market, table, arrived[name], scratch)
+            goes_to = F.when(F.isnull("reason"), name).otherwise(_quarantine(table))
+            schemas = {name: table.schema, _quarantine(table): judged.schema}
+            return self._store.stage_apart(judged, goes_to, schemas)
+
+        spark, admitted = self._store.spark, {}
+        with bounded_tasks(spark, stored_bytes(by_feed)), writer_per_part(spark, 2):
+            arrived |= self._with_parents(market, arrived, scratch)
+            for name, staged in for_each(spark, self._feeds, judge).items():
+                admitted[name] = staged[name].read(spark)
+                changes |= Changes(append=staged) | self._own_ids[name][1]
+            return changes | self._log(admitted)
+
+    def _with_parents(
+        self, market: Market, arrived: dict[str, DataFrame], scratch: Scratch
+    ) -> dict[str, DataFrame]:
+        """The feeds without a gate, ``with_parents``. A key that several have is checked once."""
+        tables = [table for table in self._feeds.values() if table is not PURCHASES]
+        found = {table.name: arrived[table.name] for table in tables}
+        for key in dict.fromkeys(key for table in tables for key in table.foreign_keys):
+            sharing = [table for table in tables if key in table.foreign_keys]
+            rows = union_all(found[table.name] for table in sharing)
+            named = union_all(arrived[table.name] for table in sharing)
+            flagged = with_parents(market, rows, [key], named, scratch)
+            found |= {table.name: flagged.where(F.isnotnull(table.id)) for table in sharing}
+        return found
 
     def _judge(self, market: Market, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
         if table is PURCHASES:
@@ -143,7 +164,7 @@ class _Admission:
         else:
             keys = table.foreign_keys
             refusal = first_that_applies((unknown_parent(key), ~has_parent(key)) for key in keys)
-            found = with_parents(market, rows, keys, rows, scratch).withColumn("refusal", refusal)
+            found = rows.withColumn("refusal", refusal)
         invalid = any_of(condition for _, condition in own_faults(*table.fields))
         faults = [("invalid_row", invalid), ("id_taken", self._own_ids[table.name][0])]
         reason = F.coalesce("refusal", first_that_applies(faults)).alias("reason")
@@ -163,9 +184,10 @@ class _Admission:
         logged = {name: rows for name, rows in admitted.items() if name in WORDINGS}
         events = all_audit_events(logged, F.localtimestamp(), job_actor(self._actor))
         numbered = assign_keys(events, AUDIT_LOG.id, ["event_type", source_id()], after=last)
-        events = self._store.stage(AUDIT_LOG.name, numbered.select(*AUDIT_LOG.columns))
-        count = events.read(self._store.spark).count()
-        return Changes(append={AUDIT_LOG.name: events}, notes={note: last + count})
+        written = Observation()
+        counted = numbered.select(*AUDIT_LOG.columns).observe(written, F.count("*").alias("count"))
+        events = self._store.stage(AUDIT_LOG.name, counted)
+        return Changes(append={AUDIT_LOG.name: events}, notes={note: last + written.get["count"]})
 
 
 def _quarantine(table: Table) -> str:

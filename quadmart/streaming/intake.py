@@ -48,7 +48,8 @@ def stream_audit_log(
     described = F.col("detail").isNotNull()
 
     def log(batch: DataFrame, scratch: Scratch) -> Changes:
-        events, noted = first_arrivals(batch, ledgers, store, scratch)
+        by_feed, noted = first_arrivals(batch, ledgers, store, scratch)
+        events = union_all(by_feed)
         set_aside = events.where(~described).select("event_type", *[each.key for each in ledgers])
         return noted | Changes(append={TRADE_EVENTS: events.where(described), SET_ASIDE: set_aside})
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadmart.functions.conditions import first_that_applies
 from quadmart.operators.frames import union_all
+from quadmart.runtime.parts import writer_per_part
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import session_settings
 from quadmart.sources.rewrites import merge_appended
@@ -83,12 +85,21 @@ def run_stream(
 
 def first_arrivals(
     batch: DataFrame, ledgers: Sequence[Ledger], store: Store, scratch: Scratch
-) -> tuple[DataFrame, Changes]:
+) -> tuple[list[DataFrame], Changes]:
     """Each row of ``batch`` once unless it came before, and the changes that record its coming.
 
-    Every row has the key of exactly one of ``ledgers`` filled. Unlike a streaming
-    ``dropDuplicates``, this merges copies before they are shuffled.
+    Every row has the key of exactly one of ``ledgers`` filled, and each ledger's rows come as a
+    table of their own. Unlike a streaming ``dropDuplicates``, this merges copies before they are
+    shuffled.
     """
+    names = [ledger.name for ledger in ledgers]
+    owner = first_that_applies((ledger.name, F.isnotnull(ledger.key)) for ledger in ledgers)
+
+    def keep_by_ledger(rows: DataFrame) -> list[DataFrame]:
+        if len(ledgers) == 1:
+            return [scratch.keep(rows)]
+        with writer_per_part(rows.sparkSession, len(names)):
+            return scratch.keep_apart(rows, F.coalesce(owner, F.lit(names[0])), names)
 
     def own(rows: DataFrame, ledger: Ledger) -> DataFrame:
         return rows.where(F.col(ledger.key).isNotNull())
@@ -98,10 +109,11 @@ def first_arrivals(
             return rows
         return rows.join(ledger.near(store, rows), ledger.key, "left_anti").select(*rows.columns)
 
-    fresh = scratch.keep(batch.distinct())
-    if any(ledger.name in store for ledger in ledgers):
-        fresh = scratch.keep(union_all(unseen(own(fresh, ledger), ledger) for ledger in ledgers))
+    fresh = keep_by_ledger(batch.distinct())
+    if any(name in store for name in names):
+        new = [unseen(own(rows, ledger), ledger) for rows, ledger in zip(fresh, ledgers)]
+        fresh = keep_by_ledger(union_all(new))
     changes = Changes()
-    for ledger in ledgers:
-        changes |= ledger.add(store, own(fresh, ledger).select(ledger.key))
+    for rows, ledger in zip(fresh, ledgers):
+        changes |= ledger.add(store, own(rows, ledger).select(ledger.key))
     return fresh, changes

@@ -108,7 +108,7 @@ def _keep_totals(
     counted = Ledger(f"{table.name}_purchase_ids", "purchase_id")
 
     def add_up(batch: DataFrame, scratch: Scratch) -> Changes:
-        purchases, noted = first_arrivals(batch, [counted], store, scratch)
+        (purchases,), noted = first_arrivals(batch, [counted], store, scratch)
         totals = contributions(purchases).groupBy(*table.key).agg(*figures)
         if table.name in store:
             gained = scratch.keep(totals)

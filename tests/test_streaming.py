@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quadmart import Store
 from quadmart.plans.insights.oversight import audit_reconciliation
@@ -181,6 +182,47 @@ def test_reports_and_write_jobs_share_the_gates_target(spark, market_of, target)
     assert values(Store(spark, target).read("audit_log"), "audit_id") == [1, 2, 3]
 
 
+def test_each_feed_is_judged_straight_into_its_tables(wary_spark, market_of, target, monkeypatch):
+    feeds = {name: [row(1), row(2, buyer_id=9)] for name in STREAMED[:4]}
+    source = market_of(accounts=[row(1)], listings=[row(1), row(2)], products=[row(1)], **feeds)
+    write, written, sizes = DataFrameWriter.parquet, [], []
+
+    def note_and_write(writer, path):
+        written.append(writer._df.columns)
+        write(writer, path)
+
+    def measured(*arguments):
+        by_feed, changes = runner.first_arrivals(*arguments)
+        sizes.extend(wary_spark.read.parquet(*rows.inputFiles()).count() for rows in by_feed)
+        return by_feed, changes
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(admission, "first_arrivals", measured)
+    admission.stream_trade_into_market(wary_spark, source, target)
+
+    store = Store(wary_spark, target)
+    assert sizes == [2, 2, 2, 2]
+    assert sum("payment_method" in columns for columns in written) == 2
+    assert written.count(["buyer_id"]) == 2
+    for name in feeds:
+        admitted, refused = store.read(name), store.read(f"{name}_quarantine")
+        assert [*admitted.columns, "reason"] == refused.columns
+        assert (admitted.count(), values(refused, "reason")) == (1, ["unknown_buyer"])
+        assert all(map(store.is_staged_folder, store.tables[name].paths))
+
+
+def test_trade_with_null_keys_and_repeated_ids(spark, market_of):
+    rows = [row(1), row(1), row(1, buyer_id=None), row(2, listing_id=None), row(None)]
+    source = market_of(accounts=[row(1)], listings=[row(1)], offers=rows, loans=rows)
+
+    decided = admission.stream_trade_into_market(spark, source)
+
+    reasons = [(1, None), (1, "unknown_buyer"), (2, "unknown_listing")]
+    assert values(decided, "row_id", "reason") == reasons * 2
+    assert values(decided.dropna(subset="audit_id"), "table_name", "audit_id") == [("loans", 1)]
+    assert values(intake.stream_audit_log(spark, source), "source_id") == [None, 1]
+
+
 def test_files_read_per_batch_do_not_follow_the_history(spark, market_of, target, monkeypatch):
     monkeypatch.setattr(ledger, "_MERGE_AFTER", 3)
     monkeypatch.setattr(ledger, "_ROWS_PER_FILE", 10)
