@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.model.rules import Parent, role_flag
-from quadmart.model.tables import ADDED_LINKS, TABLES
-from quadmart.operators.joins import lookup
+from quadmart.model.tables import ADDED_LINKS, TABLES, TEXT
+from quadmart.operators.joins import KeySample, lookup, stored_sample
+from quadmart.runtime.parallel import Once
+from quadmart.runtime.scratch import Scratch
 
 
 class Market:
@@ -56,6 +58,17 @@ class Market:
         rows = self[name].select(*dict.fromkeys([*table.key, *(columns or table.columns)]))
         return rows.distinct() if table.feed and name not in self._without_copies else rows
 
+    def sample(self, name: str, rows: DataFrame | None = None) -> KeySample:
+        """The spread of keys in table ``name``, or in the derived ``rows`` that go by that name.
+
+        It decides how joins and orderings split their work, and never affects a result.
+        """
+        return KeySample(self[name] if rows is None else rows)
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """``rows``, for reading twice. Here they stay a plan, so that a view follows its tables."""
+        return rows
+
     def last_id(self, name: str) -> int:
         """The id after which a table's new rows are numbered. A deleted row's id is not reused."""
         if name not in self._last_ids:
@@ -105,3 +118,20 @@ class Market:
         entry = F.explode(F.array_distinct(listed)).alias(name)
         links = self.product_links(*columns).select("product_id", entry, *columns)
         return links.where(F.col(name).isNotNull())
+
+
+class SharedMarket(Market):
+    """A state that many reports read in one run. What they would repeat is kept in ``scratch``."""
+
+    def __init__(self, market: Market, scratch: Scratch):
+        super().__init__(market._tables, market._without_copies, market.issued_ids)
+        self._scratch, self._samples = scratch, Once()
+
+    def sample(self, name: str, rows: DataFrame | None = None) -> KeySample:
+        if rows is None:
+            free_text = [f.name for f in TABLES[name].fields if f.type == TEXT and not f.check]
+            rows = self[name].drop(*free_text)
+        return self._samples.get(name, lambda: stored_sample(rows, self._scratch))
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.keep(rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmart.operators.frames import broadcast_small, growing_samples, is_small
+from quadmart.runtime.parallel import Once
 from quadmart.runtime.scratch import Scratch
 from quadmart.runtime.session import shuffle_tasks
 
@@ -46,13 +47,30 @@ class Salting:
         return parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
+class KeySample:
+    """Rows in which several joins look for hot keys. Each key column is counted only once."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._saltings = Once()
+
+    def salting(self, key: str) -> Salting:
+        return self._saltings.get(key, lambda: Salting(self.rows, key))
+
+
+def stored_sample(rows: DataFrame, scratch: Scratch) -> KeySample:
+    """A sample that serves all key columns of ``rows``, for the price of one scan."""
+    size = _SAMPLED_ROWS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    return KeySample(scratch.keep(next(growing_samples(rows, size))))
+
+
 def lookup(
     rows: DataFrame,
     parents: DataFrame,
     key: str,
     how: str = "inner",
     *,
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """``rows.join(parents, key, how)``, with hot and null keys spread over many tasks.
 
@@ -68,7 +86,10 @@ def lookup(
         # A small batch against a large table: thin the table out instead of shuffling it.
         wanted = parents.join(broadcast_small(rows.select(key).distinct()), key, "left_semi")
         return rows.join(wanted, key, how)
-    salting = Salting(rows if sample_from is None else sample_from, key)
+    if isinstance(sample_from, KeySample):
+        salting = sample_from.salting(key)
+    else:
+        salting = Salting(rows if sample_from is None else sample_from, key)
     return salting.spread(rows).join(salting.copy(parents), salting.keys, how).drop(_SALT)
 
 

@@ -35,8 +35,9 @@ def product_scores(market: Market, prior_sales: int = PRIOR_SALES) -> DataFrame:
     sellers = market.holders("seller", "rating", "completed_sales")
     prior = prior_rating(sellers)
     scored = sellers.select("seller_id", reliability(prior, prior_sales).alias("score"))
-    listings = lookup(market.rows("listings", "seller_id"), scored, "seller_id")
-    products = lookup(market.rows("products", "listing_id"), listings, "listing_id", "left")
+    listings, products = market.rows("listings", "seller_id"), market.rows("products", "listing_id")
+    listed = lookup(listings, scored, "seller_id", sample_from=market.sample("listings"))
+    products = lookup(products, listed, "listing_id", "left", sample_from=market.sample("products"))
     score = F.when(F.col("seller_id").isNull(), prior).otherwise(F.col("score"))
     return products.select("product_id", score.cast("decimal(12,6)").alias("score"))
 

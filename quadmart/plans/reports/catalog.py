@@ -7,7 +7,7 @@ from quadmart.functions.text import fold
 from quadmart.market import Market
 from quadmart.model import codes
 from quadmart.operators.frames import as_view, union_all
-from quadmart.operators.joins import lookup
+from quadmart.operators.joins import KeySample, lookup
 from quadmart.operators.layouts import category_tables
 from quadmart.operators.ordered import cumulate, rank
 from quadmart.runtime.scratch import Scratch
@@ -57,9 +57,9 @@ def subject_moderators(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     subjects = market.subjects().select("subject_id", "subject_name")
-    links = market.subject_links("listing_id")
-    moderated = lookup(links, _moderated_listings(market), "listing_id", "left")
-    with_products = lookup(moderated, subjects, "subject_id", sample_from=links)
+    links, sample = _course_links(market)
+    moderated = lookup(links, _moderated_listings(market), "listing_id", "left", sample_from=sample)
+    with_products = lookup(moderated, subjects, "subject_id", sample_from=sample)
     without_products = subjects.join(links.select("subject_id").distinct(), "subject_id", "anti")
     return union_all([with_products, without_products]).select(
         "subject_name", F.col("moderator_id").alias("admin_id"), "support_area"
@@ -70,11 +70,13 @@ def sellers_for_subject(spark: SparkSession, source: Source, *, subject_id: int
     """Who sells what for one course: a row per linked product, whatever its advert's status."""
     market = open_market(spark, source)
     chosen = F.col("subject_id") == subject_id
-    links = market.subject_links("listing_id").where(chosen)
+    links, sample = _course_links(market)
+    sampled = sample.rows.where(chosen)
     listings = market.rows("listings", "seller_id", "title")
-    adverts = lookup(links, listings, "listing_id")
-    sold = lookup(adverts, market.holders("seller", "full_name"), "seller_id", sample_from=listings)
-    named = lookup(sold, market.subjects().where(chosen), "subject_id", sample_from=links)
+    sellers = market.holders("seller", "full_name")
+    adverts = lookup(links.where(chosen), listings, "listing_id", sample_from=sampled)
+    sold = lookup(adverts, sellers, "seller_id", sample_from=market.sample("listings"))
+    named = lookup(sold, market.subjects().where(chosen), "subject_id", sample_from=sampled)
     return named.select("seller_id", "full_name", "title", "subject_name")
 
 
@@ -85,10 +87,10 @@ def moderated_services(spark: SparkSession, source: Source) -> DataFrame:
         _moderated_listings(market, "seller_id", "title"),
         market.holders("seller", "rating"),
         "seller_id",
-        sample_from=market["listings"],
+        sample_from=market.sample("listings"),
     )
-    services = lookup(market.rows("services", "listing_id", "modality"), adverts, "listing_id")
-    return services.select(
+    services = market.rows("services", "listing_id", "modality")
+    return lookup(services, adverts, "listing_id", sample_from=market.sample("services")).select(
         "title", "modality", F.col("rating").alias("seller_rating"), "support_area"
     )
 
@@ -98,21 +100,22 @@ def products_without_active_listing(spark: SparkSession, source: Source) -> Data
     market = open_market(spark, source)
     inactive = market["listings"].where(F.col("status") != codes.LISTING_ACTIVE)
     products = market.rows("products", "listing_id")
-    return lookup(products, inactive, "listing_id").select("product_id", "title")
+    off_sale = lookup(products, inactive, "listing_id", sample_from=market.sample("products"))
+    return off_sale.select("product_id", "title")
 
 
 def sellers_covering_all_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Sellers whose products together cover every course of every university."""
     market = open_market(spark, source)
     subjects = market.subjects().select("subject_id").dropna().distinct()
-    links = market.subject_links("listing_id")
+    links, sample = _course_links(market)
     covered = (
-        lookup(links, market.rows("listings", "seller_id"), "listing_id")
+        lookup(links, market.rows("listings", "seller_id"), "listing_id", sample_from=sample)
         .select("seller_id", "subject_id")
         .distinct()
     )
     return (
-        lookup(covered, subjects, "subject_id", "left_semi", sample_from=links)
+        lookup(covered, subjects, "subject_id", "left_semi", sample_from=sample)
         .groupBy("seller_id")
         .count()
         .where(F.col("count") == subjects.agg(F.count("*")).scalar())
@@ -122,20 +125,27 @@ def sellers_covering_all_subjects(spark: SparkSession, source: Source) -> DataFr
 
 def product_price_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Products ranked from the dearest down within their condition. Ties leave gaps."""
-    products = open_market(spark, source).rows("products", "item_condition", "price")
-    return cumulate(products, [-F.col("price")], by=["item_condition"], price_rank=rank())
+    market = open_market(spark, source)
+    return cumulate(
+        market.rows("products", "item_condition", "price"),
+        [-F.col("price")],
+        by=["item_condition"],
+        sample_from=market.sample("products").rows,
+        price_rank=rank(),
+    )
 
 
 def service_rate_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Advertised services ranked from the dearest down within their modality. Also a view."""
     market = open_market(spark, source)
     services = market.rows("services", "listing_id", "modality", "hourly_rate")
-    titled = lookup(services, market.rows("listings", "title"), "listing_id")
+    sample = market.sample("services")
+    titled = lookup(services, market.rows("listings", "title"), "listing_id", sample_from=sample)
     ranked = cumulate(
-        titled.select("service_id", "title", "modality", "hourly_rate"),
+        market.reusable(titled.select("service_id", "title", "modality", "hourly_rate")),
         [-F.col("hourly_rate")],
         by=["modality"],
-        sample_from=services,
+        sample_from=sample.rows,
         price_rank=rank(),
     )
     return as_view(ranked, "service_rate_rank")
@@ -149,6 +159,12 @@ def numbered_categories(spark: SparkSession, source: Source) -> DataFrame:
     return tables["category"].join(sizes, "category_id").drop("folded")
 
 
+def _course_links(market: Market) -> tuple[DataFrame, KeySample]:
+    links = market.subject_links("listing_id")
+    return links, market.sample("course links", links)
+
+
 def _moderated_listings(market: Market, *columns: str) -> DataFrame:
     admins = market.holders("admin", "support_area").withColumnRenamed("admin_id", "moderator_id")
-    return lookup(market.rows("listings", "moderator_id", *columns), admins, "moderator_id")
+    listings = market.rows("listings", "moderator_id", *columns)
+    return lookup(listings, admins, "moderator_id", sample_from=market.sample("listings"))

@@ -11,7 +11,7 @@ from quadmart.operators.frames import as_view
 from quadmart.operators.joins import lookup
 from quadmart.operators.ordered import cumulate, dense_rank
 from quadmart.operators.scoring import ESTABLISHED_SALES, PRIOR_SALES
-from quadmart.runtime.scratch import materialize
+from quadmart.runtime.scratch import Scratch, materialize
 from quadmart.sources.tables import Source, open_market
 from quadmart.views import view_sql
 
@@ -44,9 +44,14 @@ def product_score_outliers(spark: SparkSession, source: Source, *, sigmas: int =
     The mean and the population deviation come from exact sums, so a score that lies on a bound
     is usual on every run.
     """
-    scores = materialize(product_sale_score(spark, source).dropna())
     score = F.col("score")
-    count, summed, squared = scores.agg(F.count("*"), F.sum(score), F.sum(score * score)).first()
+    scores, sums = Scratch(spark).keep_measured(
+        product_sale_score(spark, source).dropna(),
+        count=F.count("*"),
+        summed=F.sum(score),
+        squared=F.sum(score * score),
+    )
+    count, summed, squared = sums["count"], sums["summed"], sums["squared"]
     with localcontext(prec=80):
         mean = summed / count if count else Decimal(0)
         sigma = (count * squared - summed**2).sqrt() / count if count else Decimal(0)

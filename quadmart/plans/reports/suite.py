@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadmart.market import Market
+from quadmart.market import Market, SharedMarket
 from quadmart.model.period import PERIOD_CLOSE
 from quadmart.operators.frames import row_counts
 from quadmart.plans.reports import catalog, people, reliability, trade
 from quadmart.runtime.parallel import for_each
+from quadmart.runtime.scratch import Scratch
 from quadmart.sources.copies import frozen_input
 from quadmart.sources.store import Store
 from quadmart.sources.tables import Source
@@ -61,13 +62,15 @@ def run_report_suite(
     """Store all twenty-five reports in ``target`` and return each one's stored row count.
 
     Each report is committed when it finishes, so a restart runs only the missing ones. They all
-    read the files that the first start found.
+    read the files that the first start found, and share one sample of each table to split work.
     """
     store = Store(spark, target)
     market = _without_copies(frozen_input(store, source), store, as_of)
+    # The scratch outlasts the call, since views that the reports register read from it.
+    shared = SharedMarket(market, Scratch(spark))
     reports = standing_reports(as_of)
     missing = [name for name in reports if name not in store]
-    for_each(spark, missing, lambda name: store.save(name, reports[name](spark, market)))
+    for_each(spark, missing, lambda name: store.save(name, reports[name](spark, shared)))
     return row_counts({name: store.read(name) for name in reports}, "report_name")
 
 

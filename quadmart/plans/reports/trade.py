@@ -19,17 +19,18 @@ from quadmart.sources.tables import Source, open_market
 def self_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Users who bought a product from their own advert, once per user and product."""
     market = open_market(spark, source)
-    bought = market["purchases"].select("listing_id", F.col("buyer_id").alias("user_id")).distinct()
-    adverts = market["listings"].select("listing_id", F.col("seller_id").alias("user_id"), "title")
+    bought = market["purchases"].select("listing_id", F.col("buyer_id").alias("seller_id"))
+    adverts = market["listings"].select("listing_id", "seller_id", "title")
     traders = market["accounts"].where(F.col("is_buyer") & F.col("is_seller"))
     own = lookup(
-        adverts.join(bought, ["listing_id", "user_id"], "left_semi"),
-        traders.select("user_id", "full_name"),
-        "user_id",
-        sample_from=adverts,
-    )
-    products = lookup(market.rows("products", "listing_id"), own, "listing_id")
-    return products.select("user_id", "full_name", "product_id", "title")
+        adverts.join(bought.distinct(), ["listing_id", "seller_id"], "left_semi"),
+        traders.select(F.col("user_id").alias("seller_id"), "full_name"),
+        "seller_id",
+        sample_from=market.sample("listings"),
+    ).withColumnRenamed("seller_id", "user_id")
+    products = market.rows("products", "listing_id")
+    found = lookup(products, own, "listing_id", sample_from=market.sample("products"))
+    return found.select("user_id", "full_name", "product_id", "title")
 
 
 def seller_revenue(spark: SparkSession, source: Source, *, above: int = 50_000) -> DataFrame:
@@ -103,7 +104,7 @@ def buyer_running_spend(spark: SparkSession, source: Source) -> DataFrame:
         market.rows("purchases", "buyer_id", "purchased_at", "amount").dropna(),
         ["purchased_at"],
         by=["buyer_id"],
-        sample_from=market["purchases"],
+        sample_from=market.sample("purchases").rows,
         running_spend=total("amount"),
     ).withColumn("running_spend", F.col("running_spend").cast(MONEY_TOTAL))
 
@@ -114,7 +115,7 @@ def platform_running_revenue(spark: SparkSession, source: Source) -> DataFrame:
     running = cumulate(
         market.rows("purchases", "purchased_at", "amount").dropna(),
         ["purchased_at", "purchase_id"],
-        sample_from=market["purchases"],
+        sample_from=market.sample("purchases").rows,
         running_revenue=total("amount"),
     ).withColumn("running_revenue", F.col("running_revenue").cast(MONEY_TOTAL))
     return as_view(running, "platform_running_revenue")
@@ -124,20 +125,22 @@ def overdue_loans(
     spark: SparkSession, source: Source, *, as_of: datetime = PERIOD_CLOSE
 ) -> DataFrame:
     """Active loans that are past due, ranked by calendar days late. Also a view."""
-    late = loans_past_due(open_market(spark, source), as_of).select(
+    market = open_market(spark, source)
+    late = loans_past_due(market, as_of).select(
         "loan_id",
         F.col("full_name").alias("debtor"),
         "title",
         "due_at",
         F.datediff(F.lit(as_of.date()), F.to_date("due_at")).alias("days_late"),
     )
-    return as_view(rank_few_values(late, "days_late", "late_rank"), "overdue_loans")
+    ranked = rank_few_values(market.reusable(late), "days_late", "late_rank")
+    return as_view(ranked, "overdue_loans")
 
 
 def loans_past_due(market: Market, as_of: datetime) -> DataFrame:
     """Active loans of known buyers and listings that were due before ``as_of``."""
     overdue = (F.col("status") == codes.LOAN_ACTIVE) & (F.col("due_at") < instant(as_of))
-    delivered = market["loans"].where(overdue)
+    sample = market.sample(f"loans overdue at {as_of}", market["loans"].where(overdue))
     loans = market.rows("loans", "buyer_id", "listing_id", "due_at", "status").where(overdue)
-    named = lookup(loans, market.holders("buyer", "full_name"), "buyer_id", sample_from=delivered)
-    return lookup(named, market.rows("listings", "title"), "listing_id", sample_from=delivered)
+    named = lookup(loans, market.holders("buyer", "full_name"), "buyer_id", sample_from=sample)
+    return lookup(named, market.rows("listings", "title"), "listing_id", sample_from=sample)

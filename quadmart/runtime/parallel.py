@@ -1,5 +1,6 @@
 """Submitting independent Spark actions together, so that small ones do not idle the cluster."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,3 +23,16 @@ def for_each(
             name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
     return {name: future.result() for name, future in running.items()}
+
+
+class Once:
+    """Results by name. Of several actions that need one, the first computes it and others wait."""
+
+    def __init__(self):
+        self._results, self._locks = {}, {}
+
+    def get(self, name: str, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]

@@ -5,11 +5,14 @@ from decimal import Decimal
 import pytest
 
 from quadmart import Store
+from quadmart.market import Market, SharedMarket
 from quadmart.model.period import PERIOD_CLOSE
+from quadmart.operators import frames, joins, ordered
 from quadmart.plans.reports import catalog, people, reliability, trade
 from quadmart.plans.reports.suite import run_report_suite, standing_reports
 from quadmart.plans.reports.tuned import tuned_seller_reports
-from tests.support import assert_matches_sql, at, row, values
+from quadmart.runtime.scratch import Scratch
+from tests.support import assert_matches_sql, at, largest_task_share, row, values
 
 
 def decimals(*texts: str) -> list[Decimal]:
@@ -155,6 +158,45 @@ def test_suite_resumes_and_stores_what_each_report_gives(spark, small_data, targ
         run_report_suite(spark, small_data, target, as_of=at("2026-01-01"))
 
 
+def test_suite_samples_each_table_once(wary_spark, untidy_data, target, monkeypatch):
+    sampled = []
+
+    def note_and_sample(rows, size):
+        sampled.append(rows.inputFiles())
+        return frames.growing_samples(rows, size)
+
+    for module in (joins, ordered):
+        monkeypatch.setattr(module, "growing_samples", note_and_sample)
+    run_report_suite(wary_spark, untidy_data, target)
+
+    store = Store(wary_spark, target)
+    for table in ("listings", "services", "purchases", "loans"):
+        files = set(store.read(f"input_{table}").inputFiles())
+        assert sum(files == set(read) for read in sampled) == 1
+    for view in ("service_rate_rank", "overdue_loans"):
+        assert not [file for file in wary_spark.table(view).inputFiles() if "listings" in file]
+    for name, report in standing_reports(PERIOD_CLOSE).items():
+        assert_matches_sql(store.read(name), getattr(report, "func", report), untidy_data)
+
+
+def test_a_shared_sample_spreads_hot_and_null_keys_of_repeated_rows(wary_spark):
+    listings = wary_spark.range(60_000).selectExpr(
+        "id DIV 2 AS listing_id",
+        "CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 1000 END AS seller_id",
+    )
+    sellers = wary_spark.range(1_000).selectExpr("id AS seller_id", "id AS known")
+    with Scratch(wary_spark) as scratch:
+        market = SharedMarket(Market({"listings": listings}), scratch)
+        sample = market.sample("listings")
+
+        def joined():
+            return joins.lookup(listings, sellers, "seller_id", "left", sample_from=sample)
+
+        assert largest_task_share(wary_spark, joined) < 0.1
+        assert (joined().count(), joined().dropna().count()) == (60_000, 48_000)
+        assert market.sample("listings").salting("seller_id") is sample.salting("seller_id")
+
+
 def test_tuned_tables_are_stored_in_lookup_order(spark, small_data, target):
     tuned_seller_reports(spark, small_data, target)
 
